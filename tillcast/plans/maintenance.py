@@ -1,0 +1,133 @@
+"""Keeping stored tables current as new, late and corrected rows arrive in batches.
+
+Every function here can be repeated: applying a batch again leaves the tables as they were.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
+
+from tillcast.functions.predicates import complete
+from tillcast.models.logistic import LogisticModel
+from tillcast.operators.calendar import FIXED_WEEKS
+from tillcast.operators.changes import DELETED, differences, latest_per_key, newer_than
+from tillcast.operators.features import household_features
+from tillcast.operators.joins import broadcast_if_small
+from tillcast.operators.panel import lag_panel, roll_forward
+from tillcast.operators.scoring import score
+from tillcast.schema import (
+    ACTIVITY,
+    BASKET_AVERAGES,
+    FLAGS,
+    HOUSEHOLD,
+    LINE_TYPES,
+    WEEK,
+    panel_struct,
+    struct_of,
+)
+from tillcast.session import checkpoint, concurrently
+from tillcast.sources.keyed_table import KeyedTable
+
+LINE = "line_id"
+OFFSET = "feed_offset"
+
+
+class Summary(NamedTuple):
+    """A table that equals ``build(log)`` and whose keys are columns of the log."""
+
+    table: KeyedTable
+    build: Callable[[DataFrame], DataFrame]
+
+
+def log_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored log. Each line records its last message and whether the feed changed it."""
+    schema = struct_of({**LINE_TYPES, "change": StringType(), OFFSET: LongType()})
+    return KeyedTable(spark, path, [LINE], schema)
+
+
+def feature_summary(spark: SparkSession, path: str) -> Summary:
+    """The stored activity and basket averages of each household."""
+    schema = panel_struct(HOUSEHOLD, ACTIVITY, *BASKET_AVERAGES)
+    return Summary(KeyedTable(spark, path, [HOUSEHOLD], schema), household_features)
+
+
+def panel_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored flags. Line counts are kept apart, or one new line would change all weeks."""
+    return KeyedTable(spark, path, [HOUSEHOLD, WEEK], panel_struct(HOUSEHOLD, WEEK, *FLAGS))
+
+
+def forecast_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored newest forecast of each household."""
+    ddl = f"{HOUSEHOLD} bigint, forecast_week int, source_row_id bigint, probability double"
+    return KeyedTable(spark, path, [HOUSEHOLD], StructType.fromDDL(ddl))
+
+
+def load_log(log: KeyedTable, lines: DataFrame, summaries: Sequence[Summary] = ()) -> None:
+    """Give the log and its summaries their first content, unless they already have some."""
+    if not log.exists():
+        log.replace(lines.withColumns({"change": F.lit("kept"), OFFSET: F.lit(None)}))
+    for table, build in summaries:
+        if not table.exists():
+            table.replace(build(log.read()))
+
+
+def merge_feed(log: KeyedTable, messages: DataFrame, summaries: Sequence[Summary] = ()) -> None:
+    """Upsert a batch of messages into the log; an older message never replaces a newer one.
+
+    Summaries are rebuilt for the keys that the batch's lines have or had. They are written before
+    the log, which still tells what those keys were if the job stops and the batch comes again.
+    """
+    stored = log.read()
+    columns = [name for name in log.schema.names if name != "change"]
+    arrivals = checkpoint(latest_per_key(messages.select(*columns), [LINE], OFFSET))
+    arrived = broadcast_if_small(arrivals.select(LINE))
+    previous = checkpoint(stored.join(arrived, LINE, "left_semi"))
+
+    was_loaded = F.col("change").isin("kept", "updated")
+    versions = previous.unionByName(arrivals, allowMissingColumns=True)
+    change = F.when(F.bool_or(was_loaded), "updated").otherwise("inserted").alias("_change")
+    current = (
+        latest_per_key(versions.withColumn("_sent", complete(OFFSET)), [LINE], "_sent", OFFSET, extra=[change])
+        .withColumn("change", F.col("_change"))
+        .select(*log.schema.names)
+    )
+
+    def refresh(summary: Summary) -> None:
+        keys = list(summary.table.keys)
+        touched = checkpoint(versions.select(*keys).where(complete(*keys)).distinct())
+        merged = stored.join(arrived, LINE, "left_anti").unionByName(current)
+        rebuilt = summary.build(merged).join(broadcast_if_small(touched), keys, "left_semi")
+        rows = touched.join(rebuilt.withColumn(DELETED, F.lit(False)), keys, "left")
+        summary.table.upsert(rows.fillna({DELETED: True}))
+
+    concurrently(log.spark, *(lambda summary=summary: refresh(summary) for summary in summaries))
+    log.upsert(current)
+
+
+def refresh_panel(panel: KeyedTable, lines: DataFrame) -> DataFrame:
+    """Make the stored panel equal that of ``lines``; write and return only the rows that differ."""
+    changes = checkpoint(differences(panel.read(), _flag_panel(lines), panel.keys))
+    if not changes.isEmpty():
+        panel.upsert(changes.withColumn(DELETED, F.col("change") == "deleted"))
+    return changes
+
+
+def load_panel(panel: KeyedTable, lines: DataFrame) -> None:
+    """Give the stored panel its first content, unless it already has some."""
+    if not panel.exists():
+        panel.replace(_flag_panel(lines))
+
+
+def upsert_forecasts(forecasts: KeyedTable, rows: DataFrame, model: LogisticModel | None) -> None:
+    """Forecast from each household's newest row in a batch, unless a newer forecast is stored."""
+    order = ("forecast_week", "source_row_id")
+    scored = score(roll_forward(rows), model).withColumnRenamed("row_id", "source_row_id")
+    newest = latest_per_key(scored.select(*forecasts.schema.names), [HOUSEHOLD], *order)
+    forecasts.upsert(newer_than(newest, forecasts.read(), [HOUSEHOLD], *order))
+
+
+def _flag_panel(lines: DataFrame) -> DataFrame:
+    return lag_panel(lines, FIXED_WEEKS).drop(ACTIVITY)

@@ -1,0 +1,50 @@
+"""Weekly purchase flags from a feed that repeats, reorders and corrects its lines."""
+
+from dataclasses import dataclass
+from functools import cached_property, partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from tillcast.operators.calendar import FIXED_WEEKS
+from tillcast.operators.panel import period_purchases
+from tillcast.plans.maintenance import LINE, OFFSET, Summary, merge_feed
+from tillcast.schema import HOUSEHOLD, WEEK
+from tillcast.sources.keyed_table import KeyedTable
+from tillcast.streaming.running import start_upserts
+
+
+@dataclass(frozen=True)
+class WeeklyFlags:
+    """Keeps each household-week's lines and egg flag under ``path``.
+
+    A stream has no last day to count back from, so weeks are fixed: one ends on ``week_end``. The
+    newest version of every line is stored too, so that a correction can withdraw the old one.
+    """
+
+    spark: SparkSession
+    path: str
+    week_end: int
+
+    @cached_property
+    def table(self) -> KeyedTable:
+        """The result table."""
+        schema = StructType.fromDDL(f"{HOUSEHOLD} bigint, {WEEK} int, n_lines bigint, bought_eggs int")
+        return KeyedTable(self.spark, f"{self.path}/flags", [HOUSEHOLD, WEEK], schema)
+
+    def start(self, feed: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+        """Consume a stream of feed messages."""
+        schema = StructType.fromDDL(
+            f"{LINE} bigint, {HOUSEHOLD} bigint, {WEEK} int, day_no int, commodity_desc string, "
+            f"change string, {OFFSET} bigint"
+        )
+        lines = KeyedTable(self.spark, f"{self.path}/lines", [LINE], schema)
+        flags = Summary(self.table, partial(period_purchases, origin=self.week_end))
+        messages = feed.withColumn(WEEK, FIXED_WEEKS.period_end(self.week_end))
+        merge = partial(merge_feed, lines, summaries=[flags])
+        return [start_upserts(messages, merge, f"{self.path}/progress", interval)]
+
+    def read(self) -> DataFrame:
+        """The flags so far."""
+        return self.table.read()
