@@ -6,12 +6,14 @@ from tillcast.sources.exports import ingest_lines, read_export_lines
 from tillcast.sources.tables import write_parquet
 
 
-def ingest_exports(spark: SparkSession, raw_path: str, table_path: str) -> DataFrame:
+def ingest_exports(
+    spark: SparkSession, raw_path: str, table_path: str, line_end: str | None = None
+) -> DataFrame:
     """Parse raw CSV exports into a typed table, with malformed lines in quarantine.
 
     The table is partitioned by ``status``, so accepted and rejected lines are parsed once and
     committed together; ``exports.accepted`` and ``exports.quarantined`` each read only their own
     part. A rerun replaces the table and so never adds a line twice.
     """
-    ingested = ingest_lines(read_export_lines(spark.read, raw_path))
+    ingested = ingest_lines(read_export_lines(spark.read, raw_path, line_end))
     return write_parquet(ingested, table_path, partition_by=["status"])

@@ -30,10 +30,14 @@ def build_enriched_panel(
 
 
 def build_panel_from_exports(
-    spark: SparkSession, raw_path: str, output_path: str, spec: PanelSpec = SLIDING_WEEKS
+    spark: SparkSession,
+    raw_path: str,
+    output_path: str,
+    spec: PanelSpec = SLIDING_WEEKS,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Write the lag panel for the well-formed lines of raw CSV exports."""
-    lines = accepted(parse_lines(read_export_lines(spark.read, raw_path)))
+    lines = accepted(parse_lines(read_export_lines(spark.read, raw_path, line_end)))
     parsed_once = checkpoint(lines.select(*spec.log_columns))
     return write_csv(lag_panel(parsed_once, spec), output_path)
 

@@ -8,7 +8,7 @@ from tillcast.plans.panels import build_panel_from_exports
 from tillcast.schema import EXPORT_TYPES
 from tillcast.session import scratch_folder
 from tillcast.sources import exports
-from tillcast.sources.replay import restore_exports, restored_file_id
+from tillcast.sources.replay import LINE_END, restore_exports, restored_file_id
 from tillcast.sources.tables import load
 
 
@@ -16,7 +16,7 @@ def ingest_purchase_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines of the exports, after malformed ones have been quarantined."""
     folder = scratch_folder(spark, "ingest")
     raw_path = restore_exports(load(spark, data_dir, "purchase_csv"), f"{folder}/raw")
-    lines = exports.accepted(ingest_exports(spark, raw_path, f"{folder}/lines"))
+    lines = exports.accepted(ingest_exports(spark, raw_path, f"{folder}/lines", LINE_END))
     return lines.select(restored_file_id(F.col("source_file")).alias("file_id"), *EXPORT_TYPES)
 
 
@@ -24,7 +24,7 @@ def csv_to_lag_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly lag panel of the exports, from CSV files to CSV files."""
     folder = scratch_folder(spark, "export-panel")
     raw_path = restore_exports(load(spark, data_dir, "purchase_csv"), f"{folder}/raw")
-    return build_panel_from_exports(spark, raw_path, f"{folder}/panel.csv")
+    return build_panel_from_exports(spark, raw_path, f"{folder}/panel.csv", line_end=LINE_END)
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,13 @@ _NUMERIC_TYPES = {name: kind for name, kind in EXPORT_TYPES.items() if kind != S
 _INFERRED_TYPES = ("empty", "bigint", "double", "string")
 
 
-def read_export_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """``source_file`` and ``line_text`` of each non-blank line after the header of each file."""
+def read_export_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, line_end: str | None = None
+) -> DataFrame:
+    """``source_file`` and ``line_text`` of each non-blank line after the header of each file.
+
+    Lines end in LF, CR or CRLF, unless ``line_end`` names one; the others are then plain text.
+    """
     # The separator is a control character, so a line is one field. A line that does hold it
     # counts as malformed, and Spark then hands it over whole in the second column.
     lines = reader.csv(
@@ -42,6 +47,7 @@ def read_export_lines(reader: DataFrameReader | DataStreamReader, path: str) ->
         header=True,
         sep="\x1f",
         quote="",
+        lineSep=line_end,
         recursiveFileLookup=True,
     )
     return lines.select(

@@ -16,6 +16,7 @@ from tillcast.sources.exports import read_export_lines
 
 DEFAULT_BATCHES = 3
 LINES_PER_PART = 50_000
+LINE_END = "\n"
 
 
 def restore_exports(archive: DataFrame, folder: str) -> str:
@@ -36,7 +37,7 @@ def restore_exports(archive: DataFrame, folder: str) -> str:
         .drop("line_no")
         .write.partitionBy("file_id", "part")
         .option("maxRecordsPerFile", 0)
-        .text(folder)
+        .text(folder, lineSep=LINE_END)
     )
     return folder
 
@@ -51,7 +52,7 @@ def stream_exports(archive: DataFrame, folder: str, batches: int = DEFAULT_BATCH
     spark = archive.sparkSession
     files = filesystem.count_matches(spark, f"{restore_exports(archive, folder)}/*/*/part-*")
     reader = spark.readStream.option("maxFilesPerTrigger", _per_batch(files, batches))
-    return read_export_lines(reader, folder)
+    return read_export_lines(reader, folder, LINE_END)
 
 
 def stream_table(
