@@ -1,16 +1,15 @@
 """Helpers for running DuckDB SQL over a data folder and for comparing results."""
 
-import inspect
 import math
-import pkgutil
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-import tillcast.queries
+from tillcast.queries.catalog import named_queries
 
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -22,25 +21,16 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def _query_modules(sql: bool) -> list:
-    names = [module.name for module in pkgutil.iter_modules(tillcast.queries.__path__)]
-    return [import_module(f"tillcast.queries.{n}") for n in names if n.endswith("_sql") == sql]
+QUERIES = named_queries()
 
 
-QUERIES: dict[str, Callable] = {
-    name: function
-    for module in _query_modules(sql=False)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    and not name.startswith("_")
-}
+def _sql_of(name: str) -> str | None:
+    """A query's SQL is the constant of its name in the ``_sql`` module beside it."""
+    module = f"{QUERIES[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
-SQL: dict[str, str] = {
-    name: getattr(module, name.upper())
-    for module in _query_modules(sql=True)
-    for name in QUERIES
-    if hasattr(module, name.upper())
-}
+
+SQL = {name: sql for name in QUERIES if (sql := _sql_of(name))}
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -35,13 +35,21 @@ class Design:
     features: tuple[Feature, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, formula: Formula, drop_first: bool = True) -> "Design":
+    def of(cls, rows: DataFrame, formula: Formula) -> "Design":
         """Take each factor's levels from ``rows``. The first is the baseline, and is left out."""
-        levels = _levels(rows, formula.factor_terms)
+        values = F.array(*(F.col(factor).cast("string") for factor in formula.factor_terms))
+        return cls.with_levels(formula, rows.select(F.posexplode(values)).dropna(), skip=1)
+
+    @classmethod
+    def with_levels(cls, formula: Formula, levels: DataFrame, skip: int = 0) -> "Design":
+        """Take the levels from rows of a factor's position and a level, but for the first ``skip``."""
+        factors = formula.factor_terms
+        pairs = collect_bounded(levels.distinct(), MAX_FEATURES, "factor levels") if factors else []
         features = []
         for term in formula.terms:
-            if term in levels:
-                features += [Feature(term, level) for level in levels[term][int(drop_first) :]]
+            if term in factors:
+                own = sorted(level for position, level in pairs if factors[position] == term)
+                features += [Feature(term, level) for level in own[skip:]]
             else:
                 features.append(Feature(term))
         return cls(tuple(features))
@@ -77,13 +85,3 @@ def design_matrix(rows: DataFrame, formula: Formula) -> DataFrame:
 def feature_names(matrix: DataFrame) -> list[str]:
     """The names of a design matrix's features. They travel in the schema, also through Parquet."""
     return matrix.schema["features"].metadata["feature_names"]
-
-
-def _levels(rows: DataFrame, factors: list[str]) -> dict[str, list[str]]:
-    levels = {factor: [] for factor in factors}
-    if factors:
-        as_text = rows.select(*(F.col(factor).cast("string").alias(factor) for factor in factors))
-        pairs = as_text.unpivot([], factors, "factor", "level").dropna().distinct()
-        for factor, level in sorted(collect_bounded(pairs, MAX_FEATURES, "factor levels")):
-            levels[factor].append(level)
-    return levels

@@ -34,16 +34,25 @@ class Formula:
         label: str = LABEL,
     ) -> "Formula":
         """Check ``text`` against the columns on offer. White space and repeats do not count."""
-        left, tilde, right = "".join((text or "").split()).partition("~")
+        left, tilde, right = _without_spaces(text).partition("~")
         if left != label or not tilde:
             raise FormulaError(f"a formula must begin with '{label} ~'")
-        on_offer = {name: name for name in numeric} | {f"factor({c})": c for c in categorical}
-        written = dict.fromkeys(right.split("+"))
-        unknown = [term for term in written if term not in on_offer]
-        if unknown:
+        as_factors = {f"factor({name})": name for name in categorical}
+        written = right.split("+")
+        if unknown := [term for term in written if term not in numeric and term not in as_factors]:
             raise FormulaError(f"unknown or empty terms: {unknown}")
-        terms = tuple(on_offer[term] for term in written)
-        return cls(terms, frozenset(terms) & frozenset(categorical), label)
+        terms = dict.fromkeys(as_factors.get(term, term) for term in written)
+        factors = frozenset(as_factors[term] for term in written if term in as_factors)
+        return cls(tuple(terms), factors, label)
+
+    @classmethod
+    def over_columns(cls, text: str | None, columns: Sequence[str]) -> "Formula":
+        """Like ``from_text``, but any of a panel's ``columns`` may be the label or a term."""
+        label = _without_spaces(text).partition("~")[0]
+        if label not in columns:
+            raise FormulaError("a formula must begin with a column of the panel and '~'")
+        others = [name for name in columns if name != label]
+        return cls.from_text(text, [n for n in others if n not in DEMOGRAPHICS], others, label)
 
     @property
     def numeric_terms(self) -> list[str]:
@@ -67,6 +76,10 @@ class Formula:
         return f"{self.label} ~ {' + '.join(written)}"
 
 
+def _without_spaces(text: str | None) -> str:
+    return "".join((text or "").split())
+
+
 # The standard specifications of the model study.
 INITIAL = Formula((*LAGS[:2], ACTIVITY, *BASKET_AVERAGES))
 APPENDED = Formula(NUMERIC_PREDICTORS)

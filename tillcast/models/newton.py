@@ -12,12 +12,13 @@ MAX_STEPS = 200
 # A search ends when a full step promises to lower the deviance by less than this.
 _ABSOLUTE_GAIN = 1e-11
 _RELATIVE_GAIN = 1e-15
-# Summation noise that must not be taken for a rise of the deviance.
+# Summation noise that must not be taken for a rise of the deviance, or for a new direction.
 _RELATIVE_NOISE = 1e-12
+_PIVOT_NOISE = 1e-13
 
 
 class Block(NamedTuple):
-    """Distinct predictor rows ``x``, each seen ``trials`` times, ``events`` of them with label 1."""
+    """Predictor rows ``x``, each seen ``trials`` times, ``events`` of them with label 1."""
 
     x: np.ndarray
     trials: np.ndarray
@@ -69,24 +70,39 @@ class Search:
     def __init__(self, start: np.ndarray):
         self.beta = start
         self.best: Moments | None = None
-        self.done = False
+        self.converged = False
         self._best_beta = start
+        self._gain = np.inf
         self._steps = 0
 
+    @property
+    def done(self) -> bool:
+        """Whether the search has converged or run out of steps."""
+        return self.converged or self._steps >= MAX_STEPS
+
     def advance(self, found: Moments) -> None:
         """Step on from ``beta`` if it was an improvement, else go half of the way back."""
         self._steps += 1
-        if self._steps > MAX_STEPS:
-            raise ArithmeticError(f"the logistic fit did not settle within {MAX_STEPS} steps")
-        if self.best and not found.deviance <= self.best.deviance * (1 + _RELATIVE_NOISE):
+        if self.best is None or found.deviance <= self.best.deviance * (1 + _RELATIVE_NOISE):
+            self.best, self._best_beta = found, self.beta
+            self.beta = self.beta + self._step(found)
+        else:
             self.beta = (self.beta + self._best_beta) / 2
-            return
-        self.best, self._best_beta = found, self.beta
+        if self.done and not self.converged:
+            self.beta = self._best_beta
+
+    def _step(self, found: Moments) -> np.ndarray:
         step = solve(found.information, found.score)
-        gain = found.score @ step
-        self.done = gain <= _ABSOLUTE_GAIN + _RELATIVE_GAIN * found.deviance
-        # No step can gain more than the whole deviance; one that claims to is far too long.
-        self.beta = self.beta + (step if gain <= found.deviance else step * found.deviance / gain)
+        gain, earlier_gain = found.score @ step, self._gain
+        enough = _ABSOLUTE_GAIN + _RELATIVE_GAIN * found.deviance
+        self._gain, self.converged = gain, bool(gain <= enough)
+        if gain > found.deviance:
+            # No step can gain more than the whole deviance; one that claims to is far too long.
+            return step * found.deviance / gain
+        if enough < gain < 1 and np.isclose(gain / earlier_gain, 1 / np.e, rtol=0.02):
+            # A coefficient is heading for infinity, one unit per step. Take those steps at once.
+            return step * (1 + np.log(gain / enough))
+        return step
 
 
 def fit_block(block: Block, ridge: float = 0.0) -> np.ndarray:
@@ -106,13 +122,17 @@ def fit_block(block: Block, ridge: float = 0.0) -> np.ndarray:
     return search.beta
 
 
-def independent_columns(gram: np.ndarray, tolerance: float = 1e-12) -> list[int]:
+def independent_columns(gram: np.ndarray) -> list[int]:
     """The columns that are not linear combinations of earlier ones, given their cross products."""
-    residual = gram.copy()
+    residual, combinations = gram.copy(), np.eye(len(gram))
+    norms = np.sqrt(np.diag(gram))
     kept = []
     for column in range(len(gram)):
         pivot = residual[column, column]
-        if pivot > tolerance * gram[column, column]:
+        # What is left of a column is only as exact as the columns that were subtracted from it.
+        if pivot > _PIVOT_NOISE * (np.abs(combinations[column]) @ norms) ** 2:
             kept.append(column)
-            residual -= np.outer(residual[column], residual[column] / pivot)
+            shares = residual[column] / pivot
+            combinations -= np.outer(shares, combinations[column])
+            residual -= np.outer(shares, residual[column])
     return kept

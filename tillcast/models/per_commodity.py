@@ -22,7 +22,7 @@ from tillcast.operators.commodities import commodity_histories, unroll_purchases
 from tillcast.operators.joins import lookup_join
 from tillcast.operators.panel import roll_forward
 from tillcast.schema import ACTIVITY
-from tillcast.session import checkpoint
+from tillcast.session import checkpoint, materialize
 
 LAG_TERMS = PanelSpec(flag_prefix="lag")
 
@@ -44,7 +44,7 @@ class CommodityModels:
     def fit(cls, lines: DataFrame, spec: PanelSpec = LAG_TERMS) -> "CommodityModels":
         """Fit every commodity in whose panel each lag meets the label in all four combinations."""
         calendar = Calendar.of_log(lines, spec)
-        pairs = checkpoint(commodity_histories(lines.where(complete(spec.entity)), calendar))
+        pairs = materialize(commodity_histories(lines.where(complete(spec.entity)), calendar))
         households = checkpoint(pairs.groupBy(spec.entity).agg(F.sum(ACTIVITY).alias(ACTIVITY)))
         levels = households.groupBy(ACTIVITY).count()
         sizes = dict(sorted(collect_bounded(levels, MAX_ACTIVITY_LEVELS, "distinct line counts")))

@@ -1,8 +1,8 @@
 """Forward and backward selection of terms by AIC."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,7 @@ from tillcast.models.logistic import LogisticFit
 from tillcast.models.training import Request, TrainingSet
 from tillcast.schema import LAGS
 
-# With this few movable terms, fitting all subsets together takes no more arithmetic than walking
-# the path, and a fraction of the passes.
-_FIT_ALL_UP_TO = 5
+Terms = frozenset[str]
 
 
 class Step(NamedTuple):
@@ -49,33 +47,45 @@ def select_terms(rows: DataFrame, scope: Formula, keep: Collection[str] = LAGS[:
     training = TrainingSet(rows, scope)
     chosen = frozenset(keep)
     movable = sorted(set(scope.terms) - chosen)
-    fits: dict[frozenset[str], LogisticFit] = {}
-
-    def fit_missing(term_sets: list[frozenset[str]]) -> None:
-        missing = [terms for terms in term_sets if terms not in fits]
-        fits.update(zip(missing, training.fit_many([Request(terms) for terms in missing])))
-
-    if len(movable) <= _FIT_ALL_UP_TO:
-        sizes = range(len(movable) + 1)
-        fit_missing([chosen.union(more) for size in sizes for more in combinations(movable, size)])
+    estimate = cache(training.estimate_aic)
+    fits: dict[Terms, LogisticFit] = {}
 
     moves = [("start", " + ".join(scope.only(chosen).terms), chosen)]
     while True:
-        neighbours = {term: chosen ^ {term} for term in movable}
-        fit_missing([chosen, *neighbours.values()])
-        aics = {term: fits[terms].aic for term, terms in neighbours.items()}
-        term = _best_move(aics, fits[chosen].aic)
+        if not fits.keys() >= {chosen, *(chosen ^ {term} for term in movable)}:
+            wanted = [terms for terms in _look_ahead(chosen, movable, estimate) if terms not in fits]
+            fits.update(zip(wanted, training.fit_many([Request(terms) for terms in wanted])))
+        term = _best_move(chosen, movable, lambda terms: fits[terms].aic)
         if term is None:
             path = tuple(Step(move, moved, fits[terms].aic) for move, moved, terms in moves)
             return Selection(path, fits[chosen])
-        moves.append(("drop" if term in chosen else "add", term, neighbours[term]))
-        chosen = neighbours[term]
+        chosen ^= {term}
+        moves.append(("add" if term in chosen else "drop", term, chosen))
+
+
+def _look_ahead(
+    chosen: Terms, movable: Sequence[str], estimate: Callable[[Terms], float]
+) -> list[Terms]:
+    """The models that the rest of the search will compare if the estimated AICs are right.
+
+    Fitted together they share their passes over the data. The estimates decide no move; where they
+    are wrong, the search fits the missing models when it gets there.
+    """
+    needed = [chosen]
+    while True:
+        needed += [chosen ^ {term} for term in movable]
+        term = _best_move(chosen, movable, estimate)
+        if term is None:
+            return list(dict.fromkeys(needed))
+        chosen ^= {term}
 
 
-def _best_move(aics: dict[str, float], current: float) -> str | None:
+def _best_move(chosen: Terms, movable: Sequence[str], aic: Callable[[Terms], float]) -> str | None:
     """The term whose move lowers the AIC most. Differences within numerical noise are ties."""
-    noise = 1e-8 + 1e-12 * current
-    lowest = min(aics.values(), default=current)
+    current = aic(chosen)
+    after = {term: aic(chosen ^ {term}) for term in movable}
+    noise = 1e-8 + 1e-12 * abs(current)
+    lowest = min(after.values(), default=current)
     if lowest >= current - noise:
         return None
-    return min(term for term, aic in aics.items() if aic <= lowest + noise)
+    return min(term for term in movable if after[term] <= lowest + noise)

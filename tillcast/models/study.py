@@ -77,6 +77,12 @@ class ModelStudy:
         """The boosted challenger, fitted on the training rows."""
         return fit_boosted_trees(self.split.train(self.panel), seed=self._seed)
 
+    def selection(self, cohort_name: str) -> Selection:
+        """The selection of the ``plain`` or the ``demographic`` cohort."""
+        if cohort_name not in (PLAIN, DEMOGRAPHIC):
+            raise ValueError(f"unknown cohort: {cohort_name}")
+        return self.plain_selection if cohort_name == PLAIN else self.demographic_selection
+
     def extra_lag_comparison(self) -> DataFrame:
         """In-sample errors and accuracy without and with the third lag."""
         initial, appended = concurrently(self._spark, lambda: self.initial, lambda: self.appended)

@@ -1,35 +1,38 @@
 """Unpenalised logistic regression as repeated Spark aggregations.
 
-Rows are first grouped into cells of equal predictors, which are checkpointed. Each Newton step is
-then one pass over the cells that serves every model being fitted, so all candidates of a stepwise
-search or all folds of a validation share their passes. Only sums of model size are collected.
+Each Newton step is one pass over the training cells that serves every model being fitted, so all
+candidates of a stepwise search or all folds of a validation share their passes. Only sums of model
+size are collected.
 
 MLlib's GLM fits one model per series of passes, takes undamped steps that diverge on households
 with extreme activity, and does not identify aliased columns, which the AIC depends on.
 """
 
-from collections.abc import Callable, Collection, Iterator, Sequence
-from math import ceil
+import logging
+from collections.abc import Collection, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillcast.models import newton
-from tillcast.models.design import INTERCEPT, Design, Feature, complete_rows
+from tillcast.models.cells import Cells
 from tillcast.models.formula import Formula
 from tillcast.models.logistic import Coefficient, LogisticFit, LogisticModel
-from tillcast.models.newton import Block, Moments, fit_block, moments
-from tillcast.session import checkpoint
-
-# Partial sums are added up in a tree, so that no task and no collect receives more than this many.
-FAN_IN = 64
+from tillcast.models.newton import (
+    Block,
+    Moments,
+    Search,
+    fit_block,
+    independent_columns,
+    moments,
+    solve,
+)
 
 # Keeps a pilot fit finite when a rare level has only one label within its block.
-_PILOT_RIDGE = 0.1
-_SUMS_SCHEMA = "sums binary"
+_PILOT_RIDGE = 0.01
+
+_log = logging.getLogger(__name__)
 
 
 class Request(NamedTuple):
@@ -39,38 +42,28 @@ class Request(NamedTuple):
     parts: Collection[int] | None = None
 
 
+class _Probe(NamedTuple):
+    """Coefficients to evaluate, with the features and the parts that they apply to."""
+
+    columns: list[int]
+    beta: np.ndarray
+    parts: Collection[int] | None
+
+
 class TrainingSet:
     """The rows that are complete in a formula, prepared for fits of any subset of its terms.
 
-    ``part`` names an integer column, such as a fold or a week, by which requests can choose rows.
-    ``weight`` names a column with the number of observations that each row stands for.
+    ``part`` and ``weight`` are as for ``Cells``.
     """
 
     def __init__(
-        self,
-        rows: DataFrame,
-        formula: Formula,
-        part: str | None = None,
-        weight: str | None = None,
+        self, rows: DataFrame, formula: Formula, part: str | None = None, weight: str | None = None
     ):
         self.formula = formula
-        count = F.col(weight) if weight else F.lit(1)
-        cells = checkpoint(
-            complete_rows(rows, formula)
-            .groupBy(*formula.terms, (F.col(part) if part else F.lit(0)).alias("_part"))
-            .agg(
-                F.sum(count).cast("double").alias("_trials"),
-                F.sum(count * F.col(formula.label)).cast("double").alias("_events"),
-            )
-        )
-        design = Design.of(cells, formula, drop_first=False)
-        self._features = [Feature(INTERCEPT), *design.features]
-        self._cells = cells.select(
-            F.array_prepend(design.vector(), 1.0).alias("x"), "_trials", "_events", "_part"
-        )
-        self._partitions = cells.rdd.getNumPartitions()
+        self._cells = Cells(rows, formula, part, weight)
+        self._features = self._cells.features
         width = len(self._features)
-        self._gram, self._curvature, self._pull = self._sum_over_blocks(
+        self._gram, self._curvature, self._pull = self._cells.total(
             _pilot_sums, [(width, width), (width, width), (width,)]
         )
 
@@ -81,81 +74,53 @@ class TrainingSet:
     def fit_many(self, requests: Sequence[Request]) -> list[LogisticFit]:
         """Fit several models in shared passes. A model leaves the passes once it has converged."""
         formulas = [self.formula.only(request.terms) for request in requests]
-        columns = [self._estimable(formula) for formula in formulas]
-        searches = [newton.Search(self._start(kept)) for kept in columns]
+        columns = [self._estimable(formula.terms) for formula in formulas]
+        searches = [Search(self._start(kept)) for kept in columns]
         n_rows = [0] * len(requests)
         while active := [index for index, search in enumerate(searches) if not search.done]:
-            probes = [(columns[i], searches[i].beta, requests[i].parts) for i in active]
+            probes = [_Probe(columns[i], searches[i].beta, requests[i].parts) for i in active]
             for index, (count, found) in zip(active, self._evaluate(probes)):
                 n_rows[index] = count
                 searches[index].advance(found)
         return [self._describe(*fitted) for fitted in zip(formulas, columns, searches, n_rows)]
 
-    def _design_columns(self, formula: Formula) -> list[int]:
-        """The intercept and the formula's features, without the first level of each factor."""
+    def estimate_aic(self, terms: Collection[str]) -> float:
+        """The AIC of some terms up to a constant, guessed from the pilot fits without a pass."""
+        columns = self._estimable(terms)
+        return 2 * len(columns) - float(self._start(columns) @ self._pull[columns])
+
+    def _design_columns(self, terms: Collection[str]) -> list[int]:
+        """The intercept and the features of ``terms``, without the baseline of each factor."""
         return [0] + [
             index
             for index, feature in enumerate(self._features[1:], start=1)
-            if feature.column in formula.terms
+            if feature.column in terms
             and (feature.level is None or self._features[index - 1].column == feature.column)
         ]
 
-    def _estimable(self, formula: Formula) -> list[int]:
-        columns = self._design_columns(formula)
-        return [columns[i] for i in newton.independent_columns(self._gram[np.ix_(columns, columns)])]
+    def _estimable(self, terms: Collection[str]) -> list[int]:
+        columns = self._design_columns(terms)
+        return [columns[i] for i in independent_columns(self._gram[np.ix_(columns, columns)])]
 
     def _start(self, columns: list[int]) -> np.ndarray:
         """The coefficients on ``columns`` that come closest to the pooled pilot fits."""
-        return newton.solve(self._curvature[np.ix_(columns, columns)], self._pull[columns])
-
-    def _evaluate(self, probes: list[tuple]) -> Iterator[tuple[int, Moments]]:
-        """Row count and moments for each (columns, coefficients, parts), from one pass."""
-
-        def block_sums(block: Block, part: np.ndarray, _is_first: bool) -> Iterator[np.ndarray]:
-            for columns, beta, parts in probes:
-                rows = slice(None) if parts is None else np.isin(part, list(parts))
-                chosen = Block(block.x[rows][:, columns], block.trials[rows], block.events[rows])
-                yield chosen.trials.sum()
-                yield from moments(chosen, beta)
+        return solve(self._curvature[np.ix_(columns, columns)], self._pull[columns])
 
-        widths = [len(columns) for columns, _, _ in probes]
+    def _evaluate(self, probes: list[_Probe]) -> Iterator[tuple[int, Moments]]:
+        """The row count and the moments of each probe, from one pass."""
+        widths = [len(probe.columns) for probe in probes]
         shapes = [shape for width in widths for shape in ((), (), (width,), (width, width))]
-        sums = self._sum_over_blocks(block_sums, shapes)
+        sums = self._cells.total(partial(_probe_sums, probes=probes), shapes)
         for start in range(0, len(sums), 4):
             count, deviance, score, information = sums[start : start + 4]
             yield int(count), Moments(float(deviance), score, information)
 
-    def _sum_over_blocks(self, block_sums: Callable, shapes: list[tuple]) -> list[np.ndarray]:
-        """Add up arrays of the given shapes over all blocks of cells."""
-        sizes = [int(np.prod(shape)) for shape in shapes]
-        length = sum(sizes)
-
-        def sum_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(length)
-            for position, batch in enumerate(batch for batch in batches if batch.num_rows):
-                x = batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1)
-                counts = (batch[name].to_numpy() for name in ("_trials", "_events"))
-                block = Block(np.asfortranarray(x), *counts)
-                arrays = block_sums(block, batch["_part"].to_numpy(), position == 0)
-                total += np.concatenate([np.ravel(array) for array in arrays])
-            yield pa.record_batch({"sums": [total.tobytes()]})
-
-        def sum_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            partials = (partial for batch in batches for partial in batch["sums"].to_pylist())
-            yield pa.record_batch({"sums": [_add(partials, length).tobytes()]})
-
-        sums, partitions = self._cells.mapInArrow(sum_cells, _SUMS_SCHEMA), self._partitions
-        while partitions > FAN_IN:
-            partitions = ceil(partitions / FAN_IN)
-            sums = sums.repartition(partitions).mapInArrow(sum_sums, _SUMS_SCHEMA)
-        total = _add((row.sums for row in sums.collect()), length)
-        pieces = np.split(total, np.cumsum(sizes)[:-1])
-        return [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]
-
     def _describe(
-        self, formula: Formula, columns: list[int], search: newton.Search, n_rows: int
+        self, formula: Formula, columns: list[int], search: Search, n_rows: int
     ) -> LogisticFit:
-        covariance = newton.solve(search.best.information, np.eye(len(columns)))
+        if not search.converged:
+            _log.warning("the fit of %s did not converge", formula)
+        covariance = solve(search.best.information, np.eye(len(columns)))
         estimates = dict(zip(columns, search.beta.tolist()))
         errors = dict(zip(columns, np.sqrt(np.abs(np.diag(covariance))).tolist()))
         weights, level_weights = {}, {factor: {} for factor in formula.factor_terms}
@@ -166,7 +131,7 @@ class TrainingSet:
                 weights[column] = estimates.get(index, 0.0)
         coefficients = tuple(
             Coefficient(self._features[index].name, estimates.get(index), errors.get(index))
-            for index in self._design_columns(formula)
+            for index in self._design_columns(formula.terms)
         )
         model = LogisticModel(estimates.get(0, 0.0), weights, level_weights)
         return LogisticFit(formula, model, coefficients, n_rows, search.best.deviance)
@@ -177,18 +142,27 @@ def fit_logistic(rows: DataFrame, formula: Formula, weight: str | None = None) -
     return TrainingSet(rows, formula, weight=weight).fit()
 
 
-def _pilot_sums(block: Block, _part: np.ndarray, is_first: bool) -> list[np.ndarray]:
-    """Cross products of every block, and a precision-weighted fit of each task's first block.
+def _pilot_sums(blocks: Iterator[tuple[Block, np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """Each block's cross products, and its likelihood as a quadratic around a local fit.
 
-    Pooled, these fits start the exact search so close to its end that it needs few passes.
+    A task fits its first block. Pooled, the quadratics start the exact search so close to its end
+    that it needs few passes.
     """
-    gram = (block.x.T * block.trials) @ block.x
-    if not is_first:
-        return [gram, np.zeros_like(gram), np.zeros(len(gram))]
-    beta = fit_block(block, _PILOT_RIDGE)
-    information = moments(block, beta).information
-    return [gram, information, information @ beta]
-
-
-def _add(partials: Iterator[bytes], length: int) -> np.ndarray:
-    return sum((np.frombuffer(partial) for partial in partials), np.zeros(length))
+    beta = None
+    for block, _ in blocks:
+        if beta is None:
+            beta = fit_block(block, _PILOT_RIDGE)
+        _, score, information = moments(block, beta)
+        yield [block.x.T @ block.x, information, information @ beta + score]
+
+
+def _probe_sums(
+    blocks: Iterator[tuple[Block, np.ndarray]], probes: Sequence[_Probe]
+) -> Iterator[list[np.ndarray]]:
+    for (x, trials, events), part in blocks:
+        sums = []
+        for columns, beta, parts in probes:
+            rows = slice(None) if parts is None else np.isin(part, list(parts))
+            chosen = Block(x[:, columns][rows], trials[rows], events[rows])
+            sums += [chosen.trials.sum(), *moments(chosen, beta)]
+        yield sums

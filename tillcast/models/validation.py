@@ -3,7 +3,7 @@
 Each check reads the panel into weighted cells once, then both fits and judges on those cells.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +15,13 @@ from tillcast.models.design import complete_rows
 from tillcast.models.formula import FINAL, Formula
 from tillcast.models.logistic import LogisticFit, routed_probability
 from tillcast.models.training import Request, TrainingSet, fit_logistic
-from tillcast.operators.calendar import MAX_DAYS
+from tillcast.operators.calendar import FIXED_WEEKS, MAX_DAYS
 from tillcast.operators.evaluation import evaluate, for_each_name, tallies
 from tillcast.operators.joins import lookup_join
-from tillcast.operators.panel import panel_with_past_activity
+from tillcast.operators.panel import lag_panel, panel_with_past_activity
 from tillcast.operators.scoring import PROBABILITY
 from tillcast.operators.split import DEFAULT_FRACTION, DEFAULT_SEED, Split, deal_folds
-from tillcast.schema import ACTIVITY, FLAGS, HOUSEHOLD, WEEK
+from tillcast.schema import ACTIVITY, FLAGS, HOUSEHOLD, TRIPS, WEEK
 from tillcast.session import checkpoint, concurrently
 
 _WEIGHT = "n_observations"
@@ -34,7 +34,8 @@ def cross_validate(
     dealt = deal_folds(panel, folds, seed)
     sizes = dict(collect_bounded(dealt.groupBy("fold").count(), folds, "folds"))
     columns = [formula.label, *formula.terms]
-    cells = _cells(lookup_join(panel.select(HOUSEHOLD, *columns), dealt, [HOUSEHOLD]), "fold", *columns)
+    with_folds = lookup_join(panel.select(HOUSEHOLD, *columns), dealt, [HOUSEHOLD])
+    cells = _cells(with_folds, "fold", *columns)
     others = {fold: [other for other in sizes if other != fold] for fold in sizes}
     metrics, _ = _judge_parts(cells, formula, "fold", others)
     n_households = _looked_up(sizes, "fold").alias("n_households")
@@ -56,12 +57,30 @@ def compare_leakage(
     lines: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Test Brier score of the final formula with activity from the whole log and from the past."""
-    spark = lines.sparkSession
-    variants = {"whole_log": ACTIVITY, "past_only": "past_line_count"}
     split, panel = concurrently(
-        spark, lambda: Split.draw(lines, fraction, seed), lambda: panel_with_past_activity(lines)
+        lines.sparkSession,
+        lambda: Split.draw(lines, fraction, seed),
+        lambda: panel_with_past_activity(lines),
     )
-    activities = [F.struct(F.lit(name), F.col(column).alias("n")) for name, column in variants.items()]
+    return _compare_activity(panel, split, {"whole_log": ACTIVITY, "past_only": "past_line_count"})
+
+
+def compare_trip_count(
+    lines: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Test Brier score of the final formula with activity as item lines and as store trips."""
+    split, panel = concurrently(
+        lines.sparkSession,
+        lambda: Split.draw(lines, fraction, seed),
+        lambda: lag_panel(lines, FIXED_WEEKS, count_baskets=True),
+    )
+    return _compare_activity(panel, split, {"item_lines": ACTIVITY, "store_trips": TRIPS})
+
+
+def _compare_activity(panel: DataFrame, split: Split, variants: Mapping[str, str]) -> DataFrame:
+    """Fit and test the final formula once for each column that can stand for activity."""
+    spark = panel.sparkSession
+    activities = [F.struct(F.lit(name), F.col(count).alias("n")) for name, count in variants.items()]
     rows = panel.withColumn("is_train", split.is_train()).select(
         "is_train", *FLAGS, F.inline(F.array(*activities)).alias("variant", ACTIVITY)
     )

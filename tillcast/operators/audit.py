@@ -7,10 +7,10 @@ from tillcast.frames import collect_bounded, union_all
 from tillcast.functions.literals import constant
 from tillcast.functions.predicates import any_of, complete
 from tillcast.operators.calendar import FIXED_WEEKS, MAX_DAYS, PanelSpec
-from tillcast.operators.changes import latest_per_key
-from tillcast.operators.features import FILE_ORDER, attribute_variants, first_known
+from tillcast.operators.features import attribute_variants, first_known
 from tillcast.operators.joins import lookup_join
-from tillcast.schema import DEMOGRAPHICS
+from tillcast.operators.panel import last_sent
+from tillcast.schema import DEMOGRAPHICS, LINE
 from tillcast.session import checkpoint, concurrently
 
 _LOWER_CASE = "abcdefghijklmnopqrstuvwxyz"
@@ -46,7 +46,7 @@ def _bad_values(lines: DataFrame, spec: PanelSpec) -> DataFrame:
 
 def _repeats(lines: DataFrame, _spec: PanelSpec) -> DataFrame:
     """Lines that equal an earlier line in everything but their id."""
-    content = [name for name in lines.columns if name != FILE_ORDER]
+    content = [name for name in lines.columns if name != LINE]
     return lines.groupBy(*content).count().agg(_total(F.col("count") - 1, "repeated"))
 
 
@@ -56,7 +56,7 @@ def _late_lines(lines: DataFrame, spec: PanelSpec) -> DataFrame:
     The running minimum is taken over a household's days, not its lines, so it stays small.
     """
     keys = [spec.entity, spec.day]
-    dated = lines.select(*keys, FILE_ORDER).where(complete(*keys))
+    dated = lines.select(*keys, LINE).where(complete(*keys))
     later_days = (
         Window.partitionBy(spec.entity)
         .orderBy(F.desc(spec.day))
@@ -64,12 +64,12 @@ def _late_lines(lines: DataFrame, spec: PanelSpec) -> DataFrame:
     )
     overtaken = (
         dated.groupBy(*keys)
-        .agg(F.min(FILE_ORDER).alias("first_line"), F.max(FILE_ORDER).alias("last_line"))
+        .agg(F.min(LINE).alias("first_line"), F.max(LINE).alias("last_line"))
         .withColumn("overtaken_at", F.min("first_line").over(later_days))
         .where(F.col("overtaken_at") < F.col("last_line"))
         .select(*keys, "overtaken_at")
     )
-    is_late = F.col(FILE_ORDER) > F.col("overtaken_at")
+    is_late = F.col(LINE) > F.col("overtaken_at")
     return lookup_join(dated, overtaken, keys).agg(F.count_if(is_late).alias("late"))
 
 
@@ -124,9 +124,8 @@ def audit_panel(panel: DataFrame, spec: PanelSpec = FIXED_WEEKS) -> DataFrame:
         "lag_mismatch": any_of(F.col(lag) != label_before(k) for k, lag in enumerate(lags, 1)),
     }
     found = F.array(*(F.when(condition, problem) for problem, condition in problems.items()))
-    rows = panel.select(*keys, "row_id", *spec.flags)
     present = (
-        latest_per_key(rows, keys, "row_id", extra=[F.count("*").alias("n_rows")])
+        last_sent(panel, spec.flags, spec)
         .select(*keys, found.alias("found"))
         .select(*keys, F.explode("found").alias("problem"))
         .where(complete("problem"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillcast.frames import collect_bounded
 from tillcast.functions.literals import constant
 from tillcast.functions.predicates import complete
-from tillcast.schema import HOUSEHOLD, WEEK
+from tillcast.schema import HOUSEHOLD, WEEK, WEEK_LABEL_PREFIX
 
 HISTORY = "_history"
 
@@ -78,7 +78,7 @@ SLIDING_WEEKS = PanelSpec(sliding=True)
 
 def week_label(week: Column) -> Column:
     """The display name of a week."""
-    return F.concat(F.lit("Week of "), week.cast("string"))
+    return F.concat(F.lit(WEEK_LABEL_PREFIX), week.cast("string"))
 
 
 @dataclass(frozen=True)

@@ -2,40 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.predicates import all_of
+INSERTED = "inserted"
+UPDATED = "updated"
+DELETED = "deleted"
 
-DELETED = "_deleted"
 
+def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Each key's row that is greatest in ``order``. Rows that tie must be copies.
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], *order: str, extra: Sequence[Column] = ()
-) -> DataFrame:
-    """Each key's row that is greatest in ``order``, and any ``extra`` aggregates of its rows.
-
-    Rows that tie must be copies. Each task sends one row per key however often the key repeats.
+    Spark applies the rank filter before the shuffle too, so each task sends one row per key
+    however often the key repeats.
     """
-    version = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    values = [F.max_by(name, version).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values, *extra)
-
-
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``. Null keys equal each other."""
-    taken = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    same_key = all_of(F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys)
-    return rows.join(taken, same_key, "left_anti")
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def newer_than(
     incoming: DataFrame, stored: DataFrame, keys: Sequence[str], *order: str
 ) -> DataFrame:
-    """The incoming rows whose key is new or whose stored row is lower in ``order``."""
-    versions = stored.select(*keys, F.struct(*order).alias("_stored"))
-    is_newer = F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))
-    return incoming.join(versions, list(keys), "left").where(is_newer).select(*incoming.columns)
+    """The incoming rows that no stored row of the same key matches or exceeds in ``order``."""
+    versions = stored.select(*keys, F.struct(*order).alias("_version")).alias("stored")
+    same_key = [F.col(f"incoming.{key}") == F.col(f"stored.{key}") for key in keys]
+    outdated = F.col("_version") >= F.struct(*order)
+    return incoming.alias("incoming").join(versions, [*same_key, outdated], "left_anti")
 
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,9 +37,9 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     before = old.select(*keys, F.struct(*values).alias("_before"))
     after = new.select(*keys, F.struct(*values).alias("_after"))
     change = (
-        F.when(F.col("_before").isNull(), "inserted")
-        .when(F.col("_after").isNull(), "deleted")
-        .otherwise("updated")
+        F.when(F.col("_before").isNull(), INSERTED)
+        .when(F.col("_after").isNull(), DELETED)
+        .otherwise(UPDATED)
     )
     return (
         before.join(after, list(keys), "full")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.predicates import any_of, complete
 from tillcast.operators.calendar import Calendar, PanelSpec
 from tillcast.schema import ACTIVITY
-from tillcast.session import checkpoint
+from tillcast.session import materialize
 
 COMMODITY_WEEKS = PanelSpec(flag_prefix="bought_week")
 
@@ -39,7 +39,7 @@ def commodity_panel(lines: DataFrame, spec: PanelSpec = COMMODITY_WEEKS) -> Data
 def lag_rates(lines: DataFrame, spec: PanelSpec = COMMODITY_WEEKS) -> DataFrame:
     """Per commodity and lag, the purchase rate of household-weeks after a purchase and otherwise."""
     calendar = Calendar.of_log(lines, spec)
-    histories = checkpoint(commodity_histories(lines, calendar).drop(ACTIVITY))
+    histories = materialize(commodity_histories(lines, calendar).drop(ACTIVITY))
     n_households = histories.agg(F.count_distinct(spec.entity)).scalar()
     label, *lags = map(F.col, spec.flags)
     counts = (

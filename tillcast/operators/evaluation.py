@@ -14,9 +14,8 @@ from tillcast.functions.literals import constant
 from tillcast.functions.numeric import DEFAULT_THRESHOLD, classify
 from tillcast.functions.predicates import cohort, complete
 from tillcast.models.logistic import LogisticModel
-from tillcast.operators.calendar import FIXED_WEEKS
-from tillcast.operators.changes import latest_per_key
-from tillcast.operators.panel import roll_forward
+from tillcast.operators.calendar import FIXED_WEEKS, PanelSpec
+from tillcast.operators.panel import last_sent, roll_forward
 from tillcast.operators.scoring import PROBABILITY, score, score_with_each
 from tillcast.schema import HOUSEHOLD, LABEL
 
@@ -155,13 +154,11 @@ def backtest_forecasts(panel: DataFrame, model: LogisticModel | None) -> DataFra
     A household-week that was sent twice counts in its later version.
     """
     week = "forecast_week"
-    forecasts = score(roll_forward(panel), model).select(
-        HOUSEHOLD, week, "row_id", PROBABILITY, "last_observed"
-    )
+    forecasts = score(roll_forward(panel), model)
     in_time = Window.partitionBy(HOUSEHOLD).orderBy(week)
     next_row_follows = F.lead(week).over(in_time) == F.col(week) + FIXED_WEEKS.period_days
     outcomes = (
-        latest_per_key(forecasts, [HOUSEHOLD, week], "row_id")
+        last_sent(forecasts, [PROBABILITY, "last_observed"], PanelSpec(period=week))
         .withColumn(LABEL, F.when(next_row_follows, F.lead("last_observed").over(in_time)))
         .where(complete(PROBABILITY, LABEL))
     )

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.predicates import complete, flag
 from tillcast.operators.calendar import FIXED_WEEKS, PanelSpec
-from tillcast.schema import ACTIVITY, BASKET_AVERAGES, DEMOGRAPHICS, HOUSEHOLD
+from tillcast.schema import ACTIVITY, BASKET_AVERAGES, DEMOGRAPHICS, HOUSEHOLD, LINE, TRIPS
 
 SPEND = "net_spend_amt"
 DISCOUNT = "loy_card_disc"
-FILE_ORDER = "line_id"
 
 
 def amount(column: str) -> Column:
@@ -80,7 +79,7 @@ def household_activity(lines: DataFrame, spec: PanelSpec = FIXED_WEEKS) -> DataF
     return summarise_households(summarise_baskets(lines, spec), spec).select(
         spec.entity,
         ACTIVITY,
-        F.col("n_baskets").alias("basket_count"),
+        F.col("n_baskets").alias(TRIPS),
         "egg_lines",
         "first_day",
         "last_day",
@@ -111,13 +110,13 @@ def attribute_variants(
     return (
         lines.where(complete(entity))
         .groupBy(entity, *attributes)
-        .agg(F.min(FILE_ORDER).alias(FILE_ORDER), F.count("*").alias("n_lines"))
+        .agg(F.min(LINE).alias(LINE), F.count("*").alias("n_lines"))
     )
 
 
 def first_known(attribute: str) -> Column:
     """Aggregate: the first non-null value in file order."""
-    return F.min_by(attribute, F.when(complete(attribute), F.col(FILE_ORDER))).alias(attribute)
+    return F.min_by(attribute, F.when(complete(attribute), F.col(LINE))).alias(attribute)
 
 
 def first_attributes(

@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large part of the rows."""
+"""Joins that broadcast only what they have measured, and stay balanced under a dominant key."""
 
 from collections.abc import Sequence
 from math import ceil
@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from tillcast.frames import collect_bounded
 from tillcast.functions.literals import constant
+from tillcast.functions.predicates import all_of
 from tillcast.session import checkpoint
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -44,10 +45,30 @@ def size_in_bytes(frame: DataFrame) -> int:
 
 
 def broadcast_if_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a materialised frame for broadcast if its measured size allows; else joins shuffle."""
+    """Mark a stored frame for broadcast if its measured size allows; else joins shuffle."""
     return F.broadcast(frame) if size_in_bytes(frame) <= max_bytes else frame.hint("merge")
 
 
+def with_keys_in(
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    max_broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """The rows whose numeric key occurs in ``others``.
+
+    The range of the keys reaches the scan, which then skips the files outside it. The keys are
+    broadcast if their number allows.
+    """
+    wanted = others.select(*keys)
+    ranges = (F.array(F.min(key), F.max(key)) for key in keys)
+    count, *bounds = wanted.agg(F.count("*"), *ranges).first()
+    in_range = all_of(F.col(key).between(*map(F.lit, ends)) for key, ends in zip(keys, bounds))
+    is_small = count * _SLOT_BYTES * (len(keys) + 1) <= max_broadcast_bytes
+    wanted = F.broadcast(wanted) if is_small else wanted.distinct().hint("merge")
+    return rows.where(in_range).join(wanted, list(keys), "left_semi")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -16,11 +16,16 @@ from tillcast.operators.calendar import (
     PanelSpec,
     week_label,
 )
-from tillcast.operators.features import DISCOUNT, FILE_ORDER, SPEND, amount
-from tillcast.schema import ACTIVITY, BASKET_AVERAGES, DEMOGRAPHICS
+from tillcast.operators.features import DISCOUNT, SPEND, amount
+from tillcast.schema import ACTIVITY, BASKET_AVERAGES, DEMOGRAPHICS, LINE, TRIPS
 from tillcast.session import checkpoint
 
 
+def history_until(lines: DataFrame, last_day: int, spec: PanelSpec = FIXED_WEEKS) -> DataFrame:
+    """The log as it stood at the end of ``last_day``. Undated lines are left out."""
+    return lines.where(F.col(spec.day) <= last_day)
+
+
 def purchase_histories(lines: DataFrame, calendar: Calendar, *extra: Column) -> DataFrame:
     """One row per entity, with its activity and the windows in which it bought the target."""
     spec = calendar.spec
@@ -31,15 +36,18 @@ def purchase_histories(lines: DataFrame, calendar: Calendar, *extra: Column) ->
     )
 
 
-def lag_panel(lines: DataFrame, spec: PanelSpec = SLIDING_WEEKS) -> DataFrame:
+def lag_panel(
+    lines: DataFrame, spec: PanelSpec = SLIDING_WEEKS, count_baskets: bool = False
+) -> DataFrame:
     """Every entity in every period, with the label, its lags and the whole-log line count.
 
-    The line count includes days after the row's period; see ``point_in_time_panel`` for a panel
-    that does not look ahead.
+    ``count_baskets`` adds the number of store trips as ``basket_count``. Both counts include days
+    after the row's period; see ``point_in_time_panel`` for a panel that does not look ahead.
     """
     require_columns(lines, spec.log_columns)
     calendar = Calendar.of_log(lines, spec)
-    return calendar.unroll(purchase_histories(lines, calendar))
+    trips = [F.count_distinct(spec.basket).alias(TRIPS)] if count_baskets else []
+    return calendar.unroll(purchase_histories(lines, calendar, *trips))
 
 
 def enriched_histories(
@@ -56,7 +64,7 @@ def enriched_panel(
     lines: DataFrame, spec: PanelSpec = SLIDING_WEEKS, attributes: Sequence[str] = DEMOGRAPHICS
 ) -> DataFrame:
     """The lag panel with attributes and basket averages, joined once per entity and not per row."""
-    require_columns(lines, [*spec.log_columns, SPEND, DISCOUNT, FILE_ORDER, *attributes])
+    require_columns(lines, [*spec.log_columns, SPEND, DISCOUNT, LINE, *attributes])
     calendar = Calendar.of_log(lines, spec)
     return calendar.unroll(enriched_histories(lines, calendar, attributes)).select(
         spec.entity,
@@ -113,11 +121,11 @@ def lag_windows(lines: DataFrame, spec: PanelSpec = SLIDING_WEEKS) -> DataFrame:
     )
 
 
-def period_purchases(lines: DataFrame, origin: int, spec: PanelSpec = FIXED_WEEKS) -> DataFrame:
-    """Lines and target flag per entity and period with a line; some period ends on ``origin``."""
+def period_purchases(lines: DataFrame, spec: PanelSpec = FIXED_WEEKS) -> DataFrame:
+    """Line count and target flag per entity and period, for lines that carry their period."""
     return (
-        lines.where(complete(spec.entity, spec.day))
-        .groupBy(spec.entity, spec.period_end(origin).alias(spec.period))
+        lines.where(complete(spec.entity, spec.period))
+        .groupBy(spec.entity, spec.period)
         .agg(F.count("*").alias("n_lines"), F.max(flag(spec.is_target())).alias("bought_eggs"))
     )
 
@@ -222,10 +230,19 @@ def _running_totals(
     return panel.withColumns(totals).drop("_increments", "_opening")
 
 
-def latest_period(panel: DataFrame, spec: PanelSpec = FIXED_WEEKS) -> DataFrame:
-    """The rows of the newest period of the whole panel. The filter reaches the scan."""
-    newest = panel.agg(F.max(spec.period)).first()[0]
-    return panel.where(F.col(spec.period) == F.lit(newest))
+def last_sent(panel: DataFrame, values: Sequence[str], spec: PanelSpec = FIXED_WEEKS) -> DataFrame:
+    """Per entity and period, the ``values`` of the row that was sent last, and ``n_rows``."""
+    latest = (F.max_by(name, "row_id").alias(name) for name in values)
+    return panel.groupBy(spec.entity, spec.period).agg(F.count("*").alias("n_rows"), *latest)
+
+
+def period_snapshot(
+    panel: DataFrame, spec: PanelSpec = FIXED_WEEKS, period: int | None = None
+) -> DataFrame:
+    """The rows of one period, by default the panel's newest. The filter reaches the scan."""
+    if period is None:
+        period = panel.agg(F.max(spec.period)).first()[0]
+    return panel.where(F.col(spec.period) == F.lit(period))
 
 
 def roll_forward(rows: DataFrame, spec: PanelSpec = FIXED_WEEKS) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Row numbers over a whole table without sorting it in one task."""
+"""Row numbers and running totals over a whole table, without sorting it in one task."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.frames import collect_bounded
@@ -28,3 +30,34 @@ def with_row_number(rows: DataFrame, name: str, *order: Column | str) -> DataFra
         next_number += size
     number = F.col("_position") + constant(shifts, "array<bigint>")[F.col("_partition")]
     return placed.select(*rows.columns, number.alias(name))
+
+
+def with_running_totals(
+    rows: DataFrame, group: str, order: Column, measures: Sequence[str]
+) -> DataFrame:
+    """Add ``<measure>_before``, the sum over a group's earlier rows, and ``<measure>_total``.
+
+    ``order`` must leave no ties within a group. A group of any size is cut into ranges; a running
+    total inside each range is then added to the totals of the ranges before it.
+    """
+    ranges = [group, "_partition"]
+    placed = checkpoint(
+        rows.repartitionByRange(group, order).withColumn("_partition", F.spark_partition_id())
+    )
+    whole = Window.partitionBy(group)
+    earlier_ranges = whole.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
+    in_range = Window.partitionBy(*ranges).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        placed.groupBy(*ranges)
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .select(
+            *ranges,
+            *(F.sum(name).over(earlier_ranges).alias(f"{name}_before") for name in measures),
+            *(F.sum(name).over(whole).alias(f"{name}_total") for name in measures),
+        )
+    )
+    before = {
+        f"{name}_before": F.zeroifnull(f"{name}_before") + F.zeroifnull(F.sum(name).over(in_range))
+        for name in measures
+    }
+    return placed.join(offsets, ranges).withColumns(before).drop("_partition")

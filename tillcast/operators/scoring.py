@@ -9,7 +9,7 @@ from tillcast.frames import require_columns
 from tillcast.functions.predicates import any_of, cohort, complete
 from tillcast.models.logistic import LogisticModel, routed_probability
 from tillcast.operators.calendar import FIXED_WEEKS, PanelSpec
-from tillcast.operators.panel import latest_period, roll_forward
+from tillcast.operators.panel import period_snapshot, roll_forward
 
 PROBABILITY = "probability"
 
@@ -50,7 +50,11 @@ def score_by_cohort(rows: DataFrame, models: Mapping[str, LogisticModel]) -> Dat
 
 
 def forecast_next_period(
-    panel: DataFrame, model: LogisticModel | None, spec: PanelSpec = FIXED_WEEKS
+    panel: DataFrame,
+    model: LogisticModel | None,
+    spec: PanelSpec = FIXED_WEEKS,
+    period: int | None = None,
 ) -> DataFrame:
-    """Score the period after the panel's newest, for the entities that have a row in the newest."""
-    return score(roll_forward(latest_period(panel, spec), spec), model)
+    """Score the period after ``period``, by default the newest, for the entities that have it."""
+    require_columns(panel, [spec.period, *spec.flags[:-1]])
+    return score(roll_forward(period_snapshot(panel, spec, period), spec), model)

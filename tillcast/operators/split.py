@@ -73,8 +73,8 @@ class Split:
         return cls(key, seed, n_train, last_digest)
 
     def is_train(self) -> Column:
-        """Whether a row's household trains."""
-        return draw_digest(self.key, self.seed) <= self.last_digest
+        """Whether a row's household trains. A row without a key does not."""
+        return F.coalesce(draw_digest(self.key, self.seed) <= self.last_digest, F.lit(False))
 
     def side(self) -> Column:
         """``train`` or ``test``."""

@@ -1,13 +1,24 @@
 """Jobs that go all the way from a log or a panel to next period's probabilities."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.predicates import flag
 from tillcast.models.formula import Formula
+from tillcast.models.logistic import LogisticModel
 from tillcast.models.study import ModelStudy
 from tillcast.models.training import fit_logistic
 from tillcast.operators.calendar import SLIDING_WEEKS, Calendar, PanelSpec
-from tillcast.operators.panel import enriched_histories, lag_panel, purchase_histories, roll_forward
+from tillcast.operators.evaluation import evaluate
+from tillcast.operators.panel import (
+    enriched_histories,
+    history_until,
+    lag_panel,
+    purchase_histories,
+    roll_forward,
+)
 from tillcast.operators.scoring import PROBABILITY, forecast_next_period, score
 from tillcast.operators.split import DEFAULT_FRACTION, DEFAULT_SEED, TEST, TRAIN, Split
 from tillcast.plans.panels import label_sides, write_sides
@@ -41,11 +52,20 @@ def forecast_from_log(
     """
     work_path = work_path or f"{output_path.rstrip('/')}_stages"
     stages = Stages(spark, work_path, [log_path], fraction, seed, spec)
+    panel, model = train_in_stages(stages, lambda: read_table(spark, log_path), spec, fraction, seed)
+    forecast = forecast_next_period(panel, model, spec)
+    return write_csv(forecast.select(spec.entity, "side", PROBABILITY), output_path)
 
-    def write_panel(path: str) -> None:
-        write_parquet(lag_panel(read_table(spark, log_path), spec), path)
 
-    panel_path = stages.run("panel", write_panel)
+def train_in_stages(
+    stages: Stages, read_log: Callable[[], DataFrame], spec: PanelSpec, fraction: float, seed: int
+) -> tuple[DataFrame, LogisticModel]:
+    """Run the stages ``panel``, ``split`` and ``model``.
+
+    Returns the stored panel rows with their ``side``, and the model as loaded from its folder.
+    """
+    spark, formula = stages.spark, lags_and_activity(spec)
+    panel_path = stages.run("panel", lambda path: write_parquet(lag_panel(read_log(), spec), path))
 
     def write_split(path: str) -> None:
         panel = spark.read.parquet(panel_path)
@@ -54,9 +74,8 @@ def forecast_from_log(
 
     split_path = stages.run("split", write_split)
     train, test = (spark.read.parquet(f"{split_path}/{side}") for side in (TRAIN, TEST))
-    model_path = stages.run("model", lambda path: fit_and_save(train, lags_and_activity(spec), path))
-    forecast = forecast_next_period(label_sides(train, test), load_model(spark, model_path), spec)
-    return write_csv(forecast.select(spec.entity, "side", PROBABILITY), output_path)
+    model_path = stages.run("model", lambda path: fit_and_save(train, formula, path))
+    return label_sides(train, test), load_model(spark, model_path)
 
 
 def forecast_entities(
@@ -67,8 +86,31 @@ def forecast_entities(
     histories = checkpoint(purchase_histories(lines, calendar))
     split = Split.draw(histories, fraction, seed, spec.entity)
     fit = fit_logistic(calendar.unroll(split.train(histories)), lags_and_activity(spec))
-    upcoming = roll_forward(calendar.unroll_latest(histories), spec)
-    return score(upcoming, fit.model).select(spec.entity, PROBABILITY)
+    return _forecast_histories(histories, calendar, split, fit.model)
+
+
+def check_past_forecast(
+    lines: DataFrame,
+    spec: PanelSpec = SLIDING_WEEKS,
+    fraction: float = DEFAULT_FRACTION,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Run the chain without the log's last period, and judge each side by what was then bought.
+
+    Neither the fit nor the line count has seen that period, so this is the quality to expect of a
+    real forecast. Households that first appear in it have no forecast and are not judged.
+    """
+    day = F.col(spec.day)
+    cutoff = (lines.agg(F.max(day)).first()[0] or 0) - spec.period_days
+    forecast = forecast_entities(history_until(lines, cutoff, spec), spec, fraction, seed)
+    later = lines.where(spec.is_target() & (day > cutoff))
+    purchases = later.groupBy(spec.entity).agg(F.min(day).alias("next_purchase"))
+    outcomes = forecast.join(purchases, spec.entity, "left").withColumn(
+        "bought", flag(F.col("next_purchase") <= F.col("forecast_week"))
+    )
+    metrics = evaluate(outcomes, ["side", "forecast_week"], label="bought")
+    figures = ("mean_probability", "purchase_rate", "brier", "accuracy")
+    return metrics.select("side", "forecast_week", F.col("n_rows").alias("n_households"), *figures)
 
 
 def select_and_forecast(
@@ -97,8 +139,13 @@ def select_and_forecast_from_log(
     calendar = Calendar.of_log(lines, SLIDING_WEEKS)
     households = checkpoint(enriched_histories(lines, calendar))
     study = ModelStudy(calendar.unroll(households), fraction, seed)
-    forecast = score(roll_forward(calendar.unroll_latest(households)), study.pooled.model)
-    exported = forecast.select(
-        HOUSEHOLD, study.split.side().alias("side"), "forecast_week", PROBABILITY
-    )
-    return write_csv(exported, output_path).withColumn("formula", F.lit(str(study.pooled.formula)))
+    forecast = _forecast_histories(households, calendar, study.split, study.pooled.model)
+    return write_csv(forecast, output_path).withColumn("formula", F.lit(str(study.pooled.formula)))
+
+
+def _forecast_histories(
+    histories: DataFrame, calendar: Calendar, split: Split, model: LogisticModel
+) -> DataFrame:
+    upcoming = roll_forward(calendar.unroll_latest(histories), calendar.spec)
+    side = split.side().alias("side")
+    return score(upcoming, model).select(calendar.spec.entity, side, "forecast_week", PROBABILITY)

@@ -1,9 +1,11 @@
 """Keeping stored tables current as new, late and corrected rows arrive in batches.
 
-Every function here can be repeated: applying a batch again leaves the tables as they were.
+Every function here can be repeated: applying a batch again leaves the tables as they were. After a
+stop, a job therefore resumes by sending the unfinished batch, or all of them, once more.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,26 +15,38 @@ from pyspark.sql.types import LongType, StringType, StructType
 from tillcast.functions.predicates import complete
 from tillcast.models.logistic import LogisticModel
 from tillcast.operators.calendar import FIXED_WEEKS
-from tillcast.operators.changes import DELETED, differences, latest_per_key, newer_than
-from tillcast.operators.features import household_features
-from tillcast.operators.joins import broadcast_if_small
+from tillcast.operators.changes import (
+    DELETED,
+    INSERTED,
+    UPDATED,
+    differences,
+    latest_per_key,
+    newer_than,
+)
+from tillcast.operators.features import DISCOUNT, SPEND, household_features
+from tillcast.operators.joins import with_keys_in
 from tillcast.operators.panel import lag_panel, roll_forward
 from tillcast.operators.scoring import score
 from tillcast.schema import (
     ACTIVITY,
     BASKET_AVERAGES,
+    COLUMN_TYPES,
+    EXPORT_TYPES,
     FLAGS,
     HOUSEHOLD,
-    LINE_TYPES,
+    LINE,
+    OFFSET,
     WEEK,
-    panel_struct,
+    struct_for,
     struct_of,
 )
 from tillcast.session import checkpoint, concurrently
-from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.keyed_table import ACTION, KeyedTable
+
+KEPT = "kept"
 
-LINE = "line_id"
-OFFSET = "feed_offset"
+# The columns of the log that the stored features are built from.
+FEATURE_INPUTS = (HOUSEHOLD, "basket_id", "day_no", "commodity_desc", SPEND, DISCOUNT)
 
 
 class Summary(NamedTuple):
@@ -42,21 +56,33 @@ class Summary(NamedTuple):
     build: Callable[[DataFrame], DataFrame]
 
 
-def log_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored log. Each line records its last message and whether the feed changed it."""
-    schema = struct_of({**LINE_TYPES, "change": StringType(), OFFSET: LongType()})
-    return KeyedTable(spark, path, [LINE], schema)
+def log_table(
+    spark: SparkSession,
+    path: str,
+    lines: DataFrame | None = None,
+    columns: Collection[str] = EXPORT_TYPES,
+) -> KeyedTable:
+    """Some ``columns`` of a log that starts from ``lines`` and stores the feed's changes.
+
+    Each line records its last message, and in ``change`` whether it is ``kept`` from the start,
+    ``updated`` since then or ``inserted`` by the feed.
+    """
+    types = {name: COLUMN_TYPES[name] for name in (LINE, *columns)}
+    schema = struct_of({**types, "change": StringType(), OFFSET: LongType()})
+    if lines is not None:
+        lines = lines.select(*types).withColumns({"change": F.lit(KEPT), OFFSET: F.lit(None)})
+    return KeyedTable(spark, path, [LINE], schema, initial=lines)
 
 
 def feature_summary(spark: SparkSession, path: str) -> Summary:
     """The stored activity and basket averages of each household."""
-    schema = panel_struct(HOUSEHOLD, ACTIVITY, *BASKET_AVERAGES)
+    schema = struct_for(HOUSEHOLD, ACTIVITY, *BASKET_AVERAGES)
     return Summary(KeyedTable(spark, path, [HOUSEHOLD], schema), household_features)
 
 
 def panel_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored flags. Line counts are kept apart, or one new line would change all weeks."""
-    return KeyedTable(spark, path, [HOUSEHOLD, WEEK], panel_struct(HOUSEHOLD, WEEK, *FLAGS))
+    return KeyedTable(spark, path, [HOUSEHOLD, WEEK], struct_for(HOUSEHOLD, WEEK, *FLAGS))
 
 
 def forecast_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -65,60 +91,51 @@ def forecast_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, [HOUSEHOLD], StructType.fromDDL(ddl))
 
 
-def load_log(log: KeyedTable, lines: DataFrame, summaries: Sequence[Summary] = ()) -> None:
-    """Give the log and its summaries their first content, unless they already have some."""
+def store_log(log: KeyedTable) -> None:
+    """Copy the lines that a new log starts from into it, so that it no longer needs their files."""
     if not log.exists():
-        log.replace(lines.withColumns({"change": F.lit("kept"), OFFSET: F.lit(None)}))
-    for table, build in summaries:
-        if not table.exists():
-            table.replace(build(log.read()))
+        log.replace(log.read())
+
+
+def load_summary(summary: Summary, log: KeyedTable) -> None:
+    """Give a summary its first content, unless it already has some."""
+    if not summary.table.exists():
+        summary.table.replace(summary.build(log.read()))
+
+
+def load_panel(panel: KeyedTable, lines: DataFrame) -> None:
+    """Give the stored panel its first content, unless it already has some."""
+    if not panel.exists():
+        panel.replace(_flag_panel(lines))
 
 
 def merge_feed(log: KeyedTable, messages: DataFrame, summaries: Sequence[Summary] = ()) -> None:
     """Upsert a batch of messages into the log; an older message never replaces a newer one.
 
-    Summaries are rebuilt for the keys that the batch's lines have or had. They are written before
-    the log, which still tells what those keys were if the job stops and the batch comes again.
+    Only the batch's lines are written. Summaries are then rebuilt for the keys that those lines
+    have or had. The log is compacted last, so it still tells what the old keys were if the job
+    stops halfway and the batch comes again.
     """
-    stored = log.read()
-    columns = [name for name in log.schema.names if name != "change"]
-    arrivals = checkpoint(latest_per_key(messages.select(*columns), [LINE], OFFSET))
-    arrived = broadcast_if_small(arrivals.select(LINE))
-    previous = checkpoint(stored.join(arrived, LINE, "left_semi"))
-
-    was_loaded = F.col("change").isin("kept", "updated")
-    versions = previous.unionByName(arrivals, allowMissingColumns=True)
-    change = F.when(F.bool_or(was_loaded), "updated").otherwise("inserted").alias("_change")
-    current = (
-        latest_per_key(versions.withColumn("_sent", complete(OFFSET)), [LINE], "_sent", OFFSET, extra=[change])
-        .withColumn("change", F.col("_change"))
-        .select(*log.schema.names)
-    )
-
-    def refresh(summary: Summary) -> None:
-        keys = list(summary.table.keys)
-        touched = checkpoint(versions.select(*keys).where(complete(*keys)).distinct())
-        merged = stored.join(arrived, LINE, "left_anti").unionByName(current)
-        rebuilt = summary.build(merged).join(broadcast_if_small(touched), keys, "left_semi")
-        rows = touched.join(rebuilt.withColumn(DELETED, F.lit(False)), keys, "left")
-        summary.table.upsert(rows.fillna({DELETED: True}))
-
-    concurrently(log.spark, *(lambda summary=summary: refresh(summary) for summary in summaries))
-    log.upsert(current)
+    summary_keys = dict.fromkeys(key for summary in summaries for key in summary.table.keys)
+    stored = log.read_all_versions().select(LINE, OFFSET, "change", *summary_keys)
+    earlier = checkpoint(with_keys_in(stored, messages, [LINE]))
+    log.upsert(_news(messages, earlier, log.schema.names), compact=False)
+    if summaries:
+        lines = log.read()
+        versions = earlier.select(*summary_keys).unionByName(messages.select(*summary_keys))
+        concurrently(log.spark, *(partial(_refresh, each, lines, versions) for each in summaries))
+    log.compact_if_due()
 
 
 def refresh_panel(panel: KeyedTable, lines: DataFrame) -> DataFrame:
-    """Make the stored panel equal that of ``lines``; write and return only the rows that differ."""
-    changes = checkpoint(differences(panel.read(), _flag_panel(lines), panel.keys))
-    if not changes.isEmpty():
-        panel.upsert(changes.withColumn(DELETED, F.col("change") == "deleted"))
-    return changes
-
+    """Make the stored panel equal that of ``lines``; write and return only the rows that differ.
 
-def load_panel(panel: KeyedTable, lines: DataFrame) -> None:
-    """Give the stored panel its first content, unless it already has some."""
-    if not panel.exists():
-        panel.replace(_flag_panel(lines))
+    Weeks count back from the last day of the log, so one new line can move every row. All
+    households are therefore compared, not only those that the feed names.
+    """
+    changes = differences(panel.read(), _flag_panel(lines), panel.keys)
+    stored = panel.upsert(changes.withColumnRenamed("change", ACTION))
+    return stored.withColumnRenamed(ACTION, "change").select(*changes.columns)
 
 
 def upsert_forecasts(forecasts: KeyedTable, rows: DataFrame, model: LogisticModel | None) -> None:
@@ -126,7 +143,31 @@ def upsert_forecasts(forecasts: KeyedTable, rows: DataFrame, model: LogisticMode
     order = ("forecast_week", "source_row_id")
     scored = score(roll_forward(rows), model).withColumnRenamed("row_id", "source_row_id")
     newest = latest_per_key(scored.select(*forecasts.schema.names), [HOUSEHOLD], *order)
-    forecasts.upsert(newer_than(newest, forecasts.read(), [HOUSEHOLD], *order))
+    forecasts.upsert(newer_than(newest, forecasts.read_all_versions(), [HOUSEHOLD], *order))
+
+
+def _news(messages: DataFrame, earlier: DataFrame, log_columns: Sequence[str]) -> DataFrame:
+    """Each line's newest message as a row of the log, unless ``earlier`` has one as new."""
+    known = earlier.groupBy(LINE).agg(
+        F.max(OFFSET).alias("stored_offset"),
+        F.bool_or(F.col("change") != INSERTED).alias("from_start"),
+    )
+    sent = messages.select(*(name for name in log_columns if name != "change"))
+    return (
+        latest_per_key(sent, [LINE], OFFSET)
+        .join(known, LINE, "left")
+        .where(~complete("stored_offset") | (F.col(OFFSET) > F.col("stored_offset")))
+        .withColumn("change", F.when(F.col("from_start"), UPDATED).otherwise(INSERTED))
+        .withColumn(ACTION, F.when(complete("from_start"), UPDATED).otherwise(INSERTED))
+    )
+
+
+def _refresh(summary: Summary, lines: DataFrame, versions: DataFrame) -> None:
+    """Rebuild the keys that occur in ``versions``, and delete those that have no line left."""
+    keys = list(summary.table.keys)
+    touched = checkpoint(versions.select(*keys).where(complete(*keys)).distinct())
+    rebuilt = with_keys_in(summary.build(lines), touched, keys).withColumn(ACTION, F.lit(UPDATED))
+    summary.table.upsert(touched.join(rebuilt, keys, "left").fillna({ACTION: DELETED}))
 
 
 def _flag_panel(lines: DataFrame) -> DataFrame:

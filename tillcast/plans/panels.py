@@ -5,28 +5,53 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.frames import union_all
-from tillcast.operators.calendar import SLIDING_WEEKS, PanelSpec
-from tillcast.operators.panel import enriched_panel, lag_panel
+from tillcast.frames import require_columns, union_all
+from tillcast.operators.calendar import FIXED_WEEKS, SLIDING_WEEKS, PanelSpec
+from tillcast.operators.panel import enriched_panel, history_until, lag_panel, point_in_time_panel
 from tillcast.operators.split import DEFAULT_FRACTION, DEFAULT_SEED, TEST, TRAIN, Split
 from tillcast.schema import HOUSEHOLD
-from tillcast.session import checkpoint, concurrently
+from tillcast.session import concurrently, materialize
 from tillcast.sources.exports import accepted, parse_lines, read_export_lines
-from tillcast.sources.tables import read_table, write_csv
+from tillcast.sources.tables import is_csv, read_csv, read_table, write_csv
 
 
 def build_panel(
-    spark: SparkSession, log_path: str, output_path: str, spec: PanelSpec = SLIDING_WEEKS
+    spark: SparkSession,
+    log_path: str,
+    output_path: str,
+    spec: PanelSpec = SLIDING_WEEKS,
+    last_day: int | None = None,
+    count_baskets: bool = False,
 ) -> DataFrame:
-    """Write the household-by-week panel of lagged purchases for a till log."""
-    return write_csv(lag_panel(read_table(spark, log_path), spec), output_path)
+    """Write the household-by-week panel of lagged purchases for a till log.
+
+    With ``last_day``, the panel is the one that the log would have given at the end of that day.
+    """
+    lines = _read_log(spark, log_path, spec, last_day)
+    return write_csv(lag_panel(lines, spec, count_baskets), output_path)
 
 
 def build_enriched_panel(
-    spark: SparkSession, log_path: str, output_path: str, spec: PanelSpec = SLIDING_WEEKS
+    spark: SparkSession,
+    log_path: str,
+    output_path: str,
+    spec: PanelSpec = SLIDING_WEEKS,
+    last_day: int | None = None,
 ) -> DataFrame:
     """Write the lag panel with demographics and basket averages for a till log."""
-    return write_csv(enriched_panel(read_table(spark, log_path), spec), output_path)
+    return write_csv(enriched_panel(_read_log(spark, log_path, spec, last_day), spec), output_path)
+
+
+def build_point_in_time_panel(
+    spark: SparkSession,
+    log_path: str,
+    output_path: str,
+    spec: PanelSpec = FIXED_WEEKS,
+    last_day: int | None = None,
+) -> DataFrame:
+    """Write the lag panel with activity and basket averages from earlier days only."""
+    lines = _read_log(spark, log_path, spec, last_day)
+    return write_csv(point_in_time_panel(lines, spec), output_path)
 
 
 def build_panel_from_exports(
@@ -38,7 +63,7 @@ def build_panel_from_exports(
 ) -> DataFrame:
     """Write the lag panel for the well-formed lines of raw CSV exports."""
     lines = accepted(parse_lines(read_export_lines(spark.read, raw_path, line_end)))
-    parsed_once = checkpoint(lines.select(*spec.log_columns))
+    parsed_once = materialize(lines.select(*spec.log_columns))
     return write_csv(lag_panel(parsed_once, spec), output_path)
 
 
@@ -52,11 +77,21 @@ def split_panel(
 
     Returns the written rows with their ``side`` and the number of ``train_households``.
     """
-    panel = read_table(spark, panel_path, required=[HOUSEHOLD])
+    if is_csv(spark, panel_path):
+        # Numbers other than the key are copied as they are written, which spares parsing them.
+        panel = read_csv(spark, panel_path, only_typed=[HOUSEHOLD])
+    else:
+        panel = spark.read.parquet(panel_path)
+    require_columns(panel, [HOUSEHOLD])
     split = Split.draw(panel, fraction, seed)
     stem = panel_path.rstrip("/").removesuffix(".csv").removesuffix(".parquet")
     suffix = "" if stem == panel_path.rstrip("/") else ".csv"
-    sides = write_sides(panel, split, lambda rows, side: write_csv(rows, f"{stem}_{side}{suffix}"))
+
+    def write_side(rows: DataFrame, side: str) -> DataFrame:
+        write_csv(rows, f"{stem}_{side}{suffix}")
+        return read_csv(spark, f"{stem}_{side}{suffix}")
+
+    sides = write_sides(panel, split, write_side)
     return sides.withColumn("train_households", F.lit(split.n_train).cast("bigint"))
 
 
@@ -76,3 +111,8 @@ def label_sides(train: DataFrame, test: DataFrame) -> DataFrame:
     """Both sides in one frame, told apart by ``side``. A filter on it reads one side only."""
     sides = {TRAIN: train, TEST: test}
     return union_all(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
+
+
+def _read_log(spark: SparkSession, path: str, spec: PanelSpec, last_day: int | None) -> DataFrame:
+    lines = read_table(spark, path, spec.log_columns)
+    return lines if last_day is None else history_until(lines, last_day, spec)

@@ -1,15 +1,19 @@
-"""Jobs that apply a saved model to a panel and export the result as CSV."""
+"""Jobs that apply saved models to a panel, and export or judge the result."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.numeric import classify
+from tillcast.functions.numeric import DEFAULT_THRESHOLD, classify
 from tillcast.models.logistic import LogisticModel
+from tillcast.operators.calendar import FIXED_WEEKS, PanelSpec
+from tillcast.operators.evaluation import CELLS, evaluate, evaluate_models
 from tillcast.operators.scoring import PROBABILITY, forecast_next_period, score
 from tillcast.schema import HOUSEHOLD, LABEL
-from tillcast.sources.model_store import DEFAULT_MODEL, load_model
+from tillcast.sources.model_store import DEFAULT_MODEL, load_model, load_models
 from tillcast.sources.tables import read_table, write_csv
 
+_QUALITY = ("n_rows", "n_scored", *CELLS, "accuracy", "baseline_accuracy", "brier", "brier_scored")
+
 
 def export_scores(
     spark: SparkSession,
@@ -21,7 +25,8 @@ def export_scores(
 ) -> DataFrame:
     """Export every panel row's probability, or its class if a threshold is given."""
     model = load_model(spark, model_path, model_name)
-    return write_scores(read_table(spark, panel_path), model, output_path, threshold)
+    panel = read_table(spark, panel_path, [HOUSEHOLD], model.weights if model else ())
+    return write_scores(panel, model, output_path, threshold)
 
 
 def export_forecast(
@@ -31,10 +36,36 @@ def export_forecast(
     output_path: str,
     threshold: float | None = None,
     model_name: str = DEFAULT_MODEL,
+    week: int | None = None,
+    spec: PanelSpec = FIXED_WEEKS,
 ) -> DataFrame:
-    """Export next week's probability per household, or its class if a threshold is given."""
+    """Export next week's probability per household, or its class if a threshold is given.
+
+    The forecast starts from the panel's newest week, or from the one that ends on day ``week``.
+    """
     model = load_model(spark, model_path, model_name)
-    return write_forecast(read_table(spark, panel_path), model, output_path, threshold)
+    panel = read_table(spark, panel_path, [HOUSEHOLD], model.weights if model else ())
+    return write_forecast(panel, model, output_path, threshold, week, spec)
+
+
+def evaluate_saved_models(
+    spark: SparkSession, model_path: str, panel_path: str, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Give the confusion cells, accuracy and Brier scores of every saved model on a panel."""
+    models = load_models(spark, model_path)
+    numeric = {column for model in models.values() for column in model.weights}
+    metrics = evaluate_models(read_table(spark, panel_path, [LABEL], numeric), models, threshold)
+    return metrics.select("model_name", *_QUALITY)
+
+
+def evaluate_export(
+    spark: SparkSession, predictions_path: str, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Give the confusion cells, accuracy and Brier scores of exported predictions and targets."""
+    columns = ["predictions", "target"]
+    exported = read_table(spark, predictions_path, columns, numeric=columns)
+    scored = exported.withColumn(PROBABILITY, F.col("predictions"))
+    return evaluate(scored, [], threshold=threshold, label="target").select(*_QUALITY)
 
 
 def write_scores(
@@ -50,14 +81,20 @@ def write_scores(
 
 
 def write_forecast(
-    panel: DataFrame, model: LogisticModel | None, path: str, threshold: float | None = None
+    panel: DataFrame,
+    model: LogisticModel | None,
+    path: str,
+    threshold: float | None = None,
+    week: int | None = None,
+    spec: PanelSpec = FIXED_WEEKS,
 ) -> DataFrame:
     """Write key, ``predictions`` and ``last_observed``. Return the rolled and scored rows.
 
     ``last_observed`` is this week's label and an input of the forecast, so it cannot be used to
     judge the forecast.
     """
-    forecast = forecast_next_period(panel, model).withColumn("predictions", _prediction(threshold))
+    forecast = forecast_next_period(panel, model, spec, week)
+    forecast = forecast.withColumn("predictions", _prediction(threshold))
     write_csv(forecast.select(HOUSEHOLD, "predictions", "last_observed"), path)
     return forecast
 

@@ -1,12 +1,16 @@
 """Letting a chain of jobs pick up where it stopped."""
 
 import hashlib
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.sources import filesystem
 
+_log = logging.getLogger(__name__)
+
 
 class Stages:
     """The output folders of one run's stages, each written at most once.
@@ -16,15 +20,23 @@ class Stages:
     """
 
     def __init__(self, spark: SparkSession, work_path: str, inputs: Sequence[str], *settings):
-        facts = [*(filesystem.fingerprint(spark, path) for path in inputs), *map(str, settings)]
-        digest = hashlib.sha256("\n".join(facts).encode()).hexdigest()
-        self._spark = spark
-        self.folder = f"{work_path}/run-{digest[:16]}"
+        facts = repr((_fingerprint(spark, inputs), settings))
+        self.spark = spark
+        self.folder = f"{work_path}/run-{hashlib.sha256(facts.encode()).hexdigest()[:16]}"
 
     def run(self, name: str, write: Callable[[str], object]) -> str:
-        """Call ``write`` with the stage's folder unless the stage is finished; return the folder."""
+        """Call ``write`` with the stage's folder unless it is finished, and return the folder."""
         path = f"{self.folder}/{name}"
-        if not filesystem.is_complete(self._spark, path):
+        if filesystem.is_complete(self.spark, path):
+            _log.info("reusing the finished stage %s", path)
+        else:
+            _log.info("running stage %s", path)
             write(path)
-            filesystem.mark_complete(self._spark, path)
+            filesystem.mark_complete(self.spark, path)
         return path
+
+
+def _fingerprint(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A hash of the names, sizes and times of the files under ``paths``. No content is read."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

@@ -1,28 +1,31 @@
 """Jobs that fit given formulas and save the models."""
 
 import logging
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.frames import collect_bounded, local_frame
+from tillcast.functions.predicates import PLAIN
 from tillcast.models.formula import FINAL, Formula, FormulaError
 from tillcast.models.logistic import LogisticFit
+from tillcast.models.study import ModelStudy
 from tillcast.models.training import fit_logistic
 from tillcast.operators.evaluation import evaluate
 from tillcast.operators.scoring import score
 from tillcast.operators.split import DEFAULT_FRACTION, DEFAULT_SEED, TEST, TRAIN, Split
 from tillcast.plans.panels import write_sides
 from tillcast.plans.scoring import write_forecast, write_scores
-from tillcast.schema import DEMOGRAPHICS, HOUSEHOLD
+from tillcast.schema import HOUSEHOLD
 from tillcast.session import concurrently
+from tillcast.sources.headers import with_column_names
 from tillcast.sources.model_store import (
     DEFAULT_MODEL,
     MAX_MODELS,
     load_model,
     read_formula_text,
+    save_formula,
     save_models,
 )
 from tillcast.sources.tables import read_table, write_parquet
@@ -45,19 +48,48 @@ def train_model(
     panel_path: str,
     model_path: str,
     model_name: str = DEFAULT_MODEL,
-    factors: Sequence[str] = DEMOGRAPHICS,
+    standard_terms: bool = False,
 ) -> DataFrame:
     """Fit the formula in a text file on a panel, save the model and return its coefficients.
 
-    The job fails on a malformed formula, or on a term that is neither a numeric predictor nor one
-    of ``factors``.
+    The job fails on a malformed formula or an unknown column. With ``standard_terms`` it knows only
+    the standard label and the six numeric predictors, otherwise every column of the panel.
     """
-    formula = Formula.from_text(read_formula_text(spark, formula_path), categorical=factors)
-    fit = fit_and_save(read_table(spark, panel_path), formula, model_path, model_name)
+    text = read_formula_text(spark, formula_path)
+    if standard_terms:
+        formula = Formula.from_text(text, categorical=())
+    else:
+        columns = read_table(spark, panel_path).columns
+        formula = Formula.over_columns(with_column_names(text), columns)
+    panel = read_table(spark, panel_path, numeric=[formula.label, *formula.numeric_terms])
+    fit = fit_and_save(panel, formula, model_path, model_name)
     return fit.coefficient_table(spark).withColumn("n_rows", F.lit(fit.n_rows).cast("bigint"))
 
 
-def train_all(spark: SparkSession, formulas_path: str, panel_path: str, model_path: str) -> DataFrame:
+def select_model(
+    spark: SparkSession,
+    panel_path: str,
+    output_path: str,
+    cohort: str = PLAIN,
+    fraction: float = DEFAULT_FRACTION,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Select terms by AIC for a cohort's training households, and return the path of the search.
+
+    ``output_path`` receives the selected ``formula`` and its fitted ``model``.
+    """
+    selection = ModelStudy(read_table(spark, panel_path), fraction, seed).selection(cohort)
+    concurrently(
+        spark,
+        lambda: save_formula(spark, selection.fit.formula, f"{output_path}/formula"),
+        lambda: save_models(spark, {DEFAULT_MODEL: selection.fit.model}, f"{output_path}/model"),
+    )
+    return selection.path_table(spark)
+
+
+def train_all(
+    spark: SparkSession, formulas_path: str, panel_path: str, model_path: str
+) -> DataFrame:
     """Fit and save every valid formula of a table, and list each one's status and statistics."""
     stored = read_table(spark, formulas_path).select("model_name", "formula_text")
     formulas, rows = {}, []
@@ -73,11 +105,8 @@ def train_all(spark: SparkSession, formulas_path: str, panel_path: str, model_pa
     fits = dict(zip(formulas, concurrently(spark, *jobs)))
     save_models(spark, {name: fit.model for name, fit in fits.items()}, model_path)
     rows += [(name, "fitted", f.n_rows, f.n_params, f.deviance, f.aic) for name, f in fits.items()]
-    return local_frame(
-        spark,
-        rows,
-        "model_name string, status string, n_rows bigint, n_params int, deviance double, aic double",
-    )
+    statistics = "n_rows bigint, n_params int, deviance double, aic double"
+    return local_frame(spark, rows, f"model_name string, status string, {statistics}")
 
 
 def evaluate_holdout(
@@ -95,7 +124,9 @@ def evaluate_holdout(
     """
     panel = read_table(spark, panel_path, required=[HOUSEHOLD, formula.label, *formula.terms])
     split = Split.draw(panel, fraction, seed)
-    rows = write_sides(panel, split, lambda part, side: write_parquet(part, f"{output_path}/{side}"))
+    rows = write_sides(
+        panel, split, lambda part, side: write_parquet(part, f"{output_path}/{side}")
+    )
     train, test = (rows.where(F.col("side") == side) for side in (TRAIN, TEST))
     fit_and_save(train, formula, f"{output_path}/model")
     model = load_model(spark, f"{output_path}/model")

@@ -1,23 +1,24 @@
 """The weekly cycle from the feed to a published forecast."""
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillcast.models.formula import FINAL
+from tillcast.operators.calendar import FIXED_WEEKS
 from tillcast.operators.scoring import forecast_next_period, score
-from tillcast.operators.split import DEFAULT_FRACTION, DEFAULT_SEED, Split
-from tillcast.plans import maintenance
+from tillcast.operators.split import DEFAULT_FRACTION, DEFAULT_SEED, TEST
+from tillcast.plans.forecasting import train_in_stages
+from tillcast.plans.maintenance import log_table, merge_feed
 from tillcast.plans.stages import Stages
-from tillcast.plans.training import fit_and_save, side_metrics
-from tillcast.schema import ACTIVITY, HOUSEHOLD
-from tillcast.session import checkpoint
+from tillcast.plans.training import side_metrics
+from tillcast.schema import HOUSEHOLD
 from tillcast.sources.keyed_table import KeyedTable
-from tillcast.sources.model_store import load_model
 from tillcast.sources.tables import read_table, write_parquet
 
 
+class QualityError(RuntimeError):
+    """A retrained model is not good enough to be published."""
+
+
 def published_table(spark: SparkSession, store_path: str) -> KeyedTable:
     """The forecast that the last finished cycle published."""
     ddl = f"{HOUSEHOLD} bigint, side string, forecast_week int, probability double"
@@ -31,39 +32,34 @@ def run_weekly_cycle(
     store_path: str,
     fraction: float = DEFAULT_FRACTION,
     seed: int = DEFAULT_SEED,
+    max_brier: float | None = None,
 ) -> DataFrame:
-    """Merge a feed into the stored log, refresh the panel, retrain, evaluate and publish.
+    """Merge a feed into the log, refresh the panel, retrain, evaluate and publish.
 
-    ``log_path`` seeds the store in the first cycle; later cycles bring only a new feed. A restart
-    skips the finished stages. The forecast is swapped in whole and last, so readers keep the old
-    one until then. Each cycle's model and metrics stay under ``<store_path>/cycles``.
+    The log at ``log_path`` is never changed; the store keeps what the feeds of all cycles have made
+    of it. A restart skips the finished stages. The forecast is swapped in whole and last, so
+    readers keep the old one until then, and also if the test households' Brier score exceeds
+    ``max_brier``. Each cycle's panel, model and metrics stay under ``<store_path>/cycles``.
     """
-    log = maintenance.log_table(spark, f"{store_path}/log")
-    features = maintenance.feature_summary(spark, f"{store_path}/features")
-    flags = maintenance.panel_table(spark, f"{store_path}/panel")
-    published = published_table(spark, store_path)
-    stages = Stages(spark, f"{store_path}/cycles", [feed_path], fraction, seed)
+    log = log_table(spark, f"{store_path}/log", read_table(spark, log_path))
+    deliveries = Stages(spark, f"{store_path}/deliveries", [feed_path])
+    deliveries.run("merge", lambda _path: merge_feed(log, read_table(spark, feed_path)))
 
-    def merge(_path: str) -> None:
-        maintenance.load_log(log, read_table(spark, log_path), [features])
-        maintenance.merge_feed(log, read_table(spark, feed_path), [features])
+    stages = Stages(spark, f"{store_path}/cycles", [log_path, log.path], fraction, seed)
+    panel, model = train_in_stages(stages, log.read, FIXED_WEEKS, fraction, seed)
+    metrics = side_metrics(score(panel, model))
+    metrics_path = stages.run("metrics", lambda path: write_parquet(metrics, path))
+    if max_brier is not None:
+        _check_quality(spark.read.parquet(metrics_path), max_brier)
 
-    def refresh(_path: str) -> None:
-        bring_up_to_date = maintenance.refresh_panel if flags.exists() else maintenance.load_panel
-        bring_up_to_date(flags, log.read())
+    published = published_table(spark, store_path)
+    stages.run("publish", lambda _path: published.replace(forecast_next_period(panel, model)))
+    return published.read()
 
-    @cache
-    def panel() -> DataFrame:
-        households = features.table.read().select(HOUSEHOLD, ACTIVITY)
-        side = Split.draw(households, fraction, seed).side()
-        return checkpoint(flags.read().join(households.withColumn("side", side), HOUSEHOLD))
 
-    stages.run("merge", merge)
-    stages.run("panel", refresh)
-    model_path = stages.run(
-        "model", lambda path: fit_and_save(panel().where("side = 'train'"), FINAL, path)
-    )
-    model = load_model(spark, model_path)
-    stages.run("metrics", lambda path: write_parquet(side_metrics(score(panel(), model)), path))
-    stages.run("publish", lambda _path: published.replace(forecast_next_period(panel(), model)))
-    return published.read()
+def _check_quality(metrics: DataFrame, max_brier: float) -> None:
+    test = metrics.where(metrics.side == TEST).first()
+    if test is None:
+        raise QualityError("there are no test households to judge the model by")
+    if test.brier_scored > max_brier:
+        raise QualityError(f"the test Brier score is {test.brier_scored:.4f}, above {max_brier}")

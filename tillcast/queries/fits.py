@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import classify
+from tillcast.functions.predicates import DEMOGRAPHIC, PLAIN
 from tillcast.models import design, kernel, validation
 from tillcast.models.formula import WITH_DEMOGRAPHICS
 from tillcast.models.study import ModelStudy
@@ -36,7 +37,7 @@ def train_from_formula(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: write_csv(load(spark, data_dir, "household_weeks"), f"{folder}/panel.csv"),
     )
     coefficients = training.train_model(
-        spark, f"{folder}/formula", f"{folder}/panel.csv", f"{folder}/model", factors=()
+        spark, f"{folder}/formula", f"{folder}/panel.csv", f"{folder}/model", standard_terms=True
     )
     return coefficients.select("term", "estimate", "n_rows")
 
@@ -66,12 +67,12 @@ def fit_demographic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stepwise_plain_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path of stepwise selection for training households without demographics."""
-    return _study(spark, data_dir).plain_selection.path_table(spark)
+    return _select(spark, data_dir, PLAIN)
 
 
 def stepwise_demographic_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path of stepwise selection for training households with demographics."""
-    return _study(spark, data_dir).demographic_selection.path_table(spark)
+    return _select(spark, data_dir, DEMOGRAPHIC)
 
 
 def pooled_refit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +150,14 @@ def _study(spark: SparkSession, data_dir: str) -> ModelStudy:
     return ModelStudy(load(spark, data_dir, "household_weeks"))
 
 
-def _kernel_estimates(spark: SparkSession, data_dir: str, bandwidths: dict[str, float]) -> DataFrame:
+def _select(spark: SparkSession, data_dir: str, cohort: str) -> DataFrame:
+    panel_path = table_path(data_dir, "household_weeks")
+    return training.select_model(spark, panel_path, scratch_folder(spark, "selection"), cohort)
+
+
+def _kernel_estimates(
+    spark: SparkSession, data_dir: str, bandwidths: dict[str, float]
+) -> DataFrame:
     study = _study(spark, data_dir)
     train, test = study.split.train(study.panel), study.split.test(study.panel)
     rows = test.select("row_id", HOUSEHOLD, *bandwidths)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import logistic
 from tillcast.models.per_commodity import CommodityModels
-from tillcast.models.validation import compare_leakage
+from tillcast.models.validation import compare_leakage, compare_trip_count
 from tillcast.operators.scoring import PROBABILITY
 from tillcast.plans import forecasting
 from tillcast.plans.weekly import run_weekly_cycle
@@ -44,7 +44,13 @@ def weekly_retrain_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def promo_part_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of ordering a promotional part next week."""
     spec = WEEKLY_PROMO_ORDERS
-    return forecasting.forecast_entities(load_order_log(spark, data_dir, spec.target), spec)
+    forecast = forecasting.forecast_entities(load_order_log(spark, data_dir, spec.target), spec)
+    return forecast.select(spec.entity, PROBABILITY)
+
+
+def past_forecast_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the forecast that the log allowed a week ago compares with what was then bought."""
+    return forecasting.check_past_forecast(load(spark, data_dir, "purchase_lines"))
 
 
 def leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +58,11 @@ def leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_leakage(load(spark, data_dir, "purchase_lines"))
 
 
+def trip_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a household's store trips predict better than its item lines."""
+    return compare_trip_count(load(spark, data_dir, "purchase_lines"))
+
+
 def per_commodity_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the final formula for every commodity."""
     return CommodityModels.fit(load(spark, data_dir, "purchase_lines")).coefficients()

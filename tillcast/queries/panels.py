@@ -62,7 +62,7 @@ def order_history_lag_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_lags_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's unlabelled rows, ready for any model."""
-    rolled = panel.roll_forward(panel.latest_period(load(spark, data_dir, "household_weeks")))
+    rolled = panel.roll_forward(panel.period_snapshot(load(spark, data_dir, "household_weeks")))
     return rolled.select(
         "row_id", HOUSEHOLD, "forecast_week", ACTIVITY, *LAGS, *DEMOGRAPHICS, *BASKET_AVERAGES
     )

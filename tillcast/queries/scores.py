@@ -7,7 +7,7 @@ from tillcast.functions.numeric import DEFAULT_THRESHOLD, classify
 from tillcast.functions.predicates import DEMOGRAPHIC, PLAIN
 from tillcast.models.formula import WITH_DEMOGRAPHICS
 from tillcast.models.logistic import LogisticModel
-from tillcast.operators import evaluation
+from tillcast.operators import evaluation, targeting
 from tillcast.operators.diagnostics import crosstab, histograms
 from tillcast.operators.scoring import PROBABILITY, score, score_by_cohort
 from tillcast.plans.scoring import export_forecast, export_scores
@@ -87,6 +87,21 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.sweep_thresholds(*_panel_and_models(spark, data_dir))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each saved model's probabilities come true as often as they say, in ten bands."""
+    return targeting.calibration(*_panel_and_models(spark, data_dir))
+
+
+def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each saved model ranks purchases first: the exact area under its ROC curve."""
+    return targeting.area_under_roc(*_panel_and_models(spark, data_dir))
+
+
+def campaign_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases that each further tenth of the best-scored rows reaches, per saved model."""
+    return targeting.gains(*_panel_and_models(spark, data_dir))
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's forecast for every past week, judged by what was then bought."""
     panel = load(spark, data_dir, "household_weeks")

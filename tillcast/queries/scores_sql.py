@@ -82,6 +82,36 @@ THRESHOLD_SWEEP = f"""
     LEFT JOIN {_EACH_MODEL} USING (model_name)
     GROUP BY model_name, threshold_pct"""
 
+_LABELLED = f"(FROM {_EACH_MODEL} WHERE p IS NOT NULL AND egg_week0 IS NOT NULL)"
+
+SCORE_CALIBRATION = f"""
+    SELECT model_name, CAST(least(floor(p * 10) + 1, 10) AS INTEGER) AS band, count(*) AS n_rows,
+           avg(p) AS mean_probability, avg(egg_week0) AS purchase_rate
+    FROM {_LABELLED} GROUP BY ALL"""
+
+RANKING_QUALITY = f"""
+    SELECT model_name, count(*) AS n_scored, count(*) FILTER (egg_week0 = 1) AS n_purchases,
+           (sum(middle_rank * egg_week0) - n_purchases * (n_purchases + 1) / 2)
+               / nullif(n_purchases * (n_scored - n_purchases), 0) AS auc
+    FROM (
+        SELECT model_name, egg_week0,
+               (rank() OVER ascending + count(*) OVER ascending) / 2 AS middle_rank
+        FROM {_LABELLED} WINDOW ascending AS (PARTITION BY model_name ORDER BY p))
+    GROUP BY model_name"""
+
+CAMPAIGN_GAINS = f"""
+    SELECT model_name, tier, count(*) AS n_rows, count(*) FILTER (egg_week0 = 1) AS n_purchases,
+           min(p) AS min_probability, avg(egg_week0) / nullif(max(overall_rate), 0) AS lift,
+           max(reached / nullif(purchases, 0)) AS share_reached
+    FROM (
+        SELECT model_name, p, egg_week0, avg(egg_week0) OVER whole AS overall_rate,
+               sum(egg_week0) OVER whole AS purchases, sum(egg_week0) OVER best_first AS reached,
+               CAST(10 * (rank() OVER best_first - 1) // count(*) OVER whole AS INTEGER) + 1 AS tier
+        FROM {_LABELLED}
+        WINDOW whole AS (PARTITION BY model_name),
+               best_first AS (PARTITION BY model_name ORDER BY p DESC))
+    GROUP BY model_name, tier"""
+
 FORECAST_BACKTEST = f"""
     WITH kept AS (
         SELECT * FROM household_weeks

@@ -1,69 +1,57 @@
 """Queries that replay a whole table through a streaming job and return its final result."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillcast.queries.scores import saved_model
-from tillcast.schema import FEED_SCHEMA, LINE_SCHEMA, PANEL_SCHEMA
 from tillcast.session import scratch_folder
 from tillcast.sources.replay import stream_exports, stream_table
 from tillcast.sources.tables import load
 from tillcast.streaming.baskets import DailyBaskets, HouseholdFeatures
 from tillcast.streaming.ingest import ExportIngestion
-from tillcast.streaming.running import await_all
+from tillcast.streaming.running import run
 from tillcast.streaming.scoring import LiveForecast, ScoringMonitor
 from tillcast.streaming.weekly_flags import WeeklyFlags
 
 # The day on which the log was cut, so that the feed's weeks line up with the panel's.
 LOG_CUT_DAY = 704
 
-_SCHEMAS = {
-    "purchase_lines": LINE_SCHEMA,
-    "purchase_feed": FEED_SCHEMA,
-    "household_weeks": PANEL_SCHEMA,
-}
-
 
 def stream_csv_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the typed log holds per day once all raw exports have landed."""
-    files = stream_exports(load(spark, data_dir, "purchase_csv"), scratch_folder(spark, "landing"))
-    return _final_result(ExportIngestion(spark, scratch_folder(spark, "ingest")), files)
+    lines = stream_exports(load(spark, data_dir, "purchase_csv"), scratch_folder(spark, "landing"))
+    return run(ExportIngestion(spark, scratch_folder(spark, "ingest")), lines)
 
 
 def stream_daily_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct baskets per day once all till lines, late ones included, have arrived."""
     job = DailyBaskets(spark, scratch_folder(spark, "daily-baskets"))
-    return _final_result(job, _replay(spark, data_dir, "purchase_lines"))
+    return run(job, _replay(load(spark, data_dir, "purchase_lines"), job.input_schema))
 
 
 def stream_household_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's activity, basket averages and demographics once all lines have arrived."""
     job = HouseholdFeatures(spark, scratch_folder(spark, "household-features"))
-    return _final_result(job, _replay(spark, data_dir, "purchase_lines"))
+    return run(job, _replay(load(spark, data_dir, "purchase_lines"), job.input_schema))
 
 
 def stream_weekly_egg_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's weekly egg flag once the feed's corrections have all arrived."""
     job = WeeklyFlags(spark, scratch_folder(spark, "weekly-flags"), LOG_CUT_DAY)
-    return _final_result(job, _replay(spark, data_dir, "purchase_feed"))
+    return run(job, _replay(load(spark, data_dir, "purchase_feed"), job.input_schema))
 
 
 def stream_next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every household's next-week probability as of the last day in the stream of lines."""
     job = LiveForecast(spark, scratch_folder(spark, "live-forecast"), saved_model(spark, data_dir))
-    return _final_result(job, _replay(spark, data_dir, "purchase_lines"))
+    return run(job, _replay(load(spark, data_dir, "purchase_lines"), job.input_schema))
 
 
 def stream_scoring_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's accuracy and Brier score per week once all panel rows have arrived."""
     job = ScoringMonitor(spark, scratch_folder(spark, "scoring"), saved_model(spark, data_dir))
-    return _final_result(job, _replay(spark, data_dir, "household_weeks"))
-
-
-def _replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    rows = load(spark, data_dir, table)
-    return stream_table(rows, _SCHEMAS[table], scratch_folder(spark, "landing"))
+    return run(job, _replay(load(spark, data_dir, "household_weeks"), job.input_schema))
 
 
-def _final_result(job, stream: DataFrame) -> DataFrame:
-    await_all(*job.start(stream))
-    return job.read()
+def _replay(rows: DataFrame, schema: StructType) -> DataFrame:
+    return stream_table(rows, schema, scratch_folder(rows.sparkSession, "landing"))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.operators.calendar import FIXED_WEEKS
 from tillcast.plans import maintenance
-from tillcast.plans.maintenance import OFFSET
 from tillcast.queries.scores import saved_model
+from tillcast.schema import OFFSET
 from tillcast.session import concurrently, scratch_folder
 from tillcast.sources.replay import in_batches
 from tillcast.sources.tables import load
@@ -12,8 +13,9 @@ from tillcast.sources.tables import load
 
 def merge_feed_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log after the feed's new, late and corrected lines have been upserted."""
-    log = maintenance.log_table(spark, scratch_folder(spark, "log"))
-    maintenance.load_log(log, load(spark, data_dir, "purchase_lines"))
+    lines = load(spark, data_dir, "purchase_lines")
+    log = maintenance.log_table(spark, scratch_folder(spark, "log"), lines)
+    maintenance.store_log(log)
     for messages in in_batches(load(spark, data_dir, "purchase_feed"), OFFSET):
         maintenance.merge_feed(log, messages)
     return log.read().drop(OFFSET)
@@ -22,9 +24,10 @@ def merge_feed_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_household_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored household features after the feed has added, corrected and moved lines."""
     folder = scratch_folder(spark, "features")
-    log = maintenance.log_table(spark, f"{folder}/log")
+    lines = load(spark, data_dir, "purchase_lines")
+    log = maintenance.log_table(spark, f"{folder}/log", lines, maintenance.FEATURE_INPUTS)
     features = maintenance.feature_summary(spark, f"{folder}/features")
-    maintenance.load_log(log, load(spark, data_dir, "purchase_lines"), [features])
+    maintenance.load_summary(features, log)
     for messages in in_batches(load(spark, data_dir, "purchase_feed"), OFFSET):
         maintenance.merge_feed(log, messages, [features])
     return features.table.read()
@@ -33,13 +36,14 @@ def upsert_household_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_panel_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the stored panel that the feed inserts, updates or deletes."""
     folder = scratch_folder(spark, "panel")
-    log = maintenance.log_table(spark, f"{folder}/log")
-    panel = maintenance.panel_table(spark, f"{folder}/panel")
     lines = load(spark, data_dir, "purchase_lines")
+    log = maintenance.log_table(spark, f"{folder}/log", lines, FIXED_WEEKS.log_columns)
+    panel = maintenance.panel_table(spark, f"{folder}/panel")
     concurrently(
-        spark, lambda: maintenance.load_log(log, lines), lambda: maintenance.load_panel(panel, lines)
+        spark,
+        lambda: maintenance.load_panel(panel, lines),
+        lambda: maintenance.merge_feed(log, load(spark, data_dir, "purchase_feed")),
     )
-    maintenance.merge_feed(log, load(spark, data_dir, "purchase_feed"))
     return maintenance.refresh_panel(panel, log.read())
 
 

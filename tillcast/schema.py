@@ -11,11 +11,14 @@ from pyspark.sql.types import (
 )
 
 HOUSEHOLD = "household_key"
+LINE = "line_id"
+OFFSET = "feed_offset"
 WEEK = "week_of"
 LABEL = "egg_week0"
 LAGS = ("egg_week1", "egg_week2", "egg_week3")
 FLAGS = (LABEL, *LAGS)
 ACTIVITY = "line_count"
+TRIPS = "basket_count"
 BASKET_AVERAGES = ("avg_basket_discount", "avg_basket_spend")
 NUMERIC_PREDICTORS = (*LAGS, ACTIVITY, *BASKET_AVERAGES)
 DEMOGRAPHICS = (
@@ -40,12 +43,8 @@ EXPORT_TYPES: dict[str, DataType] = {
     "loy_card_disc": DoubleType(),
     **dict.fromkeys(DEMOGRAPHICS, StringType()),
 }
-LINE_TYPES: dict[str, DataType] = {"line_id": LongType(), **EXPORT_TYPES}
-FEED_TYPES: dict[str, DataType] = {
-    "feed_offset": LongType(),
-    "received_day": IntegerType(),
-    **LINE_TYPES,
-}
+LINE_TYPES: dict[str, DataType] = {LINE: LongType(), **EXPORT_TYPES}
+FEED_TYPES: dict[str, DataType] = {OFFSET: LongType(), "received_day": IntegerType(), **LINE_TYPES}
 PANEL_TYPES: dict[str, DataType] = {
     "row_id": LongType(),
     HOUSEHOLD: LongType(),
@@ -55,6 +54,9 @@ PANEL_TYPES: dict[str, DataType] = {
     **dict.fromkeys(DEMOGRAPHICS, StringType()),
     **dict.fromkeys(BASKET_AVERAGES, DoubleType()),
 }
+COLUMN_TYPES = {**FEED_TYPES, **PANEL_TYPES, TRIPS: LongType()}
+
+WEEK_LABEL_PREFIX = "Week of "
 
 # How exports spell a missing value.
 MISSING_TOKENS = ("", "NA", "NaN")
@@ -65,9 +67,9 @@ def struct_of(types: dict[str, DataType]) -> StructType:
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
-def panel_struct(*columns: str) -> StructType:
-    """A schema of some of the panel's columns."""
-    return struct_of({name: PANEL_TYPES[name] for name in columns})
+def struct_for(*columns: str) -> StructType:
+    """A schema of some of the known columns."""
+    return struct_of({name: COLUMN_TYPES[name] for name in columns})
 
 
 LINE_SCHEMA = struct_of(LINE_TYPES)

@@ -7,7 +7,7 @@ therefore read line by line, and only lines of the right shape are cut into the
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType
+from pyspark.sql.types import DataType, DoubleType, StringType
 
 from tillcast.functions.predicates import any_of
 from tillcast.schema import EXPORT_TYPES, MISSING_TOKENS, struct_of
@@ -21,15 +21,26 @@ INGESTED_SCHEMA = struct_of(
     {"source_file": StringType(), **EXPORT_TYPES, "raw_text": StringType(), "status": StringType()}
 )
 
-# Possessive quantifiers keep matching linear on fields of any length.
-_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
-_WELL_SHAPED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(EXPORT_TYPES) - 1}}}\z"
-_WHOLE_NUMBER = r"\A-?[0-9]++\z"
-_AMOUNT = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
-
 _NUMERIC_TYPES = {name: kind for name, kind in EXPORT_TYPES.items() if kind != StringType()}
 _INFERRED_TYPES = ("empty", "bigint", "double", "string")
 
+# Possessive quantifiers keep matching linear on fields of any length.
+_ANY_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_NUMBER = r"-?[0-9]++"
+_AMOUNT = r"-?[0-9]++(?:\.[0-9]++)?"
+
+
+def _field_pattern(data_type: DataType) -> str:
+    """Any text, or a plain or missing number with or without quotes."""
+    if data_type == StringType():
+        return _ANY_FIELD
+    value = "|".join([_AMOUNT if data_type == DoubleType() else _WHOLE_NUMBER, *MISSING_TOKENS])
+    return f'(?:{value}|"(?:{value})")'
+
+
+_WELL_SHAPED = rf"\A{','.join([_ANY_FIELD] * len(EXPORT_TYPES))}\z"
+_WELL_WRITTEN = rf"\A{','.join(map(_field_pattern, EXPORT_TYPES.values()))}\z"
+
 
 def read_export_lines(
     reader: DataFrameReader | DataStreamReader, path: str, line_end: str | None = None
@@ -56,43 +67,26 @@ def read_export_lines(
     )
 
 
-def split_fields(lines: DataFrame) -> DataFrame:
-    """Add ``well_shaped`` and the export's columns as text, null where missing or misshapen."""
-    text_schema = ", ".join(f"{name} string" for name in EXPORT_TYPES)
-    fields = F.from_csv(F.col("line_text"), text_schema, {"escape": '"'})
-    # A generator is evaluated once per line; a plain projection would be copied into each filter.
-    cut = lines.select(
-        "*",
-        F.explode(F.array(F.when(F.col("line_text").rlike(_WELL_SHAPED), fields))).alias("fields"),
-    )
-    values = {name: F.col("fields")[name] for name in EXPORT_TYPES}
-    return cut.select(
-        *lines.columns,
-        F.col("fields").isNotNull().alias("well_shaped"),
-        *(F.when(~text.isin(*MISSING_TOKENS), text).alias(name) for name, text in values.items()),
-    )
-
-
-def _plain_number(text: Column, data_type: DataType) -> Column:
-    """The value of a plainly written number that fits its type, else null."""
-    value = text.try_cast(data_type)
-    if data_type == DoubleType():
-        return F.when(text.rlike(_AMOUNT) & (F.abs(value) < float("inf")), value)
-    return F.when(text.rlike(_WHOLE_NUMBER), value)
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed export columns to rows with a ``line_text``, and each line's ``status``."""
-    numbers = {name: _plain_number(F.col(name), kind) for name, kind in _NUMERIC_TYPES.items()}
-    typed = split_fields(lines).withColumns({"written": F.struct(*_NUMERIC_TYPES), **numbers})
-    unreadable = any_of(
-        F.col("written")[name].isNotNull() & F.col(name).isNull() for name in _NUMERIC_TYPES
+    """Add the typed export columns to rows with a ``line_text``, and each line's ``status``.
+
+    One pattern checks the quoting and the numbers together. Only a line that fails it is looked at
+    again, for the reason.
+    """
+    text = F.col("line_text")
+    numbers = {name: F.col(name).try_cast(kind) for name, kind in _NUMERIC_TYPES.items()}
+    written = {f"has_{name}": F.col(name).isNotNull() for name in _NUMERIC_TYPES}
+    typed = _split_fields(lines, _WELL_WRITTEN).withColumns({**written, **numbers})
+    overflows = any_of(
+        F.abs(name) == float("inf") if kind == DoubleType() else F.col(f"has_{name}") & F.isnull(name)
+        for name, kind in _NUMERIC_TYPES.items()
     )
     status = (
-        F.when(F.coalesce(F.col("line_text"), F.lit("")) == "", BLANK)
-        .when(~F.col("well_shaped"), BAD_SHAPE)
-        .when(unreadable, BAD_NUMBER)
-        .otherwise(VALID)
+        F.when(overflows, BAD_NUMBER)
+        .when(F.col("matches"), VALID)
+        .when(text.rlike(_WELL_SHAPED), BAD_NUMBER)
+        .when(text != "", BAD_SHAPE)
+        .otherwise(BLANK)
     )
     return typed.select(*lines.columns, *EXPORT_TYPES, status.alias("status"))
 
@@ -133,18 +127,34 @@ def infer_types(archive: DataFrame) -> DataFrame:
     value = F.col("value")
     narrowest = (
         F.when(value.isNull(), _INFERRED_TYPES.index("empty"))
-        .when(~value.rlike(_AMOUNT), _INFERRED_TYPES.index("string"))
-        .when(_plain_number(value, LongType()).isNull(), _INFERRED_TYPES.index("double"))
+        .when(~value.rlike(rf"\A{_AMOUNT}\z"), _INFERRED_TYPES.index("string"))
+        .when(value.contains(".") | value.try_cast("bigint").isNull(), _INFERRED_TYPES.index("double"))
         .otherwise(_INFERRED_TYPES.index("bigint"))
     )
     return (
-        split_fields(archive.where(F.col("line_no") != 1))
-        .where("well_shaped")
-        .unpivot("file_id", list(EXPORT_TYPES), "column_name", "value")
-        .groupBy("file_id", "column_name")
+        _split_fields(archive.where(F.col("line_no") != 1), _WELL_SHAPED)
+        .where("matches")
+        .select("file_id", F.posexplode(F.array(*EXPORT_TYPES)).alias("position", "value"))
+        .groupBy("file_id", "position")
         .agg(
+            F.lit(list(EXPORT_TYPES))[F.col("position")].alias("column_name"),
             F.lit(list(_INFERRED_TYPES))[F.max(narrowest)].alias("inferred_type"),
             F.count(value).alias("n_values"),
             F.count_if(value.isNull()).alias("n_missing"),
         )
+        .drop("position")
+    )
+
+
+def _split_fields(lines: DataFrame, pattern: str) -> DataFrame:
+    """Add whether a line ``matches`` and, if so, the export's columns as text or null."""
+    # Spark takes one token for a missing value; empty fields are mapped to it, NaN afterwards.
+    options = {"escape": '"', "nullValue": "NA", "emptyValue": "NA"}
+    fields = F.from_csv("line_text", ", ".join(f"{name} string" for name in EXPORT_TYPES), options)
+    # A generator is evaluated once per line; a plain projection would be copied into each filter.
+    matched = F.explode(F.array(F.when(F.col("line_text").rlike(pattern), fields)))
+    return (
+        lines.select("*", matched.alias("fields"))
+        .select(*lines.columns, F.col("fields").isNotNull().alias("matches"), "fields.*")
+        .replace("NaN", None, list(EXPORT_TYPES))
     )

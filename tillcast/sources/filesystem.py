@@ -53,11 +53,3 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The absolute URI of ``path``."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toUri().toString()
-
-
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when the data under ``path`` is added to or written again."""
-    system, location = _locate(spark, path)
-    content = system.getContentSummary(location)
-    modified = system.getFileStatus(location).getModificationTime()
-    return f"{qualified(spark, path)} {content.getFileCount()} {content.getLength()} {modified}"

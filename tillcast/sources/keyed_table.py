@@ -1,16 +1,20 @@
 """A Parquet table that takes upserts and deletes at the cost of the changed rows only."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillcast.frames import local_frame, union_all
-from tillcast.operators.changes import DELETED, latest_per_key, without_keys
+from tillcast.frames import local_frame
+from tillcast.operators.changes import DELETED, INSERTED, UPDATED
+from tillcast.operators.joins import broadcast_if_small
 from tillcast.sources import filesystem
 
+ACTION = "_action"
+
+_VERSION = "_version"
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
@@ -21,81 +25,97 @@ class KeyedTable:
 
     Folders are written once and count only when complete, so readers always see a whole table and
     a writer can stop at any point. There must be one writer at a time. After ``max_pending`` sets
-    of changes they are folded into a new snapshot.
+    of changes they are folded into a new snapshot. Until the first snapshot, the rows of
+    ``initial`` stand in for it; they are read where they lie.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     schema: StructType
+    initial: DataFrame | None = None
     max_pending: int = 16
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._live_versions())
+        return bool(self._live_folders())
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not affect the returned frame."""
-        versions = self._live_versions()
-        pending = [version for version in versions if version.endswith(_CHANGES)]
-        has_snapshot = len(pending) < len(versions)
-        rows = self._scan(versions[0]) if has_snapshot else local_frame(self.spark, [], self.schema)
-        if not pending:
-            return rows
-        changes = union_all(
-            self._scan(version).withColumn("_order", F.lit(order))
-            for order, version in enumerate(pending)
-        )
-        latest = latest_per_key(changes, self.keys, "_order") if len(pending) > 1 else changes
-        current = latest.where(~F.col(DELETED)).select(*self.schema.names)
-        return without_keys(rows, changes, self.keys).unionByName(current)
+        folders = self._live_folders()
+        rows = self._rows(folders)
+        if pending := [folder for folder in folders if folder.endswith(_CHANGES)]:
+            replacing = self._scan(pending).where(F.col(ACTION) != INSERTED)
+            later = broadcast_if_small(replacing.select(*self.keys, _VERSION)).alias("later")
+            same_key = [F.col(f"row.{key}").eqNullSafe(F.col(f"later.{key}")) for key in self.keys]
+            is_later = F.col(f"later.{_VERSION}") > F.col(f"row.{_VERSION}")
+            rows = rows.alias("row").join(later, [*same_key, is_later], "left_anti")
+        return rows.select(*self.schema.names)
+
+    def read_all_versions(self) -> DataFrame:
+        """The current rows and those replaced since the last snapshot. This is a plain scan."""
+        return self._rows(self._live_folders()).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows, _SNAPSHOT)
+        self._write(rows.withColumn(ACTION, F.lit(INSERTED)), _SNAPSHOT)
 
-    def upsert(self, changes: DataFrame) -> DataFrame:
+    def upsert(self, changes: DataFrame, compact: bool = True) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as stored.
 
-        A row whose optional ``_deleted`` column is true removes its key.
+        In an optional ``_action`` column, ``deleted`` removes the key, and ``inserted`` promises
+        that the key is new, which spares readers the search for an older row.
         """
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        written = self._write(changes, _CHANGES)
-        if len(self._live_versions()) > self.max_pending:
+        if ACTION not in changes.columns:
+            changes = changes.withColumn(ACTION, F.lit(UPDATED))
+        folder = self._write(changes, _CHANGES)
+        if compact:
+            self.compact_if_due()
+        return self._scan([folder]).drop(_VERSION)
+
+    def compact_if_due(self) -> None:
+        """Write a new snapshot if too many sets of changes have piled up."""
+        if sum(folder.endswith(_CHANGES) for folder in self._live_folders()) >= self.max_pending:
             self.replace(self.read())
-        return self._scan(written)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to expire."""
-        live = self._live_versions()
-        return [f"{self.path}/{name}" for name in self._versions() if live and name < live[0]]
+        live = self._live_folders()
+        return [f"{self.path}/{name}" for name in self._folders() if live and name < live[0]]
 
-    def _versions(self):
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema, *StructType.fromDDL(f"{ACTION} string, {_VERSION} int")])
+
+    def _folders(self) -> Iterator[str]:
         return filesystem.matching_names(self.spark, f"{self.path}/[0-9]*-*")
 
-    def _live_versions(self) -> list[str]:
+    def _live_folders(self) -> list[str]:
         """The newest complete snapshot and the complete changes after it, oldest first."""
         live = []
-        for version in self._versions():
-            if filesystem.is_complete(self.spark, f"{self.path}/{version}"):
-                live.append(version)
-                if version.endswith(_SNAPSHOT):
+        for folder in self._folders():
+            if filesystem.is_complete(self.spark, f"{self.path}/{folder}"):
+                live.append(folder)
+                if folder.endswith(_SNAPSHOT):
                     break
         return live[::-1]
 
-    def _schema_of(self, version: str) -> StructType:
-        if version.endswith(_SNAPSHOT):
-            return self.schema
-        return StructType([*self.schema, StructField(DELETED, BooleanType())])
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], self._stored_schema)
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
-    def _scan(self, version: str) -> DataFrame:
-        return self.spark.read.schema(self._schema_of(version)).parquet(f"{self.path}/{version}")
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
+        rows = self._scan(folders).where(F.col(ACTION) != DELETED).drop(ACTION)
+        if self.initial is None or (folders and folders[0].endswith(_SNAPSHOT)):
+            return rows
+        return rows.unionByName(self.initial.to(self.schema).withColumn(_VERSION, F.lit(0)))
 
     def _write(self, rows: DataFrame, kind: str) -> str:
-        newest = next(self._versions(), "0")
-        version = f"{int(newest.partition('-')[0]) + 1:09d}-{kind}"
-        schema = self._schema_of(version)
-        rows.select(*schema.names).to(schema).write.parquet(f"{self.path}/{version}")
-        filesystem.mark_complete(self.spark, f"{self.path}/{version}")
-        return version
+        version = int(next(self._folders(), "0").partition("-")[0]) + 1
+        folder = f"{version:09d}-{kind}"
+        stamped = rows.select(*self.schema.names, ACTION, F.lit(version).alias(_VERSION))
+        stamped.to(self._stored_schema).write.parquet(f"{self.path}/{folder}")
+        filesystem.mark_complete(self.spark, f"{self.path}/{folder}")
+        return folder

@@ -16,7 +16,7 @@ from tillcast.models.design import INTERCEPT, MAX_FEATURES
 from tillcast.models.formula import Formula
 from tillcast.models.logistic import LogisticModel
 from tillcast.schema import struct_of
-from tillcast.sources.tables import write_parquet
+from tillcast.sources.tables import check_replaceable, write_parquet
 
 DEFAULT_MODEL = "final"
 MAX_MODELS = 1_000
@@ -30,6 +30,13 @@ def read_formula_text(spark: SparkSession, path: str) -> str:
     return "".join(file.value for file in collect_bounded(files, 1, "formula file"))
 
 
+def save_formula(spark: SparkSession, formula: Formula, path: str) -> None:
+    """Write a formula as text that ``read_formula_text`` reads, in place of an earlier one."""
+    text = local_frame(spark, [(str(formula),)], "value string").coalesce(1)
+    check_replaceable(text, path)
+    text.write.mode("overwrite").text(path)
+
+
 def save_models(spark: SparkSession, models: Mapping[str, LogisticModel], path: str) -> None:
     """Write a model table in place of an earlier one."""
     types = {"model_name": StringType(), INTERCEPT: DoubleType()}

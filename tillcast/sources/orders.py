@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.predicates import complete
 from tillcast.operators.calendar import PanelSpec
 from tillcast.operators.joins import lookup_join
-from tillcast.session import checkpoint
+from tillcast.session import materialize
 from tillcast.sources.tables import load
 
 WEEKLY_PROMO_ORDERS = PanelSpec(
@@ -48,4 +48,4 @@ def order_log(lineitem: DataFrame, orders: DataFrame, part: DataFrame, target: s
 def load_order_log(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """The order log of a data folder, joined once for the passes that a panel makes over it."""
     tables = (load(spark, data_dir, name) for name in ("lineitem", "orders", "part"))
-    return checkpoint(order_log(*tables, target))
+    return materialize(order_log(*tables, target))

@@ -18,6 +18,8 @@ DEFAULT_BATCHES = 3
 LINES_PER_PART = 50_000
 LINE_END = "\n"
 
+_MIN_ROWS_PER_FILE = 100_000
+
 
 def restore_exports(archive: DataFrame, folder: str) -> str:
     """Write an archive of export lines back out as CSV files under the new ``folder``.
@@ -58,10 +60,14 @@ def stream_exports(archive: DataFrame, folder: str, batches: int = DEFAULT_BATCH
 def stream_table(
     rows: DataFrame, schema: StructType, folder: str, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Land a table as files under the new ``folder`` and read them in several micro-batches."""
+    """Land a table's ``schema`` columns under the new ``folder`` and stream them in batches.
+
+    Files are cut so that each micro-batch of a large table has one for every core.
+    """
     spark = rows.sparkSession
-    writer = rows.to(schema).write.option("maxRecordsPerFile", _per_batch(rows.count(), batches))
-    writer.parquet(folder)
+    per_batch = _per_batch(rows.count(), batches)
+    per_core = max(_MIN_ROWS_PER_FILE, ceil(per_batch / spark.sparkContext.defaultParallelism))
+    rows.to(schema).write.option("maxRecordsPerFile", min(per_batch, per_core)).parquet(folder)
     files = filesystem.count_matches(spark, f"{folder}/part-*")
     reader = spark.readStream.option("maxFilesPerTrigger", _per_batch(files, batches))
     return reader.schema(schema).parquet(folder)

@@ -1,17 +1,16 @@
 """Logs, panels and predictions as Parquet tables or CSV files with a header."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
 
 from tillcast.frames import require_columns
-from tillcast.schema import FEED_TYPES, MISSING_TOKENS, PANEL_TYPES
+from tillcast.schema import COLUMN_TYPES, LINE, MISSING_TOKENS, WEEK, WEEK_LABEL_PREFIX
 from tillcast.sources import filesystem
-
-KNOWN_TYPES = {**FEED_TYPES, **PANEL_TYPES}
+from tillcast.sources.headers import column_name
 
 _WRITE_OPTIONS = {
     "header": True,
@@ -21,6 +20,8 @@ _WRITE_OPTIONS = {
 }
 # With the null token set to something no file holds, an empty field is null and "" is empty text.
 _READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\x00null\x00", "mode": "FAILFAST"}
+# Fields may span lines only in a folder of parts, because that stops a file from being split.
+_MULTI_LINE_OPTIONS = {"multiLine": True, "lineSep": "\n"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,48 +34,64 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """Read CSV if ``path`` is or holds ``.csv`` files, else Parquet, and check its columns."""
-    is_csv = path.endswith(".csv") or filesystem.count_matches(spark, f"{path}/*.csv") > 0
-    table = read_csv(spark, path) if is_csv else spark.read.parquet(path)
+def is_csv(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a CSV file, compressed or not, or a folder of them."""
+    if path.rstrip("/").endswith((".csv", ".csv.gz", ".csv.bz2")):
+        return True
+    return filesystem.count_matches(spark, f"{path}/*.{{csv,csv.gz,csv.bz2}}") > 0
+
+
+def read_table(
+    spark: SparkSession, path: str, required: Iterable[str] = (), numeric: Collection[str] = ()
+) -> DataFrame:
+    """Read a CSV or Parquet table and check its columns. See ``read_csv`` for ``numeric``."""
+    table = read_csv(spark, path, numeric) if is_csv(spark, path) else spark.read.parquet(path)
     require_columns(table, required)
     return table
 
 
-def read_csv(spark: SparkSession, path: str, missing_text: Sequence[str] = ()) -> DataFrame:
-    """Read a well-formed CSV log or panel, typing the known columns by name, without inference.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    numeric: Collection[str] = (),
+    only_typed: Collection[str] = COLUMN_TYPES,
+) -> DataFrame:
+    """Read a well-formed CSV log or panel whose columns may come in any order.
 
-    ``NA`` and ``NaN`` are missing in numeric columns. In text they are values unless listed in
-    ``missing_text``. Fields may span lines only in a folder of parts that Spark wrote, because
-    that stops a file from being split among tasks.
+    Known columns, or the ``only_typed`` among them, are typed by name, also under the names in
+    ``headers``; this saves the pass that inference would take. Other columns are text unless listed
+    in ``numeric``. ``NA`` and ``NaN`` are missing values, except in the text of a folder that Spark
+    wrote. A log without line ids gets the position of each line in its files as ``line_id``.
     """
-    multi_line = filesystem.is_complete(spark, path)
-    text = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **_READ_OPTIONS)
-    return text.select(
-        *(
-            _typed(F.col(f"`{name}`"), KNOWN_TYPES.get(name, StringType()), missing_text).alias(name)
-            for name in text.columns
-        )
-    )
-
-
-def _typed(field: Column, data_type: DataType, missing_text: Sequence[str]) -> Column:
-    if isinstance(data_type, StringType):
-        return F.when(~field.isin(*missing_text), field) if missing_text else field
-    number = field.try_cast(data_type)
-    if isinstance(data_type, IntegralType):
-        # Tools without nullable integers write flags and counts as 1.0.
-        number = F.coalesce(number, F.regexp_replace(field, r"\.0+\z", "").try_cast(data_type))
-    complaint = F.raise_error(F.concat(F.lit(f"not a {data_type.simpleString()}: "), field))
-    return F.when(~field.isin(*MISSING_TOKENS), F.coalesce(number, complaint))
+    by_spark = filesystem.is_complete(spark, path)
+    layout = _MULTI_LINE_OPTIONS if by_spark else {}
+    text = spark.read.csv(path, enforceSchema=False, **layout, **_READ_OPTIONS)
+    fields = {column_name(header): F.col(f"`{header}`") for header in text.columns}
+    if "week_label" in fields and WEEK not in fields:
+        fields[WEEK] = F.replace(fields["week_label"], F.lit(WEEK_LABEL_PREFIX))
+
+    types = dict.fromkeys(numeric, DoubleType()) | {name: COLUMN_TYPES[name] for name in only_typed}
+    columns = {}
+    for name, field in fields.items():
+        if types.get(name, StringType()) != StringType():
+            columns[name] = _number(name, field, types[name])
+        else:
+            columns[name] = field if by_spark else F.when(~field.isin(*MISSING_TOKENS), field)
+    if "basket_id" in columns and LINE not in columns:
+        block = ("_metadata.file_path", "_metadata.file_block_start")
+        columns[LINE] = F.struct(*block, F.monotonically_increasing_id().alias("position"))
+    return text.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write a folder of CSV parts in place of an earlier output, and return what it holds."""
+    spark = rows.sparkSession
     check_replaceable(rows, path)
-    rows.write.csv(path, mode="overwrite", **_WRITE_OPTIONS)
+    rows.write.csv(path, mode="overwrite", lineSep="\n", **_WRITE_OPTIONS)
+    filesystem.mark_complete(spark, path)
     has_text = any(isinstance(field.dataType, StringType) for field in rows.schema)
-    return rows.sparkSession.read.csv(path, rows.schema, multiLine=has_text, **_READ_OPTIONS)
+    layout = _MULTI_LINE_OPTIONS if has_text else {}
+    return spark.read.csv(path, rows.schema, **layout, **_READ_OPTIONS)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -98,3 +115,14 @@ def check_replaceable(rows: DataFrame, path: str) -> None:
     written = filesystem.count_matches(spark, f"{path}/{{part-*,*=*,_*,.*.crc}}")
     if written < entries or filesystem.is_file(spark, path):
         raise ValueError(f"{path} exists and is not the output of an earlier run")
+
+
+def _number(name: str, field: Column, data_type: DataType) -> Column:
+    """A field's value. Text that is no number of the type fails the job."""
+    digits = field
+    if isinstance(data_type, IntegralType):
+        # Tools without nullable integers write flags and counts as 1.0.
+        digits = F.when(field.endswith(".0"), F.left(field, F.length(field) - 2)).otherwise(field)
+    complaint = F.concat(F.lit(f"{name} must be of type {data_type.simpleString()}, not "), field)
+    number = F.coalesce(digits.try_cast(data_type), F.raise_error(complaint))
+    return F.when(~field.isin(*MISSING_TOKENS), number)

@@ -8,6 +8,7 @@ stored is read again.
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from tillcast.functions.predicates import complete
 from tillcast.operators.calendar import FIXED_WEEKS
-from tillcast.operators.features import DISCOUNT, FILE_ORDER, SPEND, first_known
-from tillcast.schema import ACTIVITY, BASKET_AVERAGES, DEMOGRAPHICS, HOUSEHOLD, panel_struct
+from tillcast.operators.features import DISCOUNT, SPEND, first_known
+from tillcast.schema import ACTIVITY, BASKET_AVERAGES, DEMOGRAPHICS, HOUSEHOLD, LINE, struct_for
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.streaming.running import start_upserts
 
@@ -27,18 +28,20 @@ SIGHTING = "sighting"
 
 def first_sightings(lines: DataFrame, key: str, kinds: Mapping[str, Column]) -> DataFrame:
     """One row of ``key`` and ``sighting`` when a basket first has a line of each of ``kinds``."""
-    matched = F.array(*(F.when(condition, kind) for kind, condition in kinds.items()))
-    sightings = (
-        lines.where(complete("basket_id"))
+    marks = (condition.alias(kind) for kind, condition in kinds.items())
+    marked = lines.where(complete("basket_id")).select(key, "basket_id", *marks)
+    matched = F.array(*(F.when(F.col(kind), kind) for kind in kinds))
+    return (
+        marked.mapInArrow(_distinct_per_batch, marked.schema)
         .select(key, "basket_id", F.explode(matched).alias(SIGHTING))
         .where(complete(SIGHTING))
+        .dropDuplicates()
+        .drop("basket_id")
     )
-    thinned = sightings.mapInArrow(_distinct_per_batch, sightings.schema)
-    return thinned.dropDuplicates().drop("basket_id")
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The map-side step that streaming de-duplication lacks; it keeps a huge basket off one task."""
+    """The map-side step that streaming de-duplication lacks: a huge basket floods no task."""
     for batch in batches:
         groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
         yield from groups.aggregate([]).to_batches()
@@ -48,6 +51,8 @@ def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 class DailyBaskets:
     """Keeps the baskets, egg baskets and lines of each day in a table under ``path``."""
 
+    input_schema: ClassVar[StructType] = struct_for("basket_id", "day_no", "commodity_desc")
+
     spark: SparkSession
     path: str
 
@@ -81,13 +86,17 @@ class DailyBaskets:
 class HouseholdFeatures:
     """Keeps each household's activity, basket averages and demographics under ``path``."""
 
+    input_schema: ClassVar[StructType] = struct_for(
+        LINE, HOUSEHOLD, "basket_id", "commodity_desc", SPEND, DISCOUNT, *DEMOGRAPHICS
+    )
+
     spark: SparkSession
     path: str
 
     @cached_property
     def table(self) -> KeyedTable:
         """The result table."""
-        schema = panel_struct(HOUSEHOLD, ACTIVITY, *BASKET_AVERAGES, *DEMOGRAPHICS)
+        schema = struct_for(HOUSEHOLD, ACTIVITY, *BASKET_AVERAGES, *DEMOGRAPHICS)
         return KeyedTable(self.spark, f"{self.path}/households", [HOUSEHOLD], schema)
 
     def start(self, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
@@ -97,7 +106,7 @@ class HouseholdFeatures:
         amounts = owned.select(
             HOUSEHOLD,
             "basket_id",
-            FILE_ORDER,
+            LINE,
             *DEMOGRAPHICS,
             F.when(in_basket, F.col(DISCOUNT)).alias(DISCOUNT),
             F.when(in_basket & is_other, F.col(SPEND)).alias(SPEND),

@@ -10,7 +10,7 @@ from tillcast.functions.predicates import complete
 from tillcast.operators.calendar import FIXED_WEEKS
 from tillcast.operators.features import SPEND, amount
 from tillcast.sources.exports import INGESTED_SCHEMA, accepted, ingest_lines
-from tillcast.streaming.running import start
+from tillcast.streaming.running import start_appends
 
 
 @dataclass(frozen=True)
@@ -22,8 +22,8 @@ class ExportIngestion:
 
     def start(self, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Consume a stream from ``exports.read_export_lines``."""
-        writer = ingest_lines(lines).writeStream.format("parquet").partitionBy("status")
-        return [start(writer.option("path", f"{self.path}/lines"), f"{self.path}/progress", interval)]
+        table, progress = f"{self.path}/lines", f"{self.path}/progress"
+        return [start_appends(ingest_lines(lines), table, progress, interval, "status")]
 
     def ingested(self) -> DataFrame:
         """All committed lines; see ``exports.accepted`` and ``exports.quarantined``."""

@@ -1,38 +1,73 @@
 """Starting and awaiting streaming queries."""
 
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillcast.session import default_settings
 
-def start(writer: DataStreamWriter, progress_path: str, interval: str | None) -> StreamingQuery:
-    """Start a query that records its progress and state under ``progress_path``.
+# Without a watermark, state grows with the baskets seen. RocksDB keeps it off the executors' heap,
+# and with a change log a micro-batch uploads only the state that it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-    With an ``interval`` such as ``"1 minute"`` it runs until stopped. Without one it works off
-    what has arrived and ends; starting it again continues from there.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", progress_path).trigger(**trigger).start()
+
+class StreamingJob(Protocol):
+    """A job that keeps its result, its state and its progress in one folder."""
+
+    def start(self, stream: DataFrame, /, interval: str | None = None) -> list[StreamingQuery]:
+        """Start consuming ``stream`` from where the job last stopped.
+
+        With an ``interval`` such as ``"1 minute"`` the queries run until stopped. Without one they
+        work off what has arrived and end.
+        """
+
+    def read(self) -> DataFrame:
+        """The result so far."""
+
+
+def run(job: StreamingJob, stream: DataFrame, interval: str | None = None) -> DataFrame:
+    """Run a job until its queries end, and return its result. One failure stops them all."""
+    queries = job.start(stream, interval)
+    try:
+        while queries := [query for query in queries if not query.awaitTermination(1)]:
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+    return job.read()
+
+
+def start_appends(
+    rows: DataFrame, path: str, progress_path: str, interval: str | None, *partition_by: str
+) -> StreamingQuery:
+    """Start a query that adds each row to the Parquet table at ``path`` exactly once."""
+    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    return _start(rows, writer, progress_path, interval)
 
 
 def start_upserts(
     rows: DataFrame, upsert: Callable[[DataFrame], object], progress_path: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a query that hands each micro-batch's new or changed rows to a repeatable ``upsert``."""
+    """Start a query that hands each batch's new or changed rows to a repeatable ``upsert``."""
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         upsert(batch)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(apply_batch)
-    return start(writer, progress_path, interval)
+    return _start(rows, writer, progress_path, interval)
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait for queries to end. If one fails, stop the others and raise its error."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+def _start(
+    rows: DataFrame, writer: DataStreamWriter, progress_path: str, interval: str | None
+) -> StreamingQuery:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    with default_settings(rows.sparkSession, _STATE_SETTINGS):
+        return writer.option("checkpointLocation", progress_path).trigger(**trigger).start()

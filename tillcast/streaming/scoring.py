@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from tillcast.models.logistic import LogisticModel
 from tillcast.operators.calendar import FIXED_WEEKS
 from tillcast.operators.evaluation import evaluate
 from tillcast.operators.scoring import PROBABILITY, score
-from tillcast.schema import ACTIVITY, HOUSEHOLD, LABEL, LAGS, WEEK
+from tillcast.schema import ACTIVITY, HOUSEHOLD, LABEL, LAGS, WEEK, struct_for
 from tillcast.sources.keyed_table import KeyedTable
-from tillcast.streaming.running import start, start_upserts
+from tillcast.streaming.running import start_appends, start_upserts
+
+_LAG_DAYS = len(LAGS) * FIXED_WEEKS.period_days
 
 
 @dataclass(frozen=True)
@@ -25,6 +28,8 @@ class LiveForecast:
     The stream supplies the lags and the line count; any other weights of ``model`` are ignored.
     """
 
+    input_schema: ClassVar[StructType] = struct_for(*FIXED_WEEKS.log_columns)
+
     spark: SparkSession
     path: str
     model: LogisticModel | None
@@ -42,11 +47,18 @@ class LiveForecast:
         return KeyedTable(self.spark, f"{self.path}/activity", [HOUSEHOLD], StructType.fromDDL(ddl))
 
     def start(self, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Consume a stream of till lines. A household's state has at most one entry per day."""
-        activity = lines.groupBy(HOUSEHOLD).agg(
+        """Consume a stream of till lines.
+
+        A household's state has a fixed size. The days that the lags cover all differ modulo their
+        number, so it is enough to keep the latest egg day for each remainder.
+        """
+        egg_day = F.when(FIXED_WEEKS.is_target(), F.col("day_no"))
+        slotted = lines.withColumn("slot", F.pmod(egg_day, F.lit(_LAG_DAYS)))
+        latest = ", ".join(f"max(if(slot = {slot}, day_no, NULL))" for slot in range(_LAG_DAYS))
+        activity = slotted.groupBy(HOUSEHOLD).agg(
             FIXED_WEEKS.line_count().alias(ACTIVITY),
             F.max("day_no").alias("last_day"),
-            F.collect_set(F.when(FIXED_WEEKS.is_target(), F.col("day_no"))).alias("egg_days"),
+            F.expr(f"array({latest})").alias("egg_days"),
         )
         return [start_upserts(activity, self._refresh, f"{self.path}/progress", interval)]
 
@@ -57,13 +69,13 @@ class LiveForecast:
     def _refresh(self, batch: DataFrame) -> None:
         """Score the changed households, or all of them when a new day has moved every window."""
         changed = self._activity.upsert(batch)
-        scored_day = self.table.read().agg(F.max("as_of_day")).scalar()
-        everyone = self._activity.read()
-        today, before = everyone.agg(F.max("last_day")).select("*", scored_day).first()
+        scored_day = self.table.read_all_versions().agg(F.max("as_of_day")).scalar()
+        latest_day = self._activity.read_all_versions().agg(F.max("last_day"))
+        today, before = latest_day.select("*", scored_day).first()
         if today == before:
             self.table.upsert(self._forecast(changed, today))
         else:
-            self.table.replace(self._forecast(everyone, today))
+            self.table.replace(self._forecast(self._activity.read(), today))
 
     def _forecast(self, activity: DataFrame, today: int | None) -> DataFrame:
         as_of_day = F.lit(today).cast("int")
@@ -85,6 +97,12 @@ class ScoringMonitor:
     path: str
     model: LogisticModel | None
 
+    @property
+    def input_schema(self) -> StructType:
+        """The panel columns that the job reads."""
+        predictors = self.model.columns if self.model else []
+        return struct_for("row_id", HOUSEHOLD, WEEK, LABEL, *predictors)
+
     @cached_property
     def table(self) -> KeyedTable:
         """The result table."""
@@ -94,11 +112,11 @@ class ScoringMonitor:
     def start(self, panel: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Consume a stream of panel rows."""
         scored = score(panel, self.model).select("row_id", HOUSEHOLD, WEEK, LABEL, PROBABILITY)
-        appender = scored.writeStream.format("parquet").option("path", f"{self.path}/predictions")
         quality = evaluate(scored, [WEEK]).select(*self.table.schema.names)
+        progress = f"{self.path}/progress"
         return [
-            start(appender, f"{self.path}/progress/predictions", interval),
-            start_upserts(quality, self.table.upsert, f"{self.path}/progress/quality", interval),
+            start_appends(scored, f"{self.path}/predictions", f"{progress}/predictions", interval),
+            start_upserts(quality, self.table.upsert, f"{progress}/quality", interval),
         ]
 
     def predictions(self) -> DataFrame:

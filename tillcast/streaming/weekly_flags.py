@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,11 +10,13 @@ from pyspark.sql.types import StructType
 
 from tillcast.operators.calendar import FIXED_WEEKS
 from tillcast.operators.panel import period_purchases
-from tillcast.plans.maintenance import LINE, OFFSET, Summary, merge_feed
-from tillcast.schema import HOUSEHOLD, WEEK
+from tillcast.plans.maintenance import Summary, log_table, merge_feed
+from tillcast.schema import HOUSEHOLD, LINE, OFFSET, WEEK, struct_for
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.streaming.running import start_upserts
 
+_LINE_COLUMNS = (HOUSEHOLD, "day_no", "commodity_desc")
+
 
 @dataclass(frozen=True)
 class WeeklyFlags:
@@ -23,6 +26,8 @@ class WeeklyFlags:
     newest version of every line is stored too, so that a correction can withdraw the old one.
     """
 
+    input_schema: ClassVar[StructType] = struct_for(OFFSET, LINE, *_LINE_COLUMNS)
+
     spark: SparkSession
     path: str
     week_end: int
@@ -30,17 +35,14 @@ class WeeklyFlags:
     @cached_property
     def table(self) -> KeyedTable:
         """The result table."""
-        schema = StructType.fromDDL(f"{HOUSEHOLD} bigint, {WEEK} int, n_lines bigint, bought_eggs int")
-        return KeyedTable(self.spark, f"{self.path}/flags", [HOUSEHOLD, WEEK], schema)
+        ddl = f"{HOUSEHOLD} bigint, {WEEK} int, n_lines bigint, bought_eggs int"
+        keys = [HOUSEHOLD, WEEK]
+        return KeyedTable(self.spark, f"{self.path}/flags", keys, StructType.fromDDL(ddl))
 
     def start(self, feed: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Consume a stream of feed messages."""
-        schema = StructType.fromDDL(
-            f"{LINE} bigint, {HOUSEHOLD} bigint, {WEEK} int, day_no int, commodity_desc string, "
-            f"change string, {OFFSET} bigint"
-        )
-        lines = KeyedTable(self.spark, f"{self.path}/lines", [LINE], schema)
-        flags = Summary(self.table, partial(period_purchases, origin=self.week_end))
+        lines = log_table(self.spark, f"{self.path}/lines", columns=[*_LINE_COLUMNS, WEEK])
+        flags = Summary(self.table, period_purchases)
         messages = feed.withColumn(WEEK, FIXED_WEEKS.period_end(self.week_end))
         merge = partial(merge_feed, lines, summaries=[flags])
         return [start_upserts(messages, merge, f"{self.path}/progress", interval)]
