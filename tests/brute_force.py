@@ -119,7 +119,8 @@ def stepwise(rows: pd.DataFrame, scope: list[str]) -> tuple[list[tuple], Fit]:
 
 def accuracy(probability: pd.Series, rows: pd.DataFrame) -> float:
     label = rows[LABEL].astype(float)
-    return float((((probability >= 0.5) & (label == 1)) | ((probability < 0.5) & (label == 0))).mean())
+    is_right = ((probability >= 0.5) & (label == 1)) | ((probability < 0.5) & (label == 0))
+    return float(is_right.mean())
 
 
 def brier(probability: pd.Series, rows: pd.DataFrame) -> float:

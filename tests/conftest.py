@@ -1,44 +1,57 @@
 """Shared fixtures: one Spark session and the data folders that queries are checked on."""
 
 import os
+from functools import cache
 
 import pytest
 
 from tests import messy_tables
+from tests.support import QUERIES, DataFolder
 from tillcast.session import build_session
 
+GIVEN_FOLDERS = {"small": "sf0.001", "medium": "sf0.01"}
+BUILT_FOLDERS = {
+    "messy": lambda tables: tables,
+    "empty": messy_tables.without_rows,
+    "modelless": messy_tables.without_models,
+    "short": lambda tables: messy_tables.with_days(tables, lambda day: 650 + day % 27),
+    "undated": lambda tables: messy_tables.with_days(tables, lambda day: None),
+}
+
 
 @pytest.fixture(scope="session")
-def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("local[*]", settings)
+def spark(tmp_path_factory):
+    """A local session in which, as on a cluster, a failed task is tried again."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def folder_named(spark, tmp_path_factory, request):
+    """Gives a data folder, on which the queries that selected tests are named after have run."""
 
+    @cache
+    def folder(kind: str) -> DataFolder:
+        if kind in GIVEN_FOLDERS:
+            path = os.path.join(os.environ["TEST_DATA_DIR"], GIVEN_FOLDERS[kind])
+        else:
+            tables = BUILT_FOLDERS[kind](messy_tables.build(seed=7))
+            path = messy_tables.write(tables, tmp_path_factory.mktemp(kind))
+        tests = [item.name for item in request.session.items if kind in item.name.partition("[")[2]]
+        data = DataFolder(spark, path)
+        data.prefetch(name for name in QUERIES if any(name in test for test in tests))
+        return data
 
-@pytest.fixture(scope="session")
-def messy_dir(tmp_path_factory):
-    return messy_tables.write(messy_tables.build(seed=7), tmp_path_factory.mktemp("messy"))
-
-
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    tables = messy_tables.build(seed=7)
-    emptied = {name: [] for name in tables if name not in messy_tables.MODEL_TABLES}
-    return messy_tables.write(tables | emptied, tmp_path_factory.mktemp("empty"))
+    return folder
 
 
 @pytest.fixture
-def data_dir(request):
-    """The folder that an indirectly parametrised test names: small, medium, messy or empty."""
-    return request.getfixturevalue(f"{request.param}_dir")
+def data(folder_named, request) -> DataFolder:
+    """The folder that an indirectly parametrised test names, by default the messy one."""
+    return folder_named(getattr(request, "param", "messy"))

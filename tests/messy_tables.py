@@ -5,6 +5,7 @@ Everything here, including the deliberately corrupted CSV text, is made up for t
 
 import math
 import random
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -36,7 +37,11 @@ SCHEMAS = {
     },
     "demographic_weights": {"term": pa.string(), "weight": pa.float64()},
     "lineitem": {"l_orderkey": pa.int64(), "l_partkey": pa.int64()},
-    "orders": {"o_orderkey": pa.int64(), "o_custkey": pa.int64(), "o_orderdate": pa.timestamp("us")},
+    "orders": {
+        "o_orderkey": pa.int64(),
+        "o_custkey": pa.int64(),
+        "o_orderdate": pa.timestamp("us"),
+    },
     "part": {"p_partkey": pa.int64(), "p_type": pa.string()},
 }
 
@@ -60,6 +65,25 @@ def build(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def without_rows(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """The model tables, and all others empty."""
+    return {name: rows if name in MODEL_TABLES else [] for name, rows in tables.items()}
+
+
+def without_models(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """The tables with no saved model or weight in them."""
+    return tables | {"saved_models": [], "demographic_weights": []}
+
+
+def with_days(tables: dict[str, list[dict]], new_day: Callable) -> dict[str, list[dict]]:
+    """The tables with the days of the log replaced."""
+    lines = [
+        line | {"day_no": line["day_no"] and new_day(line["day_no"])}
+        for line in tables["purchase_lines"]
+    ]
+    return tables | {"purchase_lines": lines}
+
+
 def write(tables: dict[str, list[dict]], folder: Path) -> str:
     """Write tables as a data folder."""
     for name, rows in tables.items():
@@ -178,7 +202,8 @@ def _panel(rng: random.Random) -> list[dict]:
                 "avg_basket_spend": spend,
             }
             copies = 20 if household == HOT_HOUSEHOLD else rng.choices([0, 1, 2], [4, 92, 4])[0]
-            rows += [_with_nulls(rng, row, 0.01, ("household_key", "week_of")) for _ in range(copies)]
+            keys = ("household_key", "week_of")
+            rows += [_with_nulls(rng, row, 0.01, keys) for _ in range(copies)]
             if rng.random() < 0.02 and activity < 60_000:
                 rows.append(row | {"egg_week0": 1 - flags[0]})
     rows = [{"row_id": 2 * index - 50, **row} for index, row in enumerate(rows)]

@@ -1,26 +1,19 @@
-"""Helpers for running DuckDB SQL over a data folder and for comparing results."""
+"""Running queries and their DuckDB SQL over a data folder, and comparing results."""
 
 import math
 from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillcast.queries.catalog import named_queries
 
-
-def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with one view per table of the folder."""
-    connection = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-    return connection
-
-
 QUERIES = named_queries()
 
 
@@ -33,8 +26,54 @@ def _sql_of(name: str) -> str | None:
 SQL = {name: sql for name in QUERIES if (sql := _sql_of(name))}
 
 
+class Result(NamedTuple):
+    columns: list[str]
+    rows: list[Row]
+
+    def to_pandas(self) -> pd.DataFrame:
+        return pd.DataFrame(self.rows, columns=self.columns)
+
+
+class DataFolder:
+    """A folder of tables that remembers what each query returned for it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._spark = spark
+        self._results: dict[str, Future] = {}
+
+    def prefetch(self, names: Iterable[str]) -> None:
+        """Run queries side by side. On small tables a single one leaves most cores idle."""
+        with ThreadPoolExecutor(6) as pool:
+            for name in names:
+                if name not in self._results:
+                    self._results[name] = pool.submit(self._run, name)
+
+    def result(self, name: str) -> Result:
+        self.prefetch([name])
+        return self._results[name].result()
+
+    def sql(self, query: str) -> duckdb.DuckDBPyConnection:
+        """Run a query in an in-process DuckDB that has one view per table."""
+        connection = duckdb.connect()
+        for path in Path(self.path).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
+        return connection.execute(query)
+
+    def table(self, name: str) -> DataFrame:
+        return self._spark.read.parquet(self.table_path(name))
+
+    def table_path(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"
+
+    def _run(self, name: str) -> Result:
+        frame = QUERIES[name](self._spark, self.path)
+        return Result(frame.columns, frame.collect())
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """A frame's rows as sorted tuples."""
+    """A frame's rows as tuples, ordered by their whole numbers first."""
     return _sorted((frame.select(*columns) if columns else frame).collect())
 
 
@@ -46,25 +85,41 @@ def assert_same_rows(actual: Iterable, expected: Iterable, tolerance: float = 1e
         assert _close(got, wanted, tolerance), f"{got!r:.600} != {wanted!r:.600}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Compare a frame's column names and rows with those of a DuckDB query."""
-    result = database(data_dir).execute(sql)
-    assert frame.columns == [column[0] for column in result.description]
-    assert_same_rows(frame.collect(), result.fetchall())
+def assert_matches_sql(data: DataFolder, name: str) -> None:
+    """Compare a query's column names and rows with those of its SQL."""
+    actual, expected = data.result(name), data.sql(SQL[name])
+    assert actual.columns == [column[0] for column in expected.description]
+    assert_same_rows(actual.rows, expected.fetchall())
+
+
+def csv_lines(folder: Path | str) -> tuple[str, list[str]]:
+    """The one header that all parts of a CSV folder have, and their sorted other lines."""
+    parts = [part.read_text().splitlines() for part in Path(folder).glob("*.csv")]
+    (header,) = {lines[0] for lines in parts}
+    return header, sorted(line for lines in parts for line in lines[1:])
+
+
+def file_times(folder: Path | str) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
 def _sorted(rows: Iterable) -> list[tuple]:
     def exact_values_first(row: tuple) -> tuple:
-        exact = [(1, value) for value in row if isinstance(value, int)]
-        texts = [str(v) for v in row if v is not None and not isinstance(v, int | float | list)]
-        return exact, texts, [value is None for value in row], [v for v in row if isinstance(v, float)]
+        return (
+            [value for value in row if isinstance(value, int)],
+            [str(v) for v in row if v is not None and not isinstance(v, int | float | list)],
+            [value is None for value in row],
+            [value for value in row if isinstance(value, float)],
+        )
 
     return sorted(map(tuple, rows), key=exact_values_first)
 
 
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, tuple | list) and isinstance(wanted, tuple | list):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        pairs = zip(got, wanted)
+        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in pairs)
     if isinstance(got, float) and isinstance(wanted, int | float):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted

@@ -1,7 +1,7 @@
 """The queries that fit models on the panel agree with row-by-row fits."""
 
 import re
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import product
 
 import numpy as np
@@ -11,7 +11,6 @@ import pytest
 from tests import brute_force as slow
 from tests.brute_force import FACTORS, FINAL, LABEL, LAGS, NUMERIC, accuracy, brier, records
 from tests.support import assert_same_rows
-from tillcast.queries import fits, forecasts
 
 TOLERANCE = 1e-6
 KERNEL = {**dict.fromkeys(LAGS, 0.4), "line_count": 30}
@@ -61,22 +60,27 @@ class Expected:
         return formulas
 
 
-@pytest.fixture(scope="module", params=["small", "messy"])
-def expected(request):
-    return Expected(request.getfixturevalue(f"{request.param}_dir"))
+expected_for = cache(Expected)
+
+
+@pytest.fixture(params=["small", "messy"])
+def data(folder_named, request):
+    return folder_named(request.param)
 
 
 @pytest.fixture
-def check(spark, expected):
-    def run(query, rows):
-        assert_same_rows(query(spark, expected.data_dir).collect(), rows, TOLERANCE)
+def expected(data):
+    return expected_for(data.path)
 
-    return run
+
+@pytest.fixture
+def check(data):
+    return lambda name, rows: assert_same_rows(data.result(name).rows, rows, TOLERANCE)
 
 
 def test_train_from_formula(check, expected):
     fit = slow.fit(expected.panel, expected.formulas["final"])
-    check(fits.train_from_formula, [(*pair, fit.n_rows) for pair in fit.estimates.items()])
+    check("train_from_formula", [(*pair, fit.n_rows) for pair in fit.estimates.items()])
 
 
 def test_train_all_formulas(check, expected):
@@ -87,7 +91,7 @@ def test_train_all_formulas(check, expected):
         else:
             fit = slow.fit(expected.panel, terms)
             rows.append((name, "fitted", fit.n_rows, len(fit.errors), fit.deviance, fit.aic))
-    check(fits.train_all_formulas, rows)
+    check("train_all_formulas", rows)
 
 
 def test_holdout_evaluation(check, expected):
@@ -96,7 +100,7 @@ def test_holdout_evaluation(check, expected):
         p = expected.final.predict(part)
         sizes = part.household_key.nunique(), len(part), len(part.dropna(subset=[LABEL, *FINAL]))
         rows.append((side, *sizes, accuracy(p, part), brier(p, part)))
-    check(fits.holdout_evaluation, rows)
+    check("holdout_evaluation", rows)
 
 
 def test_final_coefficient_table(check, expected):
@@ -105,12 +109,12 @@ def test_final_coefficient_table(check, expected):
         (term, estimate, fit.errors[term], estimate / fit.errors[term], np.exp(estimate))
         for term, estimate in fit.estimates.items()
     ]
-    check(fits.final_coefficient_table, rows)
+    check("final_coefficient_table", rows)
 
 
-def test_fit_demographic_model(spark, expected):
+def test_fit_demographic_model(data, expected):
     fit = slow.fit(expected.panel, NUMERIC + FACTORS)
-    table = fits.fit_demographic_model(spark, expected.data_dir).collect()
+    table = data.result("fit_demographic_model").rows
     assert [row[:2] for row in table] == [(t, e is None) for t, e in fit.estimates.items()]
     finite = [term for term, error in fit.errors.items() if error < 100]
     assert set(NUMERIC) <= set(finite)
@@ -122,27 +126,27 @@ def test_fit_demographic_model(spark, expected):
 
 
 def test_stepwise_plain_cohort(check, expected):
-    check(fits.stepwise_plain_cohort, expected.plain[0])
+    check("stepwise_plain_cohort", expected.plain[0])
 
 
 def test_stepwise_demographic_cohort(check, expected):
-    check(fits.stepwise_demographic_cohort, expected.demographic[0])
+    check("stepwise_demographic_cohort", expected.demographic[0])
 
 
 def test_pooled_refit(check, expected):
     own, pooled = expected.plain[1].estimates, expected.pooled.estimates
-    check(fits.pooled_refit, [(term, own[term], pooled[term]) for term in own])
+    check("pooled_refit", [(term, own[term], pooled[term]) for term in own])
 
 
 def test_submission_forecast(check, expected):
     upcoming = slow.roll(expected.panel)
     scored = upcoming.assign(p=expected.pooled.predict(upcoming))
-    check(forecasts.submission_forecast, records(scored, "row_id", "household_key", "p"))
+    check("submission_forecast", records(scored, "row_id", "household_key", "p"))
 
 
 def test_segmented_scores(check, expected):
     rows = records(expected.segmented, "row_id", "household_key", "cohort", "p")
-    check(fits.segmented_scores, rows)
+    check("segmented_scores", rows)
 
 
 def test_segmented_vs_pooled_accuracy(check, expected):
@@ -150,7 +154,7 @@ def test_segmented_vs_pooled_accuracy(check, expected):
     pooled = test.assign(p=expected.pooled.predict(test))
     parts = [*test.groupby("cohort"), ("segmented", test), ("pooled", pooled)]
     rows = [(name, len(part), accuracy(part.p, part)) for name, part in parts]
-    check(fits.segmented_vs_pooled_accuracy, rows)
+    check("segmented_vs_pooled_accuracy", rows)
 
 
 def test_extra_lag_comparison(check, expected):
@@ -158,9 +162,10 @@ def test_extra_lag_comparison(check, expected):
     initial = [term for term in NUMERIC if term != "egg_week3"]
     for name, terms in {"initial": initial, "appended": NUMERIC}.items():
         p = slow.fit(panel, terms).predict(panel)
-        cells = [int((side & (panel[LABEL] == y)).sum()) for side in (p >= 0.5, p < 0.5) for y in (1, 0)]
+        pairs = product([p >= 0.5, p < 0.5], [panel[LABEL] == 1, panel[LABEL] == 0])
+        cells = [int((predicted & actual).sum()) for predicted, actual in pairs]
         rows.append((name, *cells, 100 * accuracy(p, panel)))
-    check(fits.extra_lag_comparison, [(*row, row[-1] - rows[0][-1]) for row in rows])
+    check("extra_lag_comparison", [(*row, row[-1] - rows[0][-1]) for row in rows])
 
 
 def test_demographic_gain_comparison(check, expected):
@@ -169,7 +174,7 @@ def test_demographic_gain_comparison(check, expected):
         p = slow.fit(expected.panel, terms).predict(judged)
         n_scored = len(judged.dropna(subset=[LABEL, *terms]))
         rows.append((name, len(judged), n_scored, accuracy(p, judged)))
-    check(fits.demographic_gain_comparison, rows)
+    check("demographic_gain_comparison", rows)
 
 
 def test_grouped_cross_validation(check, expected):
@@ -180,7 +185,7 @@ def test_grouped_cross_validation(check, expected):
         part = panel[held_out]
         p = slow.fit(panel[~held_out], FINAL).predict(part)
         rows.append((fold, len(order[fold::5]), len(part), accuracy(p, part), brier(p, part)))
-    check(fits.grouped_cross_validation, rows)
+    check("grouped_cross_validation", rows)
 
 
 def test_rolling_refit_backtest(check, expected):
@@ -189,7 +194,7 @@ def test_rolling_refit_backtest(check, expected):
         past, part = panel[panel.week_of < week], panel[panel.week_of == week]
         p = slow.fit(past, FINAL).predict(part)
         rows.append((week, len(past), len(part), p.mean(), brier(p, part), accuracy(p, part)))
-    check(fits.rolling_refit_backtest, rows)
+    check("rolling_refit_backtest", rows)
 
 
 def exact_kernel(expected, bandwidths):
@@ -200,13 +205,13 @@ def exact_kernel(expected, bandwidths):
     return expected.test.assign(total=total, exact=np.where(mean < 1e-6, 0.0, mean))
 
 
-def test_kernel_regression(spark, expected):
+def test_kernel_regression(data, expected):
     rows = records(exact_kernel(expected, KERNEL), "row_id", "household_key", "exact")
-    assert_same_rows(fits.kernel_regression(spark, expected.data_dir).collect(), rows, 1e-12)
+    assert_same_rows(data.result("kernel_regression").rows, rows, 1e-12)
 
 
-def test_approx_kernel_regression(spark, expected):
-    estimates = fits.approx_kernel_regression(spark, expected.data_dir).toPandas()
+def test_approx_kernel_regression(data, expected):
+    estimates = data.result("approx_kernel_regression").to_pandas()
     exact = exact_kernel(expected, KERNEL | {"avg_basket_spend": 10})
     both = exact.merge(estimates, on="row_id", validate="one_to_one")
     assert len(both) == len(exact) == len(estimates)
@@ -221,13 +226,14 @@ def test_kernel_bandwidth_search(check, expected):
     train = expected.train.dropna(subset=[LABEL, *FINAL])
     label, errors = train[LABEL].to_numpy(), {}
     for lag, count in product([0.3, 0.6], [10, 30, 100, 300]):
-        weights = slow.kernel_weights(train, train, dict.fromkeys(LAGS, lag) | {"line_count": count})
+        bandwidths = dict.fromkeys(LAGS, lag) | {"line_count": count}
+        weights = slow.kernel_weights(train, train, bandwidths)
         np.fill_diagonal(weights, 0)
         total = weights.sum(axis=1)
         estimate = np.where(total < 1e-6, label.mean(), weights @ label / np.maximum(total, 1e-9))
         errors[lag, count] = np.mean((estimate - label) ** 2)
     best = min(errors, key=errors.get)
-    check(fits.kernel_bandwidth_search, [(*pair, e, pair == best) for pair, e in errors.items()])
+    check("kernel_bandwidth_search", [(*pair, e, pair == best) for pair, e in errors.items()])
 
 
 def area_under_roc(scores, labels):
@@ -236,9 +242,9 @@ def area_under_roc(scores, labels):
     return (rank_sum - positives * (positives + 1) / 2) / positives / (len(labels) - positives)
 
 
-def test_boosted_trees_rank_held_out_rows_nearly_as_well_as_a_logistic_fit(spark, medium_dir):
-    expected = Expected(medium_dir)
-    scores = fits.boosted_trees_scores(spark, medium_dir).toPandas()
+@pytest.mark.parametrize("data", ["medium"], indirect=True)
+def test_boosted_trees_scores_rank_nearly_as_well_as_a_logistic_fit(data, expected):
+    scores = data.result("boosted_trees_scores").to_pandas()
     test = expected.test.merge(scores, on="row_id", validate="one_to_one")
     assert len(test) == len(expected.test) == len(scores)
     assert test.probability.between(0, 1, inclusive="neither").all()
@@ -249,26 +255,26 @@ def test_boosted_trees_rank_held_out_rows_nearly_as_well_as_a_logistic_fit(spark
     assert area_under_roc(test.probability, test[LABEL]) > logistic - 0.03
 
 
-def test_trees_vs_logistic(spark, medium_dir):
-    expected = Expected(medium_dir)
+@pytest.mark.parametrize("data", ["medium"], indirect=True)
+def test_trees_vs_logistic(data, expected):
     test = expected.test
-    (row,) = fits.trees_vs_logistic(spark, medium_dir).collect()
+    (row,) = data.result("trees_vs_logistic").rows
     assert row.n_test == len(test)
     assert row.baseline_accuracy == round((test[LABEL] == 0).mean(), 3)
     assert row.logistic_accuracy == round(accuracy(expected.final.predict(test), test), 3)
     assert row.trees_accuracy >= row.baseline_accuracy - 0.02
 
 
-def test_model_selection_report_holds_the_figures_of_the_single_queries(spark, expected):
-    report = fits.model_selection_report(spark, expected.data_dir).collect()
+def test_model_selection_report_holds_the_figures_of_the_single_queries(data, expected):
+    report = data.result("model_selection_report").rows
     figures = {(row.section, row.item, row.measure): row.value for row in report}
     assert len(figures) == len(report)
     step_no, move, term, aic, _ = expected.demographic[0][-1]
-    segmented = expected.segmented
+    segmented = accuracy(expected.segmented.p, expected.segmented)
     known = {
         ("class_balance", "egg_week0=1", "n_rows"): (expected.panel[LABEL] == 1).sum(),
         ("demographic_selection", f"step_no={step_no}, move={move}, term={term}", "aic"): aic,
-        ("segmented_vs_pooled", "model_name=segmented", "accuracy"): accuracy(segmented.p, segmented),
+        ("segmented_vs_pooled", "model_name=segmented", "accuracy"): segmented,
         ("trees_vs_logistic", "", "n_test"): len(expected.test),
         ("coefficients", "model=final, term=egg_week2", "estimate"): (
             expected.final.estimates["egg_week2"]

@@ -5,16 +5,16 @@ import pytest
 
 from tests import brute_force as slow
 from tests.brute_force import FINAL, LABEL, LAGS, NUMERIC, records
-from tests.support import assert_same_rows, database
-from tillcast.queries import forecasts, panels_sql, shared_sql
+from tests.support import assert_same_rows
+from tillcast.queries import households_sql, panels_sql, shared_sql
 
 TOLERANCE = 1e-6
 
-pytestmark = pytest.mark.parametrize("data_dir", ["small", "messy"], indirect=True)
+pytestmark = pytest.mark.parametrize("data", ["small", "messy"], indirect=True)
 
 
-def frame(data_dir, sql):
-    return database(data_dir).execute(sql).df()
+def check(data, name, rows):
+    assert_same_rows(data.result(name).rows, rows, TOLERANCE)
 
 
 def forecast_of(panel, choose_terms=lambda train: FINAL):
@@ -29,45 +29,71 @@ def forecast_of(panel, choose_terms=lambda train: FINAL):
     )
 
 
-def test_log_to_forecast(spark, data_dir):
-    expected = forecast_of(frame(data_dir, panels_sql.BUILD_LAG_PANEL))
-    actual = forecasts.log_to_forecast(spark, data_dir).collect()
-    assert_same_rows(actual, records(expected, "household_key", "side", "p"), TOLERANCE)
+def test_log_to_forecast(data):
+    expected = forecast_of(data.sql(panels_sql.BUILD_LAG_PANEL).df())
+    check(data, "log_to_forecast", records(expected, "household_key", "side", "p"))
 
 
-def test_log_to_selected_forecast(spark, data_dir):
+def test_log_to_selected_forecast(data):
     expected = forecast_of(
-        frame(data_dir, panels_sql.BUILD_ENRICHED_PANEL),
+        data.sql(panels_sql.BUILD_ENRICHED_PANEL).df(),
         lambda train: slow.stepwise(train[train.marital_status_code.isna()], NUMERIC)[1].terms,
     ).eval("next_week = week_of + 7")
     rows = records(expected, "household_key", "side", "next_week", "p", "formula")
-    assert_same_rows(forecasts.log_to_selected_forecast(spark, data_dir).collect(), rows, TOLERANCE)
+    check(data, "log_to_selected_forecast", rows)
 
 
-def test_weekly_retrain_and_publish(spark, data_dir):
+def test_weekly_retrain_and_publish(data):
     sql = f"WITH merged AS {shared_sql.MERGED_LOG} FROM {shared_sql.lag_panel('merged', 'week_of')}"
-    expected = forecast_of(frame(data_dir, sql)).eval("next_week = week_of + 7")
-    actual = forecasts.weekly_retrain_and_publish(spark, data_dir).collect()
-    assert_same_rows(actual, records(expected, "household_key", "side", "next_week", "p"), TOLERANCE)
+    expected = forecast_of(data.sql(sql).df()).eval("next_week = week_of + 7")
+    rows = records(expected, "household_key", "side", "next_week", "p")
+    check(data, "weekly_retrain_and_publish", rows)
 
 
-def test_promo_part_forecast(spark, data_dir):
-    panel = frame(data_dir, panels_sql.order_panel(period_days=7, lags=3))
+def test_promo_part_forecast(data):
+    panel = data.sql(panels_sql.order_panel(period_days=7, lags=3)).df()
     panel.columns = ["household_key", "week_of", "line_count", LABEL, *LAGS]
-    actual = forecasts.promo_part_forecast(spark, data_dir).collect()
-    assert_same_rows(actual, records(forecast_of(panel), "household_key", "p"), TOLERANCE)
+    check(data, "promo_part_forecast", records(forecast_of(panel), "household_key", "p"))
 
 
-def test_leakage_comparison(spark, data_dir):
-    panels = {"whole_log": panels_sql.CALENDAR_LAG_PANEL, "past_only": panels_sql.POINT_IN_TIME_PANEL}
+def test_past_forecast_check(data):
+    past = "(FROM purchase_lines WHERE day_no <= (SELECT max(day_no) - 7 FROM purchase_lines))"
+    panel = data.sql(f"WITH past AS {past} FROM {shared_sql.lag_panel('past', 'last_sale')}").df()
+    week = int(panel.week_of.max()) + 7
+    eggs = data.sql(f"FROM {shared_sql.egg_days('purchase_lines')}").df()
+    buyers = eggs[eggs.day_no.between(week - 6, week)].household_key.dropna()
     rows = []
+    for side, part in forecast_of(panel).groupby("side"):
+        part = part.assign(**{LABEL: part.household_key.isin(buyers)})
+        quality = slow.brier(part.p, part), slow.accuracy(part.p, part)
+        rows.append((side, week, len(part), part.p.mean(), part[LABEL].mean(), *quality))
+    check(data, "past_forecast_check", rows)
+
+
+def held_out_briers(data, panels):
     for variant, sql in panels.items():
-        train, test = slow.split(frame(data_dir, sql))
-        rows.append((variant, len(test), slow.brier(slow.fit(train, FINAL).predict(test), test)))
-    assert_same_rows(forecasts.leakage_comparison(spark, data_dir).collect(), rows, TOLERANCE)
+        train, test = slow.split(data.sql(sql).df())
+        yield variant, len(test), slow.brier(slow.fit(train, FINAL).predict(test), test)
+
+
+def test_leakage_comparison(data):
+    panels = {
+        "whole_log": panels_sql.CALENDAR_LAG_PANEL,
+        "past_only": panels_sql.POINT_IN_TIME_PANEL,
+    }
+    check(data, "leakage_comparison", held_out_briers(data, panels))
+
+
+def test_trip_count_comparison(data):
+    with_trips = f"""
+        SELECT panel.* EXCLUDE (line_count), basket_count AS line_count
+        FROM ({panels_sql.CALENDAR_LAG_PANEL}) AS panel
+        JOIN ({households_sql.HOUSEHOLD_ACTIVITY}) USING (household_key)"""
+    panels = {"item_lines": panels_sql.CALENDAR_LAG_PANEL, "store_trips": with_trips}
+    check(data, "trip_count_comparison", held_out_briers(data, panels))
 
 
-def commodity_fits(data_dir):
+def commodity_fits(data):
     """The dense panel and the slow fit of every commodity that qualifies."""
     flags = ", ".join(f"coalesce(bought_week{lag}, 0) AS egg_week{lag}" for lag in range(4))
     dense = f"""
@@ -75,27 +101,28 @@ def commodity_fits(data_dir):
         FROM (
             FROM {shared_sql.households("purchase_lines")}, {shared_sql.weeks("purchase_lines")},
                  (SELECT DISTINCT commodity_desc FROM purchase_lines))
-        LEFT JOIN ({panels_sql.COMMODITY_LAG_PANEL}) USING (household_key, commodity_desc, week_of)"""
-    for commodity, panel in frame(data_dir, dense).groupby("commodity_desc"):
+        LEFT JOIN ({panels_sql.COMMODITY_LAG_PANEL})
+            USING (household_key, commodity_desc, week_of)"""
+    for commodity, panel in data.sql(dense).df().groupby("commodity_desc"):
         if all(len(panel[[LABEL, lag]].drop_duplicates()) == 4 for lag in LAGS):
             yield commodity, panel, slow.fit(panel, FINAL)
 
 
-def test_per_commodity_models(spark, data_dir):
+def test_per_commodity_models(data):
     rows = [
         (commodity, term.replace("egg_week", "lag"), estimate, int(panel[LABEL].sum()))
-        for commodity, panel, fit in commodity_fits(data_dir)
+        for commodity, panel, fit in commodity_fits(data)
         for term, estimate in fit.estimates.items()
     ]
     assert len(rows) > 25
-    assert_same_rows(forecasts.per_commodity_models(spark, data_dir).collect(), rows, TOLERANCE)
+    check(data, "per_commodity_models", rows)
 
 
-def test_top_commodity_forecasts(spark, data_dir):
+def test_top_commodity_forecasts(data):
     scored = pd.concat(
         slow.roll(panel).assign(z=fit.log_odds, p=fit.predict)
-        for _, panel, fit in commodity_fits(data_dir)
+        for _, panel, fit in commodity_fits(data)
     ).sort_values(["z", "commodity_desc"], ascending=[False, True])
     scored["place"] = scored.groupby("household_key").cumcount() + 1
     rows = records(scored[scored.place <= 3], "household_key", "place", "commodity_desc", "p")
-    assert_same_rows(forecasts.top_commodity_forecasts(spark, data_dir).collect(), rows, TOLERANCE)
+    check(data, "top_commodity_forecasts", rows)

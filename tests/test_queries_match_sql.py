@@ -2,41 +2,28 @@
 
 import pytest
 
-from tests import messy_tables
 from tests.support import QUERIES, SQL, assert_matches_sql
 
 
-@pytest.mark.parametrize("data_dir", ["small", "messy", "empty"], indirect=True)
+@pytest.mark.parametrize("data", ["small", "messy", "empty"], indirect=True)
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+def test_query_matches_its_sql(data, name):
+    assert_matches_sql(data, name)
 
 
+@pytest.mark.parametrize("data", ["empty"], indirect=True)
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(SQL)))
-def test_other_queries_cope_with_empty_tables(spark, empty_dir, name):
-    QUERIES[name](spark, empty_dir).collect()
-
-
-@pytest.fixture(scope="module")
-def modelless_dir(tmp_path_factory):
-    tables = messy_tables.build(seed=7) | {"saved_models": [], "demographic_weights": []}
-    return messy_tables.write(tables, tmp_path_factory.mktemp("modelless"))
+def test_other_queries_keep_their_columns_without_rows(data, folder_named, name):
+    assert data.result(name).columns == folder_named("messy").result(name).columns
 
 
+@pytest.mark.parametrize("data", ["modelless"], indirect=True)
 @pytest.mark.parametrize("name", [name for name, sql in SQL.items() if "saved_models" in sql])
-def test_queries_cope_without_saved_models(spark, modelless_dir, name):
-    assert_matches_sql(QUERIES[name](spark, modelless_dir), SQL[name], modelless_dir)
-
-
-@pytest.fixture(scope="module", params=["short", "undated"])
-def panelless_dir(request, tmp_path_factory):
-    tables = messy_tables.build(seed=7)
-    for line in tables["purchase_lines"]:
-        day = line["day_no"]
-        line["day_no"] = 650 + day % 27 if day and request.param == "short" else None
-    return messy_tables.write(tables, tmp_path_factory.mktemp(request.param))
+def test_queries_cope_without_saved_models(data, name):
+    assert_matches_sql(data, name)
 
 
+@pytest.mark.parametrize("data", ["short", "undated"], indirect=True)
 @pytest.mark.parametrize(
     "name",
     [
@@ -49,5 +36,13 @@ def panelless_dir(request, tmp_path_factory):
         "stream_next_week_forecast",
     ],
 )
-def test_queries_cope_with_a_log_too_short_for_a_panel(spark, panelless_dir, name):
-    assert_matches_sql(QUERIES[name](spark, panelless_dir), SQL[name], panelless_dir)
+def test_queries_cope_with_a_log_that_gives_no_panel(data, name):
+    assert_matches_sql(data, name)
+
+
+@pytest.mark.parametrize("data", ["short", "undated"], indirect=True)
+@pytest.mark.parametrize(
+    "name", ["log_to_forecast", "past_forecast_check", "top_commodity_forecasts"]
+)
+def test_a_log_that_gives_no_panel_gives_no_forecast(data, name):
+    assert data.result(name).rows == []

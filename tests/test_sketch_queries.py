@@ -3,35 +3,34 @@
 import numpy as np
 import pytest
 
-from tests.support import database
 from tillcast.operators import sketches
 from tillcast.plans.profiling import estimate_reach
-from tillcast.queries import households_sql, profiles
-from tillcast.sources.tables import table_path
+from tillcast.queries import households_sql
 
-pytestmark = pytest.mark.parametrize("data_dir", ["medium", "messy"], indirect=True)
+pytestmark = pytest.mark.parametrize("data", ["medium", "messy"], indirect=True)
 
 
 def is_within(estimate, exact, fraction):
     return abs(estimate - exact) <= max(2, fraction * exact)
 
 
-def test_approx_dataset_summary(spark, data_dir):
-    (row,) = profiles.approx_dataset_summary(spark, data_dir).collect()
+def test_approx_dataset_summary(data):
+    (row,) = data.result("approx_dataset_summary").rows
     sql = """
         SELECT count(*), count(DISTINCT household_key), count(DISTINCT basket_id),
                count(DISTINCT product_id)
         FROM purchase_lines"""
-    ((n_lines, *exact),) = database(data_dir).execute(sql).fetchall()
+    ((n_lines, *exact),) = data.sql(sql).fetchall()
     assert row.n_lines == n_lines
     assert all(is_within(estimate, count, 0.03) for estimate, count in zip(row[1:4], exact))
     assert row.lines_per_basket == n_lines / row.n_baskets
 
 
-def exact_reach(data_dir, weeks):
+def exact_reach(data, weeks):
     sql = f"""
         WITH lines AS (
-            SELECT commodity_desc, household_key, day_no + (max(day_no) OVER () - day_no) % 7 AS week
+            SELECT commodity_desc, household_key,
+                   day_no + (max(day_no) OVER () - day_no) % 7 AS week
             FROM purchase_lines
             QUALIFY commodity_desc IS NOT NULL AND household_key IS NOT NULL AND week IS NOT NULL)
         SELECT commodity_desc, week, count(*), count(DISTINCT household_key),
@@ -39,7 +38,7 @@ def exact_reach(data_dir, weeks):
                 WHERE span.commodity_desc = own.commodity_desc
                   AND own.week - span.week BETWEEN 0 AND {7 * weeks - 1})
         FROM lines AS own GROUP BY commodity_desc, week"""
-    return {row[:2]: row[2:] for row in database(data_dir).execute(sql).fetchall()}
+    return {row[:2]: row[2:] for row in data.sql(sql).fetchall()}
 
 
 def assert_reach_is_close(rows, exact):
@@ -50,21 +49,21 @@ def assert_reach_is_close(rows, exact):
         assert all(is_within(estimate, count, 0.05) for estimate, count in zip(estimates, counts))
 
 
-def test_approx_weekly_reach(spark, data_dir):
-    rows = profiles.approx_weekly_reach(spark, data_dir).collect()
-    assert_reach_is_close(rows, exact_reach(data_dir, weeks=4))
+def test_approx_weekly_reach(data):
+    rows = data.result("approx_weekly_reach").rows
+    assert_reach_is_close(rows, exact_reach(data, weeks=4))
 
 
-def test_longer_spans_come_from_the_stored_sketches(spark, data_dir, tmp_path):
-    estimate_reach(spark, table_path(data_dir, "purchase_lines"), str(tmp_path))
+def test_longer_spans_come_from_the_stored_sketches(spark, data, tmp_path):
+    estimate_reach(spark, data.table_path("purchase_lines"), str(tmp_path))
     rows = sketches.reach(spark.read.parquet(str(tmp_path)), weeks=9).collect()
-    assert_reach_is_close(rows, exact_reach(data_dir, weeks=9))
+    assert_reach_is_close(rows, exact_reach(data, weeks=9))
 
 
-def test_approx_basket_quantiles(spark, data_dir):
-    baskets = database(data_dir).execute(households_sql.BASKET_TOTALS).df()
+def test_approx_basket_quantiles(data):
+    baskets = data.sql(households_sql.BASKET_TOTALS).df()
     baskets = baskets.rename(columns={"n_lines": "lines"})
-    estimates = profiles.approx_basket_quantiles(spark, data_dir).toPandas()
+    estimates = data.result("approx_basket_quantiles").to_pandas()
     assert len(estimates) == 21
     assert (estimates.n_baskets == len(baskets)).all()
     slack = 0.001 + 1 / len(baskets)

@@ -78,7 +78,8 @@ def _command(name: str, *arguments: Argument) -> Callable[[Handler], Handler]:
 
 def _arg(name: str, text: str, **options) -> Argument:
     if "default" in options:
-        text, options = f"{text} (default: %(default)s)", {"type": type(options["default"]), **options}
+        text += " (default: %(default)s)"
+        options.setdefault("type", type(options["default"]))
     return name, {"help": text, **options}
 
 

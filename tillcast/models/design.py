@@ -42,7 +42,7 @@ class Design:
 
     @classmethod
     def with_levels(cls, formula: Formula, levels: DataFrame, skip: int = 0) -> "Design":
-        """Take the levels from rows of a factor's position and a level, but for the first ``skip``."""
+        """From rows of a factor's position and a level. Each factor loses its first ``skip``."""
         factors = formula.factor_terms
         pairs = collect_bounded(levels.distinct(), MAX_FEATURES, "factor levels") if factors else []
         features = []

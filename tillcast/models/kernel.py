@@ -224,7 +224,10 @@ def _kernel_sums(
 
 
 def _smooth(
-    sources: list[np.ndarray], totals: np.ndarray, targets: list[np.ndarray], widths: Sequence[float]
+    sources: list[np.ndarray],
+    totals: np.ndarray,
+    targets: list[np.ndarray],
+    widths: Sequence[float],
 ) -> np.ndarray:
     """Kernel-weighted sums of ``totals`` at the targets; positions are given axis by axis."""
     levels, cells = zip(*(np.unique(axis, return_inverse=True) for axis in sources))

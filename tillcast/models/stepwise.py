@@ -53,7 +53,8 @@ def select_terms(rows: DataFrame, scope: Formula, keep: Collection[str] = LAGS[:
     moves = [("start", " + ".join(scope.only(chosen).terms), chosen)]
     while True:
         if not fits.keys() >= {chosen, *(chosen ^ {term} for term in movable)}:
-            wanted = [terms for terms in _look_ahead(chosen, movable, estimate) if terms not in fits]
+            ahead = _look_ahead(chosen, movable, estimate)
+            wanted = [terms for terms in ahead if terms not in fits]
             fits.update(zip(wanted, training.fit_many([Request(terms) for terms in wanted])))
         term = _best_move(chosen, movable, lambda terms: fits[terms].aic)
         if term is None:

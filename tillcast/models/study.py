@@ -13,7 +13,7 @@ from tillcast.models.logistic import LogisticFit
 from tillcast.models.stepwise import Selection, select_terms
 from tillcast.models.training import fit_logistic
 from tillcast.models.trees import BoostedTrees, fit_boosted_trees
-from tillcast.operators.evaluation import evaluate_models, for_each_name, tallies
+from tillcast.operators.evaluation import CELLS, evaluate_models, for_each_name, tallies
 from tillcast.operators.scoring import PROBABILITY, score_by_cohort
 from tillcast.operators.split import DEFAULT_FRACTION, DEFAULT_SEED, Split
 from tillcast.schema import LABEL
@@ -88,9 +88,8 @@ class ModelStudy:
         initial, appended = concurrently(self._spark, lambda: self.initial, lambda: self.appended)
         models = {"initial": initial.model, "appended": appended.model}
         percent = (100 * F.col("accuracy")).alias("accuracy_pct")
-        table = checkpoint(
-            evaluate_models(self.panel, models).select("model_name", "tp", "fp", "fn", "tn", percent)
-        )
+        metrics = evaluate_models(self.panel, models)
+        table = checkpoint(metrics.select("model_name", *CELLS, percent))
         baseline = table.where(F.col("model_name") == "initial").select("accuracy_pct").scalar()
         return table.withColumn("gain_points", F.col("accuracy_pct") - baseline)
 
@@ -123,7 +122,8 @@ class ModelStudy:
     def segmented_vs_pooled(self) -> DataFrame:
         """Test accuracy of each cohort's model, of the two together, and of the pooled model."""
         scored = self.segmented_scores()
-        scores = F.create_map("cohort", PROBABILITY, F.lit("pooled"), self.pooled.model.probability())
+        pooled = self.pooled.model.probability()
+        scores = F.create_map("cohort", PROBABILITY, F.lit("pooled"), pooled)
         name = F.col("model_name")
         counts_for = F.array(name, F.when(name != "pooled", "segmented"))
         tallied = (

@@ -80,7 +80,7 @@ def compare_trip_count(
 def _compare_activity(panel: DataFrame, split: Split, variants: Mapping[str, str]) -> DataFrame:
     """Fit and test the final formula once for each column that can stand for activity."""
     spark = panel.sparkSession
-    activities = [F.struct(F.lit(name), F.col(count).alias("n")) for name, count in variants.items()]
+    activities = [F.struct(F.lit(name), F.col(n).alias("n")) for name, n in variants.items()]
     rows = panel.withColumn("is_train", split.is_train()).select(
         "is_train", *FLAGS, F.inline(F.array(*activities)).alias("variant", ACTIVITY)
     )
@@ -114,5 +114,6 @@ def _judge_parts(
 
 
 def _looked_up(counts: dict[int, int], key: str) -> Column:
-    keys, values = constant(list(counts), "array<int>"), constant([*counts.values()], "array<bigint>")
+    keys = constant(list(counts), "array<int>")
+    values = constant(list(counts.values()), "array<bigint>")
     return F.map_from_arrays(keys, values)[F.col(key)]

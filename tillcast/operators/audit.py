@@ -75,10 +75,11 @@ def _late_lines(lines: DataFrame, spec: PanelSpec) -> DataFrame:
 
 def _shared_baskets(lines: DataFrame, spec: PanelSpec) -> DataFrame:
     """Lines of baskets that occur with more than one household."""
+    is_shared = F.min(spec.entity) < F.max(spec.entity)
     return (
         lines.where(complete(spec.basket))
         .groupBy(spec.basket)
-        .agg(F.count("*").alias("n_lines"), (F.min(spec.entity) < F.max(spec.entity)).alias("shared"))
+        .agg(F.count("*").alias("n_lines"), is_shared.alias("shared"))
         .where("shared")
         .agg(_total("n_lines", "shared_basket"))
     )

@@ -37,7 +37,7 @@ def commodity_panel(lines: DataFrame, spec: PanelSpec = COMMODITY_WEEKS) -> Data
 
 
 def lag_rates(lines: DataFrame, spec: PanelSpec = COMMODITY_WEEKS) -> DataFrame:
-    """Per commodity and lag, the purchase rate of household-weeks after a purchase and otherwise."""
+    """Per commodity and lag, the weekly purchase rate after a purchase and otherwise."""
     calendar = Calendar.of_log(lines, spec)
     histories = materialize(commodity_histories(lines, calendar).drop(ACTIVITY))
     n_households = histories.agg(F.count_distinct(spec.entity)).scalar()

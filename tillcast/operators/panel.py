@@ -152,7 +152,8 @@ def point_in_time_panel(lines: DataFrame, spec: PanelSpec = FIXED_WEEKS) -> Data
         return since == F.min(since).over(Window.partitionBy(spec.entity, spec.basket))
 
     increments = (
-        slices.withColumns({"opens": opens_basket("discount"), "opens_spend": opens_basket("spend")})
+        slices.withColumn("opens", opens_basket("discount"))
+        .withColumn("opens_spend", opens_basket("spend"))
         .groupBy(spec.entity, "known_from")
         .agg(
             calendar.merged_history(),
@@ -173,7 +174,7 @@ def point_in_time_panel(lines: DataFrame, spec: PanelSpec = FIXED_WEEKS) -> Data
 
 
 def panel_with_past_activity(lines: DataFrame, spec: PanelSpec = FIXED_WEEKS) -> DataFrame:
-    """The lag panel with ``past_line_count``, from earlier days only, beside the whole-log count."""
+    """The lag panel with ``past_line_count``, from earlier days only, beside ``line_count``."""
     calendar = _fixed_calendar(lines, spec)
     increments = (
         lines.where(complete(spec.entity))

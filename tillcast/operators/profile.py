@@ -41,7 +41,7 @@ def daily_baskets(lines: DataFrame) -> DataFrame:
 
 
 def basket_volatility(lines: DataFrame, window_days: int = 28) -> DataFrame:
-    """Mean and sample deviation of the daily basket count over the trailing days that have lines."""
+    """Mean and sample deviation of the daily basket count over the trailing days with lines."""
     age = F.explode(F.sequence(F.lit(0), F.lit(window_days - 1)))
     return (
         daily_baskets(lines)

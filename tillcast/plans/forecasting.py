@@ -1,6 +1,7 @@
 """Jobs that go all the way from a log or a panel to next period's probabilities."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,8 @@ def forecast_from_log(
     """
     work_path = work_path or f"{output_path.rstrip('/')}_stages"
     stages = Stages(spark, work_path, [log_path], fraction, seed, spec)
-    panel, model = train_in_stages(stages, lambda: read_table(spark, log_path), spec, fraction, seed)
+    read_log = partial(read_table, spark, log_path)
+    panel, model = train_in_stages(stages, read_log, spec, fraction, seed)
     forecast = forecast_next_period(panel, model, spec)
     return write_csv(forecast.select(spec.entity, "side", PROBABILITY), output_path)
 

@@ -23,7 +23,9 @@ def profile_log(spark: SparkSession, log_path: str, report_path: str) -> DataFra
     return write_parquet(headline, f"{report_path}/headline")
 
 
-def estimate_reach(spark: SparkSession, log_path: str, sketch_path: str, weeks: int = 4) -> DataFrame:
+def estimate_reach(
+    spark: SparkSession, log_path: str, sketch_path: str, weeks: int = 4
+) -> DataFrame:
     """Store weekly sketches of each commodity's buyers, and estimate its reach from them.
 
     ``sketches.reach`` answers for any other span from the stored table, without the log.

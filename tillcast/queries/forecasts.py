@@ -29,7 +29,7 @@ def log_to_selected_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def submission_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next week's probabilities for the delivered panel, with terms chosen by stepwise selection."""
+    """Next week's probabilities for the delivered panel, with terms chosen by stepwise AIC."""
     panel_path = table_path(data_dir, "household_weeks")
     forecast = forecasting.select_and_forecast(spark, panel_path, scratch_folder(spark, "forecast"))
     return forecast.select("row_id", HOUSEHOLD, PROBABILITY)

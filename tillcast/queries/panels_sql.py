@@ -41,7 +41,8 @@ STACK_CUTOFF_SNAPSHOTS = f"""
         SELECT cutoff_day, household_key,
                (SELECT max(day_no) FROM purchase_lines WHERE day_no <= cutoff_day) AS anchor_day,
                (SELECT count(basket_id) FROM purchase_lines AS line
-                WHERE line.household_key = h.household_key AND day_no <= cutoff_day) AS lines_to_date
+                WHERE line.household_key = h.household_key AND day_no <= cutoff_day)
+                   AS lines_to_date
         FROM {households(_LOG)} AS h, (VALUES (585), (600), (660), (704)) AS cutoffs(cutoff_day))
     LEFT JOIN {egg_days(_LOG)} AS bought USING (household_key)
     GROUP BY ALL"""

@@ -42,7 +42,8 @@ PROFILE_PURCHASE_LOG = f"""
         SELECT * FROM ({DEPARTMENT_SHARE}) WHERE frequency > 0
         ORDER BY frequency DESC, department LIMIT 1)
     SELECT *, round_even(10 * n_lines / nullif(n_baskets, 0), 0) / 10 AS lines_per_basket,
-           (SELECT day_no FROM ({DAILY_BASKETS}) ORDER BY baskets DESC, day_no LIMIT 1) AS busiest_day,
+           (SELECT day_no FROM ({DAILY_BASKETS}) ORDER BY baskets DESC, day_no LIMIT 1)
+               AS busiest_day,
            (SELECT product_id FROM top_product) AS top_product_id,
            (SELECT density FROM top_product) AS top_product_share,
            (SELECT department FROM top_group) AS top_department,
@@ -89,12 +90,15 @@ _LOG_CHECKS = {
     ),
     "repeated": """line_id NOT IN (
         SELECT first_id
-        FROM (SELECT * EXCLUDE (line_id), min(line_id) AS first_id FROM purchase_lines GROUP BY ALL))""",
+        FROM (
+            SELECT * EXCLUDE (line_id), min(line_id) AS first_id
+            FROM purchase_lines GROUP BY ALL))""",
     "late": """line_id IN (
         SELECT line_id FROM purchase_lines WHERE household_key IS NOT NULL
         QUALIFY day_no < max(day_no) OVER (PARTITION BY household_key ORDER BY line_id))""",
     "shared_basket": """basket_id IN (
-        SELECT basket_id FROM purchase_lines GROUP BY ALL HAVING count(DISTINCT household_key) > 1)""",
+        SELECT basket_id FROM purchase_lines
+        GROUP BY ALL HAVING count(DISTINCT household_key) > 1)""",
     "demographic_conflict": f"""line_id IN (
         SELECT line_id
         FROM purchase_lines AS line JOIN {FIRST_DEMOGRAPHICS} AS known USING (household_key)

@@ -110,8 +110,8 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def false_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The egg purchases that the initial model misses, with their scores and predictors."""
-    scored = score(load(spark, data_dir, "household_weeks"), saved_model(spark, data_dir, "initial"))
-    missed = evaluation.missed_purchases(scored)
+    model = saved_model(spark, data_dir, "initial")
+    missed = evaluation.missed_purchases(score(load(spark, data_dir, "household_weeks"), model))
     return missed.select("row_id", HOUSEHOLD, WEEK, PROBABILITY, *NUMERIC_PREDICTORS)
 
 

@@ -11,7 +11,8 @@ SCORE_PANEL_EXPORT = f"""
     SELECT row_id, household_key, p AS predictions, egg_week0 AS target FROM {_FINAL_MODEL}"""
 
 CLASSIFY_PANEL_EXPORT = f"""
-    SELECT row_id, household_key, {_CLASS} AS predictions, egg_week0 AS target FROM {_FINAL_MODEL}"""
+    SELECT row_id, household_key, {_CLASS} AS predictions, egg_week0 AS target
+    FROM {_FINAL_MODEL}"""
 
 FORECAST_NEXT_WEEK_EXPORT = f"""
     SELECT row_id, household_key, forecast_week, p AS predictions, {_CLASS} AS predicted_class,

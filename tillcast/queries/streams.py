@@ -1,12 +1,11 @@
 """Queries that replay a whole table through a streaming job and return its final result."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillcast.queries.scores import saved_model
 from tillcast.session import scratch_folder
 from tillcast.sources.replay import stream_exports, stream_table
-from tillcast.sources.tables import load
+from tillcast.sources.tables import load, table_path
 from tillcast.streaming.baskets import DailyBaskets, HouseholdFeatures
 from tillcast.streaming.ingest import ExportIngestion
 from tillcast.streaming.running import run
@@ -26,32 +25,28 @@ def stream_csv_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct baskets per day once all till lines, late ones included, have arrived."""
     job = DailyBaskets(spark, scratch_folder(spark, "daily-baskets"))
-    return run(job, _replay(load(spark, data_dir, "purchase_lines"), job.input_schema))
+    return run(job, stream_table(spark, table_path(data_dir, "purchase_lines"), job.input_schema))
 
 
 def stream_household_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's activity, basket averages and demographics once all lines have arrived."""
     job = HouseholdFeatures(spark, scratch_folder(spark, "household-features"))
-    return run(job, _replay(load(spark, data_dir, "purchase_lines"), job.input_schema))
+    return run(job, stream_table(spark, table_path(data_dir, "purchase_lines"), job.input_schema))
 
 
 def stream_weekly_egg_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's weekly egg flag once the feed's corrections have all arrived."""
     job = WeeklyFlags(spark, scratch_folder(spark, "weekly-flags"), LOG_CUT_DAY)
-    return run(job, _replay(load(spark, data_dir, "purchase_feed"), job.input_schema))
+    return run(job, stream_table(spark, table_path(data_dir, "purchase_feed"), job.input_schema))
 
 
 def stream_next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every household's next-week probability as of the last day in the stream of lines."""
     job = LiveForecast(spark, scratch_folder(spark, "live-forecast"), saved_model(spark, data_dir))
-    return run(job, _replay(load(spark, data_dir, "purchase_lines"), job.input_schema))
+    return run(job, stream_table(spark, table_path(data_dir, "purchase_lines"), job.input_schema))
 
 
 def stream_scoring_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's accuracy and Brier score per week once all panel rows have arrived."""
     job = ScoringMonitor(spark, scratch_folder(spark, "scoring"), saved_model(spark, data_dir))
-    return run(job, _replay(load(spark, data_dir, "household_weeks"), job.input_schema))
-
-
-def _replay(rows: DataFrame, schema: StructType) -> DataFrame:
-    return stream_table(rows, schema, scratch_folder(rows.sparkSession, "landing"))
+    return run(job, stream_table(spark, table_path(data_dir, "household_weeks"), job.input_schema))

@@ -31,6 +31,7 @@ REFRESH_PANEL_FROM_FEED = f"""
 UPSERT_WEEKLY_FORECASTS = f"""
     WITH newest AS (
         SELECT * FROM household_weeks
-        QUALIFY row_number() OVER (PARTITION BY household_key ORDER BY week_of DESC, row_id DESC) = 1)
+        QUALIFY row_number() OVER (PARTITION BY household_key
+                                   ORDER BY week_of DESC, row_id DESC) = 1)
     SELECT household_key, forecast_week, row_id AS source_row_id, p AS probability
     FROM {scored(rolled("newest"), "final")}"""

@@ -79,7 +79,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: for large results that are read again column by column."""
+    """Like ``checkpoint``, but as Parquet: for large results that are read column by column."""
     spark = frame.sparkSession
     path = scratch_folder(spark, "materialized")
     frame.write.parquet(path)

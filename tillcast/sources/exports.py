@@ -4,7 +4,9 @@ Spark's CSV reader forgives stray quotes and accepts numbers such as ``1e3`` or
 therefore read line by line, and only lines of the right shape are cut into the declared columns.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from math import inf
+
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, DoubleType, StringType
@@ -78,7 +80,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     written = {f"has_{name}": F.col(name).isNotNull() for name in _NUMERIC_TYPES}
     typed = _split_fields(lines, _WELL_WRITTEN).withColumns({**written, **numbers})
     overflows = any_of(
-        F.abs(name) == float("inf") if kind == DoubleType() else F.col(f"has_{name}") & F.isnull(name)
+        F.abs(name) == inf if kind == DoubleType() else F.col(f"has_{name}") & F.isnull(name)
         for name, kind in _NUMERIC_TYPES.items()
     )
     status = (
@@ -125,11 +127,12 @@ def validate_files(archive: DataFrame) -> DataFrame:
 def infer_types(archive: DataFrame) -> DataFrame:
     """The narrowest type that holds every value, for each column of each archived file."""
     value = F.col("value")
+    empty, bigint, double, string = range(len(_INFERRED_TYPES))
     narrowest = (
-        F.when(value.isNull(), _INFERRED_TYPES.index("empty"))
-        .when(~value.rlike(rf"\A{_AMOUNT}\z"), _INFERRED_TYPES.index("string"))
-        .when(value.contains(".") | value.try_cast("bigint").isNull(), _INFERRED_TYPES.index("double"))
-        .otherwise(_INFERRED_TYPES.index("bigint"))
+        F.when(value.isNull(), empty)
+        .when(~value.rlike(rf"\A{_AMOUNT}\z"), string)
+        .when(value.contains(".") | value.try_cast("bigint").isNull(), double)
+        .otherwise(bigint)
     )
     return (
         _split_fields(archive.where(F.col("line_no") != 1), _WELL_SHAPED)

@@ -21,7 +21,7 @@ _CHANGES = "changes"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, stored as a full snapshot followed by numbered folders of changed rows.
+    """One row per non-null key, stored as a snapshot followed by numbered folders of changed rows.
 
     Folders are written once and count only when complete, so readers always see a whole table and
     a writer can stop at any point. There must be one writer at a time. After ``max_pending`` sets
@@ -47,7 +47,7 @@ class KeyedTable:
         if pending := [folder for folder in folders if folder.endswith(_CHANGES)]:
             replacing = self._scan(pending).where(F.col(ACTION) != INSERTED)
             later = broadcast_if_small(replacing.select(*self.keys, _VERSION)).alias("later")
-            same_key = [F.col(f"row.{key}").eqNullSafe(F.col(f"later.{key}")) for key in self.keys]
+            same_key = [F.col(f"row.{key}") == F.col(f"later.{key}") for key in self.keys]
             is_later = F.col(f"later.{_VERSION}") > F.col(f"row.{_VERSION}")
             rows = rows.alias("row").join(later, [*same_key, is_later], "left_anti")
         return rows.select(*self.schema.names)

@@ -6,11 +6,12 @@ This is how history is backfilled through the same code that handles live delive
 from itertools import pairwise
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.schema import EXPORT_TYPES
+from tillcast.session import scratch_folder
 from tillcast.sources import filesystem
 from tillcast.sources.exports import read_export_lines
 
@@ -46,7 +47,8 @@ def restore_exports(archive: DataFrame, folder: str) -> str:
 
 def restored_file_id(source_file: Column) -> Column:
     """The archive's id of the export that a restored file belongs to."""
-    return F.regexp_extract(source_file, r"/file_id=(-?[0-9]+)/part=[^/]+/[^/]+\z", 1).cast("bigint")
+    folders = r"/file_id=(-?[0-9]+)/part=[^/]+/[^/]+\z"
+    return F.regexp_extract(source_file, folders, 1).cast("bigint")
 
 
 def stream_exports(archive: DataFrame, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
@@ -58,19 +60,22 @@ def stream_exports(archive: DataFrame, folder: str, batches: int = DEFAULT_BATCH
 
 
 def stream_table(
-    rows: DataFrame, schema: StructType, folder: str, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, path: str, schema: StructType, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Land a table's ``schema`` columns under the new ``folder`` and stream them in batches.
+    """Read the ``schema`` columns of a Parquet table as a stream of several micro-batches.
 
-    Files are cut so that each micro-batch of a large table has one for every core.
+    A micro-batch consists of whole files, so a table with too few of them is first cut up.
     """
-    spark = rows.sparkSession
-    per_batch = _per_batch(rows.count(), batches)
-    per_core = max(_MIN_ROWS_PER_FILE, ceil(per_batch / spark.sparkContext.defaultParallelism))
-    rows.to(schema).write.option("maxRecordsPerFile", min(per_batch, per_core)).parquet(folder)
-    files = filesystem.count_matches(spark, f"{folder}/part-*")
+    table = spark.read.schema(schema).parquet(path)
+    if len(table.inputFiles()) < batches:
+        per_batch = _per_batch(table.count(), batches)
+        per_core = max(_MIN_ROWS_PER_FILE, ceil(per_batch / spark.sparkContext.defaultParallelism))
+        path = scratch_folder(spark, "landing")
+        table.write.option("maxRecordsPerFile", min(per_batch, per_core)).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    files = len(table.inputFiles())
     reader = spark.readStream.option("maxFilesPerTrigger", _per_batch(files, batches))
-    return reader.schema(schema).parquet(folder)
+    return reader.schema(schema).parquet(path)
 
 
 def in_batches(rows: DataFrame, order: str, batches: int = DEFAULT_BATCHES) -> list[DataFrame]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillcast.session import default_settings
+from tillcast.sources import filesystem
 
 # Without a watermark, state grows with the baskets seen. RocksDB keeps it off the executors' heap,
 # and with a change log a micro-batch uploads only the state that it changed.
@@ -17,6 +18,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a mounted disk, Spark's default way of renaming checkpoint files starts processes for each one.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 class StreamingJob(Protocol):
@@ -69,5 +77,7 @@ def _start(
     rows: DataFrame, writer: DataStreamWriter, progress_path: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with default_settings(rows.sparkSession, _STATE_SETTINGS):
+    is_mounted = filesystem.qualified(rows.sparkSession, progress_path).startswith("file:")
+    settings = _STATE_SETTINGS | (_MOUNTED_DISK_SETTINGS if is_mounted else {})
+    with default_settings(rows.sparkSession, settings):
         return writer.option("checkpointLocation", progress_path).trigger(**trigger).start()

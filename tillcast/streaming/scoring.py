@@ -43,8 +43,12 @@ class LiveForecast:
 
     @cached_property
     def _activity(self) -> KeyedTable:
-        ddl = f"{HOUSEHOLD} bigint, {ACTIVITY} bigint, last_day int, egg_days array<int>"
-        return KeyedTable(self.spark, f"{self.path}/activity", [HOUSEHOLD], StructType.fromDDL(ddl))
+        """One row per household, and one for the lines without a card, whose days count too."""
+        schema = StructType.fromDDL(
+            f"has_card boolean, {HOUSEHOLD} bigint, {ACTIVITY} bigint, "
+            "last_day int, egg_days array<int>"
+        )
+        return KeyedTable(self.spark, f"{self.path}/activity", ["has_card", HOUSEHOLD], schema)
 
     def start(self, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Consume a stream of till lines.
@@ -55,7 +59,8 @@ class LiveForecast:
         egg_day = F.when(FIXED_WEEKS.is_target(), F.col("day_no"))
         slotted = lines.withColumn("slot", F.pmod(egg_day, F.lit(_LAG_DAYS)))
         latest = ", ".join(f"max(if(slot = {slot}, day_no, NULL))" for slot in range(_LAG_DAYS))
-        activity = slotted.groupBy(HOUSEHOLD).agg(
+        keys = complete(HOUSEHOLD).alias("has_card"), F.zeroifnull(HOUSEHOLD).alias(HOUSEHOLD)
+        activity = slotted.groupBy(*keys).agg(
             FIXED_WEEKS.line_count().alias(ACTIVITY),
             F.max("day_no").alias("last_day"),
             F.expr(f"array({latest})").alias("egg_days"),
@@ -85,7 +90,7 @@ class LiveForecast:
 
         egg_weeks = F.transform("egg_days", weeks_ago)
         lags = {lag: flag(F.array_contains(egg_weeks, age)) for age, lag in enumerate(LAGS)}
-        rows = activity.where(complete(HOUSEHOLD)).withColumns({"as_of_day": as_of_day, **lags})
+        rows = activity.where("has_card").withColumns({"as_of_day": as_of_day, **lags})
         return score(rows, self.model and self.model.only([*LAGS, ACTIVITY]))
 
 
