@@ -1,11 +1,13 @@
 """The command line, from a till system's CSV file to a judged forecast."""
 
+import re
 import shlex
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
-from tests.support import SQL, assert_same_rows, csv_lines, rows_of
+from tests.support import QUERIES, SQL, assert_same_rows, csv_lines, rows_of
 from tillcast.cli import COMMANDS, build_parser, main
 from tillcast.sources.tables import read_table
 
@@ -38,6 +40,7 @@ def test_the_steps_one_by_one_equal_the_whole_chain(tillcast, spark, data, tmp_p
     lags = " + ".join(f"eggPurchase_week{lag}" for lag in (1, 2, 3))
     (tmp_path / "formula.txt").write_text(f"eggPurchase_week0 ~ {lags} + numBaskets\n")
 
+    assert "shared_basket" in tillcast("audit ~/log.csv")
     tillcast("panel ~/log.csv ~/panel.csv --with features")
     tillcast("split ~/panel.csv")
     assert "line_count" in tillcast("train ~/formula.txt ~/panel_train.csv ~/model")
@@ -80,6 +83,17 @@ def test_a_stream_works_off_its_landing_folder(tillcast, data, tmp_path):
     assert "brier" in tillcast("stream scoring ~/landing ~/store --model @/saved_models.parquet")
 
 
+def test_a_built_panel_passes_the_audit_that_a_delivered_one_fails(tillcast):
+    tillcast("panel @/purchase_lines.parquet ~/panel --fixed --last-day 650")
+    assert "lag_mismatch" in tillcast("audit @/household_weeks.parquet")
+    assert not re.search(r"\d", tillcast("audit ~/panel"))
+
+
+def test_every_named_query_is_documented():
+    listed = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in listed] == []
+
+
 def test_a_named_query_can_be_saved(tillcast, spark, data, tmp_path):
     tillcast("query class_balance @ --output ~/balance")
     saved = spark.read.parquet(f"{tmp_path}/balance")

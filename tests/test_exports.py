@@ -5,9 +5,8 @@ import pytest
 from tests.support import rows_of
 from tillcast.plans.ingest import ingest_exports
 from tillcast.schema import EXPORT_TYPES
-from tillcast.sources.exports import accepted, quarantined
-
-HEADER = ",".join(EXPORT_TYPES)
+from tillcast.sources.exports import HEADER, accepted, quarantined
+from tillcast.sources.tables import read_table
 
 
 def line(**fields):
@@ -57,3 +56,9 @@ def test_bad_lines_go_to_quarantine_without_harming_their_neighbours(spark, raw_
 def test_a_rerun_adds_no_line_twice(spark, raw_path, tmp_path):
     ingest_exports(spark, raw_path, str(tmp_path / "table"))
     assert ingest_exports(spark, raw_path, str(tmp_path / "table")).count() == len(GOOD) + len(BAD)
+
+
+def test_the_ingested_table_serves_as_a_log_in_file_order(spark, raw_path, tmp_path):
+    ingest_exports(spark, raw_path, str(tmp_path / "table"))
+    log = read_table(spark, str(tmp_path / "table")).orderBy("line_id")
+    assert [row.household_key for row in log.collect()] == [2, 3, 4, 5, None]

@@ -42,6 +42,20 @@ def test_files_that_no_job_wrote_are_never_replaced(spark, tmp_path, write):
     assert notes.read_text() == "keep me"
 
 
+def test_a_table_of_another_program_or_format_is_never_replaced(spark, tmp_path):
+    spark.range(3).write.csv(f"{tmp_path}/theirs")
+    write_parquet(spark.range(3), f"{tmp_path}/ours")
+    for name in ("theirs", "ours"):
+        with pytest.raises(ValueError, match="not the output of an earlier run"):
+            write_csv(spark.range(1), f"{tmp_path}/{name}")
+
+
+def test_an_interrupted_write_does_not_block_the_rerun(spark, tmp_path):
+    (tmp_path / "_temporary" / "0").mkdir(parents=True)
+    (tmp_path / "part-00000.csv").write_text("id\n7\n")
+    assert rows_of(write_csv(spark.range(1), str(tmp_path))) == [(0,)]
+
+
 def test_a_job_cannot_replace_its_own_input(spark, tmp_path):
     stored = write_parquet(spark.range(3), str(tmp_path / "a table"))
     with pytest.raises(ValueError, match="holds the input"):

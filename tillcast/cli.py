@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.functions.numeric import DEFAULT_THRESHOLD
 from tillcast.functions.predicates import DEMOGRAPHIC, PLAIN
 from tillcast.models.logistic import LogisticModel
+from tillcast.operators.audit import audit_log, audit_panel
 from tillcast.operators.calendar import FIXED_WEEKS, PanelSpec
 from tillcast.operators.split import DEFAULT_FRACTION, DEFAULT_SEED
 from tillcast.plans import forecasting, ingest, panels, profiling, report, scoring, training, weekly
 from tillcast.queries.catalog import named_queries
+from tillcast.schema import WEEK
 from tillcast.session import build_session
 from tillcast.sources.exports import read_export_lines
 from tillcast.sources.model_store import DEFAULT_MODEL, load_models
-from tillcast.sources.tables import write_parquet
+from tillcast.sources.tables import read_table, write_parquet
 from tillcast.streaming import running
 from tillcast.streaming.baskets import DailyBaskets, HouseholdFeatures
 from tillcast.streaming.ingest import ExportIngestion
@@ -120,6 +122,15 @@ def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     return profiling.profile_log(spark, args.log, args.output)
 
 
+@_command("audit", _arg("table", "a log or a panel"))
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the faults of a log or a panel that would distort a model without an error."""
+    table = read_table(spark, args.table)
+    if WEEK not in table.columns:
+        return audit_log(table)
+    return audit_panel(table).groupBy("problem").count()
+
+
 @_command(
     "panel",
     _LOG,

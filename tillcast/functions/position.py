@@ -1,0 +1,10 @@
+"""File order for logs whose lines carry no id."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def file_position() -> Column:
+    """Orders the rows of a file scan by file name and then by line, however files are split."""
+    block = ("_metadata.file_path", "_metadata.file_block_start")
+    return F.struct(*block, F.monotonically_increasing_id().alias("position"))

@@ -32,6 +32,8 @@ NEGLIGIBLE = 1e-6
 _REACH = 13
 # Sharing among nodes this dense moves an estimate by under 0.01 wherever weights sum to 20 or more.
 _NODES_PER_BANDWIDTH = 20
+# At that accuracy rows can be left out sooner: 1e14 of them weigh under 0.001 at this distance.
+_SHARED_REACH = 9
 _TILE_NODES = 512
 
 # Bandwidths and a shift of the point, both per predictor and in units of nodes.
@@ -40,6 +42,8 @@ _Probe = tuple[Sequence[float], Sequence[int]]
 
 @dataclass(frozen=True)
 class _Lattice:
+    """One axis per predictor. ``steps`` holds the spacing of nodes for the fractional ones."""
+
     predictors: list[str]
     flags: Collection[str]
     steps: Mapping[str, float]
@@ -59,7 +63,13 @@ class _Lattice:
     def axes(self) -> list[str]:
         return [f"_node_{name}" for name in self.predictors]
 
+    @property
+    def reach(self) -> int:
+        """How many bandwidths away a row still counts."""
+        return _SHARED_REACH if self.steps else _REACH
+
     def in_nodes(self, bandwidths: Mapping[str, float]) -> list[float]:
+        """The bandwidths by axis, in units of nodes."""
         return [bandwidths[name] / self.steps.get(name, 1) for name in self.predictors]
 
     def lower_node(self) -> dict[str, Column]:
@@ -198,7 +208,7 @@ def _kernel_sums(
     for index, (name, axis) in enumerate(zip(lattice.predictors, axes)):
         if name not in lattice.flags:
             widest = max(widths[index] for widths, _ in probes)
-            reach = F.when(F.col("_is_point"), 0.0).otherwise(_REACH * widest + 1)
+            reach = F.when(F.col("_is_point"), 0.0).otherwise(lattice.reach * widest + 1)
             first, last = (F.floor((F.col(axis) + end) / _TILE_NODES) for end in (-reach, reach))
             tiles.append(f"_tile_{name}")
             members = members.withColumn(tiles[-1], F.explode(F.sequence(first, last)))

@@ -84,12 +84,14 @@ class CommodityModels:
             .withColumns({"log_odds": without_purchases + lift, "lift": lift})
             .select(spec.entity, spec.category, "log_odds", "lift")
         )
+        lowered = recent.where(F.col("lift") < 0).groupBy(spec.entity).count()
+        last_place = top + (lowered.agg(F.max("count")).first()[0] or 0)
         rankings = (
             fits.withColumn(ACTIVITY, F.explode(constant(self.activity_levels, "array<bigint>")))
             .select(ACTIVITY, spec.category, without_purchases.alias("log_odds"))
             .withColumn("place", rank_within(ACTIVITY))
+            .where(F.col("place") <= last_place)
         )
-        lowered = recent.where(F.col("lift") < 0).groupBy(spec.entity).count()
         places = F.sequence(F.lit(1), (top + F.zeroifnull("count")).cast("int"))
         wanted = self.households.join(lowered, spec.entity, "left").select(
             spec.entity, ACTIVITY, F.explode(places).alias("place")

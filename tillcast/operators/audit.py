@@ -1,5 +1,7 @@
 """Checks for the faults that would distort a panel or a model without raising an error."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ _LOWER_CASE = "abcdefghijklmnopqrstuvwxyz"
 def audit_log(lines: DataFrame, spec: PanelSpec = FIXED_WEEKS) -> DataFrame:
     """For each check, ``check_name`` and the number of lines that fail it."""
     checks = (_bad_values, _repeats, _late_lines, _shared_baskets, _demographic_conflicts)
-    jobs = [lambda check=check: check(lines, spec) for check in checks]
+    jobs = [partial(check, lines, spec) for check in checks]
     return union_all(
         counts.unpivot([], None, "check_name", "n_lines")
         for counts in concurrently(lines.sparkSession, *jobs)
@@ -45,8 +47,8 @@ def _bad_values(lines: DataFrame, spec: PanelSpec) -> DataFrame:
 
 
 def _repeats(lines: DataFrame, _spec: PanelSpec) -> DataFrame:
-    """Lines that equal an earlier line in everything but their id."""
-    content = [name for name in lines.columns if name != LINE]
+    """Lines that equal an earlier line in everything but their place in the files."""
+    content = [name for name in lines.columns if name not in (LINE, "source_file")]
     return lines.groupBy(*content).count().agg(_total(F.col("count") - 1, "repeated"))
 
 

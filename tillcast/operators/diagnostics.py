@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.frames import local_frame
@@ -25,31 +25,18 @@ def class_balance(panel: DataFrame, label: str = LABEL) -> DataFrame:
 
 def transition_rates(panel: DataFrame, lags: Sequence[str] = LAGS, label: str = LABEL) -> DataFrame:
     """The distribution of the label given each value of each lag, with empty cells kept."""
-    per_lag = Window.partitionBy("lag_no")
-    count = F.col("n_rows")
+    pairs = list(product((0, 1), repeat=2))
+    counts = (
+        panel.select(label, F.posexplode(F.array(*lags)).alias("position", "lag"))
+        .groupBy((F.col("position") + 1).alias("lag_no"))
+        .agg(*(F.expr(f"count_if(lag = {x} AND {label} = {y}) AS n{x}{y}") for x, y in pairs))
+    )
+    cells = [F.expr(f"({x}, {y}, n{x}{y} AS n, n{x}0 + n{x}1, n0{y} + n1{y})") for x, y in pairs]
+    names = ("lag_value", "label_value", "n_rows")
     return (
-        panel.groupBy(label, *lags)
-        .count()
-        .select(label, "count", F.posexplode(F.array(*lags)).alias("position", "lag_value"))
-        .where(complete(label, "lag_value"))
-        .groupBy((F.col("position") + 1).alias("lag_no"), "lag_value")
-        .pivot(label, [0, 1])
-        .sum("count")
-        .select(
-            "lag_no",
-            "lag_value",
-            F.posexplode(F.array(F.zeroifnull("0"), F.zeroifnull("1"))).alias(
-                "label_value", "n_rows"
-            ),
-        )
-        .withColumns(
-            {
-                "rate": count / F.sum(count).over(Window.partitionBy("lag_no", "lag_value")),
-                "labels": F.collect_set(F.when(count > 0, F.col("label_value"))).over(per_lag),
-            }
-        )
-        .where(F.array_contains("labels", F.col("label_value")))
-        .drop("labels")
+        counts.select("lag_no", F.inline(F.array(*cells)).alias(*names, "of_lag", "of_label"))
+        .where("of_lag > 0 AND of_label > 0")
+        .select("lag_no", *names, (F.col("n_rows") / F.col("of_lag")).alias("rate"))
     )
 
 

@@ -232,8 +232,12 @@ def _running_totals(
 
 
 def last_sent(panel: DataFrame, values: Sequence[str], spec: PanelSpec = FIXED_WEEKS) -> DataFrame:
-    """Per entity and period, the ``values`` of the row that was sent last, and ``n_rows``."""
-    latest = (F.max_by(name, "row_id").alias(name) for name in values)
+    """Per entity and period, the ``values`` of the row that was sent last, and ``n_rows``.
+
+    In a panel without ``row_id`` the greatest values stand in for the last.
+    """
+    order = F.col("row_id") if "row_id" in panel.columns else F.struct(*values)
+    latest = (F.max_by(name, order).alias(name) for name in values)
     return panel.groupBy(spec.entity, spec.period).agg(F.count("*").alias("n_rows"), *latest)
 
 

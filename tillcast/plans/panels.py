@@ -11,7 +11,7 @@ from tillcast.operators.panel import enriched_panel, history_until, lag_panel, p
 from tillcast.operators.split import DEFAULT_FRACTION, DEFAULT_SEED, TEST, TRAIN, Split
 from tillcast.schema import HOUSEHOLD
 from tillcast.session import concurrently, materialize
-from tillcast.sources.exports import accepted, parse_lines, read_export_lines
+from tillcast.sources.exports import accepted, ingest_lines, read_export_lines
 from tillcast.sources.tables import is_csv, read_csv, read_table, write_csv
 
 
@@ -62,7 +62,7 @@ def build_panel_from_exports(
     line_end: str | None = None,
 ) -> DataFrame:
     """Write the lag panel for the well-formed lines of raw CSV exports."""
-    lines = accepted(parse_lines(read_export_lines(spark.read, raw_path, line_end)))
+    lines = accepted(ingest_lines(read_export_lines(spark.read, raw_path, line_end)))
     parsed_once = materialize(lines.select(*spec.log_columns))
     return write_csv(lag_panel(parsed_once, spec), output_path)
 

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, DoubleType, StringType
 
+from tillcast.functions.position import file_position
 from tillcast.functions.predicates import any_of
-from tillcast.schema import EXPORT_TYPES, MISSING_TOKENS, struct_of
+from tillcast.schema import EXPORT_TYPES, LINE, MISSING_TOKENS, struct_of
+
+HEADER = ",".join(EXPORT_TYPES)
 
 BLANK = "blank"
 BAD_SHAPE = "bad_shape"
@@ -50,12 +53,14 @@ def read_export_lines(
     """``source_file`` and ``line_text`` of each non-blank line after the header of each file.
 
     Lines end in LF, CR or CRLF, unless ``line_end`` names one; the others are then plain text.
+    Outside streams, ``line_id`` gives the file order.
     """
     # The separator is a control character, so a line is one field. A line that does hold it
-    # counts as malformed, and Spark then hands it over whole in the second column.
+    # counts as malformed, and Spark then hands it over whole in the second column. With the field
+    # named after the header, Spark warns about exactly the files whose header is another.
     lines = reader.csv(
         path,
-        schema="line_text string, whole_line string",
+        schema=f"`{HEADER}` string, whole_line string",
         columnNameOfCorruptRecord="whole_line",
         header=True,
         sep="\x1f",
@@ -65,7 +70,8 @@ def read_export_lines(
     )
     return lines.select(
         F.col("_metadata.file_path").alias("source_file"),
-        F.coalesce("whole_line", "line_text").alias("line_text"),
+        *([] if lines.isStreaming else [file_position().alias(LINE)]),
+        F.coalesce("whole_line", HEADER).alias("line_text"),
     )
 
 
@@ -96,12 +102,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def ingest_lines(lines: DataFrame) -> DataFrame:
     """Rows of an ingested table, in which only rejected lines keep their raw text."""
     raw_text = F.when(F.col("status") != VALID, F.col("line_text"))
-    return parse_lines(lines).withColumn("raw_text", raw_text).select(*INGESTED_SCHEMA.names)
+    return parse_lines(lines).withColumn("raw_text", raw_text).drop("line_text")
+
+
+def is_ingested(table: DataFrame) -> bool:
+    """Whether a table holds ingested lines, the rejected ones among them."""
+    return set(INGESTED_SCHEMA.names) <= set(table.columns)
 
 
 def accepted(ingested: DataFrame) -> DataFrame:
     """The typed lines of an ingested table, with the file that each came from."""
-    return ingested.where(F.col("status") == VALID).select("source_file", *EXPORT_TYPES)
+    return ingested.where(F.col("status") == VALID).drop("raw_text", "status")
 
 
 def quarantined(ingested: DataFrame) -> DataFrame:

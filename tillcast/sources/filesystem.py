@@ -45,8 +45,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that ``folder`` is whole, also where the output committer leaves no marker."""
-    system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
-    system.createNewFile(marker)
+    touch(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless there is one."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

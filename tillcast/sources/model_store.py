@@ -16,7 +16,8 @@ from tillcast.models.design import INTERCEPT, MAX_FEATURES
 from tillcast.models.formula import Formula
 from tillcast.models.logistic import LogisticModel
 from tillcast.schema import struct_of
-from tillcast.sources.tables import check_replaceable, write_parquet
+from tillcast.sources.outputs import write_output
+from tillcast.sources.tables import write_parquet
 
 DEFAULT_MODEL = "final"
 MAX_MODELS = 1_000
@@ -32,9 +33,7 @@ def read_formula_text(spark: SparkSession, path: str) -> str:
 
 def save_formula(spark: SparkSession, formula: Formula, path: str) -> None:
     """Write a formula as text that ``read_formula_text`` reads, in place of an earlier one."""
-    text = local_frame(spark, [(str(formula),)], "value string").coalesce(1)
-    check_replaceable(text, path)
-    text.write.mode("overwrite").text(path)
+    write_output(local_frame(spark, [(str(formula),)], "value string").coalesce(1), path, "text")
 
 
 def save_models(spark: SparkSession, models: Mapping[str, LogisticModel], path: str) -> None:

@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.schema import EXPORT_TYPES
 from tillcast.session import scratch_folder
 from tillcast.sources import filesystem
-from tillcast.sources.exports import read_export_lines
+from tillcast.sources.exports import HEADER, read_export_lines
 
 DEFAULT_BATCHES = 3
 LINES_PER_PART = 50_000
@@ -31,7 +30,7 @@ def restore_exports(archive: DataFrame, folder: str) -> str:
     part = F.floor(F.col("line_no") / LINES_PER_PART)
     lines = archive.select("file_id", part.alias("part"), "line_no", "line_text")
     headers = lines.select("file_id", "part").distinct()
-    headers = headers.withColumn("line_text", F.lit(",".join(EXPORT_TYPES)))
+    headers = headers.withColumn("line_text", F.lit(HEADER))
     (
         lines.where(F.col("line_no") != 1)
         .unionByName(headers, allowMissingColumns=True)

@@ -1,20 +1,22 @@
 """Logs, panels and predictions as Parquet tables or CSV files with a header."""
 
 from collections.abc import Collection, Iterable, Sequence
-from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
 
 from tillcast.frames import require_columns
+from tillcast.functions.position import file_position
 from tillcast.schema import COLUMN_TYPES, LINE, MISSING_TOKENS, WEEK, WEEK_LABEL_PREFIX
-from tillcast.sources import filesystem
+from tillcast.sources import exports, filesystem
 from tillcast.sources.headers import column_name
+from tillcast.sources.outputs import is_output, write_output
 
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -44,10 +46,13 @@ def is_csv(spark: SparkSession, path: str) -> bool:
 def read_table(
     spark: SparkSession, path: str, required: Iterable[str] = (), numeric: Collection[str] = ()
 ) -> DataFrame:
-    """Read a CSV or Parquet table and check its columns. See ``read_csv`` for ``numeric``."""
+    """Read a CSV or Parquet table and check its columns. See ``read_csv`` for ``numeric``.
+
+    A table of ingested exports gives its accepted lines.
+    """
     table = read_csv(spark, path, numeric) if is_csv(spark, path) else spark.read.parquet(path)
     require_columns(table, required)
-    return table
+    return exports.accepted(table) if exports.is_ingested(table) else table
 
 
 def read_csv(
@@ -60,11 +65,11 @@ def read_csv(
 
     Known columns, or the ``only_typed`` among them, are typed by name, also under the names in
     ``headers``; this saves the pass that inference would take. Other columns are text unless listed
-    in ``numeric``. ``NA`` and ``NaN`` are missing values, except in the text of a folder that Spark
-    wrote. A log without line ids gets the position of each line in its files as ``line_id``.
+    in ``numeric``. ``NA`` and ``NaN`` are missing values, except in text that ``write_csv`` wrote.
+    A log without line ids gets the position of each line in its files as ``line_id``.
     """
-    by_spark = filesystem.is_complete(spark, path)
-    layout = _MULTI_LINE_OPTIONS if by_spark else {}
+    is_own = is_output(spark, path, "csv")
+    layout = _MULTI_LINE_OPTIONS if is_own else {}
     text = spark.read.csv(path, enforceSchema=False, **layout, **_READ_OPTIONS)
     fields = {column_name(header): F.col(f"`{header}`") for header in text.columns}
     if "week_label" in fields and WEEK not in fields:
@@ -76,47 +81,26 @@ def read_csv(
         if types.get(name, StringType()) != StringType():
             columns[name] = _number(name, field, types[name])
         else:
-            columns[name] = field if by_spark else F.when(~field.isin(*MISSING_TOKENS), field)
+            columns[name] = field if is_own else F.when(~field.isin(*MISSING_TOKENS), field)
     if "basket_id" in columns and LINE not in columns:
-        block = ("_metadata.file_path", "_metadata.file_block_start")
-        columns[LINE] = F.struct(*block, F.monotonically_increasing_id().alias("position"))
+        columns[LINE] = file_position()
     return text.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write a folder of CSV parts in place of an earlier output, and return what it holds."""
-    spark = rows.sparkSession
-    check_replaceable(rows, path)
-    rows.write.csv(path, mode="overwrite", lineSep="\n", **_WRITE_OPTIONS)
-    filesystem.mark_complete(spark, path)
+    write_output(rows, path, "csv", **_WRITE_OPTIONS)
     has_text = any(isinstance(field.dataType, StringType) for field in rows.schema)
     layout = _MULTI_LINE_OPTIONS if has_text else {}
-    return spark.read.csv(path, rows.schema, **layout, **_READ_OPTIONS)
+    return rows.sparkSession.read.csv(path, rows.schema, **layout, **_READ_OPTIONS)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier output, and return what it holds."""
-    check_replaceable(rows, path)
-    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.parquet(path, mode="overwrite")
+    write_output(rows, path, "parquet", partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def check_replaceable(rows: DataFrame, path: str) -> None:
-    """Refuse an output path that holds the input of ``rows``, or anything but a Spark output."""
-    spark = rows.sparkSession
-    if not filesystem.exists(spark, path):
-        return
-    target = urlsplit(filesystem.qualified(spark, path))
-    for source in map(urlsplit, rows.inputFiles()):
-        if source[:2] == target[:2] and f"{source.path}/".startswith(f"{target.path}/"):
-            raise ValueError(f"{path} holds the input of this job")
-    entries = filesystem.count_matches(spark, f"{path}/*")
-    written = filesystem.count_matches(spark, f"{path}/{{part-*,*=*,_*,.*.crc}}")
-    if written < entries or filesystem.is_file(spark, path):
-        raise ValueError(f"{path} exists and is not the output of an earlier run")
-
-
 def _number(name: str, field: Column, data_type: DataType) -> Column:
     """A field's value. Text that is no number of the type fails the job."""
     digits = field
