@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tillcast.frames import local_frame
+from tillcast.functions.identity import fingerprint
 from tillcast.functions.numeric import classify, logistic, significant_digits
 from tillcast.operators.evaluation import confusion_cells, evaluate
 
@@ -48,3 +49,9 @@ def test_extreme_log_odds_give_exactly_zero_or_one(spark):
 def test_significant_digits_send_halves_to_the_even_digit(spark):
     cases = {0.0: 0.0, 0.8825: 0.882, 0.8835: 0.884, 0.99951: 1.0, -12350.0: -12400.0, None: None}
     assert applied(spark, lambda x: significant_digits(x, 3), cases) == list(cases.values())
+
+
+def test_a_fingerprint_tells_where_nulls_and_field_ends_are(spark):
+    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None)]
+    frame = local_frame(spark, rows * 2, "x string, y string")
+    assert frame.select(*fingerprint(["x", "y"])).distinct().count() == len(rows)

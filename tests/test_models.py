@@ -17,6 +17,7 @@ from tillcast.models.formula import FINAL, Formula, FormulaError
 from tillcast.models.kernel import kernel_estimates
 from tillcast.models.stepwise import select_terms
 from tillcast.models.training import TrainingSet, fit_logistic
+from tillcast.models.trees import Boosting, fit_boosted_trees
 
 
 def sample(size=4_000, seed=1):
@@ -139,6 +140,29 @@ def test_selection_drops_a_term_that_later_ones_make_useless(spark, monkeypatch,
     assert (np.diff([step.aic for step in selection.path]) < 0).all()
 
 
+def test_each_tree_is_a_damped_newton_step_and_nulls_get_a_leaf(spark):
+    groups = {0: (990, 100), 1: (10, 9), None: (20, 10)}
+    rows = [(x, int(n < events)) for x, (size, events) in groups.items() for n in range(size)]
+    frame = local_frame(spark, rows, "x int, egg_week0 int")
+    model = fit_boosted_trees(frame, Boosting(trees=3, rows_per_tree=1.0), ["x"])
+    scores = dict(model.score(frame).select("x", "probability").distinct().collect())
+    for x, (size, events) in groups.items():
+        log_odds, chance = 0.0, 0.5
+        for _ in range(3):
+            log_odds += 0.5 * (events / size - chance) / (chance * (1 - chance))
+            chance = 1 / (1 + math.exp(-log_odds))
+        assert scores[x] == pytest.approx(chance)
+
+
+def test_each_tree_draws_other_rows_whatever_the_partitioning(data):
+    def scores(rows, **settings):
+        model = fit_boosted_trees(rows, Boosting(**settings), slow.LAGS)
+        return [score for _, score in rows_of(model.score(rows), "row_id", "probability")]
+
+    panel = data.table("household_weeks")
+    assert scores(panel.repartition(5)) == pytest.approx(scores(panel)) != scores(panel, seed=1)
+
+
 def test_kernel_estimates_are_exact_across_the_edges_of_tiles(spark):
     rng = np.random.default_rng(2)
     rows = pd.DataFrame(rng.integers(-700, 700, (900, 2)), columns=["x", "y"])

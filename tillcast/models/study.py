@@ -12,7 +12,7 @@ from tillcast.models.formula import APPENDED, FINAL, INITIAL, WITH_DEMOGRAPHICS
 from tillcast.models.logistic import LogisticFit
 from tillcast.models.stepwise import Selection, select_terms
 from tillcast.models.training import fit_logistic
-from tillcast.models.trees import BoostedTrees, fit_boosted_trees
+from tillcast.models.trees import BoostedTrees, Boosting, fit_boosted_trees
 from tillcast.operators.evaluation import CELLS, evaluate_models, for_each_name, tallies
 from tillcast.operators.scoring import PROBABILITY, score_by_cohort
 from tillcast.operators.split import DEFAULT_FRACTION, DEFAULT_SEED, Split
@@ -75,7 +75,7 @@ class ModelStudy:
     @cached_property
     def trees(self) -> BoostedTrees:
         """The boosted challenger, fitted on the training rows."""
-        return fit_boosted_trees(self.split.train(self.panel), seed=self._seed)
+        return fit_boosted_trees(self.split.train(self.panel), Boosting(seed=self._seed))
 
     def selection(self, cohort_name: str) -> Selection:
         """The selection of the ``plain`` or the ``demographic`` cohort."""

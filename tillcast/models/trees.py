@@ -1,65 +1,128 @@
-"""The gradient-boosted challenger to the logistic model, trained by MLlib."""
+"""The gradient-boosted challenger to the logistic model.
+
+Trees only ever split at quantiles, so the rows are first counted per combination of quantile bins.
+That takes two passes; MLlib then grows each tree on those counts, whose number stops growing with
+the data. A tree is a Newton step on the logistic loss: it fits gradient over curvature, weighted by
+curvature.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from math import inf
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.literals import constant
+from tillcast.functions.numeric import logistic
 from tillcast.functions.predicates import complete
 from tillcast.operators.split import DEFAULT_SEED
 from tillcast.schema import LABEL, NUMERIC_PREDICTORS
+from tillcast.session import checkpoint
 
-# MLlib's trees take no missing values. Below every real value, they can get a branch of their own.
-_MISSING = -1e300
+_QUANTILE_ACCURACY = 1_000
+_DRAW_STEPS = 1_000_000
+_MIN_CURVATURE = 1e-16
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """How an ensemble is grown. Each tree may use every predictor."""
+
+    trees: int = 2
+    depth: int = 5
+    learning_rate: float = 0.5
+    rows_per_tree: float = 0.5
+    min_leaf_curvature: float = 1.0
+    bins: int = 32
+    seed: int = DEFAULT_SEED
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted ensemble. Without labelled rows there is none, and every score is one half."""
+    """A fitted ensemble. Its trees add up to log-odds, so without any every score is one half."""
 
-    predictors: Sequence[str]
-    ensemble: GBTClassificationModel | None
+    binner: Bucketizer
+    learning_rate: float
+    trees: tuple[DecisionTreeRegressionModel, ...] = ()
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add each row's probability, also where predictors are null."""
-        if self.ensemble is None:
-            return rows.withColumn(name, F.lit(0.5))
-        scored = self.ensemble.transform(rows.withColumn("_features", _vector(self.predictors)))
-        return scored.select(*rows.columns, vector_to_array(F.col("_chances"))[1].alias(name))
+        return self.score_binned(self.binner.transform(rows), name).select(*rows.columns, name)
+
+    def score_binned(self, binned: DataFrame, name: str) -> DataFrame:
+        """Add ``_features`` and the probability to rows of bins. Null is a bin below all others."""
+        bins = [F.coalesce(column, F.lit(-1.0)) for column in self.binner.getOutputCols()]
+        scored, log_odds = binned.withColumn("_features", array_to_vector(F.array(*bins))), F.lit(0)
+        for tree in self.trees:
+            scored = tree.transform(scored)
+            log_odds += self.learning_rate * F.col(tree.getPredictionCol())
+        return scored.withColumn(name, logistic(log_odds))
 
 
 def fit_boosted_trees(
     rows: DataFrame,
+    settings: Boosting = Boosting(),
     predictors: Sequence[str] = NUMERIC_PREDICTORS,
     label: str = LABEL,
-    trees: int = 2,
-    depth: int = 5,
-    learning_rate: float = 0.5,
-    rows_per_tree: float = 0.5,
-    seed: int = DEFAULT_SEED,
 ) -> BoostedTrees:
-    """Boost trees under logistic loss on the labelled rows; each tree may use every predictor."""
-    labelled = rows.where(complete(label)).select(label, _vector(predictors).alias("_features"))
-    if labelled.isEmpty():
-        return BoostedTrees(predictors, None)
-    booster = GBTClassifier(
-        labelCol=label,
-        featuresCol="_features",
-        predictionCol="",
-        maxIter=trees,
-        maxDepth=depth,
-        stepSize=learning_rate,
-        subsamplingRate=rows_per_tree,
-        featureSubsetStrategy="all",
-        seed=seed,
+    """Boost trees under logistic loss on the labelled rows, each tree on its own draw of them."""
+    labelled = rows.where(complete(label))
+    binner = _quantile_binner(labelled, predictors, settings.bins)
+    counts = []
+    for number in range(settings.trees):
+        drawn = _is_drawn(rows, number, settings)
+        counts.append(F.count_if(drawn).alias(f"_trials{number}"))
+        counts.append(F.count_if(drawn & (F.col(label) == 1)).alias(f"_events{number}"))
+    cells = checkpoint(binner.transform(labelled).groupBy(*binner.getOutputCols()).agg(*counts))
+
+    model = BoostedTrees(binner, settings.learning_rate)
+    for number in range(settings.trees):
+        if tree := _grow_tree(model.score_binned(cells, "_so_far"), number, settings):
+            model = replace(model, trees=(*model.trees, tree))
+    return model
+
+
+def _quantile_binner(rows: DataFrame, predictors: Sequence[str], bins: int) -> Bucketizer:
+    """The greatest value is an edge too, so that a rare flag keeps a bin of its own."""
+    fractions = constant([step / bins for step in range(1, bins + 1)], "array<double>")
+    quantiles = (F.percentile_approx(name, fractions, _QUANTILE_ACCURACY) for name in predictors)
+    edges = [sorted(set(map(float, values or [0]))) for values in rows.agg(*quantiles).first()]
+    return Bucketizer(
+        splitsArray=[[-inf, *inner, inf] for inner in edges],
+        inputCols=list(predictors),
+        outputCols=[f"_bin_{name}" for name in predictors],
     )
-    ensemble = booster.setProbabilityCol("_chances").setRawPredictionCol("").fit(labelled)
-    return BoostedTrees(predictors, ensemble)
 
 
-def _vector(predictors: Sequence[str]) -> Column:
-    values = [F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)) for name in predictors]
-    return array_to_vector(F.array(*values))
+def _is_drawn(rows: DataFrame, tree_number: int, settings: Boosting) -> Column:
+    """Whether a row trains a tree. A hash decides, so partitioning and retries do not matter."""
+    identity = ["row_id"] if "row_id" in rows.columns else rows.columns
+    lot = F.xxhash64(F.lit(settings.seed), F.lit(tree_number), *identity)
+    return F.pmod(lot, F.lit(_DRAW_STEPS)) < settings.rows_per_tree * _DRAW_STEPS
+
+
+def _grow_tree(
+    cells: DataFrame, number: int, settings: Boosting
+) -> DecisionTreeRegressionModel | None:
+    """The tree that best corrects the scores ``_so_far``, or None if it drew no rows."""
+    trials, events, chance = F.col(f"_trials{number}"), F.col(f"_events{number}"), F.col("_so_far")
+    curvature = trials * F.greatest(chance * (1 - chance), F.lit(_MIN_CURVATURE))
+    steps = cells.where(trials > 0).withColumns(
+        {"label": (events - trials * chance) / curvature, "weight": curvature}
+    )
+    total = steps.agg(F.sum("weight")).first()[0]
+    if total is None:
+        return None
+    return DecisionTreeRegressor(
+        featuresCol="_features",
+        weightCol="weight",
+        predictionCol=f"_step{number}",
+        maxDepth=settings.depth,
+        maxBins=settings.bins + 2,
+        minWeightFractionPerNode=min(settings.min_leaf_curvature / total, 0.49),
+        seed=settings.seed,
+    ).fit(steps)

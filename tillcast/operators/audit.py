@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.frames import collect_bounded, union_all
+from tillcast.functions.identity import fingerprint
 from tillcast.functions.literals import constant
 from tillcast.functions.predicates import any_of, complete
 from tillcast.operators.calendar import FIXED_WEEKS, MAX_DAYS, PanelSpec
@@ -49,7 +50,7 @@ def _bad_values(lines: DataFrame, spec: PanelSpec) -> DataFrame:
 def _repeats(lines: DataFrame, _spec: PanelSpec) -> DataFrame:
     """Lines that equal an earlier line in everything but their place in the files."""
     content = [name for name in lines.columns if name not in (LINE, "source_file")]
-    return lines.groupBy(*content).count().agg(_total(F.col("count") - 1, "repeated"))
+    return lines.groupBy(*fingerprint(content)).count().agg(_total(F.col("count") - 1, "repeated"))
 
 
 def _late_lines(lines: DataFrame, spec: PanelSpec) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, DoubleType, StringType
 
-from tillcast.functions.position import file_position
+from tillcast.functions.identity import file_position
 from tillcast.functions.predicates import any_of
 from tillcast.schema import EXPORT_TYPES, LINE, MISSING_TOKENS, struct_of
 

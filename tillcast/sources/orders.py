@@ -25,10 +25,10 @@ FOUR_WEEKLY_PROMO_ORDERS = replace(WEEKLY_PROMO_ORDERS, period_days=28, lags=5)
 
 
 def order_log(lineitem: DataFrame, orders: DataFrame, part: DataFrame, target: str) -> DataFrame:
-    """Count each dated order's lines of the ``target`` part type, and its other lines.
+    """One row per dated order that has lines, with their number as ``n_lines``.
 
-    The other lines, with or without a known part, have a null ``p_type``. ``order_day`` counts
-    days since 1970. Lines are counted before they meet their order, so a huge order is two rows.
+    ``p_type`` is ``target`` if any of the lines is of such a part, else null. ``order_day`` counts
+    days since 1970. Lines are counted before they meet their order, so a huge order is one row.
     """
     target_parts = part.where(F.col("p_type") == target).select(
         F.col("p_partkey").alias("l_partkey"), "p_type"
@@ -36,8 +36,8 @@ def order_log(lineitem: DataFrame, orders: DataFrame, part: DataFrame, target: s
     lines = lineitem.select("l_orderkey", "l_partkey")
     counts = (
         lookup_join(lines, target_parts, ["l_partkey"], "left")
-        .groupBy(F.col("l_orderkey").alias("o_orderkey"), "p_type")
-        .agg(F.count("*").alias("n_lines"))
+        .groupBy(F.col("l_orderkey").alias("o_orderkey"))
+        .agg(F.count("*").alias("n_lines"), F.when(F.count("p_type") > 0, target).alias("p_type"))
     )
     dated = orders.where(complete("o_custkey", "o_orderdate")).select(
         "o_orderkey", "o_custkey", F.unix_date(F.to_date("o_orderdate")).alias("order_day")

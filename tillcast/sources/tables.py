@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
 
 from tillcast.frames import require_columns
-from tillcast.functions.position import file_position
+from tillcast.functions.identity import file_position
 from tillcast.schema import COLUMN_TYPES, LINE, MISSING_TOKENS, WEEK, WEEK_LABEL_PREFIX
 from tillcast.sources import exports, filesystem
 from tillcast.sources.headers import column_name
