@@ -108,6 +108,14 @@ def test_a_level_without_purchases_takes_the_deviance_to_its_limit(spark, lone_l
     assert fit.deviance == pytest.approx(-2e9 * (math.log(0.25) + 3 * math.log(0.75)), abs=0.01)
 
 
+def searched(block, start):
+    search = newton.Search(np.array(start, dtype=float))
+    while not search.done:
+        search.advance(newton.moments(block, search.beta))
+    assert search.converged
+    return search
+
+
 def test_the_search_settles_on_hard_blocks():
     rng = np.random.default_rng(0)
     for _ in range(300):
@@ -115,11 +123,25 @@ def test_the_search_settles_on_hard_blocks():
         x = np.column_stack([np.ones(size), rng.lognormal(0, 3, (size, width)).round()])
         trials = rng.choice([1.0, 3.0, 1000.0], size)
         block = newton.Block(x, trials, np.floor(trials * rng.choice([0, 0, 0.4, 1], size)))
-        search = newton.Search(np.zeros(width + 1))
-        while not search.done:
-            search.advance(newton.moments(block, search.beta))
-        assert search.converged
-        assert np.abs(search.best.score / (trials @ x + 1)).max() < 1e-6
+        score = newton.moments(block, searched(block, np.zeros(width + 1)).beta).score
+        assert np.abs(score / (trials @ x + 1)).max() < 1e-6
+
+
+@pytest.mark.parametrize("start", [(-2, 0.003), (-2, -0.003), (900, 0), (-1e20, 1e18)])
+@pytest.mark.parametrize("weeks_with_eggs", [0, 9, 23])
+def test_a_card_with_billions_of_lines_cannot_strand_the_search(start, weeks_with_eggs):
+    activity = np.array([*range(0, 600, 10), 4e9])
+    trials = np.array([*[1e8] * 60, 23])
+    events = np.round(trials / (1 + np.exp(2 - 0.003 * activity)))
+    events[-1] = weeks_with_eggs
+    block = newton.Block(np.column_stack([np.ones(61), activity]), trials, events)
+    assert searched(block, start).beta == pytest.approx(searched(block, (0, 0)).beta)
+
+
+def test_a_predictor_that_is_not_a_number_fails_the_fit(spark):
+    frame = local_frame(spark, [(0, 1.0), (1, math.nan)], "egg_week0 int, a double")
+    with pytest.raises(Exception, match="NaN or infinite"):
+        fit_logistic(frame, Formula(("a",)))
 
 
 def test_a_label_other_than_zero_or_one_fails_the_fit(data):

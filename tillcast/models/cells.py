@@ -18,8 +18,8 @@ from tillcast.session import checkpoint
 # Partial sums are added up in a tree, so that no task and no collect receives more than this many.
 FAN_IN = 64
 
-# What one task does with its blocks: each comes with its cells' parts, and gives a list of arrays.
-BlockSums = Callable[[Iterator[tuple[Block, np.ndarray]]], Iterator[Iterable[np.ndarray]]]
+# Turns a block and the parts of its cells into the arrays to add up.
+BlockSums = Callable[[Block, np.ndarray], Iterable[np.ndarray]]
 
 _PACKED_SCHEMA = "block binary, levels array<array<string>>"
 _SUMS_SCHEMA = "sums binary"
@@ -62,8 +62,8 @@ class Cells:
         length = sum(sizes)
 
         def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (_unpack(packed, features) for packed in _buffers(batches))
-            flat = (np.concatenate([*map(np.ravel, arrays)]) for arrays in block_sums(blocks))
+            per_block = (block_sums(*_unpack(packed, features)) for packed in _buffers(batches))
+            flat = (np.concatenate([*map(np.ravel, arrays)]) for arrays in per_block)
             yield pa.record_batch({"sums": [sum(flat, np.zeros(length)).tobytes()]})
 
         def sum_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,5 +110,7 @@ def _unpack(packed: bytes, features: Sequence[Feature]) -> tuple[Block, np.ndarr
         if level is not None:
             values = pc.equal(values.dictionary, level).take(values.indices)
         x[:, index] = values.to_numpy(zero_copy_only=False)
+    if not np.isfinite(x).all():
+        raise ValueError("a predictor is NaN or infinite; a missing value must be null")
     trials, events = (cells[name].to_numpy().astype(float) for name in ("_trials", "_events"))
     return Block(x, trials, events), cells["_part"].to_numpy()

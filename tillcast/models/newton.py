@@ -13,8 +13,14 @@ MAX_STEPS = 200
 _ABSOLUTE_GAIN = 1e-11
 _RELATIVE_GAIN = 1e-15
 # Summation noise that must not be taken for a rise of the deviance, or for a new direction.
-_RELATIVE_NOISE = 1e-12
+_DEVIANCE_NOISE = 1e-12
 _PIVOT_NOISE = 1e-13
+_EIGENVALUE_NOISE = 1e-14
+# Beyond these log-odds a chance is negligible. It is kept above 0 so that no curvature is lost.
+_MAX_MARGIN = 100
+_SETBACKS_BEFORE_RESTART = 3
+# The step that ends a search is not evaluated any more, so it is taken only if it is this short.
+_UNCHECKED_STEP = 1e-3
 
 
 class Block(NamedTuple):
@@ -26,8 +32,9 @@ class Block(NamedTuple):
 
 
 class Moments(NamedTuple):
-    """Deviance, score and Fisher information at one set of coefficients."""
+    """Deviance, score and Fisher information of ``n_rows`` rows at one set of coefficients."""
 
+    n_rows: float
     deviance: float
     score: np.ndarray
     information: np.ndarray
@@ -39,11 +46,12 @@ def moments(block: Block, beta: np.ndarray) -> Moments:
     log_odds = x @ beta
     likely = log_odds > 0
     margin = np.abs(log_odds)
-    odds_against = np.exp(-margin)
+    odds_against = np.exp(-np.minimum(margin, _MAX_MARGIN))
     chance_against = odds_against / (1 + odds_against)
     surprises = np.where(likely, trials - events, events)
     expected = trials * chance_against
     return Moments(
+        n_rows=trials.sum(),
         deviance=2 * (trials @ np.log1p(odds_against) + surprises @ margin),
         score=x.T @ np.where(likely, expected - surprises, surprises - expected),
         information=(x.T * (expected * (1 - chance_against))) @ x,
@@ -53,27 +61,28 @@ def moments(block: Block, beta: np.ndarray) -> Moments:
 def solve(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Solve a positive semi-definite system whatever the scales of its columns.
 
-    Directions about which the matrix says nothing get 0.
+    A direction about which the matrix says nothing counts as barely curved, so a target that points
+    there is never overlooked.
     """
     scale = np.sqrt(np.diag(matrix))
     scale = np.where(scale > 0, scale, 1.0)
-    balanced = matrix / scale / scale[:, None]
-    return (np.linalg.lstsq(balanced, (target.T / scale).T, rcond=1e-14)[0].T / scale).T
+    values, vectors = np.linalg.eigh(matrix / scale / scale[:, None])
+    vectors /= scale[:, None]
+    return vectors / np.maximum(values, _EIGENVALUE_NOISE) @ (vectors.T @ target)
 
 
 class Search:
     """A damped Newton search. Evaluate ``beta``, pass the result to ``advance``, until ``done``.
 
     Where the likelihood has no finite maximum the search ends once the deviance is at its limit.
+
+    A start near the maximum saves steps, but it can leave a household of extreme activity so far
+    out that its curvature vanishes, and steps then overshoot again and again. After a few such
+    setbacks the search begins anew from 0, where every row has its greatest curvature.
     """
 
     def __init__(self, start: np.ndarray):
-        self.beta = start
-        self.best: Moments | None = None
-        self.converged = False
-        self._best_beta = start
-        self._gain = np.inf
-        self._steps = 0
+        self._begin(start)
 
     @property
     def done(self) -> bool:
@@ -82,24 +91,42 @@ class Search:
 
     def advance(self, found: Moments) -> None:
         """Step on from ``beta`` if it was an improvement, else go half of the way back."""
+        to_beat = np.inf if self.best is None else self.best.deviance * (1 + _DEVIANCE_NOISE)
+        is_better = found.deviance <= to_beat
+        is_worse_than_zero = self.best is None and found.deviance > 2 * np.log(2) * found.n_rows
         self._steps += 1
-        if self.best is None or found.deviance <= self.best.deviance * (1 + _RELATIVE_NOISE):
+        self._setbacks += not is_better
+        if self._is_warm and (is_worse_than_zero or self._setbacks > _SETBACKS_BEFORE_RESTART):
+            self._begin(np.zeros_like(self.beta))
+        elif is_better:
             self.best, self._best_beta = found, self.beta
             self.beta = self.beta + self._step(found)
         else:
             self.beta = (self.beta + self._best_beta) / 2
+            self._trusted_gain = self.best.score @ (self.beta - self._best_beta)
         if self.done and not self.converged:
             self.beta = self._best_beta
 
+    def _begin(self, start: np.ndarray) -> None:
+        self.beta = self._best_beta = start
+        self.best: Moments | None = None
+        self.converged = False
+        self._gain = self._trusted_gain = np.inf
+        self._steps = self._setbacks = 0
+        self._is_warm = start.any()
+
     def _step(self, found: Moments) -> np.ndarray:
         step = solve(found.information, found.score)
         gain, earlier_gain = found.score @ step, self._gain
         enough = _ABSOLUTE_GAIN + _RELATIVE_GAIN * found.deviance
         self._gain, self.converged = gain, bool(gain <= enough)
-        if gain > found.deviance:
-            # No step can gain more than the whole deviance; one that claims to is far too long.
-            return step * found.deviance / gain
-        if enough < gain < 1 and np.isclose(gain / earlier_gain, 1 / np.e, rtol=0.02):
+        if self.converged:
+            return step if np.all(np.abs(step) < _UNCHECKED_STEP) else np.zeros_like(step)
+        # No step can gain more than the whole deviance, and trust returns slowly after a setback.
+        self._trusted_gain = min(2 * self._trusted_gain, found.deviance)
+        if gain > self._trusted_gain:
+            return step * self._trusted_gain / gain
+        if gain < 1 and np.isclose(gain / earlier_gain, 1 / np.e, rtol=0.02):
             # A coefficient is heading for infinity, one unit per step. Take those steps at once.
             return step * (1 + np.log(gain / enough))
         return step
@@ -107,18 +134,13 @@ class Search:
 
 def fit_block(block: Block, ridge: float = 0.0) -> np.ndarray:
     """The coefficients that fit one block best, optionally shrunk towards 0."""
-    width = block.x.shape[1]
-    search = Search(np.zeros(width))
+    penalty = ridge * np.eye(block.x.shape[1])
+    search = Search(np.zeros(len(penalty)))
     while not search.done:
-        beta = search.beta
-        deviance, score, information = moments(block, beta)
-        search.advance(
-            Moments(
-                deviance + ridge * beta @ beta,
-                score - ridge * beta,
-                information + ridge * np.eye(width),
-            )
-        )
+        n_rows, deviance, score, information = moments(block, search.beta)
+        pull = penalty @ search.beta
+        deviance += pull @ search.beta
+        search.advance(Moments(n_rows, deviance, score - pull, information + penalty))
     return search.beta
 
 

@@ -76,13 +76,11 @@ class TrainingSet:
         formulas = [self.formula.only(request.terms) for request in requests]
         columns = [self._estimable(formula.terms) for formula in formulas]
         searches = [Search(self._start(kept)) for kept in columns]
-        n_rows = [0] * len(requests)
         while active := [index for index, search in enumerate(searches) if not search.done]:
             probes = [_Probe(columns[i], searches[i].beta, requests[i].parts) for i in active]
-            for index, (count, found) in zip(active, self._evaluate(probes)):
-                n_rows[index] = count
+            for index, found in zip(active, self._evaluate(probes)):
                 searches[index].advance(found)
-        return [self._describe(*fitted) for fitted in zip(formulas, columns, searches, n_rows)]
+        return [self._describe(*fitted) for fitted in zip(formulas, columns, searches)]
 
     def estimate_aic(self, terms: Collection[str]) -> float:
         """The AIC of some terms up to a constant, guessed from the pilot fits without a pass."""
@@ -106,18 +104,14 @@ class TrainingSet:
         """The coefficients on ``columns`` that come closest to the pooled pilot fits."""
         return solve(self._curvature[np.ix_(columns, columns)], self._pull[columns])
 
-    def _evaluate(self, probes: list[_Probe]) -> Iterator[tuple[int, Moments]]:
-        """The row count and the moments of each probe, from one pass."""
+    def _evaluate(self, probes: list[_Probe]) -> list[Moments]:
+        """The moments of each probe, from one pass."""
         widths = [len(probe.columns) for probe in probes]
         shapes = [shape for width in widths for shape in ((), (), (width,), (width, width))]
         sums = self._cells.total(partial(_probe_sums, probes=probes), shapes)
-        for start in range(0, len(sums), 4):
-            count, deviance, score, information = sums[start : start + 4]
-            yield int(count), Moments(float(deviance), score, information)
+        return [Moments(*sums[start : start + 4]) for start in range(0, len(sums), 4)]
 
-    def _describe(
-        self, formula: Formula, columns: list[int], search: Search, n_rows: int
-    ) -> LogisticFit:
+    def _describe(self, formula: Formula, columns: list[int], search: Search) -> LogisticFit:
         if not search.converged:
             _log.warning("the fit of %s did not converge", formula)
         covariance = solve(search.best.information, np.eye(len(columns)))
@@ -134,7 +128,8 @@ class TrainingSet:
             for index in self._design_columns(formula.terms)
         )
         model = LogisticModel(estimates.get(0, 0.0), weights, level_weights)
-        return LogisticFit(formula, model, coefficients, n_rows, search.best.deviance)
+        n_rows, deviance = int(search.best.n_rows), float(search.best.deviance)
+        return LogisticFit(formula, model, coefficients, n_rows, deviance)
 
 
 def fit_logistic(rows: DataFrame, formula: Formula, weight: str | None = None) -> LogisticFit:
@@ -142,27 +137,18 @@ def fit_logistic(rows: DataFrame, formula: Formula, weight: str | None = None) -
     return TrainingSet(rows, formula, weight=weight).fit()
 
 
-def _pilot_sums(blocks: Iterator[tuple[Block, np.ndarray]]) -> Iterator[list[np.ndarray]]:
-    """Each block's cross products, and its likelihood as a quadratic around a local fit.
+def _pilot_sums(block: Block, _part: np.ndarray) -> list[np.ndarray]:
+    """A block's cross products, and its likelihood as a quadratic around its own fit.
 
-    A task fits its first block. Pooled, the quadratics start the exact search so close to its end
-    that it needs few passes.
+    Pooled, the quadratics start the exact search so close to its end that it needs few passes.
     """
-    beta = None
-    for block, _ in blocks:
-        if beta is None:
-            beta = fit_block(block, _PILOT_RIDGE)
-        _, score, information = moments(block, beta)
-        yield [block.x.T @ block.x, information, information @ beta + score]
-
-
-def _probe_sums(
-    blocks: Iterator[tuple[Block, np.ndarray]], probes: Sequence[_Probe]
-) -> Iterator[list[np.ndarray]]:
-    for (x, trials, events), part in blocks:
-        sums = []
-        for columns, beta, parts in probes:
-            rows = slice(None) if parts is None else np.isin(part, list(parts))
-            chosen = Block(x[:, columns][rows], trials[rows], events[rows])
-            sums += [chosen.trials.sum(), *moments(chosen, beta)]
-        yield sums
+    beta = fit_block(block, _PILOT_RIDGE)
+    found = moments(block, beta)
+    return [block.x.T @ block.x, found.information, found.information @ beta + found.score]
+
+
+def _probe_sums(block: Block, part: np.ndarray, probes: Sequence[_Probe]) -> Iterator[np.ndarray]:
+    x, trials, events = block
+    for columns, beta, parts in probes:
+        rows = slice(None) if parts is None else np.isin(part, list(parts))
+        yield from moments(Block(x[:, columns][rows], trials[rows], events[rows]), beta)
