@@ -242,27 +242,36 @@ def area_under_roc(scores, labels):
     return (rank_sum - positives * (positives + 1) / 2) / positives / (len(labels) - positives)
 
 
-@pytest.mark.parametrize("data", ["medium"], indirect=True)
-def test_boosted_trees_scores_rank_nearly_as_well_as_a_logistic_fit(data, expected):
+def with_tree_scores(data, expected):
     scores = data.result("boosted_trees_scores").to_pandas()
     test = expected.test.merge(scores, on="row_id", validate="one_to_one")
     assert len(test) == len(expected.test) == len(scores)
+    return test
+
+
+def test_boosted_trees_scores_cover_every_row_and_depend_on_predictors_alone(data, expected):
+    test = with_tree_scores(data, expected)
     assert test.probability.between(0, 1, inclusive="neither").all()
     assert (test.predicted_class == (test.probability >= 0.5)).all()
     assert (test.groupby(NUMERIC, dropna=False).probability.nunique() == 1).all()
-    test = test.dropna(subset=[LABEL, *NUMERIC])
+
+
+@pytest.mark.parametrize("data", ["medium"], indirect=True)
+def test_boosted_trees_scores_rank_nearly_as_well_as_a_logistic_fit(data, expected):
+    test = with_tree_scores(data, expected).dropna(subset=[LABEL, *NUMERIC])
     logistic = area_under_roc(slow.fit(expected.train, NUMERIC).predict(test), test[LABEL])
     assert area_under_roc(test.probability, test[LABEL]) > logistic - 0.03
 
 
-@pytest.mark.parametrize("data", ["medium"], indirect=True)
+@pytest.mark.parametrize("data", ["medium", "messy"], indirect=True)
 def test_trees_vs_logistic(data, expected):
-    test = expected.test
+    test = with_tree_scores(data, expected)
     (row,) = data.result("trees_vs_logistic").rows
     assert row.n_test == len(test)
     assert row.baseline_accuracy == round((test[LABEL] == 0).mean(), 3)
     assert row.logistic_accuracy == round(accuracy(expected.final.predict(test), test), 3)
-    assert row.trees_accuracy >= row.baseline_accuracy - 0.02
+    assert row.trees_accuracy == round(accuracy(test.probability, test), 3)
+    assert row.trees_accuracy >= row.baseline_accuracy - 0.02 or len(test) < 5_000
 
 
 def test_model_selection_report_holds_the_figures_of_the_single_queries(data, expected):

@@ -140,7 +140,7 @@ def test_a_card_with_billions_of_lines_cannot_strand_the_search(start, weeks_wit
 
 def test_a_predictor_that_is_not_a_number_fails_the_fit(spark):
     frame = local_frame(spark, [(0, 1.0), (1, math.nan)], "egg_week0 int, a double")
-    with pytest.raises(Exception, match="NaN or infinite"):
+    with pytest.raises(Exception, match="NaN or too large"):
         fit_logistic(frame, Formula(("a",)))
 
 

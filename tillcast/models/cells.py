@@ -21,6 +21,7 @@ FAN_IN = 64
 # Turns a block and the parts of its cells into the arrays to add up.
 BlockSums = Callable[[Block, np.ndarray], Iterable[np.ndarray]]
 
+_MAX_MAGNITUDE = 1e140
 _PACKED_SCHEMA = "block binary, levels array<array<string>>"
 _SUMS_SCHEMA = "sums binary"
 
@@ -110,7 +111,7 @@ def _unpack(packed: bytes, features: Sequence[Feature]) -> tuple[Block, np.ndarr
         if level is not None:
             values = pc.equal(values.dictionary, level).take(values.indices)
         x[:, index] = values.to_numpy(zero_copy_only=False)
-    if not np.isfinite(x).all():
-        raise ValueError("a predictor is NaN or infinite; a missing value must be null")
+    if not (np.abs(x) < _MAX_MAGNITUDE).all():
+        raise ValueError("a predictor is NaN or too large to square; a missing value must be null")
     trials, events = (cells[name].to_numpy().astype(float) for name in ("_trials", "_events"))
     return Block(x, trials, events), cells["_part"].to_numpy()

@@ -121,7 +121,7 @@ def kernel_estimates(
     )
     mean = F.when(weight >= NEGLIGIBLE, F.least(F.try_divide(mass, weight), F.lit(1.0)))
     estimate = F.when(mean < NEGLIGIBLE, 0.0).otherwise(mean)
-    joined = lookup_join(placed, sums, lattice.axes, "left")
+    joined = lookup_join(placed, checkpoint(sums), lattice.axes, "left")
     return joined.select(*rows.columns, estimate.alias("estimate"))
 
 

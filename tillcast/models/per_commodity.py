@@ -97,7 +97,7 @@ class CommodityModels:
             spec.entity, ACTIVITY, F.explode(places).alias("place")
         )
         return (
-            lookup_join(wanted, rankings, [ACTIVITY, "place"])
+            lookup_join(wanted, checkpoint(rankings), [ACTIVITY, "place"])
             .unionByName(recent, allowMissingColumns=True)
             .groupBy(spec.entity, spec.category)
             .agg(F.max_by("log_odds", complete("lift")).alias("log_odds"))

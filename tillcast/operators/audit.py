@@ -73,7 +73,7 @@ def _late_lines(lines: DataFrame, spec: PanelSpec) -> DataFrame:
         .select(*keys, "overtaken_at")
     )
     is_late = F.col(LINE) > F.col("overtaken_at")
-    return lookup_join(dated, overtaken, keys).agg(F.count_if(is_late).alias("late"))
+    return lookup_join(dated, checkpoint(overtaken), keys).agg(F.count_if(is_late).alias("late"))
 
 
 def _shared_baskets(lines: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -95,7 +95,7 @@ def _demographic_conflicts(lines: DataFrame, spec: PanelSpec) -> DataFrame:
         *(first_known(name).alias(f"first_{name}") for name in DEMOGRAPHICS)
     )
     differs = any_of(F.col(name) != F.col(f"first_{name}") for name in DEMOGRAPHICS)
-    conflicts = lookup_join(variants, first, [spec.entity]).where(differs)
+    conflicts = lookup_join(variants, checkpoint(first), [spec.entity]).where(differs)
     return conflicts.agg(_total("n_lines", "demographic_conflict"))
 
 

@@ -10,7 +10,6 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType
 from tillcast.frames import collect_bounded
 from tillcast.functions.literals import constant
 from tillcast.functions.predicates import all_of
-from tillcast.session import checkpoint
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 HASH_BUCKETS = 8192
@@ -76,12 +75,11 @@ def lookup_join(
     how: str = "inner",
     max_broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key: inner, left, left_semi or left_anti.
+    """Join ``rows`` to a stored table with one row per key: inner, left, left_semi or left_anti.
 
     The lookup table is broadcast if its measured size allows. Otherwise the rows of overloaded
     hash buckets are spread over several tasks, and only their lookup rows are copied.
     """
-    lookup = checkpoint(lookup)
     if size_in_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
 

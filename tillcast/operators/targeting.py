@@ -15,6 +15,9 @@ from tillcast.operators.ranking import with_running_totals
 from tillcast.operators.scoring import PROBABILITY, score_with_each
 from tillcast.schema import LABEL
 
+# Scores are compared to twelve decimals, so that noise in their last bits breaks no tie.
+_SCORE_STEPS = 1e12
+
 
 def calibration(rows: DataFrame, models: Mapping[str, LogisticModel], bands: int = 10) -> DataFrame:
     """Mean score against purchase rate in each equal-width band of scores that has rows."""
@@ -76,9 +79,10 @@ def _scored(rows: DataFrame, models: Mapping[str, LogisticModel]) -> DataFrame:
 
 def _score_levels(rows: DataFrame, models: Mapping[str, LogisticModel]) -> DataFrame:
     """Rows and purchases at each distinct score, with their totals over the higher scores."""
+    level = F.floor(F.col(PROBABILITY) * _SCORE_STEPS + 0.5) / _SCORE_STEPS
     levels = (
         _scored(rows, models)
-        .groupBy("model_name", PROBABILITY)
+        .groupBy("model_name", level.alias(PROBABILITY))
         .agg(F.count("*").alias("n_rows"), F.sum(LABEL).alias("n_purchases"))
     )
     return with_running_totals(levels, "model_name", F.desc(PROBABILITY), ["n_rows", "n_purchases"])

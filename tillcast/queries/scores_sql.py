@@ -90,6 +90,8 @@ SCORE_CALIBRATION = f"""
            avg(p) AS mean_probability, avg(egg_week0) AS purchase_rate
     FROM {_LABELLED} GROUP BY ALL"""
 
+_RANKABLE = f"(SELECT model_name, egg_week0, round(p, 12) AS p FROM {_LABELLED})"
+
 RANKING_QUALITY = f"""
     SELECT model_name, count(*) AS n_scored, count(*) FILTER (egg_week0 = 1) AS n_purchases,
            (sum(middle_rank * egg_week0) - n_purchases * (n_purchases + 1) / 2)
@@ -97,7 +99,7 @@ RANKING_QUALITY = f"""
     FROM (
         SELECT model_name, egg_week0,
                (rank() OVER ascending + count(*) OVER ascending) / 2 AS middle_rank
-        FROM {_LABELLED} WINDOW ascending AS (PARTITION BY model_name ORDER BY p))
+        FROM {_RANKABLE} WINDOW ascending AS (PARTITION BY model_name ORDER BY p))
     GROUP BY model_name"""
 
 CAMPAIGN_GAINS = f"""
@@ -108,7 +110,7 @@ CAMPAIGN_GAINS = f"""
         SELECT model_name, p, egg_week0, avg(egg_week0) OVER whole AS overall_rate,
                sum(egg_week0) OVER whole AS purchases, sum(egg_week0) OVER best_first AS reached,
                CAST(10 * (rank() OVER best_first - 1) // count(*) OVER whole AS INTEGER) + 1 AS tier
-        FROM {_LABELLED}
+        FROM {_RANKABLE}
         WINDOW whole AS (PARTITION BY model_name),
                best_first AS (PARTITION BY model_name ORDER BY p DESC))
     GROUP BY model_name, tier"""

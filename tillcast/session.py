@@ -39,6 +39,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the session has not set itself."""
@@ -62,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _shared_folder_lock:
         named = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if context.getCheckpointDir() is None:
-            if not named and not context.master.startswith("local"):
+            if not named and not is_single_machine(spark):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
             context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tillcast-"))
         return named or context.getCheckpointDir()

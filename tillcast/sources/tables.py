@@ -19,10 +19,11 @@ _WRITE_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": 2_000_000,
 }
 # With the null token set to something no file holds, an empty field is null and "" is empty text.
 _READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\x00null\x00", "mode": "FAILFAST"}
-# Fields may span lines only in a folder of parts, because that stops a file from being split.
+# Fields may span lines only in our own, bounded parts, because that stops a file from being split.
 _MULTI_LINE_OPTIONS = {"multiLine": True, "lineSep": "\n"}
 
 

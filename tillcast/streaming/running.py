@@ -3,10 +3,10 @@
 from collections.abc import Callable
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillcast.session import default_settings
+from tillcast.session import default_settings, is_single_machine
 from tillcast.sources import filesystem
 
 # Without a watermark, state grows with the baskets seen. RocksDB keeps it off the executors' heap,
@@ -77,7 +77,15 @@ def _start(
     rows: DataFrame, writer: DataStreamWriter, progress_path: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    is_mounted = filesystem.qualified(rows.sparkSession, progress_path).startswith("file:")
-    settings = _STATE_SETTINGS | (_MOUNTED_DISK_SETTINGS if is_mounted else {})
-    with default_settings(rows.sparkSession, settings):
+    with default_settings(rows.sparkSession, _stream_settings(rows.sparkSession, progress_path)):
         return writer.option("checkpointLocation", progress_path).trigger(**trigger).start()
+
+
+def _stream_settings(spark: SparkSession, progress_path: str) -> dict[str, str]:
+    settings = dict(_STATE_SETTINGS)
+    if filesystem.qualified(spark, progress_path).startswith("file:"):
+        settings |= _MOUNTED_DISK_SETTINGS
+    if is_single_machine(spark):
+        # Spark cannot merge small partitions of state, and each one has a store of its own.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
