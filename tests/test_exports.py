@@ -1,11 +1,15 @@
 """Ingesting raw exports. The lines, damaged ones included, are made up for the tests."""
 
+import random
+
 import pytest
 
 from tests.support import rows_of
+from tillcast.frames import local_frame
 from tillcast.plans.ingest import ingest_exports
 from tillcast.schema import EXPORT_TYPES
 from tillcast.sources.exports import HEADER, accepted, quarantined
+from tillcast.sources.replay import LINE_END, restore_exports
 from tillcast.sources.tables import read_table
 
 
@@ -62,3 +66,26 @@ def test_the_ingested_table_serves_as_a_log_in_file_order(spark, raw_path, tmp_p
     ingest_exports(spark, raw_path, str(tmp_path / "table"))
     log = read_table(spark, str(tmp_path / "table")).orderBy("line_id")
     assert [row.household_key for row in log.collect()] == [2, 3, 4, 5, None]
+
+
+def random_text_field(rng):
+    """A text as it is written, with or without quotes, and the value that it stands for."""
+    pieces = ['"', ",", "\\", " ", "\t", "\r", "\x00", "\x1f", "#", "NA", "N", "\ufeff", "😀", "a"]
+    text = "".join(rng.choices(pieces, k=rng.randrange(5)))
+    is_quoted = '"' in text or "," in text or rng.random() < 0.3
+    written = '"' + text.replace('"', '""') + '"' if is_quoted else text
+    return written, None if text in ("", "NA", "NaN") else text
+
+
+def test_any_text_comes_through_a_file_unchanged(spark, tmp_path):
+    rng = random.Random(1)
+    names = "department", "commodity_desc", "kid_category_desc"
+    archive, expected = [], []
+    for key in range(20_000):
+        written, values = zip(*(random_text_field(rng) for _ in names))
+        archive.append((1, key + 2, line(household_key=str(key), **dict(zip(names, written)))))
+        expected.append((key, *values))
+    archive = local_frame(spark, archive, "file_id bigint, line_no bigint, line_text string")
+    raw_path = restore_exports(archive, f"{tmp_path}/raw")
+    table = ingest_exports(spark, raw_path, f"{tmp_path}/table", LINE_END)
+    assert rows_of(accepted(table), "household_key", *names) == expected

@@ -11,7 +11,8 @@ from tillcast.operators.features import first_attributes
 from tillcast.session import default_settings
 from tillcast.sources.tables import read_table, write_csv, write_parquet
 
-AWKWARD = ["", " ", "NA", "NaN", '"', '""', ",", "\\", '\\"', "#", "\n", "\r", "\r\n", "\t", "ｚ😀"]
+AWKWARD = ["", " ", "NA", "NaN", '"', '""', ",", "\\", '\\"', "#", "\n", "\r", "\r\n", "\t"]
+AWKWARD += ["\x00", "\ufeff", "ｚ😀"]
 
 
 def test_any_text_and_number_survives_a_round_trip(spark, tmp_path):

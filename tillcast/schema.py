@@ -60,6 +60,8 @@ WEEK_LABEL_PREFIX = "Week of "
 
 # How exports spell a missing value.
 MISSING_TOKENS = ("", "NA", "NaN")
+# CSV options for quotes that are doubled inside a field. Without the second, NUL is an escape too.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def struct_of(types: dict[str, DataType]) -> StructType:

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, DoubleType, StringType
 
 from tillcast.functions.identity import file_position
 from tillcast.functions.predicates import any_of
-from tillcast.schema import EXPORT_TYPES, LINE, MISSING_TOKENS, struct_of
+from tillcast.schema import DOUBLED_QUOTES, EXPORT_TYPES, LINE, MISSING_TOKENS, struct_of
 
 HEADER = ",".join(EXPORT_TYPES)
 
@@ -55,7 +55,7 @@ def read_export_lines(
     Lines end in LF, CR or CRLF, unless ``line_end`` names one; the others are then plain text.
     Outside streams, ``line_id`` gives the file order.
     """
-    # The separator is a control character, so a line is one field. A line that does hold it
+    # The separator is a run of control characters, so a line is one field. A line that does hold it
     # counts as malformed, and Spark then hands it over whole in the second column. With the field
     # named after the header, Spark warns about exactly the files whose header is another.
     lines = reader.csv(
@@ -63,7 +63,7 @@ def read_export_lines(
         schema=f"`{HEADER}` string, whole_line string",
         columnNameOfCorruptRecord="whole_line",
         header=True,
-        sep="\x1f",
+        sep="\x1c\x1d\x1e\x1f",
         quote="",
         lineSep=line_end,
         recursiveFileLookup=True,
@@ -162,11 +162,12 @@ def infer_types(archive: DataFrame) -> DataFrame:
 
 def _split_fields(lines: DataFrame, pattern: str) -> DataFrame:
     """Add whether a line ``matches`` and, if so, the export's columns as text or null."""
+    text, schema = F.col("line_text"), struct_of(dict.fromkeys(EXPORT_TYPES, StringType()))
     # Spark takes one token for a missing value; empty fields are mapped to it, NaN afterwards.
-    options = {"escape": '"', "nullValue": "NA", "emptyValue": "NA"}
-    fields = F.from_csv("line_text", ", ".join(f"{name} string" for name in EXPORT_TYPES), options)
+    options = {**DOUBLED_QUOTES, "nullValue": "NA", "emptyValue": "NA"}
+    fields = F.from_csv(text, schema.toDDL(), options)
     # A generator is evaluated once per line; a plain projection would be copied into each filter.
-    matched = F.explode(F.array(F.when(F.col("line_text").rlike(pattern), fields)))
+    matched = F.explode(F.array(F.when(text.rlike(pattern), fields)))
     return (
         lines.select("*", matched.alias("fields"))
         .select(*lines.columns, F.col("fields").isNotNull().alias("matches"), "fields.*")

@@ -8,21 +8,28 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
 
 from tillcast.frames import require_columns
 from tillcast.functions.identity import file_position
-from tillcast.schema import COLUMN_TYPES, LINE, MISSING_TOKENS, WEEK, WEEK_LABEL_PREFIX
+from tillcast.schema import (
+    COLUMN_TYPES,
+    DOUBLED_QUOTES,
+    LINE,
+    MISSING_TOKENS,
+    WEEK,
+    WEEK_LABEL_PREFIX,
+)
 from tillcast.sources import exports, filesystem
 from tillcast.sources.headers import column_name
 from tillcast.sources.outputs import is_output, write_output
 
 _WRITE_OPTIONS = {
+    **DOUBLED_QUOTES,
     "header": True,
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": 2_000_000,
 }
 # With the null token set to something no file holds, an empty field is null and "" is empty text.
-_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\x00null\x00", "mode": "FAILFAST"}
+_READ_OPTIONS = {**DOUBLED_QUOTES, "header": True, "nullValue": "\x00null\x00", "mode": "FAILFAST"}
 # Fields may span lines only in our own, bounded parts, because that stops a file from being split.
 _MULTI_LINE_OPTIONS = {"multiLine": True, "lineSep": "\n"}
 
