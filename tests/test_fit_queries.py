@@ -13,7 +13,6 @@ from tests.brute_force import FACTORS, FINAL, LABEL, LAGS, NUMERIC, accuracy, br
 from tests.support import assert_same_rows
 
 TOLERANCE = 1e-6
-KERNEL = {**dict.fromkeys(LAGS, 0.4), "line_count": 30}
 
 
 class Expected:
@@ -197,6 +196,10 @@ def test_rolling_refit_backtest(check, expected):
     check("rolling_refit_backtest", rows)
 
 
+def bandwidths_of(lag, count):
+    return dict.fromkeys(LAGS, lag) | {"line_count": count}
+
+
 def exact_kernel(expected, bandwidths):
     train = expected.train.dropna(subset=[LABEL, *bandwidths])
     weights = slow.kernel_weights(expected.test, train, bandwidths)
@@ -206,13 +209,14 @@ def exact_kernel(expected, bandwidths):
 
 
 def test_kernel_regression(data, expected):
-    rows = records(exact_kernel(expected, KERNEL), "row_id", "household_key", "exact")
+    exact = exact_kernel(expected, bandwidths_of(0.4, 30))
+    rows = records(exact, "row_id", "household_key", "exact")
     assert_same_rows(data.result("kernel_regression").rows, rows, 1e-12)
 
 
 def test_approx_kernel_regression(data, expected):
     estimates = data.result("approx_kernel_regression").to_pandas()
-    exact = exact_kernel(expected, KERNEL | {"avg_basket_spend": 10})
+    exact = exact_kernel(expected, bandwidths_of(0.4, 30) | {"avg_basket_spend": 10})
     both = exact.merge(estimates, on="row_id", validate="one_to_one")
     assert len(both) == len(exact) == len(estimates)
     dense = both[both.total >= 20]
@@ -222,20 +226,34 @@ def test_approx_kernel_regression(data, expected):
     assert both.estimate.dropna().between(0, 1).all()
 
 
-def test_kernel_bandwidth_search(check, expected):
+def leave_one_out_errors(expected):
     train = expected.train.dropna(subset=[LABEL, *FINAL])
     label, errors = train[LABEL].to_numpy(), {}
-    for lag, count in product([0.3, 0.6], [10, 30, 100, 300]):
-        bandwidths = dict.fromkeys(LAGS, lag) | {"line_count": count}
-        weights = slow.kernel_weights(train, train, bandwidths)
+    for pair in product([0.3, 0.6], [10, 30, 100, 300]):
+        weights = slow.kernel_weights(train, train, bandwidths_of(*pair))
         np.fill_diagonal(weights, 0)
         total = weights.sum(axis=1)
         estimate = np.where(total < 1e-6, label.mean(), weights @ label / np.maximum(total, 1e-9))
-        errors[lag, count] = np.mean((estimate - label) ** 2)
+        errors[pair] = np.mean((estimate - label) ** 2)
+    return errors
+
+
+def test_kernel_bandwidth_search(check, expected):
+    errors = leave_one_out_errors(expected)
     best = min(errors, key=errors.get)
     check("kernel_bandwidth_search", [(*pair, e, pair == best) for pair, e in errors.items()])
 
 
+def test_kernel_vs_logistic(check, expected):
+    errors = leave_one_out_errors(expected)
+    test = exact_kernel(expected, bandwidths_of(*min(errors, key=errors.get)))
+    rows = [
+        (name, len(test), int((p + test[LABEL]).count()), accuracy(p, test), brier(p, test))
+        for name, p in {"kernel": test.exact, "logistic": expected.final.predict(test)}.items()
+    ]
+    check("kernel_vs_logistic", rows)
+
+
 def area_under_roc(scores, labels):
     positives = labels.sum()
     rank_sum = scores.rank()[labels == 1].sum()

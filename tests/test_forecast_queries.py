@@ -93,6 +93,20 @@ def test_trip_count_comparison(data):
     check(data, "trip_count_comparison", held_out_briers(data, panels))
 
 
+def test_lag_depth_comparison(data):
+    log = "purchase_lines"
+    panel = data.sql(f"""
+        SELECT household_key, line_count, week_of, {shared_sql.flags("week_of", lags=6)}
+        FROM (FROM {shared_sql.households(log)}, {shared_sql.weeks(log, lags=6)})
+        LEFT JOIN {shared_sql.egg_days(log)} AS bought USING (household_key)
+        GROUP BY ALL""").df()
+    lags = [f"egg_week{lag}" for lag in range(1, 7)]
+    fits = [slow.fit(panel, ["line_count", *lags[:depth]]) for depth in range(7)]
+    lowest = min(fit.aic for fit in fits)
+    rows = [(n, len(panel), fit.deviance, fit.aic, fit.aic == lowest) for n, fit in enumerate(fits)]
+    check(data, "lag_depth_comparison", rows)
+
+
 def commodity_fits(data):
     """The dense panel and the slow fit of every commodity that qualifies."""
     flags = ", ".join(f"coalesce(bought_week{lag}, 0) AS egg_week{lag}" for lag in range(4))

@@ -23,7 +23,7 @@ from tillcast.schema import WEEK
 from tillcast.session import build_session
 from tillcast.sources.exports import read_export_lines
 from tillcast.sources.model_store import DEFAULT_MODEL, load_models
-from tillcast.sources.tables import read_table, write_parquet
+from tillcast.sources.tables import read_for_many_passes, write_parquet
 from tillcast.streaming import running
 from tillcast.streaming.baskets import DailyBaskets, HouseholdFeatures
 from tillcast.streaming.ingest import ExportIngestion
@@ -125,7 +125,7 @@ def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("audit", _arg("table", "a log or a panel"))
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the faults of a log or a panel that would distort a model without an error."""
-    table = read_table(spark, args.table)
+    table = read_for_many_passes(spark, args.table)
     if WEEK not in table.columns:
         return audit_log(table)
     return audit_panel(table).groupBy("problem").count()

@@ -156,6 +156,11 @@ def leave_one_out_errors(
     return list(_kernel_sums(nodes, nodes, lattice, probes).agg(*errors).first())
 
 
+def lag_and_count_bandwidths(lag_bandwidth: float, count_bandwidth: float) -> dict[str, float]:
+    """Bandwidths for the terms of the final formula, with one shared by its lags."""
+    return {**dict.fromkeys(LAGS, lag_bandwidth), ACTIVITY: count_bandwidth}
+
+
 def search_bandwidths(
     train: DataFrame,
     lag_bandwidths: Sequence[float] = (0.3, 0.6),
@@ -163,9 +168,7 @@ def search_bandwidths(
 ) -> DataFrame:
     """Try a grid of bandwidths for the lags and the line count; ties go to the narrower ones."""
     grid = sorted(product(lag_bandwidths, count_bandwidths))
-    errors = leave_one_out_errors(
-        train, [{**dict.fromkeys(LAGS, lag), ACTIVITY: count} for lag, count in grid]
-    )
+    errors = leave_one_out_errors(train, [lag_and_count_bandwidths(*pair) for pair in grid])
     best = min(range(len(grid)), key=lambda index: errors[index] or 0.0)
     return local_frame(
         train.sparkSession,

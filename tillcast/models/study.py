@@ -9,11 +9,12 @@ from tillcast.frames import local_frame
 from tillcast.functions.numeric import classify, significant_digits
 from tillcast.functions.predicates import DEMOGRAPHIC, PLAIN, cohort
 from tillcast.models.formula import APPENDED, FINAL, INITIAL, WITH_DEMOGRAPHICS
+from tillcast.models.kernel import kernel_estimates, lag_and_count_bandwidths, search_bandwidths
 from tillcast.models.logistic import LogisticFit
 from tillcast.models.stepwise import Selection, select_terms
 from tillcast.models.training import fit_logistic
 from tillcast.models.trees import BoostedTrees, Boosting, fit_boosted_trees
-from tillcast.operators.evaluation import CELLS, evaluate_models, for_each_name, tallies
+from tillcast.operators.evaluation import CELLS, evaluate, evaluate_models, for_each_name, tallies
 from tillcast.operators.scoring import PROBABILITY, score_by_cohort
 from tillcast.operators.split import DEFAULT_FRACTION, DEFAULT_SEED, Split
 from tillcast.schema import LABEL
@@ -154,3 +155,20 @@ class ModelStudy:
         return accuracies.withColumns(
             {name: significant_digits(F.col(name), 3) for name in predictions}
         )
+
+    def kernel_vs_logistic(self) -> DataFrame:
+        """Test quality of the final terms in a kernel regression and in the logistic model.
+
+        The bandwidths are those with the least leave-one-out error on the training rows.
+        """
+        train, test = self.split.train(self.panel), self.split.test(self.panel)
+        final, grid = concurrently(
+            self._spark, lambda: self.final, lambda: search_bandwidths(train)
+        )
+        best = grid.where("is_best").first()
+        bandwidths = lag_and_count_bandwidths(best.lag_bandwidth, best.count_bandwidth)
+        estimated = kernel_estimates(train, test.select(LABEL, *FINAL.terms), bandwidths)
+        scores = {"kernel": F.col("estimate"), "logistic": final.model.probability()}
+        both = estimated.withColumns(scores).unpivot(LABEL, list(scores), "model_name", PROBABILITY)
+        metrics = evaluate(both, ["model_name"])
+        return metrics.select("model_name", "n_rows", "n_scored", "accuracy", "brier_scored")

@@ -1,15 +1,16 @@
-"""How far a formula's measured quality can be trusted: across households, time and leakage.
+"""Checks of a formula: across households, across time, and against variants of its terms.
 
 Each check reads the panel into weighted cells once, then both fits and judges on those cells.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.frames import collect_bounded
+from tillcast.frames import collect_bounded, local_frame
 from tillcast.functions.literals import constant
 from tillcast.models.design import complete_rows
 from tillcast.models.formula import FINAL, Formula
@@ -77,6 +78,20 @@ def compare_trip_count(
     return _compare_activity(panel, split, {"item_lines": ACTIVITY, "store_trips": TRIPS})
 
 
+def compare_lag_depths(lines: DataFrame, max_lags: int = 6) -> DataFrame:
+    """Deviance and AIC of activity with no lag, one lag and so on, all on the same panel rows."""
+    spec = replace(FIXED_WEEKS, lags=max_lags)
+    label, *lags = spec.flags
+    training = TrainingSet(lag_panel(lines, spec), Formula((ACTIVITY, *lags), label=label))
+    fits = training.fit_many([Request([ACTIVITY, *lags[:depth]]) for depth in range(max_lags + 1)])
+    best = min(fits, key=lambda fit: fit.aic)
+    return local_frame(
+        lines.sparkSession,
+        [(depth, fit.n_rows, fit.deviance, fit.aic, fit is best) for depth, fit in enumerate(fits)],
+        "n_lags int, n_rows bigint, deviance double, aic double, is_best boolean",
+    )
+
+
 def _compare_activity(panel: DataFrame, split: Split, variants: Mapping[str, str]) -> DataFrame:
     """Fit and test the final formula once for each column that can stand for activity."""
     spark = panel.sparkSession

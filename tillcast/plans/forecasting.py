@@ -28,7 +28,7 @@ from tillcast.plans.training import fit_and_save
 from tillcast.schema import ACTIVITY, HOUSEHOLD
 from tillcast.session import checkpoint
 from tillcast.sources.model_store import load_model
-from tillcast.sources.tables import read_table, write_csv, write_parquet
+from tillcast.sources.tables import read_for_many_passes, read_table, write_csv, write_parquet
 
 
 def lags_and_activity(spec: PanelSpec) -> Formula:
@@ -123,7 +123,7 @@ def select_and_forecast(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Select terms by AIC, refit them on all training households and export everyone's forecast."""
-    panel = read_table(spark, panel_path)
+    panel = read_for_many_passes(spark, panel_path)
     forecast = forecast_next_period(panel, ModelStudy(panel, fraction, seed).pooled.model)
     write_csv(forecast.select(HOUSEHOLD, PROBABILITY), output_path)
     return forecast

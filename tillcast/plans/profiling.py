@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.operators import profile, sketches
 from tillcast.schema import HOUSEHOLD
 from tillcast.session import checkpoint, concurrently
-from tillcast.sources.tables import read_table, write_parquet
+from tillcast.sources.tables import read_for_many_passes, read_table, write_parquet
 
 
 def profile_log(spark: SparkSession, log_path: str, report_path: str) -> DataFrame:
     """Write baskets per day, product ranks, department shares and one row of headline figures."""
     needed = [HOUSEHOLD, "basket_id", "day_no", "product_id", "department"]
-    lines = read_table(spark, log_path, needed)
+    lines = read_for_many_passes(spark, log_path, needed)
     summary, days, products, departments = concurrently(
         spark,
         lambda: checkpoint(profile.dataset_summary(lines)),

@@ -15,7 +15,7 @@ from tillcast.operators.split import DEFAULT_FRACTION, DEFAULT_SEED
 from tillcast.schema import ACTIVITY, BASKET_AVERAGES, LABEL
 from tillcast.session import concurrently
 from tillcast.sources.model_store import save_models
-from tillcast.sources.tables import read_table, write_parquet
+from tillcast.sources.tables import read_for_many_passes, write_parquet
 
 
 def write_model_report(
@@ -30,7 +30,7 @@ def write_model_report(
     Returns all tables in one: ``section`` names the table, ``item`` its row, and ``measure`` and
     ``value`` one of its figures.
     """
-    study = ModelStudy(read_table(spark, panel_path), fraction, seed)
+    study = ModelStudy(read_for_many_passes(spark, panel_path), fraction, seed)
     panel, split = study.panel, study.split
     selection, pooled, initial, appended, wider, final, _ = concurrently(
         spark,

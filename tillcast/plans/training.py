@@ -28,7 +28,7 @@ from tillcast.sources.model_store import (
     save_formula,
     save_models,
 )
-from tillcast.sources.tables import read_table, write_parquet
+from tillcast.sources.tables import read_for_many_passes, read_table, write_parquet
 
 _log = logging.getLogger(__name__)
 
@@ -100,7 +100,7 @@ def train_all(
             _log.info("formula %r is invalid: %s", name, error)
             rows.append((name, "invalid", None, None, None, None))
 
-    panel = read_table(spark, panel_path)
+    panel = read_for_many_passes(spark, panel_path)
     jobs = [partial(fit_logistic, panel, formula) for formula in formulas.values()]
     fits = dict(zip(formulas, concurrently(spark, *jobs)))
     save_models(spark, {name: fit.model for name, fit in fits.items()}, model_path)

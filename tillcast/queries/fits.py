@@ -11,12 +11,12 @@ from tillcast.models.study import ModelStudy
 from tillcast.operators.scoring import PROBABILITY
 from tillcast.plans import training
 from tillcast.plans.report import write_model_report
-from tillcast.schema import ACTIVITY, HOUSEHOLD, LAGS
+from tillcast.schema import HOUSEHOLD
 from tillcast.session import concurrently, scratch_folder
 from tillcast.sources.model_store import DEFAULT_MODEL
 from tillcast.sources.tables import load, table_path, write_csv
 
-KERNEL_BANDWIDTHS = {**dict.fromkeys(LAGS, 0.4), ACTIVITY: 30}
+KERNEL_BANDWIDTHS = kernel.lag_and_count_bandwidths(0.4, 30)
 SPEND_BANDWIDTH = {"avg_basket_spend": 10}
 
 
@@ -130,6 +130,11 @@ def trees_vs_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _study(spark, data_dir).trees_vs_logistic()
 
 
+def kernel_vs_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel regression at its best bandwidths against the final logistic model, on test rows."""
+    return _study(spark, data_dir).kernel_vs_logistic()
+
+
 def grouped_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final formula in five folds that keep each household whole."""
     return validation.cross_validate(load(spark, data_dir, "household_weeks"))

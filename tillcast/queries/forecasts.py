@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import logistic
 from tillcast.models.per_commodity import CommodityModels
-from tillcast.models.validation import compare_leakage, compare_trip_count
+from tillcast.models.validation import compare_lag_depths, compare_leakage, compare_trip_count
 from tillcast.operators.scoring import PROBABILITY
 from tillcast.plans import forecasting
 from tillcast.plans.weekly import run_weekly_cycle
@@ -63,6 +63,11 @@ def trip_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_trip_count(load(spark, data_dir, "purchase_lines"))
 
 
+def lag_depth_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many weeks back, from none to six, earlier egg purchases still improve the model."""
+    return compare_lag_depths(load(spark, data_dir, "purchase_lines"))
+
+
 def per_commodity_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the final formula for every commodity."""
     return CommodityModels.fit(load(spark, data_dir, "purchase_lines")).coefficients()

@@ -16,6 +16,7 @@ from tillcast.schema import (
     WEEK,
     WEEK_LABEL_PREFIX,
 )
+from tillcast.session import materialize
 from tillcast.sources import exports, filesystem
 from tillcast.sources.headers import column_name
 from tillcast.sources.outputs import is_output, write_output
@@ -63,6 +64,12 @@ def read_table(
     return exports.accepted(table) if exports.is_ingested(table) else table
 
 
+def read_for_many_passes(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
+    """Like ``read_table``, but CSV is parsed only once, into Parquet in the shared folder."""
+    table = read_table(spark, path, required)
+    return materialize(table) if is_csv(spark, path) else table
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
