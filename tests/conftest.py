@@ -6,12 +6,13 @@ from functools import cache
 import pytest
 
 from tests import messy_tables
-from tests.support import QUERIES, DataFolder
+from tests.support import QUERIES, DataFolder, as_if_large
 from tillcast.session import build_session
 
 GIVEN_FOLDERS = {"small": "sf0.001", "medium": "sf0.01"}
 BUILT_FOLDERS = {
     "messy": lambda tables: tables,
+    "large": lambda tables: tables,
     "empty": messy_tables.without_rows,
     "modelless": messy_tables.without_models,
     "short": lambda tables: messy_tables.with_days(tables, lambda day: 650 + day % 27),
@@ -47,7 +48,7 @@ def folder_named(spark, tmp_path_factory, request):
             tables = BUILT_FOLDERS[kind](messy_tables.build(seed=7))
             path = messy_tables.write(tables, tmp_path_factory.mktemp(kind))
         tests = [item.name for item in request.session.items if kind in item.name.partition("[")[2]]
-        data = DataFolder(spark, path)
+        data = DataFolder(as_if_large(spark) if kind == "large" else spark, path)
         data.prefetch(name for name in QUERIES if any(name in test for test in tests))
         return data
 

@@ -12,6 +12,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from tillcast.operators.joins import BROADCAST_SETTING
 from tillcast.queries.catalog import named_queries
 
 QUERIES = named_queries()
@@ -72,6 +73,15 @@ class DataFolder:
         return Result(frame.columns, frame.collect())
 
 
+def as_if_large(spark: SparkSession) -> SparkSession:
+    """A session that, as with large data, broadcasts nothing and keeps every shuffle partition."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, 0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows as tuples, ordered by their whole numbers first."""
     return _sorted((frame.select(*columns) if columns else frame).collect())

@@ -8,11 +8,16 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import as_if_large, assert_same_rows, rows_of
 from tillcast.operators import features, panel
 from tillcast.operators.calendar import FIXED_WEEKS, SLIDING_WEEKS
 from tillcast.operators.changes import latest_per_key
-from tillcast.operators.joins import broadcast_if_small, lookup_join, with_keys_in
+from tillcast.operators.joins import (
+    BROADCAST_SETTING,
+    broadcast_if_small,
+    lookup_join,
+    with_keys_in,
+)
 from tillcast.operators.ranking import with_row_number, with_running_totals
 from tillcast.operators.scoring import forecast_next_period
 from tillcast.plans.forecasting import forecast_entities
@@ -22,10 +27,7 @@ from tillcast.sources.model_store import load_model
 
 @pytest.fixture
 def session(spark):
-    """A session that keeps every shuffle partition, as it would with large data."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
+    return as_if_large(spark)
 
 
 @pytest.fixture
@@ -50,33 +52,57 @@ def lookup_of(session):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_joins_the_same_rows(session, skewed, plan_of, how):
-    joined = lookup_join(skewed, lookup_of(session), ["key"], how, max_broadcast_bytes=100)
+    joined = lookup_join(skewed, lookup_of(session), ["key"], how)
     assert "Broadcast" not in plan_of(joined)
     assert rows_of(joined) == rows_of(skewed.join(lookup_of(session), "key", how))
 
 
-def test_a_dominant_key_is_spread_over_all_tasks(session, skewed):
-    joined = lookup_join(skewed, lookup_of(session), ["key"], "left", max_broadcast_bytes=100)
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["different rows", "copies"])
+def test_a_dominant_key_is_spread_over_all_tasks(session, skewed, columns):
+    rows = skewed.repartition(400, "id").select(*columns)
+    joined = lookup_join(rows, lookup_of(session), ["key"], "left")
     tasks = joined.select("value", F.spark_partition_id().alias("task")).toPandas().task
     assert tasks.value_counts(normalize=True).max() < 1.3 / 8
 
 
 def test_only_a_side_of_measured_small_size_is_broadcast(session, skewed, plan_of):
     wide = lookup_of(session).withColumn("text", F.repeat(F.lit("x"), 1_000))
-    assert "Broadcast" in plan_of(skewed.join(broadcast_if_small(wide, 1_000_000), "key"))
-    assert "Broadcast" not in plan_of(skewed.join(broadcast_if_small(wide, 500_000), "key"))
+    for limit, fits in {1_000_000: True, 500_000: False}.items():
+        session.conf.set(BROADCAST_SETTING, limit)
+        assert ("Broadcast" in plan_of(skewed.join(broadcast_if_small(wide), "key"))) == fits
 
 
 @pytest.mark.parametrize("max_bytes", [0, 1_000])
-def test_a_search_by_keys_reaches_the_scan_as_a_range(spark, data, plan_of, max_bytes):
-    wanted = spark.range(4).selectExpr("103 + 3 * (id DIV 2) AS line_id")
-    found = with_keys_in(data.table("purchase_lines"), wanted, ["line_id"], max_bytes)
+def test_a_search_by_keys_reaches_the_scan_as_a_range(session, data, plan_of, max_bytes):
+    session.conf.set(BROADCAST_SETTING, max_bytes)
+    lines = session.read.parquet(data.table_path("purchase_lines"))
+    wanted = session.range(4).selectExpr("103 + 3 * (id DIV 2) AS line_id")
+    found = with_keys_in(lines, wanted, ["line_id"])
     plan = plan_of(found, "formatted")
     assert "GreaterThanOrEqual(line_id,103), LessThanOrEqual(line_id,106)" in plan
     assert ("Broadcast" in plan) == (max_bytes > 0)
     assert rows_of(found, "line_id") == [(103,), (106,)]
 
 
+@pytest.mark.parametrize("data", ["large"], indirect=True)
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_kernel_regression",
+        "campaign_gains",
+        "grouped_cross_validation",
+        "order_history_lag_panel",
+        "product_log_rank",
+        "purchase_log_audit",
+        "stepwise_demographic_cohort",
+        "top_commodity_forecasts",
+        "upsert_household_features",
+    ],
+)
+def test_results_are_the_same_without_broadcasts_and_in_many_partitions(data, folder_named, name):
+    assert_same_rows(data.result(name).rows, folder_named("messy").result(name).rows)
+
+
 def test_repeats_of_a_key_are_dropped_before_the_shuffle(skewed, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(latest_per_key(skewed, ["key"], "id")))
 

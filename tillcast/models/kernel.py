@@ -219,13 +219,7 @@ def _kernel_sums(
     def smooth_tile(tile: pa.Table) -> pa.Table:
         is_point = tile["_is_point"].to_numpy()
         targets, sources = tile.filter(is_point), tile.filter(~is_point)
-        totals = np.column_stack([sources[name].to_numpy() for name in ("_trials", "_events")])
-        at = [sources[axis].to_numpy() for axis in axes]
-        sums = np.zeros((targets.num_rows, len(probes), 2))
-        if targets.num_rows and sources.num_rows:
-            for index, (widths, shift) in enumerate(probes):
-                wanted = [targets[axis].to_numpy() + step for axis, step in zip(axes, shift)]
-                sums[:, index] = _smooth(at, totals, wanted, widths)
+        sums = _smooth(sources, targets, axes, probes)
         result = targets.select(point_columns)
         offsets = np.arange(targets.num_rows + 1, dtype=np.int32) * len(probes)
         for position, name in enumerate(("_weights", "_masses")):
@@ -237,17 +231,27 @@ def _kernel_sums(
 
 
 def _smooth(
-    sources: list[np.ndarray],
-    totals: np.ndarray,
-    targets: list[np.ndarray],
-    widths: Sequence[float],
+    sources: pa.Table, targets: pa.Table, axes: Sequence[str], probes: Sequence[_Probe]
 ) -> np.ndarray:
-    """Kernel-weighted sums of ``totals`` at the targets; positions are given axis by axis."""
-    levels, cells = zip(*(np.unique(axis, return_inverse=True) for axis in sources))
-    wanted, picks = zip(*(np.unique(axis, return_inverse=True) for axis in targets))
-    grid = np.zeros([*map(len, levels), totals.shape[1]])
-    grid[cells] = totals
-    for axis, width in enumerate(widths):
-        kernel = np.exp(-0.5 * ((wanted[axis][:, None] - levels[axis]) / width) ** 2)
-        grid = np.moveaxis(np.tensordot(kernel, grid, (1, axis)), 0, axis)
-    return grid[picks]
+    """The kernel-weighted trials and events of ``sources``, by target and probe."""
+    sums = np.zeros((targets.num_rows, len(probes), 2))
+    if not (sources.num_rows and targets.num_rows):
+        return sums
+    levels, cells = zip(*(_distinct(sources[axis]) for axis in axes))
+    wanted, picks = zip(*(_distinct(targets[axis]) for axis in axes))
+    totals = np.zeros([*map(len, levels), 2])
+    totals[cells] = np.column_stack([sources[name].to_numpy() for name in ("_trials", "_events")])
+    for index, (widths, shift) in enumerate(probes):
+        grid = totals
+        for axis, width in enumerate(widths):
+            distances = (wanted[axis][:, None] + shift[axis] - levels[axis]) / width
+            kernel = np.exp(-0.5 * distances**2)
+            grid = np.moveaxis(np.tensordot(kernel, grid, (1, axis)), 0, axis)
+        sums[:, index] = grid[picks]
+    return sums
+
+
+def _distinct(positions: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct positions on an axis, and which of them each row has."""
+    coded = positions.combine_chunks().dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy()

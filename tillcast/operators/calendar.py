@@ -88,6 +88,10 @@ class Calendar:
     Every lag window owns one bit of a purchase history. A log is reduced to histories by one
     bitwise aggregate of fixed width, and a panel is read off them without a join or a sort, so its
     cost depends on neither the number of lags nor the size of the largest household.
+
+    A history is an array of 64-bit words. If the log ends on day 704, bit 0 of one word stands for
+    days 698 to 704, bit 1 for days 691 to 697, and so on. Further words hold older windows, and the
+    windows of periods that slid off this grid.
     """
 
     spec: PanelSpec
@@ -164,10 +168,12 @@ class Calendar:
 
     @cached_property
     def _words(self) -> dict[int, int]:
+        """Each word's place in a history, by its name."""
         ends = (end for period in self.anchors for end in self.window_ends(period))
         return {word: index for index, word in enumerate(sorted(set(map(self._word_of, ends))))}
 
     def _bit(self, window_end: int) -> int:
+        """A window's bit, counted through all words."""
         word = self._word_of(window_end)
         return self._words[word] * _WORD_BITS + (word - window_end) // self.spec.period_days
 

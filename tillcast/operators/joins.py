@@ -5,13 +5,14 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillcast.frames import collect_bounded
 from tillcast.functions.literals import constant
 from tillcast.functions.predicates import all_of
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_SETTING = "spark.tillcast.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 HASH_BUCKETS = 8192
 
 # A bucket is split once it holds this many times the average, which also means that copies add at
@@ -32,64 +33,64 @@ def bucket_loads(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [loads.get(bucket, 0) for bucket in range(HASH_BUCKETS)]
 
 
-def size_in_bytes(frame: DataFrame) -> int:
-    """The uncompressed size of a frame of scalars and arrays of numbers, measured on its rows."""
-    size = F.lit(_SLOT_BYTES * (len(frame.columns) + 1)).cast("bigint")
-    for field in frame.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            size += _SLOT_BYTES * (F.coalesce(F.array_size(field.name), F.lit(0)) + 2)
-    return frame.agg(F.sum(size)).first()[0] or 0
-
-
-def broadcast_if_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark a stored frame for broadcast if its measured size allows; else joins shuffle."""
-    return F.broadcast(frame) if size_in_bytes(frame) <= max_bytes else frame.hint("merge")
+    (is_small,) = frame.agg(_fits_broadcast(frame)).first()
+    return F.broadcast(frame) if is_small else frame.hint("merge")
 
 
-def with_keys_in(
-    rows: DataFrame,
-    others: DataFrame,
-    keys: Sequence[str],
-    max_broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
-    """The rows whose numeric key occurs in ``others``.
+def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``.
 
     The range of the keys reaches the scan, which then skips the files outside it. The keys are
-    broadcast if their number allows.
+    broadcast if their measured size allows.
     """
     wanted = others.select(*keys)
     ranges = (F.array(F.min(key), F.max(key)) for key in keys)
-    count, *bounds = wanted.agg(F.count("*"), *ranges).first()
+    is_small, *bounds = wanted.agg(_fits_broadcast(wanted), *ranges).first()
     in_range = all_of(F.col(key).between(*map(F.lit, ends)) for key, ends in zip(keys, bounds))
-    is_small = count * _SLOT_BYTES * (len(keys) + 1) <= max_broadcast_bytes
     wanted = F.broadcast(wanted) if is_small else wanted.distinct().hint("merge")
     return rows.where(in_range).join(wanted, list(keys), "left_semi")
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    max_broadcast_bytes: int = BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a stored table with one row per key: inner, left, left_semi or left_anti.
 
     The lookup table is broadcast if its measured size allows. Otherwise the rows of overloaded
     hash buckets are spread over several tasks, and only their lookup rows are copied.
     """
-    if size_in_bytes(lookup) <= max_broadcast_bytes:
+    (is_small,) = lookup.agg(_fits_broadcast(lookup)).first()
+    if is_small:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     loads = bucket_loads(rows, keys)
     capacity = max(1, _TOLERATED_LOAD * sum(loads) / HASH_BUCKETS)
     salts = constant([max(1, ceil(load / capacity)) for load in loads], "array<int>")
     n_salts = salts[hash_bucket(keys)]
-    # The salt comes from the row's own values, so a retried task sends it to the same place.
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
-    copies = lookup.withColumns(
-        {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-    ).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    # A retried task sees the same values and partition, and so sends each row to the same place.
+    # The partition also tells apart the copies of a row that dominates the table.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts)
+    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    copies = lookup.withColumns(same_types).withColumn("_salt", every_salt).hint("merge")
+    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(frame: DataFrame) -> Column:
+    """Aggregate: whether the frame's uncompressed rows stay within the session's limit."""
+    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return F.zeroifnull(F.sum(_bytes_of(F.struct(*frame.columns), frame.schema))) <= limit
+
+
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    """The size of a scalar, a struct or an array of numbers."""
+    slot = F.lit(_SLOT_BYTES)
+    if isinstance(data_type, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in data_type), slot)
+    if isinstance(data_type, StringType | BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(data_type, ArrayType):
+        return slot * (F.zeroifnull(F.array_size(value)) + 3)
+    return slot

@@ -26,7 +26,7 @@ from tillcast.plans.panels import label_sides, write_sides
 from tillcast.plans.stages import Stages
 from tillcast.plans.training import fit_and_save
 from tillcast.schema import ACTIVITY, HOUSEHOLD
-from tillcast.session import checkpoint
+from tillcast.session import checkpoint, small_partitions
 from tillcast.sources.model_store import load_model
 from tillcast.sources.tables import read_for_many_passes, read_table, write_csv, write_parquet
 
@@ -67,7 +67,10 @@ def train_in_stages(
     Returns the stored panel rows with their ``side``, and the model as loaded from its folder.
     """
     spark, formula = stages.spark, lags_and_activity(spec)
-    panel_path = stages.run("panel", lambda path: write_parquet(lag_panel(read_log(), spec), path))
+    with small_partitions(spark):
+        panel_path = stages.run(
+            "panel", lambda path: write_parquet(lag_panel(read_log(), spec), path)
+        )
 
     def write_split(path: str) -> None:
         panel = spark.read.parquet(panel_path)
@@ -85,7 +88,8 @@ def forecast_entities(
 ) -> DataFrame:
     """The same chain on a DataFrame. Only one row per entity is stored, never the dense panel."""
     calendar = Calendar.of_log(lines, spec)
-    histories = checkpoint(purchase_histories(lines, calendar))
+    with small_partitions(lines.sparkSession):
+        histories = checkpoint(purchase_histories(lines, calendar))
     split = Split.draw(histories, fraction, seed, spec.entity)
     fit = fit_logistic(calendar.unroll(split.train(histories)), lags_and_activity(spec))
     return _forecast_histories(histories, calendar, split, fit.model)

@@ -10,7 +10,7 @@ from tillcast.operators.calendar import FIXED_WEEKS, SLIDING_WEEKS, PanelSpec
 from tillcast.operators.panel import enriched_panel, history_until, lag_panel, point_in_time_panel
 from tillcast.operators.split import DEFAULT_FRACTION, DEFAULT_SEED, TEST, TRAIN, Split
 from tillcast.schema import HOUSEHOLD
-from tillcast.session import concurrently, materialize
+from tillcast.session import concurrently, materialize, small_partitions
 from tillcast.sources.exports import accepted, ingest_lines, read_export_lines
 from tillcast.sources.tables import is_csv, read_csv, read_table, write_csv
 
@@ -28,7 +28,7 @@ def build_panel(
     With ``last_day``, the panel is the one that the log would have given at the end of that day.
     """
     lines = _read_log(spark, log_path, spec, last_day)
-    return write_csv(lag_panel(lines, spec, count_baskets), output_path)
+    return _write_panel(lag_panel(lines, spec, count_baskets), output_path)
 
 
 def build_enriched_panel(
@@ -39,7 +39,8 @@ def build_enriched_panel(
     last_day: int | None = None,
 ) -> DataFrame:
     """Write the lag panel with demographics and basket averages for a till log."""
-    return write_csv(enriched_panel(_read_log(spark, log_path, spec, last_day), spec), output_path)
+    lines = _read_log(spark, log_path, spec, last_day)
+    return _write_panel(enriched_panel(lines, spec), output_path)
 
 
 def build_point_in_time_panel(
@@ -51,7 +52,7 @@ def build_point_in_time_panel(
 ) -> DataFrame:
     """Write the lag panel with activity and basket averages from earlier days only."""
     lines = _read_log(spark, log_path, spec, last_day)
-    return write_csv(point_in_time_panel(lines, spec), output_path)
+    return _write_panel(point_in_time_panel(lines, spec), output_path)
 
 
 def build_panel_from_exports(
@@ -64,7 +65,7 @@ def build_panel_from_exports(
     """Write the lag panel for the well-formed lines of raw CSV exports."""
     lines = accepted(ingest_lines(read_export_lines(spark.read, raw_path, line_end)))
     parsed_once = materialize(lines.select(*spec.log_columns))
-    return write_csv(lag_panel(parsed_once, spec), output_path)
+    return _write_panel(lag_panel(parsed_once, spec), output_path)
 
 
 def split_panel(
@@ -116,3 +117,8 @@ def label_sides(train: DataFrame, test: DataFrame) -> DataFrame:
 def _read_log(spark: SparkSession, path: str, spec: PanelSpec, last_day: int | None) -> DataFrame:
     lines = read_table(spark, path, spec.log_columns)
     return lines if last_day is None else history_until(lines, last_day, spec)
+
+
+def _write_panel(panel: DataFrame, path: str) -> DataFrame:
+    with small_partitions(panel.sparkSession):
+        return write_csv(panel, path)

@@ -5,7 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,7 +26,6 @@ DEFAULT_SETTINGS = {
 }
 
 _shared_folder_lock = threading.Lock()
-_settings_lock = threading.RLock()
 
 
 def build_session(
@@ -47,15 +46,23 @@ def is_single_machine(spark: SparkSession) -> bool:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the session has not set itself."""
-    with _settings_lock:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
         for name in unset:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+            spark.conf.unset(name)
+
+
+def small_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark merges shuffle partitions less eagerly while cores are idle.
+
+    It goes by their bytes, which misleads where a few bytes unroll into a row for every week.
+    """
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+    return default_settings(spark, settings)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,5 +1,6 @@
 """Starting and awaiting streaming queries."""
 
+import threading
 from collections.abc import Callable
 from typing import Protocol
 
@@ -26,6 +27,9 @@ _MOUNTED_DISK_SETTINGS = {
     ),
 }
 
+# A query copies the session's settings as it starts, so only one may start at a time.
+_starting = threading.Lock()
+
 
 class StreamingJob(Protocol):
     """A job that keeps its result, its state and its progress in one folder."""
@@ -77,7 +81,8 @@ def _start(
     rows: DataFrame, writer: DataStreamWriter, progress_path: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with default_settings(rows.sparkSession, _stream_settings(rows.sparkSession, progress_path)):
+    spark = rows.sparkSession
+    with _starting, default_settings(spark, _stream_settings(spark, progress_path)):
         return writer.option("checkpointLocation", progress_path).trigger(**trigger).start()
 
 
