@@ -20,6 +20,7 @@ TEST = "test"
 DEFAULT_FRACTION = 0.7
 DEFAULT_SEED = 42
 
+_DIGEST_DIGITS = 32
 _DIGITS_PER_PASS = 3
 
 
@@ -37,7 +38,7 @@ def sample_size(n_keys: int, fraction: float) -> int:
 
 @dataclass(frozen=True)
 class Split:
-    """A division of households into training and test, held as the last digest that trains.
+    """A division of households into training and test, held as the boundary between their digests.
 
     A row's side follows from its key alone, so applying a split needs no join and no shuffle.
     """
@@ -45,7 +46,7 @@ class Split:
     key: str
     seed: int
     n_train: int
-    last_digest: str
+    boundary: str
 
     @classmethod
     def draw(
@@ -62,19 +63,19 @@ class Split:
         """
         digests = checkpoint(_keys(rows, key).select(draw_digest(key, seed).alias("digest")))
         buckets = _digest_buckets(digests, "")
-        n_train = sample_size(sum(size for _, size, _ in buckets), fraction)
-        remaining, last_digest = n_train, ""
+        n_train = sample_size(sum(size for _, size in buckets), fraction)
+        remaining, boundary = n_train, ""
         while remaining:
-            prefix, size, greatest = buckets.pop()
+            prefix, size = buckets.pop()
             if size <= remaining:
-                remaining, last_digest = remaining - size, greatest
+                remaining, boundary = remaining - size, prefix.ljust(_DIGEST_DIGITS, "f")
             else:
                 buckets = _digest_buckets(digests, prefix)
-        return cls(key, seed, n_train, last_digest)
+        return cls(key, seed, n_train, boundary)
 
     def is_train(self) -> Column:
         """Whether a row's household trains. A row without a key does not."""
-        return F.coalesce(draw_digest(self.key, self.seed) <= self.last_digest, F.lit(False))
+        return F.coalesce(draw_digest(self.key, self.seed) <= self.boundary, F.lit(False))
 
     def side(self) -> Column:
         """``train`` or ``test``."""
@@ -117,12 +118,8 @@ def _keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key).where(complete(key)).distinct()
 
 
-def _digest_buckets(digests: DataFrame, prefix: str) -> list[tuple[str, int, str]]:
-    """Prefix, size and greatest digest of the buckets under ``prefix``, last bucket first."""
-    digest = F.col("digest")
-    buckets = (
-        digests.where(digest.startswith(prefix))
-        .groupBy(F.substring(digest, 1, len(prefix) + _DIGITS_PER_PASS))
-        .agg(F.count("*"), F.max(digest))
-    )
+def _digest_buckets(digests: DataFrame, prefix: str) -> list[tuple[str, int]]:
+    """The prefix and the size of each bucket under ``prefix``, last bucket first."""
+    bucket = F.substring("digest", 1, len(prefix) + _DIGITS_PER_PASS)
+    buckets = digests.where(F.col("digest").startswith(prefix)).groupBy(bucket).count()
     return sorted(collect_bounded(buckets, 16**_DIGITS_PER_PASS, "digest buckets"), reverse=True)

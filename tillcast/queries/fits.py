@@ -14,7 +14,8 @@ from tillcast.plans.report import write_model_report
 from tillcast.schema import HOUSEHOLD
 from tillcast.session import concurrently, scratch_folder
 from tillcast.sources.model_store import DEFAULT_MODEL
-from tillcast.sources.tables import load, table_path, write_csv
+from tillcast.sources.replay import deliver_csv
+from tillcast.sources.tables import load, table_path
 
 KERNEL_BANDWIDTHS = kernel.lag_and_count_bandwidths(0.4, 30)
 SPEND_BANDWIDTH = {"avg_basket_spend": 10}
@@ -34,7 +35,7 @@ def train_from_formula(spark: SparkSession, data_dir: str) -> DataFrame:
     concurrently(
         spark,
         lambda: formula.write.text(f"{folder}/formula"),
-        lambda: write_csv(load(spark, data_dir, "household_weeks"), f"{folder}/panel.csv"),
+        lambda: deliver_csv(load(spark, data_dir, "household_weeks"), f"{folder}/panel.csv"),
     )
     coefficients = training.train_model(
         spark, f"{folder}/formula", f"{folder}/panel.csv", f"{folder}/model", standard_terms=True

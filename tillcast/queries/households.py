@@ -8,7 +8,8 @@ from tillcast.operators.split import Split, sample_keys
 from tillcast.plans.panels import split_panel
 from tillcast.schema import HOUSEHOLD, WEEK
 from tillcast.session import scratch_folder
-from tillcast.sources.tables import load, write_csv
+from tillcast.sources.replay import deliver_csv
+from tillcast.sources.tables import load
 
 
 def basket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def sample_households(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_panel_and_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side of every panel row, after a CSV panel is divided into training and test files."""
     panel_path = f"{scratch_folder(spark, 'split')}/panel.csv"
-    write_csv(load(spark, data_dir, "household_weeks"), panel_path)
+    deliver_csv(load(spark, data_dir, "household_weeks"), panel_path)
     rows = split_panel(spark, panel_path)
     return rows.select("row_id", HOUSEHOLD, WEEK, "side", "train_households")
 

@@ -13,12 +13,20 @@ from pyspark.sql.types import StructType
 from tillcast.session import scratch_folder
 from tillcast.sources import filesystem
 from tillcast.sources.exports import HEADER, read_export_lines
+from tillcast.sources.tables import MAX_ROWS_PER_CSV, write_csv
 
 DEFAULT_BATCHES = 3
 LINES_PER_PART = 50_000
 LINE_END = "\n"
 
-_MIN_ROWS_PER_FILE = 100_000
+_MIN_ROWS_PER_FILE = 50_000
+
+
+def deliver_csv(rows: DataFrame, path: str) -> str:
+    """Write a table as CSV under the new ``path``, in enough parts for every core to read one."""
+    per_core = _per_core(rows.sparkSession, rows.count())
+    write_csv(rows, path, min(per_core, MAX_ROWS_PER_CSV))
+    return path
 
 
 def restore_exports(archive: DataFrame, folder: str) -> str:
@@ -68,9 +76,9 @@ def stream_table(
     table = spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) < batches:
         per_batch = _per_batch(table.count(), batches)
-        per_core = max(_MIN_ROWS_PER_FILE, ceil(per_batch / spark.sparkContext.defaultParallelism))
+        per_file = min(per_batch, _per_core(spark, per_batch))
         path = scratch_folder(spark, "landing")
-        table.write.option("maxRecordsPerFile", min(per_batch, per_core)).parquet(path)
+        table.write.option("maxRecordsPerFile", per_file).parquet(path)
         table = spark.read.schema(schema).parquet(path)
     files = len(table.inputFiles())
     reader = spark.readStream.option("maxFilesPerTrigger", _per_batch(files, batches))
@@ -88,3 +96,7 @@ def in_batches(rows: DataFrame, order: str, batches: int = DEFAULT_BATCHES) -> l
 
 def _per_batch(total: int, batches: int) -> int:
     return max(1, ceil(total / batches))
+
+
+def _per_core(spark: SparkSession, rows: int) -> int:
+    return max(_MIN_ROWS_PER_FILE, ceil(rows / spark.sparkContext.defaultParallelism))

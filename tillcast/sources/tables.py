@@ -21,13 +21,14 @@ from tillcast.sources import exports, filesystem
 from tillcast.sources.headers import column_name
 from tillcast.sources.outputs import is_output, write_output
 
+MAX_ROWS_PER_CSV = 2_000_000
+
 _WRITE_OPTIONS = {
     **DOUBLED_QUOTES,
     "header": True,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "maxRecordsPerFile": 2_000_000,
 }
 # With the null token set to something no file holds, an empty field is null and "" is empty text.
 _READ_OPTIONS = {**DOUBLED_QUOTES, "header": True, "nullValue": "\x00null\x00", "mode": "FAILFAST"}
@@ -102,9 +103,9 @@ def read_csv(
     return text.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = MAX_ROWS_PER_CSV) -> DataFrame:
     """Write a folder of CSV parts in place of an earlier output, and return what it holds."""
-    write_output(rows, path, "csv", **_WRITE_OPTIONS)
+    write_output(rows, path, "csv", maxRecordsPerFile=rows_per_file, **_WRITE_OPTIONS)
     has_text = any(isinstance(field.dataType, StringType) for field in rows.schema)
     layout = _MULTI_LINE_OPTIONS if has_text else {}
     return rows.sparkSession.read.csv(path, rows.schema, **layout, **_READ_OPTIONS)
