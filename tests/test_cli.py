@@ -2,6 +2,7 @@
 
 import re
 import shlex
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -9,16 +10,21 @@ import pytest
 
 from tests.support import QUERIES, SQL, assert_same_rows, csv_lines, rows_of
 from tillcast.cli import COMMANDS, build_parser, main
+from tillcast.session import concurrently
 from tillcast.sources.tables import read_table
 
 
+def arguments(command, folder, data):
+    """A command line's words, with ``~`` for a new folder and ``@`` for the data folder."""
+    return shlex.split(command.translate(str.maketrans({"~": str(folder), "@": data.path})))
+
+
 @pytest.fixture
 def tillcast(spark, data, tmp_path, capsys):
-    """Runs a command line, with ``~`` for a new folder and ``@`` for the data folder."""
+    """Runs a command line and returns what it prints."""
 
     def run(command, status=0):
-        places = str.maketrans({"~": str(tmp_path), "@": data.path})
-        assert main(shlex.split(command.translate(places))) == status
+        assert main(arguments(command, tmp_path, data)) == status
         captured = capsys.readouterr()
         return captured.err if status else captured.out
 
@@ -83,6 +89,27 @@ def test_a_stream_works_off_its_landing_folder(tillcast, data, tmp_path):
     assert "brier" in tillcast("stream scoring ~/landing ~/store --model @/saved_models.parquet")
 
 
+def test_the_other_commands_reach_their_jobs(spark, data, tmp_path):
+    a_column_of = {
+        "study @/household_weeks.parquet ~": "section",
+        "weekly @/purchase_lines.parquet @/purchase_feed.parquet ~": "forecast_week",
+        "profile @/purchase_lines.parquet ~": "busiest_day",
+        "panel @/purchase_lines.parquet ~ --with past-features": "avg_basket_spend",
+        "train-all @/model_formulas.parquet @/household_weeks.parquet ~": "n_params",
+        "select @/household_weeks.parquet ~ --seed 3": "step_no",
+        "evaluate @/household_weeks.parquet --model @/saved_models.parquet": "model_name",
+        "holdout @/household_weeks.parquet ~ --fraction 0.5": "n_households",
+        "select-forecast @/household_weeks.parquet ~": "probability",
+        "select-forecast @/purchase_lines.parquet ~ --from-log": "formula",
+    }
+
+    def check(command, column):
+        args = build_parser().parse_args(arguments(command, tmp_path / column, data))
+        assert column in COMMANDS[args.command].handler(spark, args).columns, command
+
+    concurrently(spark, *(partial(check, *pair) for pair in a_column_of.items()))
+
+
 def test_a_built_panel_passes_the_audit_that_a_delivered_one_fails(tillcast):
     tillcast("panel @/purchase_lines.parquet ~/panel --fixed --last-day 650")
     assert "lag_mismatch" in tillcast("audit @/household_weeks.parquet")

@@ -97,6 +97,20 @@ def test_a_line_without_a_card_ages_idle_households(spark, store, model):
     assert rows_of(forecast, *columns) == [(0, 107, 0, 1)]
 
 
+def test_with_an_interval_a_job_picks_up_files_while_it_runs(spark, store):
+    job, landing = DailyBaskets(spark, store), f"{store}-landing"
+    Path(landing).mkdir()
+    (query,) = job.start(spark.readStream.schema(job.input_schema).parquet(landing), "1 second")
+    try:
+        lines = local_frame(spark, [(1, 600, "EGGS"), (1, 600, None)], job.input_schema)
+        lines.write.mode("append").parquet(landing)
+        query.processAllAvailable()
+        assert query.isActive
+        assert rows_of(job.read()) == [(600, 1, 1, 2)]
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replayed_table_arrives_in_several_batches(spark, data, store, files):
     job, lines = DailyBaskets(spark, store), data.table("purchase_lines").dropna(subset="day_no")

@@ -92,5 +92,5 @@ def test_file_order_stands_in_for_line_ids_even_when_the_file_is_split(spark, tm
 
 def test_text_in_a_numeric_column_fails_instead_of_becoming_null(spark, tmp_path):
     (tmp_path / "panel.csv").write_text("household_key,line_count\n1,12.5\n")
-    with pytest.raises(Exception, match="line_count must be of type bigint, not 12.5"):
+    with pytest.raises(Exception, match="`line_count` must be of type bigint, not 12.5"):
         read_table(spark, str(tmp_path / "panel.csv")).collect()

@@ -51,19 +51,14 @@ def summed_tallies() -> list[Column]:
 
 def with_metrics(tallied: DataFrame) -> DataFrame:
     """Add accuracy, Brier scores and rates to tallies. ``brier`` needs every row to be scored."""
-    tp, fp, fn, tn = map(F.col, CELLS)
-    n_rows, n_scored = F.col("n_rows"), tp + fp + fn + tn
-    brier_scored = F.try_divide("sum_squared_error", n_scored)
-    return tallied.withColumns(
-        {
-            "n_scored": n_scored,
-            "accuracy": F.try_divide(tp + tn, n_rows),
-            "baseline_accuracy": F.try_divide("n_negative", n_rows),
-            "brier_scored": brier_scored,
-            "brier": F.when(n_scored == n_rows, brier_scored),
-            "mean_probability": F.try_divide("sum_probability", n_scored),
-            "purchase_rate": F.try_divide(tp + fn, n_scored),
-        }
+    return tallied.selectExpr("*", "tp + fp + fn + tn AS n_scored").selectExpr(
+        "*",
+        "try_divide(tp + tn, n_rows) AS accuracy",
+        "try_divide(n_negative, n_rows) AS baseline_accuracy",
+        "try_divide(sum_squared_error, n_scored) AS brier_scored",
+        "if(n_scored = n_rows, try_divide(sum_squared_error, n_rows), NULL) AS brier",
+        "try_divide(sum_probability, n_scored) AS mean_probability",
+        "try_divide(tp + fn, n_scored) AS purchase_rate",
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
 
@@ -87,17 +87,18 @@ def read_csv(
     is_own = is_output(spark, path, "csv")
     layout = _MULTI_LINE_OPTIONS if is_own else {}
     text = spark.read.csv(path, enforceSchema=False, **layout, **_READ_OPTIONS)
-    fields = {column_name(header): F.col(f"`{header}`") for header in text.columns}
+    fields = {column_name(header): f"`{header}`" for header in text.columns}
     if "week_label" in fields and WEEK not in fields:
-        fields[WEEK] = F.replace(fields["week_label"], F.lit(WEEK_LABEL_PREFIX))
+        fields[WEEK] = f"replace({fields['week_label']}, '{WEEK_LABEL_PREFIX}')"
 
     types = dict.fromkeys(numeric, DoubleType()) | {name: COLUMN_TYPES[name] for name in only_typed}
     columns = {}
     for name, field in fields.items():
-        if types.get(name, StringType()) != StringType():
-            columns[name] = _number(name, field, types[name])
-        else:
-            columns[name] = field if is_own else F.when(~field.isin(*MISSING_TOKENS), field)
+        is_text = types.get(name, StringType()) == StringType()
+        value = field if is_text else _number(field, types[name])
+        if not (is_text and is_own):
+            value = f"CASE WHEN {field} NOT IN {MISSING_TOKENS} THEN {value} END"
+        columns[name] = F.expr(value)
     if "basket_id" in columns and LINE not in columns:
         columns[LINE] = file_position()
     return text.select(*(column.alias(name) for name, column in columns.items()))
@@ -117,12 +118,11 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _number(name: str, field: Column, data_type: DataType) -> Column:
-    """A field's value. Text that is no number of the type fails the job."""
-    digits = field
+def _number(field: str, data_type: DataType) -> str:
+    """SQL for a field's value. Text that is no number of the type fails the job."""
+    digits, kind = field, data_type.simpleString()
     if isinstance(data_type, IntegralType):
         # Tools without nullable integers write flags and counts as 1.0.
-        digits = F.when(field.endswith(".0"), F.left(field, F.length(field) - 2)).otherwise(field)
-    complaint = F.concat(F.lit(f"{name} must be of type {data_type.simpleString()}, not "), field)
-    number = F.coalesce(digits.try_cast(data_type), F.raise_error(complaint))
-    return F.when(~field.isin(*MISSING_TOKENS), number)
+        digits = f"if(endswith({field}, '.0'), left({field}, length({field}) - 2), {field})"
+    complaint = f"{field} must be of type {kind}, not "
+    return f"coalesce(try_cast({digits} AS {kind}), raise_error({complaint!r} || {field}))"
