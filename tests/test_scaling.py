@@ -84,6 +84,13 @@ def test_a_search_by_keys_reaches_the_scan_as_a_range(session, data, plan_of, ma
     assert rows_of(found, "line_id") == [(103,), (106,)]
 
 
+def test_many_new_keys_do_not_force_a_shuffle_of_the_stored_rows(session, plan_of):
+    session.conf.set(BROADCAST_SETTING, 1_000)
+    found = with_keys_in(session.range(100), session.range(98, 5_000), ["id"], mostly_new=True)
+    assert "BroadcastHashJoin" in plan_of(found)
+    assert rows_of(found) == [(98,), (99,)]
+
+
 @pytest.mark.parametrize("data", ["large"], indirect=True)
 @pytest.mark.parametrize(
     "name",

@@ -39,18 +39,24 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small else frame.hint("merge")
 
 
-def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_keys_in(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], mostly_new: bool = False
+) -> DataFrame:
     """The rows whose key occurs in ``others``.
 
     The range of the keys reaches the scan, which then skips the files outside it. The keys are
-    broadcast if their measured size allows.
+    broadcast if their measured size allows. If it does not but they are ``mostly_new``, a pass over
+    ``rows`` first rules out those beyond its own range.
     """
     wanted = others.select(*keys)
-    ranges = (F.array(F.min(key), F.max(key)) for key in keys)
+    ranges = [F.array(F.min(key), F.max(key)) for key in keys]
     is_small, *bounds = wanted.agg(_fits_broadcast(wanted), *ranges).first()
-    in_range = all_of(F.col(key).between(*map(F.lit, ends)) for key, ends in zip(keys, bounds))
+    rows = rows.where(_within(keys, bounds))
+    if not is_small and mostly_new:
+        wanted = wanted.where(_within(keys, rows.agg(*ranges).first()))
+        (is_small,) = wanted.agg(_fits_broadcast(wanted)).first()
     wanted = F.broadcast(wanted) if is_small else wanted.distinct().hint("merge")
-    return rows.where(in_range).join(wanted, list(keys), "left_semi")
+    return rows.join(wanted, list(keys), "left_semi")
 
 
 def lookup_join(
@@ -78,6 +84,10 @@ def lookup_join(
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _within(keys: Sequence[str], bounds: Sequence[list]) -> Column:
+    return all_of(F.col(key).between(*map(F.lit, ends)) for key, ends in zip(keys, bounds))
+
+
 def _fits_broadcast(frame: DataFrame) -> Column:
     """Aggregate: whether the frame's uncompressed rows stay within the session's limit."""
     limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

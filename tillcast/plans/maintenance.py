@@ -118,7 +118,7 @@ def merge_feed(log: KeyedTable, messages: DataFrame, summaries: Sequence[Summary
     """
     summary_keys = dict.fromkeys(key for summary in summaries for key in summary.table.keys)
     stored = log.read_all_versions().select(LINE, OFFSET, "change", *summary_keys)
-    earlier = checkpoint(with_keys_in(stored, messages, [LINE]))
+    earlier = checkpoint(with_keys_in(stored, messages, [LINE], mostly_new=True))
     log.upsert(_news(messages, earlier, log.schema.names), compact=False)
     if summaries:
         lines = log.read()
