@@ -1,6 +1,9 @@
 """Panels of a log small enough to work out by hand, and of random logs against plain loops."""
 
+import random
+from collections import Counter
 from dataclasses import replace
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +12,7 @@ from hypothesis import strategies as st
 from tests.support import rows_of
 from tillcast.frames import local_frame
 from tillcast.operators import panel
-from tillcast.operators.calendar import FIXED_WEEKS, SLIDING_WEEKS, PanelSpec
+from tillcast.operators.calendar import FIXED_WEEKS, SLIDING_WEEKS, Calendar, PanelSpec
 from tillcast.schema import FLAGS, LAGS
 
 BASIC = "household_key bigint, basket_id bigint, day_no int, commodity_desc string"
@@ -147,3 +150,16 @@ random_specs = st.builds(
 def test_any_period_length_and_lag_depth_matches_plain_loops(spark, rows, spec):
     actual = panel.lag_panel(local_frame(spark, rows, BASIC), spec)
     assert rows_of(actual) == sorted(panel_by_loops(rows, spec))
+
+
+@pytest.mark.parametrize("n_periods", [1, 61, 62, 64, 65, 130])
+def test_counting_periods_matches_the_panel_across_the_words_of_a_history(spark, n_periods):
+    rng, spec = random.Random(n_periods), PanelSpec(period_days=1)
+    rows = [(1, 7, day, rng.choice(["EGGS", "MILK"])) for day in range(n_periods + spec.lags)]
+    lines = local_frame(spark, rows, BASIC)
+    calendar = Calendar.of_log(lines, spec)
+    patterns = list(product((0, 1), repeat=4))
+    counts = (calendar.count_periods(dict(enumerate(pattern))) for pattern in patterns)
+    actual = panel.purchase_histories(lines, calendar).select(*counts).first()
+    expected = Counter(row[3:] for row in panel_by_loops(rows, spec))
+    assert list(actual) == [expected[pattern] for pattern in patterns]

@@ -6,6 +6,7 @@ eight times as many cells: the most popular one is no larger than any other.
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from tillcast.functions.predicates import any_of, complete
 from tillcast.models.design import INTERCEPT
 from tillcast.models.newton import Block, fit_block
 from tillcast.operators.calendar import Calendar, PanelSpec
-from tillcast.operators.commodities import commodity_histories, unroll_purchases
+from tillcast.operators.commodities import commodity_histories
 from tillcast.operators.joins import lookup_join
 from tillcast.operators.panel import roll_forward
 from tillcast.schema import ACTIVITY
@@ -49,7 +50,7 @@ class CommodityModels:
         levels = households.groupBy(ACTIVITY).count()
         sizes = dict(sorted(collect_bounded(levels, MAX_ACTIVITY_LEVELS, "distinct line counts")))
         histories = lookup_join(pairs.drop(ACTIVITY), households, [spec.entity])
-        fits = _fit_each(unroll_purchases(histories, calendar), calendar, sizes)
+        fits = _fit_each(_buyer_cells(histories, calendar), calendar, sizes)
         return cls(calendar, histories, households, list(sizes), fits)
 
     def coefficients(self) -> DataFrame:
@@ -106,9 +107,30 @@ class CommodityModels:
         )
 
 
-def _fit_each(purchases: DataFrame, calendar: Calendar, sizes: dict[int, int]) -> DataFrame:
-    """Fit the sparse panel ``purchases``; ``sizes`` counts households by ascending line count."""
-    category, (label, *lags) = calendar.spec.category, calendar.spec.flags
+def _buyer_cells(histories: DataFrame, calendar: Calendar) -> DataFrame:
+    """The weeks of each commodity's buyers, and those with a purchase, by lags and line count."""
+    spec = calendar.spec
+    cells = []
+    for pattern in product((0, 1), repeat=spec.lags):
+        lags = dict(enumerate(pattern, start=1))
+        counts = (F.sum(calendar.count_periods(flags)) for flags in (lags, {**lags, 0: 1}))
+        cells.append(F.struct(*map(F.lit, pattern), *counts))
+    return (
+        histories.where(complete(spec.category))
+        .groupBy(spec.category, ACTIVITY)
+        .agg(F.array(*cells).alias("cells"))
+        .select("*", F.inline("cells").alias(*spec.flags[1:], "trials", "events"))
+        .where("trials > 0")
+        .drop("cells")
+    )
+
+
+def _fit_each(buyer_cells: DataFrame, calendar: Calendar, sizes: dict[int, int]) -> DataFrame:
+    """Fit each commodity's cells together with the weeks of the households that never bought it.
+
+    ``sizes`` counts all households by ascending line count.
+    """
+    category, lags = calendar.spec.category, calendar.spec.flags[1:]
     levels = np.array(list(sizes), dtype=float)
     rows_per_level = np.array(list(sizes.values()), dtype=float) * len(calendar.anchors)
     result_schema = pa.schema(
@@ -132,12 +154,8 @@ def _fit_each(purchases: DataFrame, calendar: Calendar, sizes: dict[int, int]) -
         fitted = [[cells[category][0].as_py()], [fit_block(block).tolist()], [int(events.sum())]]
         return pa.table(fitted, schema=result_schema)
 
-    return (
-        purchases.groupBy(category, *lags, ACTIVITY)
-        .agg(F.count("*").alias("trials"), F.sum(label).alias("events"))
-        .groupBy(category)
-        .applyInArrow(fit_commodity, f"{category} string, weights array<double>, n_positive bigint")
-    )
+    columns = f"{category} string, weights array<double>, n_positive bigint"
+    return buyer_cells.groupBy(category).applyInArrow(fit_commodity, columns)
 
 
 def _lags_meet_label(

@@ -157,6 +157,26 @@ class Calendar:
         """The rows of the newest period alone."""
         return self.unroll(histories, sorted(self.anchors)[-1:])
 
+    def count_periods(self, flags: Mapping[int, int]) -> Column:
+        """In how many periods of a log a history has the given flags, by lag; lag 0 is the label.
+
+        Nothing is unrolled: shifting a history by a lag lines that flag up with its period's bit.
+        """
+        if self.spec.sliding or self.spec.lags >= _WORD_BITS:
+            raise ValueError(f"counting needs fixed periods and under {_WORD_BITS} lags")
+        counts = ["0"]
+        for age in range(0, len(self.anchors), _WORD_BITS):
+            word = len(self._words) - 1 - age // _WORD_BITS
+            unused = max(0, age + _WORD_BITS - len(self.anchors))
+            matches = [f"shiftrightunsigned(-1L, {unused})"]
+            for lag, is_set in flags.items():
+                bits = f"shiftrightunsigned({HISTORY}[{word}], {lag})"
+                if lag and word:
+                    bits += f" | shiftleft({HISTORY}[{word - 1}], {_WORD_BITS - lag})"
+                matches.append(f"({bits})" if is_set else f"~({bits})")
+            counts.append(f"bit_count({' & '.join(matches)})")
+        return F.expr(" + ".join(counts))
+
     @cached_property
     def _last_period(self) -> int:
         return max(self.anchors)

@@ -1,16 +1,15 @@
 """Lag panels for all commodities at once.
 
-Most households skip most commodities in most weeks. Only rows with a purchase among their flags
-are ever produced; the others are counted by subtraction.
+Most households skip most commodities. Only those that they did buy get a history; the weeks of the
+others are counted by subtraction.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.predicates import any_of, complete
 from tillcast.operators.calendar import Calendar, PanelSpec
 from tillcast.schema import ACTIVITY
-from tillcast.session import materialize
 
 COMMODITY_WEEKS = PanelSpec(flag_prefix="bought_week")
 
@@ -23,48 +22,39 @@ def commodity_histories(lines: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def unroll_purchases(histories: DataFrame, calendar: Calendar) -> DataFrame:
-    """The panel rows of known households and commodities that have at least one flag set."""
-    spec = calendar.spec
-    panel = calendar.unroll(histories.where(complete(spec.entity, spec.category)))
-    return panel.where(any_of(F.col(name) == 1 for name in spec.flags))
-
-
 def commodity_panel(lines: DataFrame, spec: PanelSpec = COMMODITY_WEEKS) -> DataFrame:
     """The sparse panel of every household and commodity. An absent row stands for all zeros."""
     calendar = Calendar.of_log(lines, spec)
-    return unroll_purchases(commodity_histories(lines, calendar), calendar).drop(ACTIVITY)
+    histories = commodity_histories(lines.where(complete(spec.entity, spec.category)), calendar)
+    panel = calendar.unroll(histories.drop(ACTIVITY))
+    return panel.where(any_of(F.col(name) == 1 for name in spec.flags))
 
 
 def lag_rates(lines: DataFrame, spec: PanelSpec = COMMODITY_WEEKS) -> DataFrame:
     """Per commodity and lag, the weekly purchase rate after a purchase and otherwise."""
     calendar = Calendar.of_log(lines, spec)
-    histories = materialize(commodity_histories(lines, calendar).drop(ACTIVITY))
-    n_households = histories.agg(F.count_distinct(spec.entity)).scalar()
-    label, *lags = map(F.col, spec.flags)
-    counts = (
-        unroll_purchases(histories, calendar)
-        .groupBy(spec.category)
-        .agg(
-            F.sum(label).alias("bought"),
-            F.array(*(F.sum(lag) for lag in lags)).alias("after"),
-            F.array(*(F.sum(lag * label) for lag in lags)).alias("bought_after"),
-        )
-    )
-    commodities = histories.select(spec.category).where(complete(spec.category)).distinct()
-    bought = F.zeroifnull("bought")
-    n_after = F.zeroifnull(F.element_at("after", F.col("lag_no")))
-    bought_after = F.zeroifnull(F.element_at("bought_after", F.col("lag_no")))
-    n_other = n_households * len(calendar.anchors) - n_after
+
+    def household_weeks(*lags_bought: int) -> Column:
+        weeks = calendar.count_periods(dict.fromkeys(lags_bought, 1))
+        return F.sum(F.when(complete(spec.entity), weeks).otherwise(0))
+
+    per_lag = [
+        F.struct(F.lit(lag), household_weeks(lag), household_weeks(0, lag))
+        for lag in range(1, spec.lags + 1)
+    ]
+    n_households = lines.agg(F.count_distinct(spec.entity)).scalar()
     return (
-        commodities.join(counts, spec.category, "left")
-        .withColumn("lag_no", F.explode(F.lit(list(range(1, spec.lags + 1)))))
+        commodity_histories(lines.where(complete(spec.category)), calendar)
+        .groupBy(spec.category)
+        .agg(household_weeks(0).alias("bought"), F.array(*per_lag).alias("lags"))
+        .select("*", F.inline("lags").alias("lag_no", "n_after", "bought_after"))
+        .withColumn("n_other", n_households * len(calendar.anchors) - F.col("n_after"))
         .select(
             spec.category,
             "lag_no",
-            n_after.alias("n_after"),
-            n_other.alias("n_other"),
-            F.try_divide(bought_after, n_after).alias("rate_after"),
-            F.try_divide(bought - bought_after, n_other).alias("rate_other"),
+            "n_after",
+            "n_other",
+            F.try_divide("bought_after", "n_after").alias("rate_after"),
+            F.try_divide(F.col("bought") - F.col("bought_after"), "n_other").alias("rate_other"),
         )
     )
