@@ -19,6 +19,7 @@ from tillcast.sources.tables import write_parquet
 
 # The multiplier of the published algorithm's linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
+_ORDER_BITS = 31
 
 
 def jump_hash(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -63,10 +64,10 @@ def assign_shards(
     n_ranges = n_shards * per_shard
     keyed = rows.select(
         shard_of(key, n_shards).alias("shard"),
-        F.xxhash64(F.lit("slot"), *identity).alias("order"),
+        F.shiftrightunsigned(F.xxhash64(F.lit("slot"), *identity), 64 - _ORDER_BITS).alias("order"),
         F.struct("*").alias("row"),
     )
-    within_shard = F.shiftright(F.shiftrightunsigned("order", 33) * per_shard, 31)
+    within_shard = F.shiftright(F.col("order") * per_shard, _ORDER_BITS)
     ranged = keyed.withColumn("range", (F.col("shard") * per_shard + within_shard).cast("int"))
 
     sizes = dict(collect_bounded(ranged.groupBy("range").count(), n_ranges, "ranges"))
