@@ -83,7 +83,10 @@ def remove_contamination(
                     texts = map(_without, rows["text"].to_pylist(), spans.to_pylist())
                     rows = rows.set_column(position, field, pa.array(texts, field.type))
 
-    return documents.mapInArrow(clean, documents.schema)
+    # Spark cannot hand a column with a dot in its name to Python.
+    names = documents.columns
+    numbered = documents.toDF(*(name if name == "text" else f"_{n}" for n, name in enumerate(names)))
+    return numbered.mapInArrow(clean, numbered.schema).toDF(*names)
 
 
 class _SearchedShard:
