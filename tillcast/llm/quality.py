@@ -17,7 +17,7 @@ from tillcast.llm.factorization import Features, Training
 from tillcast.llm.words import Words
 
 THRESHOLD = 0.3
-TRAINING = Training(term_scale=0.05, statistic_scale=0.5)
+TRAINING = Training(term_scale=0.3, statistic_scale=0.5)
 
 _PROSE_MARKS = ".,;:?'\"()-"
 # The kinds of character whose share of a text is measured.
