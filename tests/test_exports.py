@@ -1,16 +1,20 @@
 """Ingesting raw exports. The lines, damaged ones included, are made up for the tests."""
 
 import random
+from posixpath import basename
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import as_if_large, rows_of
 from tillcast.frames import local_frame
 from tillcast.plans.ingest import ingest_exports
+from tillcast.plans.panels import build_panel_from_exports
 from tillcast.schema import EXPORT_TYPES
-from tillcast.sources.exports import HEADER, accepted, quarantined
+from tillcast.sources.exports import HEADER, accepted, file_report, quarantined, read_export_lines
 from tillcast.sources.replay import LINE_END, restore_exports
 from tillcast.sources.tables import read_table
+from tillcast.streaming.ingest import ExportIngestion
+from tillcast.streaming.running import run
 
 
 def line(**fields):
@@ -30,6 +34,7 @@ BAD = {
     line(commodity_desc='stray"quote'): "bad_shape",
     line() + ",extra": "bad_shape",
     line()[:9]: "bad_shape",
+    **dict.fromkeys(["   ", "\t", "\x00\x00\x00", "x"], "bad_shape"),
     HEADER: "bad_number",
     line(net_spend_amt="$3.20"): "bad_number",
     line(net_spend_amt='"4,75"'): "bad_number",
@@ -59,7 +64,64 @@ def test_bad_lines_go_to_quarantine_without_harming_their_neighbours(spark, raw_
 
 def test_a_rerun_adds_no_line_twice(spark, raw_path, tmp_path):
     ingest_exports(spark, raw_path, str(tmp_path / "table"))
-    assert ingest_exports(spark, raw_path, str(tmp_path / "table")).count() == len(GOOD) + len(BAD)
+    report = file_report(ingest_exports(spark, raw_path, str(tmp_path / "table")))
+    assert rows_of(report, "n_accepted", "n_rejected") == [(len(GOOD), len(BAD))]
+
+
+@pytest.fixture
+def mixed_exports(tmp_path):
+    files = {
+        "swapped": '\ufeffBASKET_ID,"Household_Key",NOTE,DAY,COMMODITY_DESC,DAY\n7,1,x,600,EGGS,?\n \n',
+        "wider": f"{HEADER},till\n{line(household_key='2')},5\n{line()}\n{HEADER},till\n",
+        "bare": f"{HEADER}\n",
+        "lacking": "household_key,day\n3,600\n",
+        "broken": f'"{HEADER}\n{line()}\n',
+    }
+    (tmp_path / "raw").mkdir()
+    for name, text in files.items():
+        (tmp_path / "raw" / name).write_text(text)
+    return str(tmp_path / "raw")
+
+
+@pytest.mark.parametrize("mode", ["batch", "stream"])
+def test_each_file_is_read_by_its_own_header(spark, mixed_exports, tmp_path, mode):
+    if mode == "batch":
+        table = ingest_exports(spark, mixed_exports, f"{tmp_path}/table", skip_refused=True)
+    else:
+        job = ExportIngestion(spark, f"{tmp_path}/table", skip_refused=True)
+        run(job, read_export_lines(spark.readStream, mixed_exports))
+        table = job.ingested()
+    columns = "household_key", "basket_id", "day_no", "commodity_desc"
+    assert set(rows_of(accepted(table), *columns)) == {(1, 7, 600, "EGGS"), (2, None, 600, "EGGS")}
+    assert {basename(row[0]): row[1:] for row in file_report(table).collect()} == {
+        "swapped": (None, 1, 1),
+        "wider": (None, 1, 2),
+        "bare": (None, 0, 0),
+        "lacking": ("missing columns: basket_id, commodity_desc", 0, 0),
+        "broken": ("malformed header", 0, 0),
+    }
+
+
+@pytest.mark.parametrize("job", [ingest_exports, build_panel_from_exports])
+def test_a_missing_column_fails_the_job_before_it_writes(spark, mixed_exports, tmp_path, job):
+    with pytest.raises(ValueError, match="lacking: missing columns: basket_id, commodity_desc"):
+        job(spark, f"{mixed_exports}/lacking", f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_the_panel_job_says_how_many_lines_it_left_out(spark, raw_path, tmp_path, caplog):
+    build_panel_from_exports(spark, raw_path, f"{tmp_path}/panel")
+    assert f"{len(BAD)} malformed lines" in caplog.text
+
+
+def test_every_split_of_a_large_file_gets_its_header(spark, tmp_path):
+    session = as_if_large(spark)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    texts = ["commodity_desc,day,basket_id,household_key", *(f"HOLIDAY,1,2,{n}" for n in range(900))]
+    (tmp_path / "export.csv").write_text("\n".join(texts))
+    table = ingest_exports(session, f"{tmp_path}/export.csv", f"{tmp_path}/table")
+    in_order = accepted(table).orderBy("line_id").collect()
+    assert [row.household_key for row in in_order] == list(range(900))
 
 
 def test_the_ingested_table_serves_as_a_log_in_file_order(spark, raw_path, tmp_path):

@@ -7,13 +7,18 @@ from tillcast.sources.tables import write_parquet
 
 
 def ingest_exports(
-    spark: SparkSession, raw_path: str, table_path: str, line_end: str | None = None
+    spark: SparkSession,
+    raw_path: str,
+    table_path: str,
+    line_end: str | None = None,
+    skip_refused: bool = False,
 ) -> DataFrame:
-    """Parse raw CSV exports into a typed table, with malformed lines in quarantine.
+    """Parse raw CSV exports by their headers into a typed table, with bad lines in quarantine.
 
-    The table is partitioned by ``status``, so accepted and rejected lines are parsed once and
-    committed together; ``exports.accepted`` and ``exports.quarantined`` each read only their own
-    part. A rerun replaces the table and so never adds a line twice.
+    The table is partitioned by ``status``, so all lines are parsed once and committed together;
+    ``exports.accepted``, ``quarantined`` and ``file_report`` read it. A rerun replaces the table
+    and so never adds a line twice. A file with an unusable header fails the job before anything is
+    written; with ``skip_refused`` it is reported instead, and the other files load.
     """
-    ingested = ingest_lines(read_export_lines(spark.read, raw_path, line_end))
+    ingested = ingest_lines(read_export_lines(spark.read, raw_path, line_end), skip_refused)
     return write_parquet(ingested, table_path, partition_by=["status"])

@@ -1,5 +1,6 @@
 """Jobs that build a panel or divide one, and write it as CSV. A rerun replaces the output."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,11 @@ from tillcast.operators.panel import enriched_panel, history_until, lag_panel, p
 from tillcast.operators.split import DEFAULT_FRACTION, DEFAULT_SEED, TEST, TRAIN, Split
 from tillcast.schema import HOUSEHOLD
 from tillcast.session import concurrently, materialize, small_partitions
-from tillcast.sources.exports import accepted, ingest_lines, read_export_lines
+from tillcast.sources.exports import accepted, ingest_lines, is_rejected, read_export_lines
 from tillcast.sources.tables import is_csv, read_csv, read_table, write_csv
 
+_log = logging.getLogger(__name__)
+
 
 def build_panel(
     spark: SparkSession,
@@ -62,10 +65,15 @@ def build_panel_from_exports(
     spec: PanelSpec = SLIDING_WEEKS,
     line_end: str | None = None,
 ) -> DataFrame:
-    """Write the lag panel for the well-formed lines of raw CSV exports."""
-    lines = accepted(ingest_lines(read_export_lines(spark.read, raw_path, line_end)))
-    parsed_once = materialize(lines.select(*spec.log_columns))
-    return _write_panel(lag_panel(parsed_once, spec), output_path)
+    """Write the lag panel for the well-formed lines of raw CSV exports, and log how many were not.
+
+    A file with an unusable header fails the job.
+    """
+    ingested = ingest_lines(read_export_lines(spark.read, raw_path, line_end))
+    parsed_once = materialize(ingested.select(*spec.log_columns, "status"))
+    if n_rejected := parsed_once.where(is_rejected()).count():
+        _log.warning("%d malformed lines of %s are left out of the panel", n_rejected, raw_path)
+    return _write_panel(lag_panel(accepted(parsed_once), spec), output_path)
 
 
 def split_panel(
@@ -80,7 +88,7 @@ def split_panel(
     """
     if is_csv(spark, panel_path):
         # Numbers other than the key are copied as they are written, which spares parsing them.
-        panel = read_csv(spark, panel_path, only_typed=[HOUSEHOLD])
+        panel = materialize(read_csv(spark, panel_path, only_typed=[HOUSEHOLD]))
     else:
         panel = spark.read.parquet(panel_path)
     require_columns(panel, [HOUSEHOLD])

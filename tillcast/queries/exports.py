@@ -1,4 +1,4 @@
-"""Queries over ``purchase_csv``, the archive of raw till exports."""
+"""Queries over ``purchase_csv`` and ``till_exports``, the archives of raw till exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +14,12 @@ from tillcast.sources.tables import load
 
 def ingest_purchase_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines of the exports, after malformed ones have been quarantined."""
-    folder = scratch_folder(spark, "ingest")
-    raw_path = restore_exports(load(spark, data_dir, "purchase_csv"), f"{folder}/raw")
-    lines = exports.accepted(ingest_exports(spark, raw_path, f"{folder}/lines", LINE_END))
-    return lines.select(restored_file_id(F.col("source_file")).alias("file_id"), *EXPORT_TYPES)
+    return _ingested(load(spark, data_dir, "purchase_csv"), own_headers=False)
+
+
+def ingest_exports_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed lines of exports whose columns differ by file, less the files that are refused."""
+    return _ingested(load(spark, data_dir, "till_exports"), own_headers=True)
 
 
 def csv_to_lag_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +37,12 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each export would be loaded with, to find files that differ."""
     return exports.infer_types(load(spark, data_dir, "purchase_csv"))
+
+
+def _ingested(archive: DataFrame, own_headers: bool) -> DataFrame:
+    spark = archive.sparkSession
+    folder = scratch_folder(spark, "ingest")
+    raw_path = restore_exports(archive, f"{folder}/raw", own_headers)
+    table = ingest_exports(spark, raw_path, f"{folder}/lines", LINE_END, skip_refused=True)
+    file_id = restored_file_id(F.col("source_file")).alias("file_id")
+    return exports.accepted(table).select(file_id, *EXPORT_TYPES)

@@ -1,10 +1,39 @@
 """The export queries in DuckDB SQL."""
 
-from tillcast.queries.shared_sql import ACCEPTED_EXPORTS, EXPORT_FIELDS, PARSED_EXPORTS, lag_panel
+from string import ascii_lowercase, ascii_uppercase
+
+from tillcast.queries.shared_sql import (
+    ACCEPTED_EXPORTS,
+    EXPORT_FIELDS,
+    FIELDS,
+    NUMBERS_ARE_PLAIN,
+    PARSED_EXPORTS,
+    TYPED_FIELDS,
+    lag_panel,
+)
 from tillcast.schema import EXPORT_TYPES
 
 INGEST_PURCHASE_CSV = f"SELECT * FROM {ACCEPTED_EXPORTS}"
 
+INGEST_EXPORTS_BY_HEADER = f"""
+    WITH lines AS (SELECT file_id, line_no, {FIELDS} AS cut FROM (
+        SELECT file_id, line_no, CASE WHEN line_no = 1 AND line_text[1] = chr(65279)
+                                      THEN line_text[2:] ELSE line_text END AS line_text
+        FROM till_exports)),
+    headers AS (
+        SELECT file_id, [
+            CASE WHEN name = 'day' THEN 'day_no' ELSE name END
+            FOR name IN [translate(h, '{ascii_uppercase}', '{ascii_lowercase}') FOR h IN cut]
+        ] AS names
+        FROM lines WHERE line_no = 1)
+    SELECT file_id, {TYPED_FIELDS}
+    FROM (
+        SELECT file_id, [cut[list_position(names, name)] FOR name IN {list(EXPORT_TYPES)}] AS fields
+        FROM lines JOIN headers USING (file_id)
+        WHERE line_no <> 1 AND len(cut) = len(names)
+          AND list_has_all(names, ['household_key', 'basket_id', 'day_no', 'commodity_desc']))
+    WHERE {NUMBERS_ARE_PLAIN}"""
+
 CSV_TO_LAG_PANEL = f"""
     WITH accepted AS MATERIALIZED {ACCEPTED_EXPORTS}
     SELECT * FROM {lag_panel("accepted", "last_sale")}"""

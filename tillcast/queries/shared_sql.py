@@ -118,26 +118,29 @@ MERGED_LOG = f"""(
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
 
-# Each data line of the export archive, with its unquoted ``fields`` if it has the right shape.
+# The unquoted fields of ``line_text``, null where missing; no list at all if its quoting is broken.
+FIELDS = f"""
+    CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN [
+        CASE WHEN text NOT IN ('', 'NA', 'NaN') THEN text END
+        FOR text IN [
+            CASE WHEN raw[1] = '"' THEN replace(raw[2:-2], '""', '"') ELSE raw END
+            FOR raw IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)]]
+    END"""
+
+# Each data line of the export archive, with its ``fields`` if it has the right shape.
 EXPORT_FIELDS = f"""(
-    SELECT file_id, line_text,
-           CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD}){{14}}') THEN [
-               CASE WHEN text NOT IN ('', 'NA', 'NaN') THEN text END
-               FOR text IN [
-                   CASE WHEN raw[1] = '"' THEN replace(raw[2:-2], '""', '"') ELSE raw END
-                   FOR raw IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)]]
-           END AS fields
-    FROM purchase_csv WHERE line_no <> 1)"""
+    SELECT file_id, line_text, CASE WHEN len(cut) = 15 THEN cut END AS fields
+    FROM (SELECT *, {FIELDS} AS cut FROM purchase_csv WHERE line_no <> 1))"""
 
 _NUMBER_PATTERNS = {"bigint": "-?[0-9]+", "int": "-?[0-9]+", "double": r"-?[0-9]+(\.[0-9]+)?"}
 _EXPORT_COLUMNS = [
     (f"fields[{position}]", name, kind.simpleString())
     for position, (name, kind) in enumerate(EXPORT_TYPES.items(), start=1)
 ]
-_TYPED_FIELDS = ", ".join(
+TYPED_FIELDS = ", ".join(
     f"TRY_CAST({field} AS {kind}) AS {name}" for field, name, kind in _EXPORT_COLUMNS
 )
-_NUMBERS_ARE_PLAIN = " AND ".join(
+NUMBERS_ARE_PLAIN = " AND ".join(
     f"({field} IS NULL OR regexp_full_match({field}, '{_NUMBER_PATTERNS[kind]}') "
     f"AND isfinite(TRY_CAST({field} AS {kind})::DOUBLE))"
     for field, _, kind in _EXPORT_COLUMNS
@@ -146,10 +149,10 @@ _NUMBERS_ARE_PLAIN = " AND ".join(
 
 # Each data line of the export archive, with its typed columns and its ``status``.
 PARSED_EXPORTS = f"""(
-    SELECT file_id, {_TYPED_FIELDS},
+    SELECT file_id, {TYPED_FIELDS},
            CASE WHEN coalesce(line_text, '') = '' THEN 'blank'
                 WHEN fields IS NULL THEN 'bad_shape'
-                WHEN {_NUMBERS_ARE_PLAIN} THEN 'valid'
+                WHEN {NUMBERS_ARE_PLAIN} THEN 'valid'
                 ELSE 'bad_number' END AS status
     FROM {EXPORT_FIELDS})"""
 

@@ -1,108 +1,121 @@
 """Raw CSV till exports, read strictly so that a damaged line is set aside and never guessed at.
 
-Spark's CSV reader forgives stray quotes and accepts numbers such as ``1e3`` or ``+4``. Files are
-therefore read line by line, and only lines of the right shape are cut into the declared columns.
+Spark's CSV reader forgives stray quotes, accepts numbers such as ``1e3`` or ``+4`` and drops lines
+of white space. Files are therefore read as text, and each line is cut into the declared columns by
+the header of its own file: in any order and ASCII case, and among any other columns.
 """
 
+import string
 from math import inf
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType
 
-from tillcast.functions.identity import file_position
-from tillcast.functions.predicates import any_of
-from tillcast.schema import DOUBLED_QUOTES, EXPORT_TYPES, LINE, MISSING_TOKENS, struct_of
+from tillcast.functions.predicates import any_of, complete
+from tillcast.operators.changes import latest_per_key
+from tillcast.operators.joins import lookup_join
+from tillcast.schema import EXPORT_TYPES, HOUSEHOLD, LINE, MISSING_TOKENS, struct_of
+from tillcast.session import checkpoint
 
 HEADER = ",".join(EXPORT_TYPES)
+NEEDED_COLUMNS = (HOUSEHOLD, "basket_id", "day_no", "commodity_desc")
 
-BLANK = "blank"
-BAD_SHAPE = "bad_shape"
-BAD_NUMBER = "bad_number"
-VALID = "valid"
+# The status of a data line.
+BLANK, BAD_SHAPE, BAD_NUMBER, VALID = "blank", "bad_shape", "bad_number", "valid"
+# The status of a header, and so of its file.
+LOADED, REFUSED = "loaded", "refused"
 
 INGESTED_SCHEMA = struct_of(
-    {"source_file": StringType(), **EXPORT_TYPES, "raw_text": StringType(), "status": StringType()}
+    {
+        "source_file": StringType(),
+        **EXPORT_TYPES,
+        **dict.fromkeys(["raw_text", "reason", "status"], StringType()),
+    }
 )
 
-_NUMERIC_TYPES = {name: kind for name, kind in EXPORT_TYPES.items() if kind != StringType()}
 _INFERRED_TYPES = ("empty", "bigint", "double", "string")
 
 # Possessive quantifiers keep matching linear on fields of any length.
 _ANY_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
-_WHOLE_NUMBER = r"-?[0-9]++"
-_AMOUNT = r"-?[0-9]++(?:\.[0-9]++)?"
-
-
-def _field_pattern(data_type: DataType) -> str:
-    """Any text, or a plain or missing number with or without quotes."""
-    if data_type == StringType():
-        return _ANY_FIELD
-    value = "|".join([_AMOUNT if data_type == DoubleType() else _WHOLE_NUMBER, *MISSING_TOKENS])
-    return f'(?:{value}|"(?:{value})")'
-
-
-_WELL_SHAPED = rf"\A{','.join([_ANY_FIELD] * len(EXPORT_TYPES))}\z"
-_WELL_WRITTEN = rf"\A{','.join(map(_field_pattern, EXPORT_TYPES.values()))}\z"
+_WHOLE_NUMBER = r"\A-?[0-9]++\z"
+_AMOUNT = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 
 def read_export_lines(
     reader: DataFrameReader | DataStreamReader, path: str, line_end: str | None = None
 ) -> DataFrame:
-    """``source_file`` and ``line_text`` of each non-blank line after the header of each file.
+    """Every ``line_text`` of every file, with its ``source_file`` and the ``split`` it starts in.
 
-    Lines end in LF, CR or CRLF, unless ``line_end`` names one; the others are then plain text.
-    Outside streams, ``line_id`` gives the file order.
+    Lines end in LF, CR or CRLF, unless ``line_end`` names one; the others are then plain text. A
+    byte order mark at the start of a file is dropped.
     """
-    # The separator is a run of control characters, so a line is one field. A line that does hold it
-    # counts as malformed, and Spark then hands it over whole in the second column. With the field
-    # named after the header, Spark warns about exactly the files whose header is another.
-    lines = reader.csv(
-        path,
-        schema=f"`{HEADER}` string, whole_line string",
-        columnNameOfCorruptRecord="whole_line",
-        header=True,
-        sep="\x1c\x1d\x1e\x1f",
-        quote="",
-        lineSep=line_end,
-        recursiveFileLookup=True,
-    )
-    return lines.select(
+    return reader.text(path, lineSep=line_end, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"),
-        *([] if lines.isStreaming else [file_position().alias(LINE)]),
-        F.coalesce("whole_line", HEADER).alias("line_text"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line_text"),
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed export columns to rows with a ``line_text``, and each line's ``status``.
+def ingest_lines(lines: DataFrame, skip_refused: bool = False) -> DataFrame:
+    """From whole files of ``read_export_lines``: one row per file and per non-empty data line.
 
-    One pattern checks the quoting and the numbers together. Only a line that fails it is looked at
-    again, for the reason.
+    Valid lines are typed, and get a ``line_id`` that gives the file order. The others keep their
+    raw text and a reason. A file whose header is malformed or lacks one of ``NEEDED_COLUMNS`` is an
+    error, or with ``skip_refused`` gives only its own row, which says why.
     """
-    text = F.col("line_text")
-    numbers = {name: F.col(name).try_cast(kind) for name, kind in _NUMERIC_TYPES.items()}
-    written = {f"has_{name}": F.col(name).isNotNull() for name in _NUMERIC_TYPES}
-    typed = _split_fields(lines, _WELL_WRITTEN).withColumns({**written, **numbers})
-    overflows = any_of(
-        F.abs(name) == inf if kind == DoubleType() else F.col(f"has_{name}") & F.isnull(name)
-        for name, kind in _NUMERIC_TYPES.items()
+    order = F.struct("source_file", "split", F.monotonically_increasing_id().alias("position"))
+    lines = lines.select("source_file", order.alias(LINE), "line_text")
+    files = checkpoint(_headers(lines))
+    if not skip_refused and (refused := files.where(complete("reason")).coalesce(1).first()):
+        raise ValueError(f"{refused.source_file}: {refused.reason}")
+
+    layouts = files.where(~complete("reason")).select("source_file", "header", "width", "places")
+    text, status = F.col("line_text"), F.col("status")
+    data = lookup_join(lines, layouts, ["source_file"]).where(~text.isin("", F.col("header")))
+    parsed = parse_lines(data, F.col("width"), F.col("places")).select(
+        "source_file",
+        LINE,
+        *EXPORT_TYPES,
+        F.when(status != VALID, text).alias("raw_text"),
+        F.when(status != VALID, status).alias("reason"),
+        status,
     )
-    status = (
-        F.when(overflows, BAD_NUMBER)
-        .when(F.col("matches"), VALID)
-        .when(text.rlike(_WELL_SHAPED), BAD_NUMBER)
-        .when(text != "", BAD_SHAPE)
-        .otherwise(BLANK)
+    # A header that comes again in mid-file is a line with names where numbers belong.
+    is_repeat = F.col("copy") > 1
+    copies = F.sequence(F.lit(1), F.when(complete("reason"), 1).otherwise(F.col("copies")))
+    headers = files.withColumn("copy", F.explode(copies)).select(
+        "source_file",
+        F.col("header").alias("raw_text"),
+        F.when(is_repeat, BAD_NUMBER).otherwise(F.col("reason")).alias("reason"),
+        F.when(is_repeat, BAD_NUMBER).otherwise(status).alias("status"),
     )
-    return typed.select(*lines.columns, *EXPORT_TYPES, status.alias("status"))
+    return parsed.unionByName(headers, allowMissingColumns=True)
 
 
-def ingest_lines(lines: DataFrame) -> DataFrame:
-    """Rows of an ingested table, in which only rejected lines keep their raw text."""
-    raw_text = F.when(F.col("status") != VALID, F.col("line_text"))
-    return parse_lines(lines).withColumn("raw_text", raw_text).drop("line_text")
+def parse_lines(
+    lines: DataFrame, width: Column | int = len(EXPORT_TYPES), places: Column | None = None
+) -> DataFrame:
+    """Add the typed export columns to rows with a ``line_text``, and each line's ``status``.
+
+    A line must have ``width`` fields. ``places`` lists which of them each column is, or -1 for
+    none; by default they stand in the standard order.
+    """
+    values, flaws = [], []
+    for name, kind in EXPORT_TYPES.items():
+        values.append(F.col(name).try_cast(kind).alias(name))
+        if kind == DoubleType():
+            flaws.append(~F.col(name).rlike(_AMOUNT) | (F.abs(values[-1]) == inf))
+        elif kind != StringType():
+            flaws.append(complete(name) & (~F.col(name).rlike(_WHOLE_NUMBER) | values[-1].isNull()))
+    status = (
+        F.when(any_of(flaws), BAD_NUMBER)
+        .when(F.col("well_shaped"), VALID)
+        .when(F.col("line_text") != "", BAD_SHAPE)
+        .otherwise(BLANK)
+    )
+    return _with_columns(lines, width, places).select(*lines.columns, *values, status.alias("status"))
 
 
 def is_ingested(table: DataFrame) -> bool:
@@ -110,15 +123,30 @@ def is_ingested(table: DataFrame) -> bool:
     return set(INGESTED_SCHEMA.names) <= set(table.columns)
 
 
+def is_rejected() -> Column:
+    """Whether a row of an ingested table is a line in quarantine."""
+    return F.col("status").isin(BAD_SHAPE, BAD_NUMBER)
+
+
 def accepted(ingested: DataFrame) -> DataFrame:
     """The typed lines of an ingested table, with the file that each came from."""
-    return ingested.where(F.col("status") == VALID).drop("raw_text", "status")
+    return ingested.where(F.col("status") == VALID).drop("raw_text", "reason", "status")
 
 
 def quarantined(ingested: DataFrame) -> DataFrame:
     """The rejected lines of an ingested table: file, raw text and reason."""
-    rejected = ingested.where(F.col("status") != VALID)
-    return rejected.select("source_file", "raw_text", F.col("status").alias("reason"))
+    return ingested.where(is_rejected()).select("source_file", "raw_text", "reason")
+
+
+def file_report(ingested: DataFrame) -> DataFrame:
+    """Per file of an ingested table: its accepted and rejected lines, or why it was ``refused``."""
+    status = F.col("status")
+    return ingested.groupBy(
+        "source_file", F.when(status == REFUSED, F.col("reason")).alias("refused")
+    ).agg(
+        F.count_if(status == VALID).alias("n_accepted"),
+        F.count_if(is_rejected()).alias("n_rejected"),
+    )
 
 
 def validate_files(archive: DataFrame) -> DataFrame:
@@ -138,16 +166,16 @@ def validate_files(archive: DataFrame) -> DataFrame:
 def infer_types(archive: DataFrame) -> DataFrame:
     """The narrowest type that holds every value, for each column of each archived file."""
     value = F.col("value")
-    empty, bigint, double, string = range(len(_INFERRED_TYPES))
+    empty, bigint, double, text = range(len(_INFERRED_TYPES))
     narrowest = (
         F.when(value.isNull(), empty)
-        .when(~value.rlike(rf"\A{_AMOUNT}\z"), string)
+        .when(~value.rlike(_AMOUNT), text)
         .when(value.contains(".") | value.try_cast("bigint").isNull(), double)
         .otherwise(bigint)
     )
     return (
-        _split_fields(archive.where(F.col("line_no") != 1), _WELL_SHAPED)
-        .where("matches")
+        _with_columns(archive.where(F.col("line_no") != 1), len(EXPORT_TYPES), None)
+        .where("well_shaped")
         .select("file_id", F.posexplode(F.array(*EXPORT_TYPES)).alias("position", "value"))
         .groupBy("file_id", "position")
         .agg(
@@ -160,16 +188,53 @@ def infer_types(archive: DataFrame) -> DataFrame:
     )
 
 
-def _split_fields(lines: DataFrame, pattern: str) -> DataFrame:
-    """Add whether a line ``matches`` and, if so, the export's columns as text or null."""
-    text, schema = F.col("line_text"), struct_of(dict.fromkeys(EXPORT_TYPES, StringType()))
-    # Spark takes one token for a missing value; empty fields are mapped to it, NaN afterwards.
-    options = {**DOUBLED_QUOTES, "nullValue": "NA", "emptyValue": "NA"}
-    fields = F.from_csv(text, schema.toDDL(), options)
-    # A generator is evaluated once per line; a plain projection would be copied into each filter.
-    matched = F.explode(F.array(F.when(text.rlike(pattern), fields)))
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per file: its ``header``, how many ``copies`` of it there are, and the layout that it gives."""
+    # Lines that name no needed column count as one, so that next to nothing is shuffled.
+    text, hints = F.col("line_text"), (name.removesuffix("_no") for name in NEEDED_COLUMNS)
+    header = F.when(any_of(F.lower(text).contains(hint) for hint in hints), text).otherwise("")
+    texts = lines.groupBy("source_file", f"{LINE}.split", header.alias("header")).agg(
+        F.min(f"{LINE}.position").alias("position"), F.count("*").alias("copies")
+    )
+    earliness = F.max(F.struct(-F.col("split"), -F.col("position"))).alias("earliness")
+    texts = texts.groupBy("source_file", "header").agg(earliness, F.sum("copies").alias("copies"))
+
+    folded = F.translate("header", string.ascii_uppercase, string.ascii_lowercase)
+    names = F.transform(_fields(folded), lambda f: F.regexp_replace(_unquoted(f), r"\Aday\z", "day_no"))
+    missing = F.array_join(F.array_except(F.lit(list(NEEDED_COLUMNS)), "names"), ", ")
+    reason = F.when(~complete("names"), "malformed header").when(
+        missing != "", F.concat(F.lit("missing columns: "), missing)
+    )
+    places = F.array(*(F.array_position("names", name) - 1 for name in EXPORT_TYPES))
     return (
-        lines.select("*", matched.alias("fields"))
-        .select(*lines.columns, F.col("fields").isNotNull().alias("matches"), "fields.*")
-        .replace("NaN", None, list(EXPORT_TYPES))
+        latest_per_key(texts, ["source_file"], "earliness")
+        .withColumn("names", names)
+        .withColumns({"width": F.size("names"), "places": places.cast("array<int>")})
+        .withColumn("reason", reason)
+        .withColumn("status", F.when(complete("reason"), REFUSED).otherwise(LOADED))
     )
+
+
+def _with_columns(lines: DataFrame, width: Column | int, places: Column | None) -> DataFrame:
+    """Add whether a line is ``well_shaped`` and, if so, the export's columns as text or null."""
+    well_shaped = F.size("fields").eqNullSafe(width)
+    columns = []
+    for number, name in enumerate(EXPORT_TYPES):
+        value = _unquoted(F.get("fields", number if places is None else places[number]))
+        columns.append(F.when(well_shaped & ~value.isin(*MISSING_TOKENS), value).alias(name))
+    # A generator is evaluated once per line; a plain projection would be copied into each filter.
+    cut = lines.select("*", F.explode(F.array(_fields(F.col("line_text")))).alias("fields"))
+    named = F.struct(well_shaped.alias("well_shaped"), *columns)
+    return cut.select(*lines.columns, F.inline(F.array(named)))
+
+
+def _fields(text: Column) -> Column:
+    """A line's fields with their quotes; null if a quote is unclosed or out of place."""
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_ANY_FIELD}),"))
+    is_sound = text.rlike(rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z")
+    return F.when(~text.contains('"'), F.split(text, ",")).when(is_sound, quoted)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -8,7 +8,7 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -32,6 +32,13 @@ def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield matches[index].getPath().getName()
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, in ascending order."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location) or []
+    return sorted(matches[index].getPath().toString() for index in range(len(matches)))
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many paths match a glob."""
     system, location = _locate(spark, pattern)
@@ -54,6 +61,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless there is one."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute URI of ``path``."""
     system, location = _locate(spark, path)

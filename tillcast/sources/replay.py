@@ -29,16 +29,20 @@ def deliver_csv(rows: DataFrame, path: str) -> str:
     return path
 
 
-def restore_exports(archive: DataFrame, folder: str) -> str:
+def restore_exports(archive: DataFrame, folder: str, own_headers: bool = False) -> str:
     """Write an archive of export lines back out as CSV files under the new ``folder``.
 
-    A long export becomes several parts, each under the standard header, so that no task has to
-    hold a whole file.
+    A long export becomes several parts, so that no task has to hold a whole file. Each part gets
+    the standard header, or with ``own_headers`` its export's first line, empty if there is none.
     """
     part = F.floor(F.col("line_no") / LINES_PER_PART)
     lines = archive.select("file_id", part.alias("part"), "line_no", "line_text")
     headers = lines.select("file_id", "part").distinct()
-    headers = headers.withColumn("line_text", F.lit(HEADER))
+    if own_headers:
+        firsts = archive.where(F.col("line_no") == 1).select("file_id", "line_text")
+        headers = headers.join(firsts, "file_id", "left")
+    else:
+        headers = headers.withColumn("line_text", F.lit(HEADER))
     (
         lines.where(F.col("line_no") != 1)
         .unionByName(headers, allowMissingColumns=True)

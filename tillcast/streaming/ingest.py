@@ -1,33 +1,45 @@
 """Ingesting raw exports as they land."""
 
 from dataclasses import dataclass
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.frames import local_frame
 from tillcast.functions.predicates import complete
 from tillcast.operators.calendar import FIXED_WEEKS
 from tillcast.operators.features import SPEND, amount
+from tillcast.sources import filesystem
 from tillcast.sources.exports import INGESTED_SCHEMA, accepted, ingest_lines
-from tillcast.streaming.running import start_appends
+from tillcast.sources.tables import write_parquet
+from tillcast.streaming.running import start_batches
 
 
 @dataclass(frozen=True)
 class ExportIngestion:
-    """Appends export lines, typed or quarantined, exactly once to a table under ``path``."""
+    """Appends export lines, typed or quarantined, exactly once to a table under ``path``.
+
+    A file with an unusable header stops the stream, unless ``skip_refused`` is set.
+    """
 
     spark: SparkSession
     path: str
+    skip_refused: bool = False
 
     def start(self, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Consume a stream from ``exports.read_export_lines``."""
-        table, progress = f"{self.path}/lines", f"{self.path}/progress"
-        return [start_appends(ingest_lines(lines), table, progress, interval, "status")]
+        """Consume a stream from ``exports.read_export_lines``, whose batches are whole files."""
+        return [start_batches(lines, self._append, f"{self.path}/progress", interval)]
 
     def ingested(self) -> DataFrame:
-        """All committed lines; see ``exports.accepted`` and ``exports.quarantined``."""
-        return self.spark.read.schema(INGESTED_SCHEMA).parquet(f"{self.path}/lines")
+        """All committed rows; see ``exports.accepted``, ``quarantined`` and ``file_report``."""
+        markers = f"{self.path}/lines/*/{filesystem.SUCCESS_MARKER}"
+        batches = [dirname(marker) for marker in filesystem.matching_paths(self.spark, markers)]
+        if not batches:
+            return local_frame(self.spark, [], INGESTED_SCHEMA)
+        reader = self.spark.read.schema(INGESTED_SCHEMA).option("basePath", f"{self.path}/lines")
+        return reader.parquet(*batches).drop("batch")
 
     def read(self) -> DataFrame:
         """Lines, egg lines and spend of the accepted lines, per day."""
@@ -41,3 +53,9 @@ class ExportIngestion:
                 F.sum(amount(SPEND)).alias("net_spend"),
             )
         )
+
+    def _append(self, lines: DataFrame, number: int) -> None:
+        folder = f"{self.path}/lines/batch={number}"
+        if not filesystem.is_complete(self.spark, folder):
+            write_parquet(ingest_lines(lines, self.skip_refused), folder, ["status"])
+            filesystem.mark_complete(self.spark, folder)

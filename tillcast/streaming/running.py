@@ -58,10 +58,10 @@ def run(job: StreamingJob, stream: DataFrame, interval: str | None = None) -> Da
 
 
 def start_appends(
-    rows: DataFrame, path: str, progress_path: str, interval: str | None, *partition_by: str
+    rows: DataFrame, path: str, progress_path: str, interval: str | None
 ) -> StreamingQuery:
     """Start a query that adds each row to the Parquet table at ``path`` exactly once."""
-    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    writer = rows.writeStream.format("parquet").option("path", path)
     return _start(rows, writer, progress_path, interval)
 
 
@@ -69,11 +69,17 @@ def start_upserts(
     rows: DataFrame, upsert: Callable[[DataFrame], object], progress_path: str, interval: str | None
 ) -> StreamingQuery:
     """Start a query that hands each batch's new or changed rows to a repeatable ``upsert``."""
+    return start_batches(rows, lambda batch, _number: upsert(batch), progress_path, interval)
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        upsert(batch)
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(apply_batch)
+def start_batches(
+    rows: DataFrame,
+    apply: Callable[[DataFrame, int], object],
+    progress_path: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Start a query that hands over each batch with its number; after a stop the last may recur."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply)
     return _start(rows, writer, progress_path, interval)
 
 
