@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillcast.schema import (
+    CHANGE_SCHEMA,
     DEMOGRAPHICS,
     EXPORT_TYPES,
     FEED_SCHEMA,
@@ -29,7 +30,9 @@ SCHEMAS = {
     "purchase_lines": to_arrow_schema(LINE_SCHEMA),
     "purchase_feed": to_arrow_schema(FEED_SCHEMA),
     "household_weeks": to_arrow_schema(PANEL_SCHEMA),
+    "purchase_changes": to_arrow_schema(CHANGE_SCHEMA),
     "purchase_csv": {"file_id": pa.int64(), "line_no": pa.int64(), "line_text": pa.string()},
+    "till_exports": {"file_id": pa.int64(), "line_no": pa.int64(), "line_text": pa.string()},
     "model_formulas": {"model_name": pa.string(), "formula_text": pa.string()},
     "saved_models": {
         "model_name": pa.string(),
@@ -62,6 +65,8 @@ def build(seed: int) -> dict[str, list[dict]]:
         "household_weeks": _panel(rng),
         **_order_history(rng),
         **_model_tables(rng),
+        "purchase_changes": _changes(rng, lines),
+        "till_exports": _exports_with_own_headers(rng),
     }
 
 
@@ -148,10 +153,27 @@ def _feed(rng: random.Random, lines: list[dict]) -> list[dict]:
     return messages
 
 
-def _exports(rng: random.Random) -> list[dict]:
-    header = ",".join(EXPORT_TYPES)
+def _changes(rng: random.Random, lines: list[dict]) -> list[dict]:
+    """A feed that also deletes a household, two days, unknown lines and one from the future."""
+    sent = _lines(rng, 60, range(690, 700), first_id=10**6)
+    future = sent[0] | {"day_no": 900}
+    doomed = [line for line in lines if line["household_key"] == 5 or line["day_no"] in (575, 675)]
+    wavering = rng.sample(lines, 30) + rng.sample(sent[1:], 30)
+    history = [(line, False) for line in [*sent, future]] + [(line, True) for line in doomed]
+    history += [(rng.choice(wavering) | {"commodity_desc": "EGGS"}, n % 3 > 0) for n in range(150)]
+    history += [({"line_id": future["line_id"]}, True), ({"line_id": -1}, True)]
+    messages = [
+        {"feed_offset": offset, "received_day": 705, "deleted": deleted, **line}
+        for offset, (line, deleted) in enumerate(history)
+    ]
+    messages += rng.sample(messages, 30)
+    rng.shuffle(messages)
+    return messages
+
+
+def _export_texts(rng: random.Random, baskets: int, columns: list[str]) -> list[str | None]:
     odd_fields = ["+4", "1e3", " 5", "5.", ".5", "-", "٣", '"4,75"', "9" * 19, "9" * 400, "611.5"]
-    odd_fields += ['a"b', '"a"b', '"open', ' "a"', '""""', '"\\"', "na", "\x1f", "a\x00b", " "]
+    odd_fields += ['a"b', '"a"b', '"open', ' "a"', '""""', '"\\"', "na", "\x1f", "a\x00b", " "]
 
     def written(value) -> str:
         text = rng.choice(["", "NA", "NaN"]) if value is None else str(value)
@@ -159,16 +181,18 @@ def _exports(rng: random.Random) -> list[dict]:
         needs_quotes = "," in text or '"' in text or rng.random() < 0.2
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
-    texts = []
-    for line in _lines(rng, 250, range(600, 660), first_id=0):
-        fields = [written(line[name]) for name in EXPORT_TYPES]
+    texts, header = [], ",".join(columns)
+    for line in _lines(rng, baskets, range(600, 660), first_id=0):
+        fields = [written(line[name]) for name in columns]
         if rng.random() < 0.3:
             fields[rng.randrange(len(fields))] = rng.choice(odd_fields)
         text = ",".join(fields)
         damaged = [None, "", "  ", header, text + ",x", text + text, text[: len(text) // 2]]
         texts.append(rng.choice(damaged) if rng.random() < 0.1 else text)
-    clean = "-9223372036854775808,007,0640,-0,,EGGS,-0.00,1,,,,,,,"
-    files = {-1: [header], 2: [header, *texts[:500]], 3: [None, *texts[500:]], 4: [clean, clean]}
+    return texts
+
+
+def _archive(files: dict[int, list[str | None]]) -> list[dict]:
     return [
         {"file_id": file_id, "line_no": number, "line_text": text}
         for file_id, content in files.items()
@@ -176,6 +200,30 @@ def _exports(rng: random.Random) -> list[dict]:
     ]
 
 
+def _exports(rng: random.Random) -> list[dict]:
+    header, texts = ",".join(EXPORT_TYPES), _export_texts(rng, 250, list(EXPORT_TYPES))
+    clean = "-9223372036854775808,007,0640,-0,,EGGS,-0.00,1,,,,,,,"
+    files = {-1: [header], 2: [header, *texts[:500]], 3: [None, *texts[500:]], 4: [clean, clean]}
+    return _archive(files)
+
+
+def _exports_with_own_headers(rng: random.Random) -> list[dict]:
+    six = ["basket_id", "household_key", "day_no", "commodity_desc", "department", "product_id"]
+    headers = [
+        '\ufeff"BASKET_ID",Household_Key,DAY,commodity_desc,"A,""B""",',
+        "basket_id,household_key,day_no,commodity_desc,day,household_key",
+        "basket_id,household_\u212aey,day,commodity_desc,department,product_id",
+        "basket_id,household_key, day,commodity_desc,department,product_id",
+        'basket_id,household_key,day,commodity_desc,"department,product_id',
+        None,
+    ]
+    files = {number: [header, *_export_texts(rng, 20, six)] for number, header in enumerate(headers)}
+    shuffled = rng.sample(list(EXPORT_TYPES), len(EXPORT_TYPES))
+    files[-1] = [",".join(shuffled), *_export_texts(rng, 100, shuffled)]
+    headless = [{"file_id": 9, "line_no": 2, "line_text": ",".join(six)}]
+    return _archive(files) + headless
+
+
 def _panel(rng: random.Random) -> list[dict]:
     rows = []
     for household in [*range(-20, 280), HOT_HOUSEHOLD]:

@@ -1,7 +1,8 @@
 """Running queries and their DuckDB SQL over a data folder, and comparing results."""
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
@@ -30,6 +31,7 @@ SQL = {name: sql for name in QUERIES if (sql := _sql_of(name))}
 class Result(NamedTuple):
     columns: list[str]
     rows: list[Row]
+    types: list[str]
 
     def to_pandas(self) -> pd.DataFrame:
         return pd.DataFrame(self.rows, columns=self.columns)
@@ -70,7 +72,7 @@ class DataFolder:
 
     def _run(self, name: str) -> Result:
         frame = QUERIES[name](self._spark, self.path)
-        return Result(frame.columns, frame.collect())
+        return Result(frame.columns, frame.collect(), [kind for _, kind in frame.dtypes])
 
 
 def as_if_large(spark: SparkSession) -> SparkSession:
@@ -82,6 +84,21 @@ def as_if_large(spark: SparkSession) -> SparkSession:
     return session
 
 
+def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many input records the jobs of ``action`` read, by the session's own task metrics."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows as tuples, ordered by their whole numbers first."""
     return _sorted((frame.select(*columns) if columns else frame).collect())
@@ -96,9 +113,10 @@ def assert_same_rows(actual: Iterable, expected: Iterable, tolerance: float = 1e
 
 
 def assert_matches_sql(data: DataFolder, name: str) -> None:
-    """Compare a query's column names and rows with those of its SQL."""
+    """Compare a query's column names, kinds of type and rows with those of its SQL."""
     actual, expected = data.result(name), data.sql(SQL[name])
     assert actual.columns == [column[0] for column in expected.description]
+    assert list(map(_kind, actual.types)) == [_kind(column[1]) for column in expected.description]
     assert_same_rows(actual.rows, expected.fetchall())
 
 
@@ -114,6 +132,13 @@ def file_times(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def _kind(data_type: object) -> str:
+    """A Spark or DuckDB type, whatever the width of a whole number."""
+    name = str(data_type).lower()
+    synonyms = {"varchar": "string", "double[]": "array<double>"}
+    return "int" if "int" in name else synonyms.get(name, name)
+
+
 def _sorted(rows: Iterable) -> list[tuple]:
     def exact_values_first(row: tuple) -> tuple:
         return (

@@ -62,9 +62,9 @@ def test_the_steps_one_by_one_equal_the_whole_chain(tillcast, spark, data, tmp_p
 
 
 def test_another_commodity_with_more_lags_and_store_trips(tillcast, tmp_path):
-    (tmp_path / "formula.txt").write_text("egg_week0 ~ egg_week1 + egg_week5 + basket_count")
-    periods = "--lags 5 --period-days 10"
-    tillcast(f"panel @/purchase_lines.parquet ~/panel --target MILK --with trips {periods}")
+    (tmp_path / "formula.txt").write_text("milk_week0 ~ milk_week1 + milk_week5 + basket_count")
+    periods = "--target MILK --lags 5 --period-days 10"
+    tillcast(f"panel @/purchase_lines.parquet ~/panel --with trips {periods}")
     tillcast("train ~/formula.txt ~/panel ~/model --model-name milk")
     tillcast(f"score-next ~/model ~/panel ~/next --model-name milk {periods}")
     forecast = pd.concat(map(pd.read_csv, (tmp_path / "next").glob("*.csv")))

@@ -1,43 +1,89 @@
 """Upserts, deletes, compaction and interrupted writes of a keyed table."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import rows_of
+from tests.support import as_if_large, rows_of
 from tillcast.frames import local_frame
-from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.keyed_table import KeyedTable, new_version
 
 ROW = "id int, name string"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    initial = local_frame(spark, [(1, "a"), (2, "b")], ROW)
-    return KeyedTable(spark, str(tmp_path / "table"), ["id"], StructType.fromDDL(ROW), initial)
+    table = KeyedTable(spark, str(tmp_path / "my store"), ["id"], StructType.fromDDL(ROW))
+    table.replace(local_frame(spark, [(1, "a"), (2, "b")], ROW))
+    return table
 
 
-def apply(table, *changes):
-    table.upsert(local_frame(table.spark, changes, f"{ROW}, _action string"))
+@pytest.fixture
+def ranged(table):
+    """The ids 0 to 399 in four ranges, in a session that broadcasts nothing."""
+    table = replace(table, spark=as_if_large(table.spark), rows_per_range=100, max_pending=2)
+    table.replace(table.spark.range(400).selectExpr("id", "'old' AS name"))
+    return table
 
 
-def test_a_new_table_holds_its_initial_rows_or_none(table):
-    assert not table.exists()
-    assert rows_of(table.read()) == [(1, "a"), (2, "b")]
-    assert replace(table, initial=None).read().isEmpty()
+def apply(table, *changes, version=None):
+    table.upsert(local_frame(table.spark, changes, f"{ROW}, _action string"), version)
+
+
+def folders_of(frame):
+    return {file.rpartition("/")[0] for file in frame.inputFiles()}
 
 
-@pytest.mark.parametrize("max_pending", [2, 16])
-def test_later_changes_win_with_or_without_compaction(table, max_pending):
-    table = replace(table, max_pending=max_pending)
+def test_a_new_table_has_no_rows(table):
+    other = replace(table, name="other")
+    assert table.exists() and not other.exists() and other.read().isEmpty()
+
+
+@pytest.mark.parametrize("max_pending, rows_per_range", [(2, None), (16, None), (1, 1)])
+def test_later_changes_win_with_or_without_compaction(table, max_pending, rows_per_range):
+    table = replace(table, max_pending=max_pending, rows_per_range=rows_per_range)
     apply(table, (1, None, "updated"), (3, "c", "inserted"))
     apply(table, (2, None, "deleted"), (3, "d", "updated"), (4, "e", "updated"))
     assert rows_of(table.read()) == [(1, None), (3, "d"), (4, "e")]
     apply(table, (2, "again", "inserted"), (4, None, "deleted"), (9, None, "deleted"))
     assert rows_of(table.read()) == [(1, None), (2, "again"), (3, "d")]
-    assert len(table.superseded()) == (2 if max_pending == 2 else 0)
+    assert rows_of(table.lookup(table.spark.range(2, 20))) == [(2, "again"), (3, "d")]
+    assert bool(table.superseded()) == (max_pending < 16)
+
+
+def test_compaction_leaves_the_files_of_untouched_ranges_alone(ranged):
+    before = folders_of(ranged.read())
+    apply(ranged, (150, "x", "updated"))
+    apply(ranged, (151, None, "deleted"))
+    after = folders_of(ranged.read())
+    assert (len(before), len(after), len(before & after)) == (4, 4, 3)
+    assert rows_of(ranged.read().where("id BETWEEN 150 AND 152")) == [(150, "x"), (152, "old")]
+
+
+def test_untouched_ranges_are_neither_shuffled_nor_searched(ranged, capsys):
+    apply(ranged, (150, "x", "updated"))
+    ranged.read().explain()
+    plain, joined = capsys.readouterr().out.split("SortMergeJoin")
+    assert "Exchange" not in plain and "(3 paths)" in plain
+    assert re.findall(r"\((\d) paths\)", joined) == ["2", "1"]
+    assert len(folders_of(ranged.lookup(local_frame(ranged.spark, [(5,), (395,)], "id int")))) == 2
+
+
+def test_a_range_that_grows_is_split_and_one_that_empties_stays_empty(ranged):
+    ranged = replace(ranged, max_pending=1)
+    apply(ranged, *((key, "new", "inserted") for key in range(400, 700)))
+    assert len(folders_of(ranged.read())) >= 7
+    apply(ranged, *((key, None, "deleted") for key in range(250)))
+    assert rows_of(ranged.read(), "id") == [(key,) for key in range(250, 700)]
+
+
+def test_empty_batches_bring_no_compaction_nearer(table):
+    for _ in range(2):
+        apply(replace(table, max_pending=1))
+    assert table.superseded() == []
 
 
 def test_a_reader_keeps_the_table_that_it_started_with(table):
@@ -48,10 +94,18 @@ def test_a_reader_keeps_the_table_that_it_started_with(table):
     assert rows_of(table.read()) == [(5, "y")]
 
 
-def test_a_half_written_folder_is_ignored_and_never_reused(table):
+def test_the_tables_of_a_version_change_together(table):
+    other = replace(table, name="other")
+    with new_version(table.spark, table.path) as version:
+        apply(table, (2, None, "deleted"), version=version)
+        apply(other, (2, "b", "inserted"), version=version)
+        assert (table.read().count(), other.read().count(), other.read(version).count()) == (2, 0, 1)
+    assert (rows_of(table.read()), rows_of(other.read())) == ([(1, "a")], [(2, "b")])
+
+
+def test_a_half_written_version_is_ignored_and_never_reused(table):
     apply(table, (1, "lost", "updated"))
-    (marker,) = Path(table.path).glob("*/_SUCCESS")
-    marker.unlink()
+    max(Path(table.path).glob("*/_SUCCESS")).unlink()
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
     apply(table, (2, "kept", "updated"))
     assert rows_of(table.read()) == [(1, "a"), (2, "kept")]

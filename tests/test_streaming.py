@@ -11,10 +11,10 @@ from tillcast.sources.exports import quarantined, read_export_lines
 from tillcast.sources.model_store import load_model
 from tillcast.sources.replay import LINE_END, restore_exports, stream_table
 from tillcast.streaming.baskets import DailyBaskets, HouseholdFeatures
+from tillcast.streaming.feeds import LivePanel, WeeklyFlags
 from tillcast.streaming.ingest import ExportIngestion
 from tillcast.streaming.running import run
 from tillcast.streaming.scoring import LiveForecast, ScoringMonitor
-from tillcast.streaming.weekly_flags import WeeklyFlags
 
 
 @pytest.fixture
@@ -66,6 +66,12 @@ def test_weekly_flags(spark, data, store):
     assert_survives_a_crash(job, data, "purchase_feed", "stream_weekly_egg_flags")
 
 
+def test_live_panel(spark, data, store):
+    job = LivePanel(spark, store)
+    job.log.load(data.table("purchase_lines"))
+    assert_survives_a_crash(job, data, "purchase_changes", "stream_changes_to_panel")
+
+
 def test_live_forecast(spark, data, store, model):
     job = LiveForecast(spark, store, model)
     assert_survives_a_crash(job, data, "purchase_lines", "stream_next_week_forecast")

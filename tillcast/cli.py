@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import re
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -10,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import DEFAULT_THRESHOLD
 from tillcast.functions.predicates import DEMOGRAPHIC, PLAIN
@@ -21,14 +23,14 @@ from tillcast.plans import forecasting, ingest, panels, profiling, report, scori
 from tillcast.queries.catalog import named_queries
 from tillcast.schema import WEEK
 from tillcast.session import build_session
-from tillcast.sources.exports import read_export_lines
+from tillcast.sources.exports import file_report, read_export_lines
 from tillcast.sources.model_store import DEFAULT_MODEL, load_models
-from tillcast.sources.tables import read_for_many_passes, write_parquet
+from tillcast.sources.tables import read_for_many_passes, read_table, write_parquet
 from tillcast.streaming import running
 from tillcast.streaming.baskets import DailyBaskets, HouseholdFeatures
+from tillcast.streaming.feeds import LivePanel, WeeklyFlags
 from tillcast.streaming.ingest import ExportIngestion
 from tillcast.streaming.scoring import LiveForecast, ScoringMonitor
-from tillcast.streaming.weekly_flags import WeeklyFlags
 
 Argument = tuple[str, dict]
 Handler = Callable[[SparkSession, Namespace], DataFrame]
@@ -99,21 +101,26 @@ _DRAW = (
     _arg("--fraction", "the share of households to train on", default=DEFAULT_FRACTION),
     _arg("--seed", "the seed of the draw", default=DEFAULT_SEED),
 )
-_PERIODS = (
+_SKIP_REFUSED = _arg(
+    "--skip-refused", "report exports with an unusable header and go on", action="store_true"
+)
+_FLAGS = (
+    _arg("--target", "the commodity to track", default=FIXED_WEEKS.target),
+    _arg("--flag-prefix", "how flag columns begin; by default like egg_week or milk_week"),
     _arg("--period-days", "the length of a period", default=FIXED_WEEKS.period_days),
     _arg("--lags", "how many earlier periods a row holds", default=FIXED_WEEKS.lags),
 )
 _SPEC = (
-    _arg("--target", "the commodity to track", default=FIXED_WEEKS.target),
-    *_PERIODS,
+    *_FLAGS,
     _arg("--fixed", "keep windows in place when a day has no sales", action="store_true"),
 )
 
 
-@_command("ingest", _arg("raw", "a raw CSV export or a folder of them"), _OUTPUT)
+@_command("ingest", _arg("raw", "a raw CSV export or a folder of them"), _OUTPUT, _SKIP_REFUSED)
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Parse raw exports into a typed table, and quarantine malformed lines."""
-    return ingest.ingest_exports(spark, args.raw, args.output).groupBy("status").count()
+    """Parse raw exports into a typed table, quarantine malformed lines and report on each file."""
+    table = ingest.ingest_exports(spark, args.raw, args.output, skip_refused=args.skip_refused)
+    return file_report(table).orderBy(F.desc("refused"), F.desc("n_rejected"))
 
 
 @_command("profile", _LOG, _OUTPUT)
@@ -202,13 +209,13 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     _CLASSES,
     _MODEL_NAME,
     _arg("--week", "start from the week that ends on this day, not the newest", type=int),
-    *_PERIODS,
+    *_FLAGS,
 )
 def _score_next(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export a saved model's prediction for the week after a panel's newest."""
     _saved_model(spark, args)
     paths = (spark, args.model, args.panel, args.output)
-    spec = PanelSpec(period_days=args.period_days, lags=args.lags)
+    spec = _fixed_spec(args)
     return scoring.export_forecast(*paths, args.threshold, args.model_name, args.week, spec)
 
 
@@ -274,8 +281,18 @@ def _weekly(spark: SparkSession, args: Namespace) -> DataFrame:
     return weekly.run_weekly_cycle(*paths, args.fraction, args.seed, args.max_brier)
 
 
+def _live_panel(spark: SparkSession, args: Namespace) -> LivePanel:
+    job = LivePanel(spark, args.store)
+    if args.log:
+        if job.log.table.exists():
+            raise ValueError(f"{args.store} already holds a log; resume without --log")
+        job.log.load(read_table(spark, args.log))
+    return job
+
+
 _STREAMS = {
-    "ingest": lambda spark, args: ExportIngestion(spark, args.store),
+    "ingest": lambda spark, args: ExportIngestion(spark, args.store, args.skip_refused),
+    "panel": _live_panel,
     "daily-baskets": lambda spark, args: DailyBaskets(spark, args.store),
     "household-features": lambda spark, args: HouseholdFeatures(spark, args.store),
     "weekly-flags": lambda spark, args: WeeklyFlags(spark, args.store, args.week_end),
@@ -293,7 +310,9 @@ _STREAMS = {
     _arg("--files-per-batch", "the size of a micro-batch", default=1000),
     _arg("--week-end", "any day on which a week ends", default=0),
     _arg("--model", "the folder of the saved model, for forecast and scoring"),
+    _arg("--log", "the till log that a new panel job starts from"),
     _MODEL_NAME,
+    _SKIP_REFUSED,
 )
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table current from the files that land in a folder; resumes after a stop."""
@@ -317,9 +336,14 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _spec(args: Namespace) -> PanelSpec:
-    return PanelSpec(
-        target=args.target, period_days=args.period_days, lags=args.lags, sliding=not args.fixed
-    )
+    return replace(_fixed_spec(args), sliding=not args.fixed)
+
+
+def _fixed_spec(args: Namespace) -> PanelSpec:
+    spec = PanelSpec(target=args.target, period_days=args.period_days, lags=args.lags)
+    if args.target != FIXED_WEEKS.target:
+        spec = replace(spec, flag_prefix=re.sub(r"\W+", "_", f"{args.target.lower()} week"))
+    return replace(spec, flag_prefix=args.flag_prefix or spec.flag_prefix)
 
 
 def _saved_model(spark: SparkSession, args: Namespace) -> LogisticModel:

@@ -1,7 +1,6 @@
 """Jobs that go all the way from a log or a panel to next period's probabilities."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,24 +52,23 @@ def forecast_from_log(
     """
     work_path = work_path or f"{output_path.rstrip('/')}_stages"
     stages = Stages(spark, work_path, [log_path], fraction, seed, spec)
-    read_log = partial(read_table, spark, log_path)
-    panel, model = train_in_stages(stages, read_log, spec, fraction, seed)
+    panel, model = train_in_stages(
+        stages, lambda: lag_panel(read_table(spark, log_path), spec), spec, fraction, seed
+    )
     forecast = forecast_next_period(panel, model, spec)
     return write_csv(forecast.select(spec.entity, "side", PROBABILITY), output_path)
 
 
 def train_in_stages(
-    stages: Stages, read_log: Callable[[], DataFrame], spec: PanelSpec, fraction: float, seed: int
+    stages: Stages, build: Callable[[], DataFrame], spec: PanelSpec, fraction: float, seed: int
 ) -> tuple[DataFrame, LogisticModel]:
-    """Run the stages ``panel``, ``split`` and ``model``.
+    """Run the stages ``panel``, which stores what ``build`` gives, ``split`` and ``model``.
 
     Returns the stored panel rows with their ``side``, and the model as loaded from its folder.
     """
     spark, formula = stages.spark, lags_and_activity(spec)
     with small_partitions(spark):
-        panel_path = stages.run(
-            "panel", lambda path: write_parquet(lag_panel(read_log(), spec), path)
-        )
+        panel_path = stages.run("panel", lambda path: write_parquet(build(), path))
 
     def write_split(path: str) -> None:
         panel = spark.read.parquet(panel_path)

@@ -7,10 +7,12 @@ from tillcast.operators.calendar import FIXED_WEEKS
 from tillcast.operators.scoring import forecast_next_period, score
 from tillcast.operators.split import DEFAULT_FRACTION, DEFAULT_SEED, TEST
 from tillcast.plans.forecasting import train_in_stages
-from tillcast.plans.maintenance import log_table, merge_feed
 from tillcast.plans.stages import Stages
+from tillcast.plans.stored_log import Store, StoredLog
+from tillcast.plans.stored_panel import PurchaseCounts
 from tillcast.plans.training import side_metrics
 from tillcast.schema import HOUSEHOLD
+from tillcast.sources import filesystem
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.tables import read_table, write_parquet
 
@@ -36,17 +38,17 @@ def run_weekly_cycle(
 ) -> DataFrame:
     """Merge a feed into the log, refresh the panel, retrain, evaluate and publish.
 
-    The log at ``log_path`` is never changed; the store keeps what the feeds of all cycles have made
-    of it. A restart skips the finished stages. The forecast is swapped in whole and last, so
-    readers keep the old one until then, and also if the test households' Brier score exceeds
-    ``max_brier``. Each cycle's panel, model and metrics stay under ``<store_path>/cycles``.
+    A cycle always works on the files now at ``log_path``, which it never changes, with the feeds
+    of all cycles applied. A restart skips the finished stages. The forecast is swapped in whole and
+    last, so readers keep the old one until then, and also if the test households' Brier score
+    exceeds ``max_brier``. Each cycle's panel, model and metrics stay under ``<store_path>/cycles``.
     """
-    log = log_table(spark, f"{store_path}/log", read_table(spark, log_path))
-    deliveries = Stages(spark, f"{store_path}/deliveries", [feed_path])
-    deliveries.run("merge", lambda _path: merge_feed(log, read_table(spark, feed_path)))
+    delivery = Stages(spark, f"{store_path}/deliveries", [feed_path])
+    delivery.run("messages", lambda path: write_parquet(read_table(spark, feed_path), path))
+    log = _merged_log(spark, log_path, store_path)
 
-    stages = Stages(spark, f"{store_path}/cycles", [log_path, log.path], fraction, seed)
-    panel, model = train_in_stages(stages, log.read, FIXED_WEEKS, fraction, seed)
+    stages = Stages(spark, f"{store_path}/cycles", [log.store.path], fraction, seed)
+    panel, model = train_in_stages(stages, log.summary.panel, FIXED_WEEKS, fraction, seed)
     metrics = side_metrics(score(panel, model))
     metrics_path = stages.run("metrics", lambda path: write_parquet(metrics, path))
     if max_brier is not None:
@@ -57,6 +59,18 @@ def run_weekly_cycle(
     return published.read()
 
 
+def _merged_log(spark: SparkSession, log_path: str, store_path: str) -> StoredLog:
+    """The stored copy of the source with every delivery in it. Other files start another copy."""
+    stages = Stages(spark, f"{store_path}/logs", [log_path])
+    store = Store(spark, f"{stages.folder}/tables")
+    log = StoredLog(store, PurchaseCounts(store, FIXED_WEEKS))
+    log.load(read_table(spark, log_path))
+    for name in filesystem.matching_names(spark, f"{store_path}/deliveries/*"):
+        if filesystem.is_complete(spark, kept := f"{store_path}/deliveries/{name}/messages"):
+            stages.run(f"merged/{name}", lambda _, kept=kept: log.merge(read_table(spark, kept)))
+    return log
+
+
 def _check_quality(metrics: DataFrame, max_brier: float) -> None:
     test = metrics.where(metrics.side == TEST).first()
     if test is None:

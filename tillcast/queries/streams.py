@@ -7,10 +7,10 @@ from tillcast.session import scratch_folder
 from tillcast.sources.replay import stream_exports, stream_table
 from tillcast.sources.tables import load, table_path
 from tillcast.streaming.baskets import DailyBaskets, HouseholdFeatures
+from tillcast.streaming.feeds import LivePanel, WeeklyFlags
 from tillcast.streaming.ingest import ExportIngestion
 from tillcast.streaming.running import run
 from tillcast.streaming.scoring import LiveForecast, ScoringMonitor
-from tillcast.streaming.weekly_flags import WeeklyFlags
 
 # The day on which the log was cut, so that the feed's weeks line up with the panel's.
 LOG_CUT_DAY = 704
@@ -40,6 +40,13 @@ def stream_weekly_egg_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(job, stream_table(spark, table_path(data_dir, "purchase_feed"), job.input_schema))
 
 
+def stream_changes_to_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lag panel once a stream has inserted, corrected and deleted lines of the log."""
+    job = LivePanel(spark, scratch_folder(spark, "live-panel"))
+    job.log.load(load(spark, data_dir, "purchase_lines"))
+    return run(job, stream_table(spark, table_path(data_dir, "purchase_changes"), job.input_schema))
+
+
 def stream_next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every household's next-week probability as of the last day in the stream of lines."""
     job = LiveForecast(spark, scratch_folder(spark, "live-forecast"), saved_model(spark, data_dir))

@@ -9,6 +9,7 @@ from tillcast.queries.shared_sql import (
     egg_days,
     flags,
     households,
+    lag_panel,
     scored,
 )
 from tillcast.schema import ACTIVITY, LAGS
@@ -37,6 +38,16 @@ STREAM_WEEKLY_EGG_FLAGS = f"""
     FROM {NEWEST_MESSAGES} WHERE household_key IS NOT NULL AND day_no IS NOT NULL
     GROUP BY ALL"""
 
+STREAM_CHANGES_TO_PANEL = f"""
+    WITH newest AS (
+        SELECT * FROM purchase_changes
+        QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY feed_offset DESC) = 1),
+    remaining AS MATERIALIZED (
+        SELECT * FROM purchase_lines WHERE line_id NOT IN (SELECT line_id FROM newest)
+        UNION ALL BY NAME
+        SELECT * FROM newest WHERE NOT deleted)
+    SELECT * FROM {lag_panel("remaining", "last_sale")}"""
+
 _LOG_ODDS = " + ".join(f"coalesce(m.{name}, 0) * r.{name}" for name in (*LAGS, ACTIVITY))
 
 STREAM_NEXT_WEEK_FORECAST = f"""

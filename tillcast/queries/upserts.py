@@ -3,54 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators.calendar import FIXED_WEEKS
-from tillcast.plans import maintenance
+from tillcast.plans.stored_forecasts import forecast_table, upsert_forecasts
+from tillcast.plans.stored_log import Store, StoredLog
+from tillcast.plans.stored_panel import StoredPanel
+from tillcast.plans.totals import StoredFeatures
 from tillcast.queries.scores import saved_model
 from tillcast.schema import OFFSET
-from tillcast.session import concurrently, scratch_folder
+from tillcast.session import scratch_folder
 from tillcast.sources.replay import in_batches
 from tillcast.sources.tables import load
 
 
 def merge_feed_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log after the feed's new, late and corrected lines have been upserted."""
-    lines = load(spark, data_dir, "purchase_lines")
-    log = maintenance.log_table(spark, scratch_folder(spark, "log"), lines)
-    maintenance.store_log(log)
+    log = StoredLog(Store(spark, scratch_folder(spark, "log")))
+    log.load(load(spark, data_dir, "purchase_lines"))
     for messages in in_batches(load(spark, data_dir, "purchase_feed"), OFFSET):
-        maintenance.merge_feed(log, messages)
-    return log.read().drop(OFFSET)
+        log.merge(messages)
+    return log.read()
 
 
 def upsert_household_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored household features after the feed has added, corrected and moved lines."""
-    folder = scratch_folder(spark, "features")
-    lines = load(spark, data_dir, "purchase_lines")
-    log = maintenance.log_table(spark, f"{folder}/log", lines, maintenance.FEATURE_INPUTS)
-    features = maintenance.feature_summary(spark, f"{folder}/features")
-    maintenance.load_summary(features, log)
+    store = Store(spark, scratch_folder(spark, "features"))
+    features = StoredFeatures(store)
+    log = StoredLog(store, features, features.columns)
+    log.load(load(spark, data_dir, "purchase_lines"))
     for messages in in_batches(load(spark, data_dir, "purchase_feed"), OFFSET):
-        maintenance.merge_feed(log, messages, [features])
-    return features.table.read()
+        log.merge(messages)
+    return features.read()
 
 
 def refresh_panel_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the stored panel that the feed inserts, updates or deletes."""
-    folder = scratch_folder(spark, "panel")
-    lines = load(spark, data_dir, "purchase_lines")
-    log = maintenance.log_table(spark, f"{folder}/log", lines, FIXED_WEEKS.log_columns)
-    panel = maintenance.panel_table(spark, f"{folder}/panel")
-    concurrently(
-        spark,
-        lambda: maintenance.load_panel(panel, lines),
-        lambda: maintenance.merge_feed(log, load(spark, data_dir, "purchase_feed")),
-    )
-    return maintenance.refresh_panel(panel, log.read())
+    store = Store(spark, scratch_folder(spark, "panel"))
+    panel = StoredPanel(store, FIXED_WEEKS)
+    log = StoredLog(store, panel, panel.columns)
+    log.load(load(spark, data_dir, "purchase_lines"))
+    return log.merge(load(spark, data_dir, "purchase_feed"))
 
 
 def upsert_weekly_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's newest stored forecast after the panel has come in over several batches."""
-    forecasts = maintenance.forecast_table(spark, scratch_folder(spark, "forecasts"))
+    forecasts = forecast_table(spark, scratch_folder(spark, "forecasts"))
     model = saved_model(spark, data_dir)
     for rows in in_batches(load(spark, data_dir, "household_weeks"), "row_id"):
-        maintenance.upsert_forecasts(forecasts, rows, model)
+        upsert_forecasts(forecasts, rows, model)
     return forecasts.read()

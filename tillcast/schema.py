@@ -1,6 +1,7 @@
 """Column names and table schemas of the till log and the weekly panel."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -13,6 +14,7 @@ from pyspark.sql.types import (
 HOUSEHOLD = "household_key"
 LINE = "line_id"
 OFFSET = "feed_offset"
+IS_DELETED = "deleted"
 WEEK = "week_of"
 LABEL = "egg_week0"
 LAGS = ("egg_week1", "egg_week2", "egg_week3")
@@ -45,6 +47,7 @@ EXPORT_TYPES: dict[str, DataType] = {
 }
 LINE_TYPES: dict[str, DataType] = {LINE: LongType(), **EXPORT_TYPES}
 FEED_TYPES: dict[str, DataType] = {OFFSET: LongType(), "received_day": IntegerType(), **LINE_TYPES}
+CHANGE_TYPES: dict[str, DataType] = {**FEED_TYPES, IS_DELETED: BooleanType()}
 PANEL_TYPES: dict[str, DataType] = {
     "row_id": LongType(),
     HOUSEHOLD: LongType(),
@@ -54,7 +57,7 @@ PANEL_TYPES: dict[str, DataType] = {
     **dict.fromkeys(DEMOGRAPHICS, StringType()),
     **dict.fromkeys(BASKET_AVERAGES, DoubleType()),
 }
-COLUMN_TYPES = {**FEED_TYPES, **PANEL_TYPES, TRIPS: LongType()}
+COLUMN_TYPES = {**CHANGE_TYPES, **PANEL_TYPES, TRIPS: LongType()}
 
 WEEK_LABEL_PREFIX = "Week of "
 
@@ -76,4 +79,5 @@ def struct_for(*columns: str) -> StructType:
 
 LINE_SCHEMA = struct_of(LINE_TYPES)
 FEED_SCHEMA = struct_of(FEED_TYPES)
+CHANGE_SCHEMA = struct_of(CHANGE_TYPES)
 PANEL_SCHEMA = struct_of(PANEL_TYPES)

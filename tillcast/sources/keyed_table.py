@@ -1,121 +1,189 @@
-"""A Parquet table that takes upserts and deletes at the cost of the changed rows only."""
+"""Parquet tables that take upserts and deletes at the cost of the key ranges that change.
 
-from collections.abc import Iterator, Sequence
+Every write goes to ``<store>/<version>/<table>-<kind>/from_key=<start of a key range>``. A version
+is written once and counts only when complete, so the tables of one store change together, readers
+always see them whole, and a writer can stop at any point. A store has one writer at a time.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.frames import local_frame
-from tillcast.operators.changes import DELETED, INSERTED, UPDATED
-from tillcast.operators.joins import broadcast_if_small
+from tillcast.frames import collect_bounded, local_frame
+from tillcast.functions.literals import constant
+from tillcast.operators.changes import DELETED, INSERTED, UPDATED, latest_per_key
+from tillcast.operators.joins import broadcast_if_small, with_keys_in
 from tillcast.sources import filesystem
 
 ACTION = "_action"
 
 _VERSION = "_version"
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+_RANGE = "from_key"
+_LEAST_KEY = -(2**63)
+# What a write holds: the whole table, the whole of some ranges, or changed rows.
+_SNAPSHOT, _COMPACTED, _CHANGES = "snapshot", "compacted", "changes"
+
+
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[int]:
+    """The next version of a store. What is written to it counts once the block has ended well."""
+    version = int(next(filesystem.matching_names(spark, f"{path}/[0-9]*"), 0)) + 1
+    yield version
+    filesystem.mark_complete(spark, f"{path}/{version:09d}")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per non-null key, stored as a snapshot followed by numbered folders of changed rows.
+    """The table ``name`` of the store at ``path``, with one row per non-null key.
 
-    Folders are written once and count only when complete, so readers always see a whole table and
-    a writer can stop at any point. There must be one writer at a time. After ``max_pending`` sets
-    of changes they are folded into a new snapshot. Until the first snapshot, the rows of
-    ``initial`` stand in for it; they are read where they lie.
+    With ``rows_per_range``, it is partitioned into ranges of its first key, a whole number. A range
+    with ``max_pending`` sets of changes is compacted, and split if it has grown. Methods that take
+    a ``version`` work within that open version; otherwise a write is a version of its own.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     schema: StructType
-    initial: DataFrame | None = None
+    name: str = "rows"
+    rows_per_range: int | None = None
     max_pending: int = 16
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._live_folders())
-
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later writes do not affect the returned frame."""
-        folders = self._live_folders()
-        rows = self._rows(folders)
-        if pending := [folder for folder in folders if folder.endswith(_CHANGES)]:
-            replacing = self._scan(pending).where(F.col(ACTION) != INSERTED)
-            later = broadcast_if_small(replacing.select(*self.keys, _VERSION)).alias("later")
+        return bool(self._live())
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it stands, unaffected by later writes. Only changed ranges are joined."""
+        settled, changed = [], []
+        for folders in self._live(version).values():
+            (changed if len(folders) > 1 else settled).append(folders)
+        rows = self._present(folder for (folder,) in settled)
+        if changed:
+            pending = self._scan(folder for _, *later in changed for folder in later)
+            replacing = pending.where(F.col(ACTION) != INSERTED).select(*self.keys, _VERSION)
             same_key = [F.col(f"row.{key}") == F.col(f"later.{key}") for key in self.keys]
-            is_later = F.col(f"later.{_VERSION}") > F.col(f"row.{_VERSION}")
-            rows = rows.alias("row").join(later, [*same_key, is_later], "left_anti")
+            outdated = [*same_key, F.col(f"later.{_VERSION}") > F.col(f"row.{_VERSION}")]
+            every = self._present(folder for folders in changed for folder in folders).alias("row")
+            latest = every.join(broadcast_if_small(replacing).alias("later"), outdated, "left_anti")
+            rows = rows.unionByName(latest)
         return rows.select(*self.schema.names)
 
     def read_all_versions(self) -> DataFrame:
-        """The current rows and those replaced since the last snapshot. This is a plain scan."""
-        return self._rows(self._live_folders()).select(*self.schema.names)
-
-    def replace(self, rows: DataFrame) -> None:
+        """The current rows and those replaced since the last compaction. This is a plain scan."""
+        folders = (folder for folders in self._live().values() for folder in folders)
+        return self._present(folders).select(*self.schema.names)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in ``wanted``. Only those keys' ranges are read."""
+        live = self._live()
+        if len(live) > 1:
+            starts = wanted.select(self._range_among(live)).distinct()
+            hit = {start for (start,) in collect_bounded(starts, len(live) + 1, "key ranges")}
+            live = {start: folders for start, folders in live.items() if start in hit}
+        stored = self._scan(folder for folders in live.values() for folder in folders)
+        versions = with_keys_in(stored, wanted, self.keys, mostly_new=True) if live else stored
+        current = latest_per_key(versions, self.keys, _VERSION).where(F.col(ACTION) != DELETED)
+        return current.select(*self.schema.names)
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows.withColumn(ACTION, F.lit(INSERTED)), _SNAPSHOT)
+        self._write_whole(rows, _SNAPSHOT, [_LEAST_KEY], version)
 
-    def upsert(self, changes: DataFrame, compact: bool = True) -> DataFrame:
-        """Insert or replace rows, at most one per key, and return them as stored.
+    def upsert(self, changes: DataFrame, version: int | None = None) -> DataFrame:
+        """Insert or replace rows, at most one per key, and return them with all their columns.
 
         In an optional ``_action`` column, ``deleted`` removes the key, and ``inserted`` promises
-        that the key is new, which spares readers the search for an older row.
+        that the key is new, which spares readers the search for an older row. Whoever opens a
+        ``version`` also calls ``compact_if_due`` after it.
         """
         if ACTION not in changes.columns:
             changes = changes.withColumn(ACTION, F.lit(UPDATED))
-        folder = self._write(changes, _CHANGES)
-        if compact:
+        written = self._write(changes, _CHANGES, list(self._live()) or [_LEAST_KEY], version)
+        if version is None:
             self.compact_if_due()
-        return self._scan([folder]).drop(_VERSION)
+        return written
 
     def compact_if_due(self) -> None:
-        """Write a new snapshot if too many sets of changes have piled up."""
-        if sum(folder.endswith(_CHANGES) for folder in self._live_folders()) >= self.max_pending:
-            self.replace(self.read())
+        """Rewrite the ranges in which too many sets of changes have piled up, and no others."""
+        due = {start: own for start, own in self._live().items() if len(own) > self.max_pending}
+        if due:
+            every = self._scan(folder for folders in due.values() for folder in folders)
+            rows = latest_per_key(every, self.keys, _VERSION).where(F.col(ACTION) != DELETED)
+            self._write_whole(rows, _COMPACTED, list(due), None)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to expire."""
-        live = self._live_folders()
-        return [f"{self.path}/{name}" for name in self._folders() if live and name < live[0]]
-
-    @property
-    def _stored_schema(self) -> StructType:
-        return StructType([*self.schema, *StructType.fromDDL(f"{ACTION} string, {_VERSION} int")])
-
-    def _folders(self) -> Iterator[str]:
-        return filesystem.matching_names(self.spark, f"{self.path}/[0-9]*-*")
-
-    def _live_folders(self) -> list[str]:
-        """The newest complete snapshot and the complete changes after it, oldest first."""
-        live = []
-        for folder in self._folders():
-            if filesystem.is_complete(self.spark, f"{self.path}/{folder}"):
-                live.append(folder)
-                if folder.endswith(_SNAPSHOT):
-                    break
-        return live[::-1]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], self._stored_schema)
-        paths = (f"{self.path}/{folder}" for folder in folders)
-        return self.spark.read.schema(self._stored_schema).parquet(*paths)
-
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        rows = self._scan(folders).where(F.col(ACTION) != DELETED).drop(ACTION)
-        if self.initial is None or (folders and folders[0].endswith(_SNAPSHOT)):
-            return rows
-        return rows.unionByName(self.initial.to(self.schema).withColumn(_VERSION, F.lit(0)))
-
-    def _write(self, rows: DataFrame, kind: str) -> str:
-        version = int(next(self._folders(), "0").partition("-")[0]) + 1
-        folder = f"{version:09d}-{kind}"
-        stamped = rows.select(*self.schema.names, ACTION, F.lit(version).alias(_VERSION))
-        stamped.to(self._stored_schema).write.parquet(f"{self.path}/{folder}")
-        filesystem.mark_complete(self.spark, f"{self.path}/{folder}")
-        return folder
+        live = {folder for folders in self._live().values() for folder in folders}
+        return [folder for folder in self._folders() if folder not in live]
+
+    def _folders(self, version: int | None = None) -> list[str]:
+        """The range folders of all complete versions and of the open one, oldest first."""
+        markers = f"{self.path}/[0-9]*/{filesystem.SUCCESS_MARKER}"
+        whole = {int(path.split("/")[-2]) for path in filesystem.matching_paths(self.spark, markers)}
+        found = filesystem.matching_paths(self.spark, f"{self.path}/[0-9]*/{self.name}-*/*=*")
+        return [path for path in found if (n := int(path.split("/")[-3])) in whole or n == version]
+
+    def _live(self, version: int | None = None) -> dict[int, list[str]]:
+        """By the start of each range, the folders that make it up, oldest first."""
+        live, snapshot = defaultdict(list), None
+        for folder in self._folders(version):
+            write, _, start = folder.rpartition(f"/{_RANGE}=")
+            if write.endswith(_SNAPSHOT) and write != snapshot:
+                live, snapshot = defaultdict(list), write
+            elif write.endswith(_COMPACTED):
+                live.pop(int(start), None)
+            live[int(start)].append(folder)
+        return live
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        schema = StructType([*self.schema, *StructType.fromDDL(f"{ACTION} string, {_VERSION} int")])
+        if paths := list(folders):
+            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return local_frame(self.spark, [], schema)
+
+    def _present(self, folders: Iterable[str]) -> DataFrame:
+        return self._scan(folders).where(F.col(ACTION) != DELETED)
+
+    def _range_among(self, starts: Iterable[int]) -> Column:
+        """The greatest of ``starts`` that is not above a row's first key, by binary search."""
+        ordered = sorted(starts)
+        if len(ordered) == 1:
+            return F.lit(ordered[0])
+        bounds, key = constant(ordered, "array<bigint>"), F.col(self.keys[0])
+        steps = [2**power for power in reversed(range(len(ordered).bit_length()))]
+        return F.aggregate(
+            constant(steps, "array<int>"),
+            F.lit(0),
+            lambda at, step: F.when(F.get(bounds, at + step) <= key, at + step).otherwise(at),
+            lambda at: bounds[at],
+        )
+
+    def _write_whole(self, rows: DataFrame, kind: str, starts: list[int], version: int | None):
+        """Write all rows of some ranges, cutting new ranges at quantiles where they are many."""
+        if self.rows_per_range and (parts := ceil(rows.count() / self.rows_per_range)) > len(starts):
+            shares = constant([part / parts for part in range(1, parts)], "array<double>")
+            (cuts,) = rows.agg(F.percentile_approx(self.keys[0], shares, 100 * parts)).first()
+            starts = list({*starts, *cuts})
+        whole = rows.select(*self.schema.names, F.lit(INSERTED).alias(ACTION))
+        self._write(whole, kind, starts, version)
+
+    def _write(self, rows: DataFrame, kind: str, starts: list[int], version: int | None):
+        with nullcontext(version) if version else new_version(self.spark, self.path) as number:
+            folder = f"{self.path}/{number:09d}/{self.name}-{kind}"
+            typed = {field.name: F.col(field.name).cast(field.dataType) for field in self.schema}
+            start = self._range_among(starts).cast("bigint")
+            placed = rows.withColumns({**typed, _VERSION: F.lit(number), _RANGE: start})
+            gathered = placed.hint("rebalance", _RANGE) if len(starts) > 1 else placed
+            gathered.write.partitionBy(_RANGE).parquet(folder)
+            if kind != _CHANGES:
+                # A range that has become empty must still supersede its older folders.
+                for start in starts:
+                    filesystem.make_folder(self.spark, f"{folder}/{_RANGE}={start}")
+        return self.spark.read.schema(placed.schema).parquet(folder).drop(_VERSION, _RANGE)
