@@ -52,20 +52,26 @@ def area_under_roc(rows: DataFrame, models: Mapping[str, LogisticModel]) -> Data
 def gains(rows: DataFrame, models: Mapping[str, LogisticModel], tiers: int = 10) -> DataFrame:
     """The purchases that a campaign reaches, tier by tier from the highest scores down.
 
-    Tiers are equally large, except that equal scores stay in the tier where they begin. ``lift`` is
-    a tier's purchase rate over the overall rate.
+    Tiers differ in size by at most one row. Rows with equal scores that span several tiers share
+    their purchases among them in proportion, as a random order would on average. ``lift`` is a
+    tier's purchase rate over the overall rate.
     """
-    tier = F.expr(f"cast({tiers} * n_rows_before div n_rows_total AS int) + 1").alias("tier")
+    tier_start = F.expr(f"(tier - 1) * n_rows_total div {tiers}")
+    tier_end = F.expr(f"tier * n_rows_total div {tiers}")
+    start, end = F.col("n_rows_before"), F.col("n_rows_before") + F.col("n_rows")
+    in_tier = F.least(end, tier_end) - F.greatest(start, tier_start)
     whole = Window.partitionBy("model_name")
     purchases = F.sum("n_purchases").over(whole)
     overall_rate = purchases / F.sum("n_rows").over(whole)
     reached = F.sum("n_purchases").over(whole.orderBy("tier"))
     return (
         _score_levels(rows, models)
-        .groupBy("model_name", tier)
+        .withColumn("tier", F.explode(F.sequence(F.lit(1), F.lit(tiers))))
+        .where(in_tier > 0)
+        .groupBy("model_name", "tier")
         .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_purchases").alias("n_purchases"),
+            F.sum(in_tier).alias("n_rows"),
+            F.sum(in_tier / F.col("n_rows") * F.col("n_purchases")).alias("n_purchases"),
             F.min(PROBABILITY).alias("min_probability"),
         )
         .withColumn("lift", F.try_divide(F.col("n_purchases") / F.col("n_rows"), overall_rate))

@@ -103,13 +103,14 @@ RANKING_QUALITY = f"""
     GROUP BY model_name"""
 
 CAMPAIGN_GAINS = f"""
-    SELECT model_name, tier, count(*) AS n_rows, count(*) FILTER (egg_week0 = 1) AS n_purchases,
-           min(p) AS min_probability, avg(egg_week0) / nullif(max(overall_rate), 0) AS lift,
-           max(reached / nullif(purchases, 0)) AS share_reached
+    SELECT model_name, tier, count(*) AS n_rows, sum(expected) AS n_purchases,
+           min(p) AS min_probability, avg(expected) / nullif(max(overall_rate), 0) AS lift,
+           sum(sum(expected)) OVER (PARTITION BY model_name ORDER BY tier)
+               / nullif(max(purchases), 0) AS share_reached
     FROM (
-        SELECT model_name, p, egg_week0, avg(egg_week0) OVER whole AS overall_rate,
-               sum(egg_week0) OVER whole AS purchases, sum(egg_week0) OVER best_first AS reached,
-               CAST(10 * (rank() OVER best_first - 1) // count(*) OVER whole AS INTEGER) + 1 AS tier
+        SELECT model_name, p, avg(egg_week0) OVER (PARTITION BY model_name, p) AS expected,
+               avg(egg_week0) OVER whole AS overall_rate, sum(egg_week0) OVER whole AS purchases,
+               CAST(ceil(10 * row_number() OVER best_first / count(*) OVER whole) AS INT) AS tier
         FROM {_RANKABLE}
         WINDOW whole AS (PARTITION BY model_name),
                best_first AS (PARTITION BY model_name ORDER BY p DESC))
