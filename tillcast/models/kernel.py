@@ -2,9 +2,9 @@
 
 Training rows are summed into the nodes of a lattice: flags and whole numbers are nodes as they
 are, and a fractional value is shared between its two neighbouring nodes. The lattice is cut into
-tiles, and each tile receives the nodes within reach of it. As the kernel is a product over
-predictors, a task smooths its tile one predictor at a time. A tile's size depends on the bandwidths
-alone, however many rows there are and however many of them are equal.
+tiles along one axis and into thin slabs along the others. A group sums what one slab's nodes give
+to one tile's points, one predictor at a time, as the kernel is a product over predictors. Its size
+depends on the bandwidths alone, however many rows there are and however many of them are equal.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -34,7 +34,9 @@ _REACH = 13
 _NODES_PER_BANDWIDTH = 20
 # At that accuracy rows can be left out sooner: 1e14 of them weigh under 0.001 at this distance.
 _SHARED_REACH = 9
-_TILE_NODES = 512
+# The width of a tile on the first axis that is not a flag, and of a slab on each further one.
+_TILE_NODES = 256
+_SLAB_NODES = 32
 
 # Bandwidths and a shift of the point, both per predictor and in units of nodes.
 _Probe = tuple[Sequence[float], Sequence[int]]
@@ -210,9 +212,12 @@ def _kernel_sums(
     tiles = []
     for index, (name, axis) in enumerate(zip(lattice.predictors, axes)):
         if name not in lattice.flags:
+            # Nodes go to every tile within reach, and points to every slab within reach.
+            travels = F.col("_is_point") == bool(tiles)
+            width = _SLAB_NODES if tiles else _TILE_NODES
             widest = max(widths[index] for widths, _ in probes)
-            reach = F.when(F.col("_is_point"), 0.0).otherwise(lattice.reach * widest + 1)
-            first, last = (F.floor((F.col(axis) + end) / _TILE_NODES) for end in (-reach, reach))
+            reach = F.when(travels, lattice.reach * widest + 1).otherwise(0.0)
+            first, last = (F.floor((F.col(axis) + end) / width) for end in (-reach, reach))
             tiles.append(f"_tile_{name}")
             members = members.withColumn(tiles[-1], F.explode(F.sequence(first, last)))
 
@@ -227,7 +232,13 @@ def _kernel_sums(
             result = result.append_column(name, lists)
         return result
 
-    return members.groupBy(*tiles).applyInArrow(smooth_tile, schema)
+    def over_slabs(name: str) -> Column:
+        return F.array(*(F.sum(F.col(name)[index]) for index in range(len(probes)))).alias(name)
+
+    smoothed = members.groupBy(*tiles).applyInArrow(smooth_tile, schema)
+    if len(tiles) < 2:
+        return smoothed
+    return smoothed.groupBy(*point_columns).agg(over_slabs("_weights"), over_slabs("_masses"))
 
 
 def _smooth(
