@@ -308,3 +308,24 @@ def test_model_selection_report_holds_the_figures_of_the_single_queries(data, ex
         ),
     }
     assert {key: figures[key] for key in known} == pytest.approx(known)
+
+
+def test_train_and_score_text_factors(data, expected):
+    terms = [*FINAL, "age_desc", "homeowner_desc", "household_size_desc"]
+    scores = slow.fit(expected.train, terms).predict(expected.test)
+    conditions = [expected.test[terms].isna().any(axis=1), scores.isna()]
+    status = np.select(conditions, ["incomplete", "unseen_level"], "scored")
+    scored = expected.test.assign(status=status, p=scores)
+    rows = records(scored, "row_id", "household_key", "status", "p")
+    assert_same_rows(data.result("train_and_score_text_factors").rows, rows, TOLERANCE)
+
+
+def test_purchase_rate_levers(data, expected):
+    newest = slow.roll(expected.panel).sort_values("row_id")
+    kept = newest.drop_duplicates("household_key", keep="last").dropna(subset=FINAL)
+    rows = []
+    for term in FINAL:
+        low = 0 if term in LAGS else kept[term]
+        rates = [expected.final.predict(kept.assign(**{term: low + up})).mean() for up in (0, 1)]
+        rows.append((term, len(kept), *rates, rates[1] - rates[0]))
+    assert_same_rows(data.result("purchase_rate_levers").rows, rows, TOLERANCE)

@@ -1,5 +1,7 @@
 """What the jobs write, and how the long ones resume."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +95,26 @@ def test_training_fails_on_a_bad_formula(spark, panel_path, tmp_path, text, stan
     assert not (tmp_path / "model").exists()
 
 
+def test_training_on_no_complete_row_saves_no_model(spark, data, tmp_path):
+    (tmp_path / "formula.txt").write_text("egg_week0 ~ line_count")
+    paths = f"{tmp_path}/formula.txt", f"{tmp_path}/panel", f"{tmp_path}/model"
+    write_parquet(data.table("household_weeks").where("line_count IS NULL"), paths[1])
+    with pytest.raises(ValueError, match="has 0 rows"):
+        training.train_model(spark, *paths)
+    assert not (tmp_path / "model").exists()
+
+
+@pytest.mark.parametrize("write", [write_csv, write_parquet])
+def test_column_types_decide_which_terms_are_factors(spark, tmp_path, write):
+    (tmp_path / "formula.txt").write_text("bought ~ store + visits")
+    paths = f"{tmp_path}/formula.txt", f"{tmp_path}/panel", f"{tmp_path}/model"
+    columns = "int(id % 3 = 0) AS bought", "elt(int(id % 2) + 1, '1', '5+') AS store", "id AS visits"
+    write(spark.range(60).selectExpr(*columns), paths[1])
+    training.train_model(spark, *paths)
+    model = load_model(spark, paths[2])
+    assert (list(model.weights), sorted(model.level_weights["store"])) == (["visits"], ["1", "5+"])
+
+
 def test_a_reloaded_model_with_factors_gives_the_same_scores(spark, data, out):
     panel = data.table("household_weeks")
     formula = Formula.from_text("egg_week0 ~ line_count + factor(household_size_desc)")
@@ -176,3 +198,14 @@ def test_weekly_cycles_keep_the_old_forecast_until_a_good_one_is_ready(spark, da
     finished = file_times(out)
     weekly.run_weekly_cycle(spark, log_path, f"{out}-feed1", out)
     assert file_times(out) == finished
+
+
+@pytest.mark.parametrize("max_pending", [1, 16], ids=["compacted", "pending"])
+def test_a_grown_source_reaches_the_next_cycle(spark, data, out, monkeypatch, max_pending):
+    monkeypatch.setattr(weekly, "Store", partial(weekly.Store, max_pending=max_pending))
+    lines, feed = data.table("purchase_lines"), data.table("purchase_feed")
+    for half in (0, 1):
+        lines.where(F.col("line_id") % 2 == half).write.mode("append").parquet(f"{out}-log")
+        write_parquet(feed.where(F.pmod("feed_offset", 2) == half), f"{out}-feed")
+        forecast = weekly.run_weekly_cycle(spark, f"{out}-log", f"{out}-feed", out)
+    assert_same_rows(forecast.collect(), data.result("weekly_retrain_and_publish").rows)

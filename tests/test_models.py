@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 
@@ -15,6 +16,7 @@ from tillcast.models import cells, newton
 from tillcast.models.design import design_matrix, feature_names
 from tillcast.models.formula import FINAL, Formula, FormulaError
 from tillcast.models.kernel import kernel_estimates
+from tillcast.models.per_commodity import CommodityModels
 from tillcast.models.stepwise import select_terms
 from tillcast.models.training import TrainingSet, fit_logistic
 from tillcast.models.trees import Boosting, fit_boosted_trees
@@ -47,11 +49,20 @@ def test_a_malformed_formula_is_refused(text):
         Formula.from_text(text)
 
 
-def test_a_formula_over_any_columns_can_make_a_factor_of_a_number():
-    formula = Formula.over_columns("y ~ x + factor(week)", ["week", "x", "y"])
-    assert formula == Formula(("x", "week"), frozenset({"week"}), "y")
+def test_text_columns_are_factors_and_numbers_can_be_made_so():
+    columns = [("week", "int"), ("x", "double"), ("y", "int"), ("store", "string")]
+    formula = Formula.over_columns("y ~ x + factor(week) + store + factor(store)", columns)
+    assert formula == Formula(("x", "week", "store"), frozenset({"week", "store"}), "y")
     with pytest.raises(FormulaError):
-        Formula.over_columns("y ~ y", ["x", "y"])
+        Formula.over_columns("y ~ y", columns)
+
+
+def test_an_unfinished_fit_is_never_returned(spark, data, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_STEPS", 1)
+    with pytest.raises(newton.ConvergenceError):
+        fit_logistic(spark.createDataFrame(sample()), Formula(("a", "b")))
+    with pytest.raises(PythonException, match="did not converge"):
+        CommodityModels.fit(data.table("purchase_lines")).coefficients().collect()
 
 
 def test_the_design_names_its_features_and_drops_each_first_level(spark):
@@ -176,6 +187,12 @@ def test_each_tree_is_a_damped_newton_step_and_nulls_get_a_leaf(spark):
         assert scores[x] == pytest.approx(chance)
 
 
+def test_trees_do_not_draw_from_rows_without_a_key(spark):
+    frame = local_frame(spark, [(0, 1)], "x int, egg_week0 int")
+    with pytest.raises(ValueError, match="missing columns"):
+        fit_boosted_trees(frame, predictors=["x"])
+
+
 def test_each_tree_draws_other_rows_whatever_the_partitioning(data):
     def scores(rows, **settings):
         model = fit_boosted_trees(rows, Boosting(**settings), slow.LAGS)

@@ -1,5 +1,7 @@
 """Scalar arithmetic for scores and reports."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def logistic(log_odds: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-log_odds))
 
 
+def finite(value: Column) -> Column:
+    """An overflow as the nearest finite number, so that opposite ones do not add up to NaN."""
+    return F.signum(value) * F.least(F.abs(value), F.lit(sys.float_info.max))
+
+
 def classify(probability: Column, threshold: float = DEFAULT_THRESHOLD) -> Column:
     """1 from the threshold up, 0 below it, and null for a missing probability."""
     return (probability >= threshold).cast("int")

@@ -15,8 +15,10 @@ from tillcast.models.formula import Formula
 from tillcast.models.newton import Block
 from tillcast.session import checkpoint
 
-# Partial sums are added up in a tree, so that no task and no collect receives more than this many.
+# Partial sums are added up in a tree, so that no task and no collect receives more than this many,
+# and fewer where they would exceed this size.
 FAN_IN = 64
+_GATHERED_BYTES = 256 * 1024 * 1024
 
 # Turns a block and the parts of its cells into the arrays to add up.
 BlockSums = Callable[[Block, np.ndarray], Iterable[np.ndarray]]
@@ -73,8 +75,9 @@ class Cells:
 
         sums = self._blocks.select("block").mapInArrow(sum_blocks, _SUMS_SCHEMA)
         partitions = self._partitions
-        while partitions > FAN_IN:
-            partitions = ceil(partitions / FAN_IN)
+        fan_in = min(FAN_IN, max(2, _GATHERED_BYTES // (8 * length)))
+        while partitions > fan_in:
+            partitions = ceil(partitions / fan_in)
             sums = sums.repartition(partitions).mapInArrow(sum_sums, _SUMS_SCHEMA)
         total = sum((np.frombuffer(row.sums) for row in sums.collect()), np.zeros(length))
         pieces = np.split(total, np.cumsum(sizes)[:-1])

@@ -32,12 +32,16 @@ class Formula:
         numeric: Sequence[str] = NUMERIC_PREDICTORS,
         categorical: Sequence[str] = DEMOGRAPHICS,
         label: str = LABEL,
+        textual: Sequence[str] = (),
     ) -> "Formula":
-        """Check ``text`` against the columns on offer. White space and repeats do not count."""
+        """Check ``text`` against the columns on offer. White space and repeats do not count.
+
+        A ``categorical`` column must stand in ``factor()``, unless it is among the ``textual``.
+        """
         left, tilde, right = _without_spaces(text).partition("~")
         if left != label or not tilde:
             raise FormulaError(f"a formula must begin with '{label} ~'")
-        as_factors = {f"factor({name})": name for name in categorical}
+        as_factors = {f"factor({name})": name for name in categorical} | {n: n for n in textual}
         written = right.split("+")
         if unknown := [term for term in written if term not in numeric and term not in as_factors]:
             raise FormulaError(f"unknown or empty terms: {unknown}")
@@ -46,13 +50,13 @@ class Formula:
         return cls(tuple(terms), factors, label)
 
     @classmethod
-    def over_columns(cls, text: str | None, columns: Sequence[str]) -> "Formula":
-        """Like ``from_text``, but any of a panel's ``columns`` may be the label or a term."""
-        label = _without_spaces(text).partition("~")[0]
-        if label not in columns:
+    def over_columns(cls, text: str | None, columns: Iterable[tuple[str, str]]) -> "Formula":
+        """Like ``from_text``, over a panel's ``dtypes``. Text columns are factors by themselves."""
+        label, types = _without_spaces(text).partition("~")[0], dict(columns)
+        if types.pop(label, None) is None:
             raise FormulaError("a formula must begin with a column of the panel and '~'")
-        others = [name for name in columns if name != label]
-        return cls.from_text(text, [n for n in others if n not in DEMOGRAPHICS], others, label)
+        textual = [name for name, kind in types.items() if kind == "string"]
+        return cls.from_text(text, list(types), list(types), label, textual)
 
     @property
     def numeric_terms(self) -> list[str]:

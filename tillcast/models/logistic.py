@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.frames import local_frame
 from tillcast.functions.literals import constant
-from tillcast.functions.numeric import logistic
+from tillcast.functions.numeric import finite, logistic
 from tillcast.models.formula import Formula
 
 
@@ -38,7 +38,7 @@ class LogisticModel:
         """A row's score; null if a term is null or has a level that the model does not know."""
         log_odds = F.lit(self.intercept)
         for column, weight in self.weights.items():
-            log_odds += F.col(column) * weight
+            log_odds += finite(F.col(column) * weight)
         for column, weights in self.level_weights.items():
             known = constant(dict(weights), "map<string, double>")
             log_odds += F.try_element_at(known, F.col(column).cast("string"))

@@ -23,6 +23,10 @@ _SETBACKS_BEFORE_RESTART = 3
 _UNCHECKED_STEP = 1e-3
 
 
+class ConvergenceError(ValueError):
+    """A fit has not reached the maximum of its likelihood."""
+
+
 class Block(NamedTuple):
     """Predictor rows ``x``, each seen ``trials`` times, ``events`` of them with label 1."""
 
@@ -89,6 +93,12 @@ class Search:
         """Whether the search has converged or run out of steps."""
         return self.converged or self._steps >= MAX_STEPS
 
+    def solution(self, subject: object) -> np.ndarray:
+        """The coefficients at the maximum. A search that ran out of steps has none to give."""
+        if not self.converged:
+            raise ConvergenceError(f"the fit of {subject} did not converge in {MAX_STEPS} steps")
+        return self.beta
+
     def advance(self, found: Moments) -> None:
         """Step on from ``beta`` if it was an improvement, else go half of the way back."""
         to_beat = np.inf if self.best is None else self.best.deviance * (1 + _DEVIANCE_NOISE)
@@ -132,8 +142,8 @@ class Search:
         return step
 
 
-def fit_block(block: Block, ridge: float = 0.0) -> np.ndarray:
-    """The coefficients that fit one block best, optionally shrunk towards 0."""
+def fit_block(block: Block, ridge: float = 0.0) -> Search:
+    """The ended search for the coefficients of one block, optionally shrunk towards 0."""
     penalty = ridge * np.eye(block.x.shape[1])
     search = Search(np.zeros(len(penalty)))
     while not search.done:
@@ -141,7 +151,7 @@ def fit_block(block: Block, ridge: float = 0.0) -> np.ndarray:
         pull = penalty @ search.beta
         deviance += pull @ search.beta
         search.advance(Moments(n_rows, deviance, score - pull, information + penalty))
-    return search.beta
+    return search
 
 
 def independent_columns(gram: np.ndarray) -> list[int]:

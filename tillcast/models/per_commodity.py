@@ -20,7 +20,7 @@ from tillcast.models.design import INTERCEPT
 from tillcast.models.newton import Block, fit_block
 from tillcast.operators.calendar import Calendar, PanelSpec
 from tillcast.operators.commodities import commodity_histories
-from tillcast.operators.joins import lookup_join
+from tillcast.operators.joins import broadcast_if_small, lookup_join
 from tillcast.operators.panel import roll_forward
 from tillcast.schema import ACTIVITY
 from tillcast.session import checkpoint, materialize
@@ -38,7 +38,7 @@ class CommodityModels:
     calendar: Calendar
     histories: DataFrame
     households: DataFrame
-    activity_levels: list[int]
+    activity_levels: DataFrame
     fits: DataFrame
 
     @classmethod
@@ -47,11 +47,11 @@ class CommodityModels:
         calendar = Calendar.of_log(lines, spec)
         pairs = materialize(commodity_histories(lines.where(complete(spec.entity)), calendar))
         households = checkpoint(pairs.groupBy(spec.entity).agg(F.sum(ACTIVITY).alias(ACTIVITY)))
-        levels = households.groupBy(ACTIVITY).count()
+        levels = checkpoint(households.groupBy(ACTIVITY).count())
         sizes = dict(sorted(collect_bounded(levels, MAX_ACTIVITY_LEVELS, "distinct line counts")))
         histories = lookup_join(pairs.drop(ACTIVITY), households, [spec.entity])
         fits = _fit_each(_buyer_cells(histories, calendar), calendar, sizes)
-        return cls(calendar, histories, households, list(sizes), fits)
+        return cls(calendar, histories, households, levels.select(ACTIVITY), fits)
 
     def coefficients(self) -> DataFrame:
         """One row per commodity and term, with the commodity's number of positive labels."""
@@ -88,7 +88,7 @@ class CommodityModels:
         lowered = recent.where(F.col("lift") < 0).groupBy(spec.entity).count()
         last_place = top + (lowered.agg(F.max("count")).first()[0] or 0)
         rankings = (
-            fits.withColumn(ACTIVITY, F.explode(constant(self.activity_levels, "array<bigint>")))
+            _contenders(fits, self.activity_levels, last_place)
             .select(ACTIVITY, spec.category, without_purchases.alias("log_odds"))
             .withColumn("place", rank_within(ACTIVITY))
             .where(F.col("place") <= last_place)
@@ -107,6 +107,29 @@ class CommodityModels:
         )
 
 
+def _contenders(fits: DataFrame, levels: DataFrame, places: int) -> DataFrame:
+    """Each line count with the models that may be among its best ``places`` without purchases.
+
+    Line counts fall into at most 64 bands by their binary digits. Within a band a model's score
+    lies between those at the two ends, so a model is out if enough others are always above it.
+    """
+    banded = levels.withColumn("band", F.length(F.bin(ACTIVITY)))
+    extents = banded.groupBy("band").agg(F.min(ACTIVITY).alias("low"), F.max(ACTIVITY).alias("high"))
+    bands = [row.asDict() for row in collect_bounded(extents, 64, "bands of line counts")]
+    weights = F.col("weights")
+    at_ends = [weights[0] + F.element_at(weights, -1) * F.col(end) for end in ("low", "high")]
+    ranged = fits.select(
+        "*", F.inline(constant(bands, "array<struct<band int, low long, high long>>"))
+    ).select(*fits.columns, "band", F.least(*at_ends).alias("worst"), F.greatest(*at_ends).alias("best"))
+
+    place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("worst")))
+    leaders = ranged.withColumn("place", place).where(F.col("place") <= places)
+    bars = leaders.groupBy("band").agg(F.min("worst").alias("bar"))
+    contending = ranged.join(F.broadcast(bars), "band").where(F.col("best") >= F.col("bar"))
+    models = broadcast_if_small(checkpoint(contending.select(*fits.columns, "band")))
+    return banded.repartition(ACTIVITY).join(models, "band")
+
+
 def _buyer_cells(histories: DataFrame, calendar: Calendar) -> DataFrame:
     """The weeks of each commodity's buyers, and those with a purchase, by lags and line count."""
     spec = calendar.spec
@@ -151,8 +174,9 @@ def _fit_each(buyer_cells: DataFrame, calendar: Calendar, sizes: dict[int, int])
             np.append(trials, rows_per_level - seen),
             np.append(events, zeros),
         )
-        fitted = [[cells[category][0].as_py()], [fit_block(block).tolist()], [int(events.sum())]]
-        return pa.table(fitted, schema=result_schema)
+        commodity = cells[category][0].as_py()
+        weights = fit_block(block).solution(repr(commodity)).tolist()
+        return pa.table([[commodity], [weights], [int(events.sum())]], schema=result_schema)
 
     columns = f"{category} string, weights array<double>, n_positive bigint"
     return buyer_cells.groupBy(category).applyInArrow(fit_commodity, columns)

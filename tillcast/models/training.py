@@ -2,13 +2,12 @@
 
 Each Newton step is one pass over the training cells that serves every model being fitted, so all
 candidates of a stepwise search or all folds of a validation share their passes. Only sums of model
-size are collected.
+size are collected. A fit that does not converge raises ``ConvergenceError``.
 
 MLlib's GLM fits one model per series of passes, takes undamped steps that diverge on households
 with extreme activity, and does not identify aliased columns, which the AIC depends on.
 """
 
-import logging
 from collections.abc import Collection, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -32,8 +31,6 @@ from tillcast.models.newton import (
 # Keeps a pilot fit finite when a rare level has only one label within its block.
 _PILOT_RIDGE = 0.01
 
-_log = logging.getLogger(__name__)
-
 
 class Request(NamedTuple):
     """A model to fit: some of the training set's terms, on some of its parts or on all rows."""
@@ -112,10 +109,8 @@ class TrainingSet:
         return [Moments(*sums[start : start + 4]) for start in range(0, len(sums), 4)]
 
     def _describe(self, formula: Formula, columns: list[int], search: Search) -> LogisticFit:
-        if not search.converged:
-            _log.warning("the fit of %s did not converge", formula)
+        estimates = dict(zip(columns, search.solution(formula).tolist()))
         covariance = solve(search.best.information, np.eye(len(columns)))
-        estimates = dict(zip(columns, search.beta.tolist()))
         errors = dict(zip(columns, np.sqrt(np.abs(np.diag(covariance))).tolist()))
         weights, level_weights = {}, {factor: {} for factor in formula.factor_terms}
         for index, (column, level) in enumerate(self._features[1:], start=1):
@@ -142,7 +137,7 @@ def _pilot_sums(block: Block, _part: np.ndarray) -> list[np.ndarray]:
 
     Pooled, the quadratics start the exact search so close to its end that it needs few passes.
     """
-    beta = fit_block(block, _PILOT_RIDGE)
+    beta = fit_block(block, _PILOT_RIDGE).beta
     found = moments(block, beta)
     return [block.x.T @ block.x, found.information, found.information @ beta + found.score]
 

@@ -16,11 +16,12 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.frames import require_columns
 from tillcast.functions.literals import constant
 from tillcast.functions.numeric import logistic
 from tillcast.functions.predicates import complete
 from tillcast.operators.split import DEFAULT_SEED
-from tillcast.schema import LABEL, NUMERIC_PREDICTORS
+from tillcast.schema import HOUSEHOLD, LABEL, NUMERIC_PREDICTORS, WEEK
 from tillcast.session import checkpoint
 
 _QUANTILE_ACCURACY = 1_000
@@ -68,13 +69,21 @@ def fit_boosted_trees(
     settings: Boosting = Boosting(),
     predictors: Sequence[str] = NUMERIC_PREDICTORS,
     label: str = LABEL,
+    row_key: Sequence[str] = (),
 ) -> BoostedTrees:
-    """Boost trees under logistic loss on the labelled rows, each tree on its own draw of them."""
+    """Boost trees under logistic loss on the labelled rows, each tree on its own draw of them.
+
+    Rows are drawn by ``row_key``, by default ``row_id`` or else household and week. Without a key,
+    all rows with equal values would be drawn or left out together.
+    """
+    row_key = row_key or (["row_id"] if "row_id" in rows.columns else [HOUSEHOLD, WEEK])
+    if settings.rows_per_tree < 1:
+        require_columns(rows, row_key)
     labelled = rows.where(complete(label))
     binner = _quantile_binner(labelled, predictors, settings.bins)
     counts = []
     for number in range(settings.trees):
-        drawn = _is_drawn(rows, number, settings)
+        drawn = _is_drawn(row_key, number, settings)
         counts.append(F.count_if(drawn).alias(f"_trials{number}"))
         counts.append(F.count_if(drawn & (F.col(label) == 1)).alias(f"_events{number}"))
     cells = checkpoint(binner.transform(labelled).groupBy(*binner.getOutputCols()).agg(*counts))
@@ -98,10 +107,11 @@ def _quantile_binner(rows: DataFrame, predictors: Sequence[str], bins: int) -> B
     )
 
 
-def _is_drawn(rows: DataFrame, tree_number: int, settings: Boosting) -> Column:
+def _is_drawn(row_key: Sequence[str], tree_number: int, settings: Boosting) -> Column:
     """Whether a row trains a tree. A hash decides, so partitioning and retries do not matter."""
-    identity = ["row_id"] if "row_id" in rows.columns else rows.columns
-    lot = F.xxhash64(F.lit(settings.seed), F.lit(tree_number), *identity)
+    if settings.rows_per_tree >= 1:
+        return F.lit(True)
+    lot = F.xxhash64(F.lit(settings.seed), F.lit(tree_number), *row_key)
     return F.pmod(lot, F.lit(_DRAW_STEPS)) < settings.rows_per_tree * _DRAW_STEPS
 
 

@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.frames import require_columns
 from tillcast.functions.predicates import any_of, cohort, complete
 from tillcast.models.logistic import LogisticModel, routed_probability
 from tillcast.operators.calendar import FIXED_WEEKS, PanelSpec
-from tillcast.operators.panel import period_snapshot, roll_forward
+from tillcast.operators.panel import last_sent, period_snapshot, roll_forward
 
 PROBABILITY = "probability"
 
@@ -37,15 +37,19 @@ def score_by_cohort(rows: DataFrame, models: Mapping[str, LogisticModel]) -> Dat
     """
     route = F.col("cohort")
     is_complete = any_of((route == name) & complete(*m.columns) for name, m in models.items())
-    status = (
-        F.when(~is_complete, "incomplete")
-        .when(F.col(PROBABILITY).isNull(), "unseen_level")
-        .otherwise("scored")
-    )
     return (
         rows.withColumn("cohort", cohort())
         .withColumn(PROBABILITY, routed_probability(route, models))
-        .withColumn("status", status)
+        .withColumn("status", scoring_status(is_complete))
+    )
+
+
+def scoring_status(is_complete: Column) -> Column:
+    """Whether a scored row is ``incomplete``, has an ``unseen_level`` or is ``scored``."""
+    return (
+        F.when(~is_complete, "incomplete")
+        .when(F.col(PROBABILITY).isNull(), "unseen_level")
+        .otherwise("scored")
     )
 
 
@@ -58,3 +62,27 @@ def forecast_next_period(
     """Score the period after ``period``, by default the newest, for the entities that have it."""
     require_columns(panel, [spec.period, *spec.flags[:-1]])
     return score(roll_forward(period_snapshot(panel, spec, period), spec), model)
+
+
+def rate_levers(panel: DataFrame, model: LogisticModel, spec: PanelSpec = FIXED_WEEKS) -> DataFrame:
+    """What each numeric term does to the mean forecast for the next period, all else unchanged.
+
+    A lag flag goes from 0 to 1 for everyone, any other term from its value to one more. Each entity
+    counts once, by its last row of the newest period, if that has all the terms.
+    """
+    values = [name for name in panel.columns if name in (*spec.flags, *model.columns)]
+    upcoming = roll_forward(last_sent(period_snapshot(panel, spec), values, spec), spec)
+    cases = []
+    for term in model.weights:
+        for step in (0, 1):
+            setting = F.lit(step) if term in spec.flags else F.col(term).cast("double") + step
+            terms = ((setting if n == term else F.col(n)).alias(n) for n in model.columns)
+            cases.append(F.struct(F.lit(term).alias("term"), F.lit(step).alias("step"), *terms))
+    rates = (F.avg(F.when(F.col("step") == step, F.col(PROBABILITY))) for step in (0, 1))
+    return (
+        score(upcoming.where(complete(*model.columns)).select(F.inline(F.array(*cases))), model)
+        .groupBy("term")
+        .agg(F.sum("step"), *rates)
+        .toDF("term", "n_households", "rate_low", "rate_high")
+        .withColumn("effect", F.col("rate_high") - F.col("rate_low"))
+    )

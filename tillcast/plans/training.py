@@ -28,7 +28,13 @@ from tillcast.sources.model_store import (
     save_formula,
     save_models,
 )
-from tillcast.sources.tables import read_for_many_passes, read_table, write_parquet
+from tillcast.sources.tables import (
+    holding_numbers,
+    is_csv,
+    read_for_many_passes,
+    read_table,
+    write_parquet,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -49,20 +55,29 @@ def train_model(
     model_path: str,
     model_name: str = DEFAULT_MODEL,
     standard_terms: bool = False,
+    min_rows: int = 1,
 ) -> DataFrame:
     """Fit the formula in a text file on a panel, save the model and return its coefficients.
 
-    The job fails on a malformed formula or an unknown column. With ``standard_terms`` it knows only
-    the standard label and the six numeric predictors, otherwise every column of the panel.
+    The job fails, and saves nothing, on a malformed formula, an unknown column, or fewer than
+    ``min_rows`` complete rows. With ``standard_terms`` it knows only the standard label and the six
+    numeric predictors. Otherwise any column may be a term, and one that holds text is a factor.
     """
     text = read_formula_text(spark, formula_path)
+    panel = read_table(spark, panel_path)
     if standard_terms:
         formula = Formula.from_text(text, categorical=())
     else:
-        columns = read_table(spark, panel_path).columns
-        formula = Formula.over_columns(with_column_names(text), columns)
-    panel = read_table(spark, panel_path, numeric=[formula.label, *formula.numeric_terms])
-    fit = fit_and_save(panel, formula, model_path, model_name)
+        text = with_column_names(text, panel.columns)
+        if is_csv(spark, panel_path):
+            as_written = Formula.over_columns(text, ((name, "double") for name in panel.columns))
+            named = [as_written.label, *as_written.numeric_terms]
+            panel = read_table(spark, panel_path, numeric=holding_numbers(panel, named))
+        formula = Formula.over_columns(text, panel.dtypes)
+    fit = fit_logistic(panel, formula)
+    if fit.n_rows < min_rows:
+        raise ValueError(f"{panel_path} has {fit.n_rows} rows that are complete in {formula}")
+    save_models(spark, {model_name: fit.model}, model_path)
     return fit.coefficient_table(spark).withColumn("n_rows", F.lit(fit.n_rows).cast("bigint"))
 
 

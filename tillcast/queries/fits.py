@@ -4,21 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import classify
-from tillcast.functions.predicates import DEMOGRAPHIC, PLAIN
+from tillcast.functions.predicates import DEMOGRAPHIC, PLAIN, complete
 from tillcast.models import design, kernel, validation
-from tillcast.models.formula import WITH_DEMOGRAPHICS
+from tillcast.models.formula import FINAL, WITH_DEMOGRAPHICS, Formula
 from tillcast.models.study import ModelStudy
-from tillcast.operators.scoring import PROBABILITY
+from tillcast.operators.scoring import PROBABILITY, rate_levers, score, scoring_status
 from tillcast.plans import training
 from tillcast.plans.report import write_model_report
-from tillcast.schema import HOUSEHOLD
+from tillcast.schema import HOUSEHOLD, LABEL
 from tillcast.session import concurrently, scratch_folder
-from tillcast.sources.model_store import DEFAULT_MODEL
+from tillcast.sources.model_store import DEFAULT_MODEL, load_model, save_formula
 from tillcast.sources.replay import deliver_csv
-from tillcast.sources.tables import load, table_path
+from tillcast.sources.tables import load, table_path, write_parquet
 
 KERNEL_BANDWIDTHS = kernel.lag_and_count_bandwidths(0.4, 30)
 SPEND_BANDWIDTH = {"avg_basket_spend": 10}
+WITH_TEXT_COLUMNS = Formula((*FINAL.terms, "age_desc", "homeowner_desc", "household_size_desc"))
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +38,27 @@ def train_from_formula(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: formula.write.text(f"{folder}/formula"),
         lambda: deliver_csv(load(spark, data_dir, "household_weeks"), f"{folder}/panel.csv"),
     )
-    coefficients = training.train_model(
-        spark, f"{folder}/formula", f"{folder}/panel.csv", f"{folder}/model", standard_terms=True
-    )
+    paths = f"{folder}/formula", f"{folder}/panel.csv", f"{folder}/model"
+    coefficients = training.train_model(spark, *paths, standard_terms=True, min_rows=0)
     return coefficients.select("term", "estimate", "n_rows")
 
 
+def train_and_score_text_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test row's score under a saved model whose text columns became factors by their type."""
+    folder, study = scratch_folder(spark, "text-factors"), _study(spark, data_dir)
+    paths = f"{folder}/formula", f"{folder}/panel", f"{folder}/model"
+    formula_path, panel_path, model_path = paths
+    save_formula(spark, WITH_TEXT_COLUMNS, formula_path)
+    train = study.split.train(study.panel).select(LABEL, *WITH_TEXT_COLUMNS.terms)
+    write_parquet(train, panel_path)
+    training.train_model(spark, *paths, min_rows=0)
+
+    model = load_model(spark, model_path)
+    status = scoring_status(complete(*model.columns)).alias("status")
+    scored = score(study.split.test(study.panel), model)
+    return scored.select("row_id", HOUSEHOLD, status, PROBABILITY)
+
+
 def train_all_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored formula's validity and fit statistics."""
     paths = (table_path(data_dir, name) for name in ("model_formulas", "household_weeks"))
@@ -60,6 +76,12 @@ def final_coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _study(spark, data_dir).final.coefficient_table(spark).drop("aliased")
 
 
+def purchase_rate_levers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each recent purchase, or one more line, moves the final model's mean forecast."""
+    study = _study(spark, data_dir)
+    return rate_levers(study.panel, study.final.model)
+
+
 def fit_demographic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model with all seven factors, and which of its terms repeat earlier ones."""
     coefficients = _study(spark, data_dir).with_demographics.coefficient_table(spark)

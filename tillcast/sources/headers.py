@@ -1,6 +1,7 @@
 """The names that columns go by in files from till systems and from pandas or R workflows."""
 
 import re
+from collections.abc import Collection
 
 from tillcast.schema import COLUMN_TYPES
 
@@ -24,6 +25,6 @@ def column_name(header: str) -> str:
     return header.lower() if header.lower() in COLUMN_TYPES else HEADER_ALIASES.get(header, header)
 
 
-def with_column_names(formula_text: str) -> str:
-    """A formula that was written against such headers, in the library's names."""
-    return re.sub(r"\w+", lambda word: column_name(word[0]), formula_text)
+def with_column_names(formula_text: str, present: Collection[str] = ()) -> str:
+    """A formula written against such headers in the library's names, but for ``present`` ones."""
+    return re.sub(r"\w+", lambda m: m[0] if m[0] in present else column_name(m[0]), formula_text)

@@ -104,6 +104,14 @@ def read_csv(
     return text.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def holding_numbers(table: DataFrame, columns: Iterable[str]) -> list[str]:
+    """Which of a CSV table's ``columns`` have no known type and hold nothing but numbers."""
+    unknown = [name for name in columns if name not in COLUMN_TYPES]
+    n_texts = [F.count(name) - F.count(F.col(name).try_cast("double")) for name in unknown]
+    counts = table.agg(*n_texts).first() if unknown else []
+    return [name for name, count in zip(unknown, counts) if not count]
+
+
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = MAX_ROWS_PER_CSV) -> DataFrame:
     """Write a folder of CSV parts in place of an earlier output, and return what it holds."""
     write_output(rows, path, "csv", maxRecordsPerFile=rows_per_file, **_WRITE_OPTIONS)
