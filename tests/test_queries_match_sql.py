@@ -15,6 +15,7 @@ def test_query_matches_its_sql(data, name):
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(SQL)))
 def test_other_queries_keep_their_columns_without_rows(data, folder_named, name):
     assert data.result(name).columns == folder_named("messy").result(name).columns
+    assert data.result(name).types == folder_named("messy").result(name).types
 
 
 @pytest.mark.parametrize("data", ["modelless"], indirect=True)
