@@ -56,6 +56,13 @@ def test_daily_figures(spark, data, store):
     assert_survives_a_crash(job, data, "purchase_lines", "stream_daily_baskets")
 
 
+def test_equal_batches_count_their_lines_twice_and_their_baskets_once(spark, store):
+    job = DailyBaskets(spark, store)
+    lines = local_frame(spark, [(1, 600, "EGGS"), (None, 601, "EGGS")], job.input_schema)
+    deliver(job, lines)
+    assert rows_of(deliver(job, lines)) == [(600, 1, 1, 2), (601, 0, 0, 2)]
+
+
 def test_household_features(spark, data, store):
     job = HouseholdFeatures(spark, store)
     assert_survives_a_crash(job, data, "purchase_lines", "stream_household_features")

@@ -5,12 +5,14 @@ its own, which is summed together with the lines. A micro-batch then costs what
 stored is read again.
 """
 
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,13 +42,33 @@ def first_sightings(lines: DataFrame, key: str, kinds: Mapping[str, Column]) ->
     )
 
 
-def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The map-side step that streaming de-duplication lacks: a huge basket floods no task."""
     for batch in batches:
         groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
         yield from groups.aggregate([]).to_batches()
 
 
+def _tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's distinct lines, which count 1, and then its number of lines for each day.
+
+    Those numbers are marked with the task, so de-duplication lets each one through exactly once.
+    """
+    context, n_lines = TaskContext.get(), Counter()
+    for batch in batches:
+        days, counts = batch["day_no"].value_counts().flatten()
+        n_lines.update(dict(zip(days.to_pylist(), counts.to_pylist())))
+        for lines in _distinct_per_batch([batch]):
+            lines = lines.append_column("task", pa.nulls(len(lines), pa.string()))
+            lines = lines.append_column("n", pa.repeat(1, len(lines)))
+            yield lines
+    if n_lines:
+        task = f"{context.getLocalProperty('streaming.sql.batchId')}-{context.partitionId()}"
+        mark = {"is_target": False, "task": task}
+        tallies = [{"day_no": day, "n": n, **mark} for day, n in n_lines.items()]
+        yield pa.RecordBatch.from_pylist(tallies, lines.schema)
+
+
 @dataclass(frozen=True)
 class DailyBaskets:
     """Keeps the baskets, egg baskets and lines of each day in a table under ``path``."""
@@ -63,17 +85,25 @@ class DailyBaskets:
         return KeyedTable(self.spark, f"{self.path}/days", ["day_no"], StructType.fromDDL(ddl))
 
     def start(self, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Consume a stream of till lines."""
-        dated = lines.where(complete("day_no"))
-        kinds = {"baskets": F.lit(True), "egg_baskets": FIXED_WEEKS.is_target()}
+        """Consume a stream of till lines, scanning each batch once."""
+        is_target = FIXED_WEEKS.is_target().alias("is_target")
+        dated = lines.where(complete("day_no")).select("day_no", "basket_id", is_target)
+        tallied = dated.mapInArrow(_tally_task, f"{dated.schema.toDDL()}, task string, n bigint")
+        in_basket = complete("basket_id")
+        kinds = {
+            "baskets": in_basket,
+            "egg_baskets": in_basket & F.col("is_target"),
+            "n_lines": complete("task"),
+        }
+        matched = F.array(*(F.when(holds, kind) for kind, holds in kinds.items()))
+        totals = (F.sum(F.when(F.col(SIGHTING) == k, F.col("n")).otherwise(0)) for k in kinds)
         days = (
-            dated.select("day_no")
-            .unionByName(first_sightings(dated, "day_no", kinds), allowMissingColumns=True)
+            tallied.select("day_no", "basket_id", "task", "n", F.explode(matched).alias(SIGHTING))
+            .where(complete(SIGHTING))
+            .dropDuplicates()
             .groupBy("day_no")
-            .agg(
-                *(F.count_if(F.col(SIGHTING) == kind).alias(kind) for kind in kinds),
-                F.count_if(~complete(SIGHTING)).alias("n_lines"),
-            )
+            .agg(*totals)
+            .toDF("day_no", *kinds)
         )
         return [start_upserts(days, self.table.upsert, f"{self.path}/progress", interval)]
 
