@@ -217,7 +217,7 @@ def _exports_with_own_headers(rng: random.Random) -> list[dict]:
         'basket_id,household_key,day,commodity_desc,"department,product_id',
         None,
     ]
-    files = {number: [header, *_export_texts(rng, 20, six)] for number, header in enumerate(headers)}
+    files = {n: [header, *_export_texts(rng, 20, six)] for n, header in enumerate(headers)}
     shuffled = rng.sample(list(EXPORT_TYPES), len(EXPORT_TYPES))
     files[-1] = [",".join(shuffled), *_export_texts(rng, 100, shuffled)]
     headless = [{"file_id": 9, "line_no": 2, "line_text": ",".join(six)}]

@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
@@ -40,8 +40,9 @@ class Result(NamedTuple):
 class DataFolder:
     """A folder of tables that remembers what each query returned for it."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, queries: Mapping[str, Callable] = QUERIES):
         self.path = path
+        self._queries = queries
         self._spark = spark
         self._results: dict[str, Future] = {}
 
@@ -71,7 +72,7 @@ class DataFolder:
         return f"{self.path}/{name}.parquet"
 
     def _run(self, name: str) -> Result:
-        frame = QUERIES[name](self._spark, self.path)
+        frame = self._queries[name](self._spark, self.path)
         return Result(frame.columns, frame.collect(), [kind for _, kind in frame.dtypes])
 
 

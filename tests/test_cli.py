@@ -77,7 +77,7 @@ def test_raw_exports_are_ingested_or_turned_into_a_panel(tillcast, folder_named,
     (tmp_path / "raw").mkdir()
     for file_id, lines in archive.groupby("file_id"):
         (tmp_path / "raw" / f"{file_id}.csv").write_text("\n".join(lines.line_text.fillna("")))
-    assert "valid" in tillcast("ingest ~/raw ~/lines")
+    assert "n_rejected" in tillcast("ingest ~/raw ~/lines")
     assert "egg_lines" in tillcast("stream ingest ~/raw ~/streamed")
     tillcast("panel-from-raw ~/raw ~/direct")
     tillcast("panel ~/lines ~/indirect")

@@ -70,8 +70,9 @@ def test_a_rerun_adds_no_line_twice(spark, raw_path, tmp_path):
 
 @pytest.fixture
 def mixed_exports(tmp_path):
+    swapped = '\ufeffBASKET_ID,"Household_Key",NOTE,DAY,COMMODITY_DESC,DAY'
     files = {
-        "swapped": '\ufeffBASKET_ID,"Household_Key",NOTE,DAY,COMMODITY_DESC,DAY\n7,1,x,600,EGGS,?\n \n',
+        "swapped": f"{swapped}\n7,1,x,600,EGGS,?\n \n",
         "wider": f"{HEADER},till\n{line(household_key='2')},5\n{line()}\n{HEADER},till\n",
         "bare": f"{HEADER}\n",
         "lacking": "household_key,day\n3,600\n",
@@ -117,7 +118,8 @@ def test_the_panel_job_says_how_many_lines_it_left_out(spark, raw_path, tmp_path
 def test_every_split_of_a_large_file_gets_its_header(spark, tmp_path):
     session = as_if_large(spark)
     session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
-    texts = ["commodity_desc,day,basket_id,household_key", *(f"HOLIDAY,1,2,{n}" for n in range(900))]
+    header = "commodity_desc,day,basket_id,household_key"
+    texts = [header, *(f"HOLIDAY,1,2,{n}" for n in range(900))]
     (tmp_path / "export.csv").write_text("\n".join(texts))
     table = ingest_exports(session, f"{tmp_path}/export.csv", f"{tmp_path}/table")
     in_order = accepted(table).orderBy("line_id").collect()

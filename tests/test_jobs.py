@@ -108,7 +108,7 @@ def test_training_on_no_complete_row_saves_no_model(spark, data, tmp_path):
 def test_column_types_decide_which_terms_are_factors(spark, tmp_path, write):
     (tmp_path / "formula.txt").write_text("bought ~ store + visits")
     paths = f"{tmp_path}/formula.txt", f"{tmp_path}/panel", f"{tmp_path}/model"
-    columns = "int(id % 3 = 0) AS bought", "elt(int(id % 2) + 1, '1', '5+') AS store", "id AS visits"
+    columns = "int(id % 3 = 0) AS bought", "if(id % 2 = 0, '1', '5+') AS store", "id AS visits"
     write(spark.range(60).selectExpr(*columns), paths[1])
     training.train_model(spark, *paths)
     model = load_model(spark, paths[2])

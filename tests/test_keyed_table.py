@@ -99,7 +99,8 @@ def test_the_tables_of_a_version_change_together(table):
     with new_version(table.spark, table.path) as version:
         apply(table, (2, None, "deleted"), version=version)
         apply(other, (2, "b", "inserted"), version=version)
-        assert (table.read().count(), other.read().count(), other.read(version).count()) == (2, 0, 1)
+        assert (table.read().count(), other.read().count()) == (2, 0)
+        assert other.read(version).count() == 1
     assert (rows_of(table.read()), rows_of(other.read())) == ([(1, "a")], [(2, "b")])
 
 

@@ -43,7 +43,8 @@ def result(spark, tmp_path):
 
 # Five rows score 0.5, with 3 purchases; fifteen score 0.25, with 3; two rows cannot be judged.
 RANKED = panel(
-    "egg_week1 egg_week0", *[(1, 1), (0, 1)] * 3, *[(1, 0)] * 2, *[(0, 0)] * 12, (None, 1), (1, None)
+    "egg_week1 egg_week0",
+    *([(1, 1), (0, 1)] * 3 + [(1, 0)] * 2 + [(0, 0)] * 12 + [(None, 1), (1, None)]),
 )
 
 
@@ -178,12 +179,18 @@ def test_the_log_audit_counts_each_fault(result):
 def test_the_panel_audit_judges_the_last_row_of_each_week(result):
     weeks = panel(
         "household_key week_of egg_week0 egg_week1 egg_week2 egg_week3",
-        *[(1, 690, None, 0, 0, 0), (1, 690, 1, 0, 0, 0), (1, 697, 0, 1, 0, 0), (1, 704, 0, 0, 1, 1)],
+        *[(1, 690, None, 0, 0, 0), (1, 690, 1, 0, 0, 0)],
+        *[(1, 697, 0, 1, 0, 0), (1, 704, 0, 0, 1, 1)],
         *[(2, 690, 1, 0, 0, 0), (2, 704, 0, None, 0, 0)],
     )
     assert_same_rows(
         result("panel_consistency_audit", household_weeks=weeks),
-        [(1, 690, "repeated"), (2, 697, "missing"), (2, 704, "null_flag"), (2, 704, "lag_mismatch")],
+        [
+            (1, 690, "repeated"),
+            (2, 697, "missing"),
+            (2, 704, "null_flag"),
+            (2, 704, "lag_mismatch"),
+        ],
     )
 
 
@@ -217,7 +224,9 @@ def test_gaps_are_rounded_up_to_weeks(result):
 
 
 def test_volatility_looks_back_27_days_and_skips_closed_ones(result):
-    baskets = lines("day_no basket_id", (1, 1), (1, 1), (1, 2), (1, 3), (28, 3), (29, None), (None, 9))
+    baskets = lines(
+        "day_no basket_id", (1, 1), (1, 1), (1, 2), (1, 3), (28, 3), (29, None), (None, 9)
+    )
     assert_same_rows(
         result("daily_basket_volatility", purchase_lines=baskets),
         [(1, 3, 1, 3.0, None), (28, 1, 2, 2.0, sqrt(2)), (29, 0, 2, 0.5, sqrt(0.5))],
@@ -225,18 +234,22 @@ def test_volatility_looks_back_27_days_and_skips_closed_ones(result):
 
 
 def test_transitions_keep_pairs_that_never_occur(result):
-    weeks = panel("egg_week0 egg_week1 egg_week2", (1, 1, 0), (0, 1, None), (0, 0, None), (None, 0, 1))
+    weeks = panel(
+        "egg_week0 egg_week1 egg_week2", (1, 1, 0), (0, 1, None), (0, 0, None), (None, 0, 1)
+    )
+    first_lag = [(1, 0, 0, 1, 1.0), (1, 0, 1, 0, 0.0), (1, 1, 0, 1, 0.5), (1, 1, 1, 1, 0.5)]
     assert_same_rows(
         result("lag_transition_rates", household_weeks=weeks),
-        [(1, 0, 0, 1, 1.0), (1, 0, 1, 0, 0.0), (1, 1, 0, 1, 0.5), (1, 1, 1, 1, 0.5), (2, 0, 1, 1, 1.0)],
+        [*first_lag, (2, 0, 1, 1, 1.0)],
     )
 
 
 def test_commodity_rates_count_households_that_never_bought(result):
     # Days 1 to 35 give the weeks ending on 28 and 35; tea is bought in those ending on 21 and 28.
     bought = [(1, "TEA", 21), (1, "TEA", 22), (1, "TEA", 22), (2, None, 1), (None, "TEA", 35)]
+    history = lines("household_key commodity_desc day_no", *bought)
     assert_same_rows(
-        result("commodity_lag_rates", purchase_lines=lines("household_key commodity_desc day_no", *bought)),
+        result("commodity_lag_rates", purchase_lines=history),
         [("TEA", 1, 2, 2, 0.5, 0.0), ("TEA", 2, 1, 3, 0.0, 1 / 3), ("TEA", 3, 0, 4, None, 0.25)],
     )
 

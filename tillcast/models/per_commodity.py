@@ -114,13 +114,14 @@ def _contenders(fits: DataFrame, levels: DataFrame, places: int) -> DataFrame:
     lies between those at the two ends, so a model is out if enough others are always above it.
     """
     banded = levels.withColumn("band", F.length(F.bin(ACTIVITY)))
-    extents = banded.groupBy("band").agg(F.min(ACTIVITY).alias("low"), F.max(ACTIVITY).alias("high"))
+    ends = F.min(ACTIVITY).alias("low"), F.max(ACTIVITY).alias("high")
+    extents = banded.groupBy("band").agg(*ends)
     bands = [row.asDict() for row in collect_bounded(extents, 64, "bands of line counts")]
     weights = F.col("weights")
     at_ends = [weights[0] + F.element_at(weights, -1) * F.col(end) for end in ("low", "high")]
     ranged = fits.select(
         "*", F.inline(constant(bands, "array<struct<band int, low long, high long>>"))
-    ).select(*fits.columns, "band", F.least(*at_ends).alias("worst"), F.greatest(*at_ends).alias("best"))
+    ).withColumns({"worst": F.least(*at_ends), "best": F.greatest(*at_ends)})
 
     place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("worst")))
     leaders = ranged.withColumn("place", place).where(F.col("place") <= places)

@@ -77,7 +77,8 @@ def lookup_join(
     n_salts = salts[hash_bucket(keys)]
     # A retried task sees the same values and partition, and so sends each row to the same place.
     # The partition also tells apart the copies of a row that dominates the table.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts)
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), n_salts)
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     copies = lookup.withColumns(same_types).withColumn("_salt", every_salt).hint("merge")

@@ -38,13 +38,14 @@ class PurchaseCounts:
         return self._activity.read(version).select(self._spec.entity, ACTIVITY)
 
     def facts(self, version: int | None = None) -> DataFrame:
-        """The ``activity`` rows, and one row for each day on which a household bought the target."""
+        """The ``activity`` rows, and a row for each day on which a household bought the target."""
         purchases = self._purchases.read(version).select(self._spec.entity, self._spec.day)
         return self.activity(version).unionByName(purchases, allowMissingColumns=True)
 
     def panel(self, version: int | None = None) -> DataFrame:
         """The lag panel of the log."""
-        calendar, households = self.calendar(version), self.facts(version).groupBy(self._spec.entity)
+        calendar = self.calendar(version)
+        households = self.facts(version).groupBy(self._spec.entity)
         histories = households.agg(F.sum(ACTIVITY).alias(ACTIVITY), calendar.history(F.lit(True)))
         return calendar.unroll(histories)
 
@@ -85,30 +86,38 @@ class StoredPanel:
         A period is steady if its windows have not moved. Households are compared by one history
         over the steady periods, and only those that differ are unrolled for them.
         """
-        spec, states = self._spec, (None, version)
         self._counts.update(signed, version)
-        old, new = concurrently(self._spark, *(partial(self._counts.calendar, at) for at in states))
-        steady = Calendar(spec, dict(old.anchors.items() & new.anchors.items()))
-
-        def histories(name: str, calendar: Calendar, state: int | None) -> DataFrame:
-            both = calendar.history(F.lit(True)), steady.history(F.lit(True)).alias("steady")
-            return self._counts.facts(state).groupBy(spec.entity).agg(F.struct(*both).alias(name))
-
-        before, after = concurrently(
-            self._spark, partial(histories, "old", old, None), partial(histories, "new", new, version)
+        old, new = concurrently(
+            self._spark, self._counts.calendar, partial(self._counts.calendar, version)
         )
+        steady = Calendar(self._spec, dict(old.anchors.items() & new.anchors.items()))
+        before = _histories(self._counts.facts(), "old", old, steady)
+        after = _histories(self._counts.facts(version), "new", new, steady)
         with small_partitions(self._spark):
-            households = checkpoint(before.join(after, spec.entity, "full"))
-        differs = ~F.col("old.steady").eqNullSafe(F.col("new.steady"))
+            households = checkpoint(before.join(after, self._spec.entity, "full"))
 
-        def unsteady_rows(name: str, calendar: Calendar) -> DataFrame:
-            present, columns = households.where(complete(name)), [spec.entity, f"{name}.{HISTORY}"]
-            moved = calendar.unroll(present.select(columns), calendar.anchors.keys() - steady.anchors)
-            return moved.union(calendar.unroll(present.where(differs).select(columns), steady.anchors))
-
-        rows = unsteady_rows("new", new)
-        changes = differences(unsteady_rows("old", old), rows, self._flags.keys)
+        stale = _unsteady_rows(households, "old", old, steady)
+        fresh = _unsteady_rows(households, "new", new, steady)
+        changes = differences(stale, fresh, self._flags.keys)
         if not steady.anchors:
-            self._flags.replace(rows, version)
+            self._flags.replace(fresh, version)
             return changes
         return self._flags.upsert(changes.withColumn(ACTION, F.col("change")), version).drop(ACTION)
+
+
+def _histories(facts: DataFrame, side: str, calendar: Calendar, steady: Calendar) -> DataFrame:
+    """Per household, a struct ``side`` of its whole history and that of the steady periods."""
+    both = calendar.history(F.lit(True)), steady.history(F.lit(True)).alias("steady")
+    return facts.groupBy(calendar.spec.entity).agg(F.struct(*both).alias(side))
+
+
+def _unsteady_rows(
+    households: DataFrame, side: str, calendar: Calendar, steady: Calendar
+) -> DataFrame:
+    """The rows of one side's panel that the other side may lack or contradict."""
+    differs = ~F.col("old.steady").eqNullSafe(F.col("new.steady"))
+    histories = households.where(complete(side)).select(
+        calendar.spec.entity, f"{side}.{HISTORY}", differs.alias("differs")
+    )
+    moved = calendar.unroll(histories, calendar.anchors.keys() - steady.anchors)
+    return moved.union(calendar.unroll(histories.where("differs"), steady.anchors)).drop("differs")

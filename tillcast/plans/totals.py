@@ -13,6 +13,7 @@ from tillcast.operators.changes import DELETED, INSERTED, UPDATED
 from tillcast.operators.features import DISCOUNT, SPEND
 from tillcast.plans.stored_log import SIGN, Store, signed_rows
 from tillcast.schema import ACTIVITY, HOUSEHOLD, struct_for
+from tillcast.session import checkpoint
 from tillcast.sources.keyed_table import ACTION
 
 N_ROWS = "n_rows"
@@ -45,33 +46,31 @@ class Totals:
 
     def load(self, rows: DataFrame, version: int) -> None:
         """Sum all rows."""
-        self.table.replace(self._sums(rows, F.lit(1)), version)
+        self.table.replace(checkpoint(self._sums(rows, F.lit(1))), version)
 
     def update(self, signed: DataFrame, version: int) -> DataFrame:
         """Apply signed rows, and return the totals that changed as signed rows in turn."""
         keys, measures = list(self._keys), list(self._measures)
-        stored = self.table.lookup(self._keyed(signed).distinct())
+        sums = self._sums(signed, F.col(SIGN))
+        moves = checkpoint(sums.where(any_of(F.col(name) != 0 for name in measures)))
+        stored = self.table.lookup(moves).select(*keys, F.struct("*").alias("old"))
         action = (
             F.when(F.col(N_ROWS) == 0, DELETED).when(complete("old"), UPDATED).otherwise(INSERTED)
         )
         changes = (
-            self._sums(signed, F.col(SIGN))
-            .where(any_of(F.col(name) != 0 for name in measures))
-            .join(stored.select(*keys, F.struct("*").alias("old")).hint("merge"), keys, "left")
+            moves.join(stored.hint("merge"), keys, "left")
             .withColumns({name: F.col(name) + F.zeroifnull(f"old.{name}") for name in measures})
             .withColumn(ACTION, action)
         )
         new = F.when(F.col(ACTION) != DELETED, F.struct(*keys, *measures))
         return signed_rows(self.table.upsert(changes, version), F.col("old"), new)
 
-    def _keyed(self, rows: DataFrame, *others: Column) -> DataFrame:
-        keys = (key.alias(name) for name, key in self._keys.items())
-        return rows.select(*keys, *others).where(complete(*self._keys))
-
     def _sums(self, rows: DataFrame, sign: Column) -> DataFrame:
+        keys = (key.alias(name) for name, key in self._keys.items())
         terms = ((sign * F.zeroifnull(term)).alias(name) for name, term in self._measures.items())
         sums = (F.sum(name).alias(name) for name in self._measures)
-        return self._keyed(rows, *terms).groupBy(*self._keys).agg(*sums)
+        keyed = rows.select(*keys, *terms).where(complete(*self._keys))
+        return keyed.groupBy(*self._keys).agg(*sums)
 
 
 def as_they_are(*names: str) -> dict[str, Column]:

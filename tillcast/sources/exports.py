@@ -115,7 +115,8 @@ def parse_lines(
         .when(F.col("line_text") != "", BAD_SHAPE)
         .otherwise(BLANK)
     )
-    return _with_columns(lines, width, places).select(*lines.columns, *values, status.alias("status"))
+    as_text = _with_columns(lines, width, places)
+    return as_text.select(*lines.columns, *values, status.alias("status"))
 
 
 def is_ingested(table: DataFrame) -> bool:
@@ -189,7 +190,7 @@ def infer_types(archive: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Per file: its ``header``, how many ``copies`` of it there are, and the layout that it gives."""
+    """Per file: its ``header``, the number of ``copies`` of it, and the layout that it gives."""
     # Lines that name no needed column count as one, so that next to nothing is shuffled.
     text, hints = F.col("line_text"), (name.removesuffix("_no") for name in NEEDED_COLUMNS)
     header = F.when(any_of(F.lower(text).contains(hint) for hint in hints), text).otherwise("")
@@ -200,7 +201,9 @@ def _headers(lines: DataFrame) -> DataFrame:
     texts = texts.groupBy("source_file", "header").agg(earliness, F.sum("copies").alias("copies"))
 
     folded = F.translate("header", string.ascii_uppercase, string.ascii_lowercase)
-    names = F.transform(_fields(folded), lambda f: F.regexp_replace(_unquoted(f), r"\Aday\z", "day_no"))
+    names = F.transform(
+        _fields(folded), lambda field: F.regexp_replace(_unquoted(field), r"\Aday\z", "day_no")
+    )
     missing = F.array_join(F.array_except(F.lit(list(NEEDED_COLUMNS)), "names"), ", ")
     reason = F.when(~complete("names"), "malformed header").when(
         missing != "", F.concat(F.lit("missing columns: "), missing)

@@ -50,6 +50,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a glob and were written to their end, in ascending order."""
+    markers = matching_paths(spark, f"{pattern}/{SUCCESS_MARKER}")
+    return [marker.removesuffix(f"/{SUCCESS_MARKER}") for marker in markers]
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that ``folder`` is whole, also where the output committer leaves no marker."""
     touch(spark, f"{folder}/{SUCCESS_MARKER}")

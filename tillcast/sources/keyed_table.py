@@ -125,10 +125,10 @@ class KeyedTable:
 
     def _folders(self, version: int | None = None) -> list[str]:
         """The range folders of all complete versions and of the open one, oldest first."""
-        markers = f"{self.path}/[0-9]*/{filesystem.SUCCESS_MARKER}"
-        whole = {int(path.split("/")[-2]) for path in filesystem.matching_paths(self.spark, markers)}
+        whole = filesystem.complete_folders(self.spark, f"{self.path}/[0-9]*")
+        counted = {version, *(int(path.split("/")[-1]) for path in whole)}
         found = filesystem.matching_paths(self.spark, f"{self.path}/[0-9]*/{self.name}-*/*=*")
-        return [path for path in found if (n := int(path.split("/")[-3])) in whole or n == version]
+        return [path for path in found if int(path.split("/")[-3]) in counted]
 
     def _live(self, version: int | None = None) -> dict[int, list[str]]:
         """By the start of each range, the folders that make it up, oldest first."""
@@ -167,7 +167,8 @@ class KeyedTable:
 
     def _write_whole(self, rows: DataFrame, kind: str, starts: list[int], version: int | None):
         """Write all rows of some ranges, cutting new ranges at quantiles where they are many."""
-        if self.rows_per_range and (parts := ceil(rows.count() / self.rows_per_range)) > len(starts):
+        parts = ceil(rows.count() / self.rows_per_range) if self.rows_per_range else 1
+        if parts > len(starts):
             shares = constant([part / parts for part in range(1, parts)], "array<double>")
             (cuts,) = rows.agg(F.percentile_approx(self.keys[0], shares, 100 * parts)).first()
             starts = list({*starts, *cuts})

@@ -1,7 +1,6 @@
 """Ingesting raw exports as they land."""
 
 from dataclasses import dataclass
-from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +33,7 @@ class ExportIngestion:
 
     def ingested(self) -> DataFrame:
         """All committed rows; see ``exports.accepted``, ``quarantined`` and ``file_report``."""
-        markers = f"{self.path}/lines/*/{filesystem.SUCCESS_MARKER}"
-        batches = [dirname(marker) for marker in filesystem.matching_paths(self.spark, markers)]
+        batches = filesystem.complete_folders(self.spark, f"{self.path}/lines/*")
         if not batches:
             return local_frame(self.spark, [], INGESTED_SCHEMA)
         reader = self.spark.read.schema(INGESTED_SCHEMA).option("basePath", f"{self.path}/lines")
