@@ -22,7 +22,7 @@ from tillcast.frames import local_frame
 from tillcast.functions.predicates import complete
 from tillcast.operators.joins import lookup_join
 from tillcast.schema import ACTIVITY, LABEL, LAGS
-from tillcast.session import checkpoint
+from tillcast.session import checkpoint, shuffle_partitions
 
 # Below this total weight a point has no neighbours to speak of; below it an estimate is 0.
 NEGLIGIBLE = 1e-6
@@ -235,6 +235,9 @@ def _kernel_sums(
     def over_slabs(name: str) -> Column:
         return F.array(*(F.sum(F.col(name)[index]) for index in range(len(probes)))).alias(name)
 
+    if tiles:
+        # Left to itself, Spark merges partitions by their bytes, which understate this work.
+        members = members.repartition(shuffle_partitions(points.sparkSession), *tiles)
     smoothed = members.groupBy(*tiles).applyInArrow(smooth_tile, schema)
     if len(tiles) < 2:
         return smoothed

@@ -27,7 +27,7 @@ from tillcast.session import checkpoint, materialize
 
 LAG_TERMS = PanelSpec(flag_prefix="lag")
 
-# Enough for any log of up to 12 trillion lines.
+# Enough for any log of up to 12 trillion lines, in two arrays of 40 MB.
 MAX_ACTIVITY_LEVELS = 5_000_000
 
 
@@ -48,7 +48,9 @@ class CommodityModels:
         pairs = materialize(commodity_histories(lines.where(complete(spec.entity)), calendar))
         households = checkpoint(pairs.groupBy(spec.entity).agg(F.sum(ACTIVITY).alias(ACTIVITY)))
         levels = checkpoint(households.groupBy(ACTIVITY).count())
-        sizes = dict(sorted(collect_bounded(levels, MAX_ACTIVITY_LEVELS, "distinct line counts")))
+        sizes = levels.limit(MAX_ACTIVITY_LEVELS + 1).toArrow().sort_by(ACTIVITY)
+        if len(sizes) > MAX_ACTIVITY_LEVELS:
+            raise ValueError(f"expected at most {MAX_ACTIVITY_LEVELS:,} distinct line counts")
         histories = lookup_join(pairs.drop(ACTIVITY), households, [spec.entity])
         fits = _fit_each(_buyer_cells(histories, calendar), calendar, sizes)
         return cls(calendar, histories, households, levels.select(ACTIVITY), fits)
@@ -149,14 +151,14 @@ def _buyer_cells(histories: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def _fit_each(buyer_cells: DataFrame, calendar: Calendar, sizes: dict[int, int]) -> DataFrame:
+def _fit_each(buyer_cells: DataFrame, calendar: Calendar, sizes: pa.Table) -> DataFrame:
     """Fit each commodity's cells together with the weeks of the households that never bought it.
 
     ``sizes`` counts all households by ascending line count.
     """
     category, lags = calendar.spec.category, calendar.spec.flags[1:]
-    levels = np.array(list(sizes), dtype=float)
-    rows_per_level = np.array(list(sizes.values()), dtype=float) * len(calendar.anchors)
+    levels = sizes[ACTIVITY].to_numpy().astype(float)
+    rows_per_level = sizes["count"].to_numpy().astype(float) * len(calendar.anchors)
     result_schema = pa.schema(
         {category: pa.string(), "weights": pa.list_(pa.float64()), "n_positive": pa.int64()}
     )
