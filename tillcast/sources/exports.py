@@ -6,13 +6,13 @@ the header of its own file: in any order and ASCII case, and among any other col
 """
 
 import string
-from math import inf
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, StringType
 
+from tillcast.functions.literals import constant
 from tillcast.functions.predicates import any_of, complete
 from tillcast.operators.changes import latest_per_key
 from tillcast.operators.joins import lookup_join
@@ -104,13 +104,15 @@ def parse_lines(
     """
     values, flaws = [], []
     for name, kind in EXPORT_TYPES.items():
-        values.append(F.col(name).try_cast(kind).alias(name))
+        value = f"try_cast({name} AS {kind.simpleString()})"
+        values.append(F.expr(f"{value} AS {name}"))
         if kind == DoubleType():
-            flaws.append(~F.col(name).rlike(_AMOUNT) | (F.abs(values[-1]) == inf))
+            flaws.append(f"{name} NOT RLIKE r'{_AMOUNT}' OR abs({value}) = double('inf')")
         elif kind != StringType():
-            flaws.append(complete(name) & (~F.col(name).rlike(_WHOLE_NUMBER) | values[-1].isNull()))
+            flaws.append(f"{name} NOT RLIKE r'{_WHOLE_NUMBER}'")
+            flaws.append(f"{name} IS NOT NULL AND {value} IS NULL")
     status = (
-        F.when(any_of(flaws), BAD_NUMBER)
+        F.when(F.expr(" OR ".join(flaws)), BAD_NUMBER)
         .when(F.col("well_shaped"), VALID)
         .when(F.col("line_text") != "", BAD_SHAPE)
         .otherwise(BLANK)
@@ -194,11 +196,10 @@ def _headers(lines: DataFrame) -> DataFrame:
     # Lines that name no needed column count as one, so that next to nothing is shuffled.
     text, hints = F.col("line_text"), (name.removesuffix("_no") for name in NEEDED_COLUMNS)
     header = F.when(any_of(F.lower(text).contains(hint) for hint in hints), text).otherwise("")
-    texts = lines.groupBy("source_file", f"{LINE}.split", header.alias("header")).agg(
-        F.min(f"{LINE}.position").alias("position"), F.count("*").alias("copies")
+    earliness = F.max(F.when(F.col(f"{LINE}.split") == 0, -F.col(f"{LINE}.position")))
+    texts = lines.groupBy("source_file", header.alias("header")).agg(
+        earliness.alias("earliness"), F.count("*").alias("copies")
     )
-    earliness = F.max(F.struct(-F.col("split"), -F.col("position"))).alias("earliness")
-    texts = texts.groupBy("source_file", "header").agg(earliness, F.sum("copies").alias("copies"))
 
     folded = F.translate("header", string.ascii_uppercase, string.ascii_lowercase)
     names = F.transform(
@@ -208,7 +209,8 @@ def _headers(lines: DataFrame) -> DataFrame:
     reason = F.when(~complete("names"), "malformed header").when(
         missing != "", F.concat(F.lit("missing columns: "), missing)
     )
-    places = F.array(*(F.array_position("names", name) - 1 for name in EXPORT_TYPES))
+    standard = constant(list(EXPORT_TYPES), "array<string>")
+    places = F.transform(standard, lambda name: F.array_position("names", name) - 1)
     return (
         latest_per_key(texts, ["source_file"], "earliness")
         .withColumn("names", names)
@@ -220,15 +222,19 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _with_columns(lines: DataFrame, width: Column | int, places: Column | None) -> DataFrame:
     """Add whether a line is ``well_shaped`` and, if so, the export's columns as text or null."""
-    well_shaped = F.size("fields").eqNullSafe(width)
-    columns = []
-    for number, name in enumerate(EXPORT_TYPES):
-        value = _unquoted(F.get("fields", number if places is None else places[number]))
-        columns.append(F.when(well_shaped & ~value.isin(*MISSING_TOKENS), value).alias(name))
-    # A generator is evaluated once per line; a plain projection would be copied into each filter.
-    cut = lines.select("*", F.explode(F.array(_fields(F.col("line_text")))).alias("fields"))
-    named = F.struct(well_shaped.alias("well_shaped"), *columns)
-    return cut.select(*lines.columns, F.inline(F.array(named)))
+    fields = _once(lines, _fields(F.col("line_text")), "fields")
+    picked = "fields" if places is None else F.transform(places, lambda at: F.get("fields", at))
+    values = F.transform(
+        F.transform(picked, _unquoted), lambda value: F.when(~value.isin(*MISSING_TOKENS), value)
+    )
+    shaped = _once(fields, F.when(F.size("fields") == width, values), "texts")
+    columns = (f"texts[{number}] AS {name}" for number, name in enumerate(EXPORT_TYPES))
+    return shaped.selectExpr(*lines.columns, "texts IS NOT NULL AS well_shaped", *columns)
+
+
+def _once(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add a column through a generator; a plain projection would be copied into each filter."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
 def _fields(text: Column) -> Column:

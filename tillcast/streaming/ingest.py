@@ -12,7 +12,6 @@ from tillcast.operators.calendar import FIXED_WEEKS
 from tillcast.operators.features import SPEND, amount
 from tillcast.sources import filesystem
 from tillcast.sources.exports import INGESTED_SCHEMA, accepted, ingest_lines
-from tillcast.sources.tables import write_parquet
 from tillcast.streaming.running import start_batches
 
 
@@ -37,7 +36,7 @@ class ExportIngestion:
         if not batches:
             return local_frame(self.spark, [], INGESTED_SCHEMA)
         reader = self.spark.read.schema(INGESTED_SCHEMA).option("basePath", f"{self.path}/lines")
-        return reader.parquet(*batches).drop("batch")
+        return reader.parquet(*batches).drop("batch", "attempt")
 
     def read(self) -> DataFrame:
         """Lines, egg lines and spend of the accepted lines, per day."""
@@ -53,7 +52,8 @@ class ExportIngestion:
         )
 
     def _append(self, lines: DataFrame, number: int) -> None:
-        folder = f"{self.path}/lines/batch={number}"
-        if not filesystem.is_complete(self.spark, folder):
-            write_parquet(ingest_lines(lines, self.skip_refused), folder, ["status"])
+        batch = f"{self.path}/lines/batch={number}"
+        if not filesystem.complete_folders(self.spark, f"{batch}/*"):
+            folder = f"{batch}/attempt={filesystem.count_matches(self.spark, f'{batch}/*')}"
+            ingest_lines(lines, self.skip_refused).write.partitionBy("status").parquet(folder)
             filesystem.mark_complete(self.spark, folder)
