@@ -23,8 +23,8 @@ from tillcast.llm.words import Terms, Words
 
 # Terms that are in at most one document in five, and in at least one in ten thousand.
 IDF_BAND = (log(5), log(10_000))
-# The share of the lexicon that each random subset keeps.
-SUBSET_SHARES = (2 / 3,) * 3 + (1 / 8,) * 4 + (1 / 32,) * 8 + (1 / 128,) * 8 + (1 / 512,) * 8
+# The share of the lexicon that each random subset keeps, from dense to sparse.
+SUBSET_SHARES = (2 / 3,) * 3 + (1 / 8,) * 6 + (1 / 32,) * 12 + (1 / 128,) * 16 + (1 / 512,) * 10
 MIN_TERMS = 5
 
 
@@ -91,12 +91,17 @@ def fingerprint_documents(
     return documents.select("doc_id", signed.alias("signatures"))
 
 
-def likeness(left: Column | str, right: Column | str) -> Column:
-    """The share of equal signatures, from 0 to 1, among the lexicons that either text meets."""
+def likeness(left: Column | str, right: Column | str, n_compared: int = 12) -> Column:
+    """From 0 to 1, roughly the share of their lexicon terms that two texts have in common.
+
+    It is the share of equal signatures among the ``n_compared`` sparsest subsets that either text
+    meets. Those hold only a term or two of the texts, so each agrees about as often as a term does.
+    """
     verdicts = F.zip_with(
         left, right, lambda a, b: F.when(F.coalesce(a, b).isNotNull(), a.eqNullSafe(b))
     )
-    return F.size(F.filter(verdicts, lambda equal: equal)) / F.size(F.array_compact(verdicts))
+    sparsest = F.slice(F.reverse(F.array_compact(verdicts)), 1, n_compared)
+    return F.size(F.filter(sparsest, lambda equal: equal)) / F.size(sparsest)
 
 
 def as_text(signed: Column | str) -> Column:
