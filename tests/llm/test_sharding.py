@@ -63,7 +63,7 @@ def test_a_dominant_key_is_numbered_by_many_tasks(spark):
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "none"])
 def test_every_row_is_written_with_all_its_columns(spark, tmp_path, rows):
     given = documents(spark, rows)
-    stored = write_shards(given.withColumn("slot", F.lit("old")), str(tmp_path), 2)
+    stored = write_shards(given.withColumn("slot", F.lit("old")), f"{tmp_path}/shards", 2)
     assert_gapless(stored.collect())
     assert Counter(stored.drop("shard", "slot").collect()) == Counter(given.collect())
 

@@ -1,5 +1,6 @@
 """Files on shared storage that tasks write and read themselves, for formats that Spark lacks."""
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -72,8 +73,8 @@ class SideTable:
 
 
 def folder_at(spark: SparkSession, path: str) -> Folder:
-    """The folder that Spark means by ``path``."""
-    return Folder(filesystem.qualified(spark, path))
+    """The folder that Spark means by ``path``. What Hadoop calls ``s3a``, Arrow calls ``s3``."""
+    return Folder(re.sub("^s3a:", "s3:", filesystem.qualified(spark, path)))
 
 
 def new_folder(spark: SparkSession, path: str) -> Folder:

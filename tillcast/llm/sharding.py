@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillcast.frames import collect_bounded
 from tillcast.functions.literals import constant
-from tillcast.sources.tables import write_parquet
+from tillcast.session import shuffle_partitions
 
 # The multiplier of the published algorithm's linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
@@ -59,14 +59,13 @@ def assign_shards(
     in it, nulls included, take consecutive slots. Each shard is cut into ranges of that hash, which
     are counted first and numbered apart, so no shard and no frequent key goes through one task.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_shard = ceil(partitions / max(n_shards, 1))
-    n_ranges = n_shards * per_shard
     keyed = rows.select(
         shard_of(key, n_shards).alias("shard"),
         F.shiftrightunsigned(F.xxhash64(F.lit("slot"), *identity), 64 - _ORDER_BITS).alias("order"),
         F.struct("*").alias("row"),
     )
+    per_shard = ceil(shuffle_partitions(rows.sparkSession) / n_shards)
+    n_ranges = n_shards * per_shard
     within_shard = F.shiftright(F.col("order") * per_shard, _ORDER_BITS)
     ranged = keyed.withColumn("range", (F.col("shard") * per_shard + within_shard).cast("int"))
 
@@ -77,14 +76,17 @@ def assign_shards(
         first_slots += accumulate(earlier, initial=0)
 
     in_range = Window.partitionBy("range").orderBy("order", *(F.col("row")[n] for n in identity))
-    slot = constant(first_slots, "array<bigint>")[F.col("range")] + F.row_number().over(in_range) - 1
+    first_slot = constant(first_slots, "array<bigint>")[F.col("range")]
+    slot = first_slot + F.row_number().over(in_range) - 1
     kept = [F.col("row")[name].alias(name) for name in rows.drop("shard", "slot").columns]
     return ranged.repartitionById(n_ranges, "range").select(*kept, "shard", slot.alias("slot"))
 
 
 def write_shards(rows: DataFrame, path: str, n_shards: int, **placement) -> DataFrame:
-    """Write ``assign_shards`` as one Parquet folder per shard, and return what they hold."""
-    return write_parquet(assign_shards(rows, n_shards, **placement), path, ["shard"])
+    """Write ``assign_shards`` under a new ``path``, one folder per shard, and read it back."""
+    placed = assign_shards(rows, n_shards, **placement)
+    placed.write.partitionBy("shard").parquet(path)
+    return rows.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def moving_rows(rows: DataFrame, n_shards: int, n_grown: int, key: str = "doc_id") -> DataFrame:
