@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,7 +49,7 @@ class OpenWindows:
         self._at_level: list[list[list[Piece]]] = [[] for _ in range(length)]
 
     def best_level(self, size: int) -> int:
-        """The level at which a piece leaves the least sum of squared counts; ties go to the highest.
+        """The highest level at which a piece leaves the least sum of squared counts.
 
         Level 0 is a new window. Neither new nor full windows count towards the sum.
         """
@@ -132,6 +133,16 @@ def pack_documents(
     return ordered.mapInArrow(pack, schema)
 
 
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, with its own ``ids`` and without the padding."""
+
+    def with_ids(piece: Column) -> Column:
+        start, length = (piece[name] * ID_TYPE.itemsize for name in ("offset", "length"))
+        return piece.withField("ids", F.substring("ids", start + 1, length))
+
+    return sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
+
+
 def fill_windows(
     documents: Iterable[Piece], length: int, max_padding: int, max_open: int
 ) -> Iterator[list[Piece]]:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tillcast.llm import quality, toxicity
 from tillcast.llm.classifier import Classifier, is_held_out
 from tillcast.llm.decontamination import find_contamination
-from tillcast.llm.packing import pack_documents
+from tillcast.llm.packing import pack_documents, pieces_of
 from tillcast.llm.secret_scan import BASE_RULES, find_secrets
 from tillcast.llm.sharding import shard_of, write_shards
 from tillcast.llm.simhash import near_duplicate_groups
 from tillcast.llm.token_files import read_token_files, write_token_files
-from tillcast.llm.tokenizing import ID_TYPE, TextEncoder, vocabulary_path
+from tillcast.llm.tokenizing import TextEncoder, vocabulary_path
 from tillcast.llm.web_archive import fetch_records, write_archive
 from tillcast.session import scratch_folder
 from tillcast.sources.tables import load
@@ -25,7 +25,7 @@ N_SHARDS = 16
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 ids, and list the pieces of each sequence."""
-    return packed_pieces(load(spark, data_dir, "documents"))
+    return packed_pieces(load(spark, data_dir, "documents")).drop("ids")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,17 +122,11 @@ def quality_model(documents: DataFrame, data_dir: str) -> Classifier:
 
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
-    """Pack documents with the word vocabulary: one row per piece, with a checksum of its ids."""
-
-    def with_checksum(piece: Column) -> Column:
-        start, length = (piece[name] * ID_TYPE.itemsize for name in ("offset", "length"))
-        return piece.withField("ids_crc32", F.crc32(F.substring("ids", start + 1, length)))
-
+    """Pack documents with the word vocabulary: each piece with its ``ids`` and their checksum."""
     encoder = TextEncoder(documents.sparkSession, vocabulary_path("word_bpe_49k.json"), end_id=1)
-    return (
-        pack_documents(documents, encoder)
-        .select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
-        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces_of(pack_documents(documents, encoder)).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
