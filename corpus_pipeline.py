@@ -1,11 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Junk goes, then near duplicates; benchmark passages are cut out, secrets are redacted, and what is
-left is packed. Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds
+left is packed. Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 ``labels`` and ``benchmark``. All but the last return the columns that they were given, extra ones
 too. Null and empty texts are documents without words, and no rows in give no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tillcast.llm.quality import keep_good
 from tillcast.llm.queries import packed_pieces, quality_model
 from tillcast.llm.secret_scan import redact_secrets
 from tillcast.llm.simhash import drop_near_duplicates
-from tillcast.session import materialize
+from tillcast.session import build_session, materialize
 from tillcast.sources.tables import load
 
 
@@ -39,7 +41,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences, and list their pieces."""
+    """Pack every row into sequences, and give the ids and the place of each piece."""
     return packed_pieces(docs)
 
 
@@ -60,7 +62,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Prepare the documents of a data folder for training, and write the packed pieces."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the result")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Make ``n_chars`` the length of the text, unless either is null."""
     length = F.when(F.col("n_chars").isNotNull(), F.length("text"))
     return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
