@@ -38,7 +38,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (2, " \t\n"),
         (-(2**63), "One"),
         (2**63 - 1, "Two WORDS"),
-        (5, "İstanbul ΟΔΟΣ 😀 é\x00 漢字\r\n\r\n<|endoftext|> it's  over ."),
+        (5, "İstanbul ΟΔΟΣ 😀 e\u0301\x00\u00a0漢字\r\n\r\n<|endoftext|> it's  over\u2028."),
         (6, prose(rng, 60_000)),
         repeated,
         repeated,

@@ -128,8 +128,9 @@ def test_held_out_documents_of_both_classes_are_recognised(spark, query, label):
 @pytest.mark.parametrize("query", [quality_scores, toxicity_scores])
 def test_held_out_labels_language_and_source_change_no_score(spark, tmp_path, query):
     folder = given_folder("sf0.001")
-    disguised = load(spark, folder, "documents").withColumns({"lang": F.lit("x"), "source": F.lit("")})
-    disguised.write.parquet(f"{tmp_path}/documents.parquet")
+    origin = {"lang": F.lit("x"), "source": F.lit("")}
+    relabelled = load(spark, folder, "documents").withColumns(origin)
+    relabelled.write.parquet(f"{tmp_path}/documents.parquet")
     is_hidden = is_held_out(F.col("doc_id")).cast("int")
     flipped = {name: F.col(name).bitwiseXOR(is_hidden) for name in ("quality", "toxic")}
     load(spark, folder, "labels").withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")

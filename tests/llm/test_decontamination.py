@@ -49,7 +49,7 @@ def test_hits_equal_a_plain_search(spark, rng, monkeypatch, shard_bytes, items_p
 
 
 def test_a_phrase_does_not_run_from_one_document_into_the_next(spark):
-    halves = local_frame(spark, [(1, "x red"), (2, "fox y")], "doc_id long, text string").coalesce(1)
+    halves = documents(spark, [(1, "x red"), (2, "fox y")], 1).sortWithinPartitions("doc_id")
     found = find_contamination(halves, benchmark(spark, [(1, "red fox")]))
     assert rows_of(found, "n_hit") == [(0,), (0,)]
 

@@ -86,9 +86,10 @@ def test_no_documents_give_no_sequences(spark, encoder):
 
 
 def test_the_given_documents_pack_with_under_one_percent_of_padding(spark):
-    whole = {i: token_ids(text, VOCABULARY, 1) for i, text in given_rows("documents", "doc_id", "text")}
+    texts = given_rows("documents", "doc_id", "text")
+    whole = {doc_id: token_ids(text, VOCABULARY, 1) for doc_id, text in texts}
     covered, fills = defaultdict(int), Counter()
-    for piece in packed_sequences(spark, given_folder()).toPandas().sort_values("start").itertuples():
+    for piece in sorted(packed_sequences(spark, given_folder()).collect()):
         assert piece.start == covered[piece.doc_id]
         covered[piece.doc_id] += piece.length
         ids = whole[piece.doc_id][4 * piece.start : 4 * covered[piece.doc_id]]

@@ -47,7 +47,7 @@ def test_the_least_id_of_each_group_stays(texts):
 
 def test_only_contaminated_texts_change_and_come_out_clean(texts):
     phrases = brute_force.benchmark_phrases(given_rows("benchmark", "item_id", "text"), 10)
-    hit = {doc_id for doc_id, text in texts[2].items() if brute_force.contamination(text, phrases)[1]}
+    hit = {i for i, text in texts[2].items() if brute_force.contamination(text, phrases)[1]}
     assert hit and hit == {doc_id for doc_id, _ in texts[2].items() ^ texts[3].items()}
     assert not any(brute_force.contamination(texts[3].get(doc_id), phrases)[1] for doc_id in hit)
 

@@ -64,7 +64,7 @@ def test_a_query_never_rules_out_a_text_that_matches(rng):
 
 
 def test_the_index_holds_every_trigram_of_long_texts(spark, rng):
-    texts = {doc_id: "".join(rng.choices("abcdefghijKLMNOPé", k=3000)) for doc_id in (-1, 0, 63, 64)}
+    texts = {i: "".join(rng.choices("abcdefghijKLMNOPé", k=3000)) for i in (-1, 0, 63, 64)}
     postings = trigram_index(documents(spark, [*texts.items(), (5, "ab"), (6, None)])).collect()
     held = {(gram, 64 * b + at) for gram, b, bits in postings for at in range(64) if bits >> at & 1}
     folded = {doc_id: text.lower().replace("é", "?") for doc_id, text in texts.items()}
@@ -78,7 +78,7 @@ def test_candidates_need_all_mandatory_trigrams(spark):
 
 
 def test_spans_equal_a_plain_search(either_plan, rng):
-    pieces = ["token", "PassWord", "api_key", "APIKEY", "toKen", "=", " : ", '"', " ", "\n"]
+    pieces = ["token", "PassWord", "api_key", "APIKEY", "to\u212aen", "=", " : ", '"', " ", "\n"]
     pieces += ["abcd", "12345678", "AKIA", "ZZ99", "😀", "İ", ACCESS_KEY, HEX_KEY, HEX_KEY[1:]]
     rows = [(n // 2, "".join(rng.choices(pieces, k=rng.randrange(16)))) for n in range(20, 3000)]
     rows += [*odd_rows(), (None, ACCESS_KEY), (4, "token=token = abcdefgh")]
@@ -98,13 +98,14 @@ def test_published_formats_are_found_through_a_stored_index(spark):
     }
     rows = documents(spark, [(number, f"é {text} x") for number, text in enumerate(texts.values())])
     found = find_secrets(rows, index=materialize(trigram_index(rows)))
-    assert [spans for _, spans in rows_of(found)] == [[(k, 2, 2 + len(t))] for k, t in texts.items()]
+    expected = [[(kind, 2, 2 + len(text))] for kind, text in texts.items()]
+    assert [spans for _, spans in rows_of(found)] == expected
 
 
 def test_redaction_merges_overlaps_and_spares_all_else(spark):
     before_and_after = {
-        f"😀 token={HEX_KEY}.x{HEX_KEY}x é {ACCESS_KEY}﻿": "😀 * é *﻿",
-        f"﻿{HEX_KEY}{ACCESS_KEY}": "﻿**",
+        f"😀 token={HEX_KEY}.x{HEX_KEY}x é {ACCESS_KEY}\ufeff": "😀 * é *\ufeff",
+        f"\ufeff{HEX_KEY}{ACCESS_KEY}": "\ufeff**",
     }
     before = documents(spark, [*odd_rows(), *enumerate(before_and_after, 20)])
     after = documents(spark, [*odd_rows(), *enumerate(before_and_after.values(), 20)])

@@ -53,7 +53,7 @@ def test_components_of_a_long_path_and_a_hub(either_plan, rng):
     links = [*zip(path, path[1:]), *((150, leaf) for leaf in range(100, 400)), (500, 500)] * 2
     roots = connected_components(local_frame(either_plan, links, "a long, b long"))
     expected = brute_force.least_reachable(range(501), links)
-    assert rows_of(roots) == [(node, root) for node, root in sorted(expected.items()) if node != root]
+    assert rows_of(roots) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
 def test_odd_rows_get_their_groups(either_plan):

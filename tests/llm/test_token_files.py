@@ -58,7 +58,8 @@ def test_planes_hold_the_same_digit_of_every_id():
 def test_any_range_reads_back(rng, layout, n_ids):
     ids = np.array([rng.getrandbits(32) for _ in range(n_ids)], "<u4")
     reader = TokenReader(pa.BufferReader(file_of(ids, layout)))
-    for start, end in [(0, n_ids), *(sorted(rng.choices(range(n_ids + 1), k=2)) for _ in range(40))]:
+    some = (sorted(rng.choices(range(n_ids + 1), k=2)) for _ in range(40))
+    for start, end in [(0, n_ids), *some]:
         assert reader.read(start, end - start) == ids[start:end].tobytes()
     with pytest.raises(ValueError):
         reader.read(n_ids, 1)

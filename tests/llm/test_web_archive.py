@@ -48,7 +48,8 @@ def digest(html):
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     path, moment = tmp_path_factory.mktemp("archive"), datetime(2020, 1, 2, tzinfo=UTC)
-    write_archive(pages(as_if_large(spark), PAGES), str(path), moment, file_bytes=3000, block_lines=3)
+    rows = pages(as_if_large(spark), PAGES)
+    write_archive(rows, str(path), moment, file_bytes=3000, block_lines=3)
     return path
 
 
@@ -79,7 +80,8 @@ def test_revisits_get_their_pages_back(spark, archive):
 def test_lookups_by_url_and_by_domain(spark, archive):
     urls = column(spark, "url", "example.com/", "http://example.com", "http://a.aa", "http://z.zz")
     assert rows_of(find_captures(urls, f"{archive}/index"), "page_id") == [(1,)]
-    domain = captures_under(column(spark, "prefix", "com,example,", "com,example)"), f"{archive}/index")
+    prefixes = column(spark, "prefix", "com,example,", "com,example)")
+    domain = captures_under(prefixes, f"{archive}/index")
     assert rows_of(domain, "page_id") == [(None,), (1,), (2,), (4,)]
 
 

@@ -9,7 +9,7 @@ from tillcast.session import checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between ``a`` and ``b``: each ``node`` with the smallest one it reaches, its ``root``.
+    """For links ``a``, ``b``: each ``node`` with the least one that it reaches, its ``root``.
 
     Roots themselves have no row. Large-star and small-star steps (Kiveris et al., 2014) alternate
     until only stars are left. That takes polylogarithmic time and never adds links. Neighbours are

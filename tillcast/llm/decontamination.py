@@ -85,7 +85,7 @@ def remove_contamination(
 
     # Spark cannot hand a column with a dot in its name to Python.
     names = documents.columns
-    numbered = documents.toDF(*(name if name == "text" else f"_{n}" for n, name in enumerate(names)))
+    numbered = documents.toDF(*(name if name == "text" else str(n) for n, name in enumerate(names)))
     return numbered.mapInArrow(clean, numbered.schema).toDF(*names)
 
 

@@ -45,7 +45,7 @@ class WaveletTree:
 
 
 class FmIndex:
-    """The Burrows-Wheeler transform of a sequence, and the suffixes at every ``sample_rate``-th place.
+    """The Burrows-Wheeler transform of a sequence, and one suffix position in ``sample_rate``.
 
     Neither the sequence nor its suffix array is kept.
     """

@@ -31,12 +31,12 @@ _BUCKET = ["chain", "key"]
 
 @dataclass(frozen=True)
 class Chain:
-    """One way round a ring: ``masks[b]`` covers the longest chain that may hold ``b`` differences."""
+    """One way round a ring: ``masks[b]`` is the longest chain allowed ``b`` differences."""
 
     masks: tuple[int, ...] = (0,)
 
     def refined(self, max_distance: int) -> list["Chain"]:
-        """The chains from each segment of a ring over the bits that this chain's key leaves free."""
+        """The chains from each segment of a ring over the bits outside this chain's key."""
         size = ring_size(max_distance)
         free = [1 << bit for bit in range(BITS) if not self.masks[0] >> bit & 1]
         cuts = [len(free) * number // size for number in range(size + 1)]

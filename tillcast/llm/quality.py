@@ -47,7 +47,9 @@ def fit_quality(
     sample: Sample = Sample(),
 ) -> Classifier:
     """Fit to ``labels.quality``, where 1 is good. See ``fit_classifier`` for odd rows."""
-    return fit_classifier(documents, labels, "quality", quality_features, training, metadata, sample)
+    return fit_classifier(
+        documents, labels, "quality", quality_features, training, metadata, sample
+    )
 
 
 def keep_good(documents: DataFrame, model: Classifier, threshold: float = THRESHOLD) -> DataFrame:

@@ -87,8 +87,8 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     if not repeated_ids.count():
         return kept
     repeated = lookup_join(rows, repeated_ids, ["doc_id"], "left_semi")
-    once = repeated.groupBy("doc_id", "row.text").agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return kept.union(once.select("row.*"))
+    chosen = F.min_by("row", F.to_json("row")).alias("row")
+    return kept.union(repeated.groupBy("doc_id", "row.text").agg(chosen).select("row.*"))
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -67,5 +67,7 @@ def candidate_blocks(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
 def _documents_meeting(query: Query) -> Column:
     if isinstance(query, str):
         return F.zeroifnull(F.try_element_at("postings", F.lit(query)))
-    combine = "bitwiseAND" if isinstance(query, AllOf) else "bitwiseOR"
-    return reduce(lambda a, b: getattr(a, combine)(b), map(_documents_meeting, query.parts))
+    postings = map(_documents_meeting, query.parts)
+    if isinstance(query, AllOf):
+        return reduce(lambda left, right: left.bitwiseAND(right), postings)
+    return reduce(lambda left, right: left.bitwiseOR(right), postings)

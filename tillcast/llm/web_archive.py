@@ -115,7 +115,8 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     responses = records.where(F.col("record_type") == "response")
     revisits = records.where(F.col("record_type") == "revisit").drop("payload")
     key = ["payload_digest"]
-    revisited = lookup_join(responses, materialize(revisits.select(key).distinct()), key, "left_semi")
+    wanted = materialize(revisits.select(key).distinct())
+    revisited = lookup_join(responses, wanted, key, "left_semi")
     payloads = materialize(revisited.select(*key, "payload").dropDuplicates(key))
     whole = responses.unionByName(lookup_join(revisits, payloads, key))
     return whole.select("page_id", "url", F.col("payload").cast("string").alias("html"))
