@@ -32,7 +32,7 @@ class ExportIngestion:
 
     def ingested(self) -> DataFrame:
         """All committed rows; see ``exports.accepted``, ``quarantined`` and ``file_report``."""
-        batches = filesystem.complete_folders(self.spark, f"{self.path}/lines/*")
+        batches = filesystem.complete_folders(self.spark, f"{self.path}/lines/*/*")
         if not batches:
             return local_frame(self.spark, [], INGESTED_SCHEMA)
         reader = self.spark.read.schema(INGESTED_SCHEMA).option("basePath", f"{self.path}/lines")
