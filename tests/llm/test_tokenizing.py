@@ -12,7 +12,7 @@ from tillcast.llm import tokenizing
 from tillcast.llm.tokenizing import TextEncoder, vocabulary_path
 
 PIECES = [
-    *"aAs t \n\n\r\t'.,!<|>19éßΣİ漢😀\x00\x1c\x7f\x85\xa0̸́ 　",
+    *"aAs t \n\n\r\t'.,!<|>19éßΣİ漢😀\x00\x1c\x7f\x85\xa0\u0301\u0338\u2003\u3000",
     *["'ll", "the", "  ", "<|endoftext|>", "<|startoftext|>"],
 ]
 
@@ -24,7 +24,7 @@ def encoded(encoder, texts):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cuts_and_a_full_memo_change_no_id(spark, rng, monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "_MEMO_PIECES", 500)
+    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 20_000)
     encoder = TextEncoder(spark, vocabulary_path(name), end_id=2)
     random_texts = ["".join(rng.choices(PIECES, k=rng.randrange(14))) for _ in range(20_000)]
     for texts in (random_texts, [text for _, text in odd_rows()], [None], []):

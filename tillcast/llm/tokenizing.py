@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,8 +20,10 @@ from tillcast.llm.arrays import chunks, flat_bytes, is_one_of, string_array
 
 ID_TYPE = np.dtype("<u4")
 
-_MEMO_PIECES = 600_000
-_MEMO_PIECE_LENGTH = 32
+_MEMO_SCHEMA = pa.schema({"piece": pa.large_string(), "ids": pa.binary()})
+_MEMO_BYTES = 44 * 1024 * 1024
+_MEMO_CHUNKS = 256
+_CALL_BYTES = 4096
 
 # Steps of a tokenizer's definition that look no further than a word, with the settings that count.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -55,7 +58,8 @@ class TextEncoder:
         self.max_id = max(end_id, *tokenizer.get_vocab().values())
         self._marks = _cutting_marks(json.loads(tokenizer.to_str()))
         # A worker keeps its copy of a broadcast from task to task, and with it the memo it filled.
-        self._state = spark.sparkContext.broadcast((tokenizer, {}))
+        memo = _MEMO_SCHEMA.empty_table()
+        self._state = spark.sparkContext.broadcast({"tokenizer": tokenizer, "memo": memo})
 
     def encode_batches(
         self, batches: Iterable[pa.RecordBatch]
@@ -75,27 +79,40 @@ class TextEncoder:
         cuts = np.flatnonzero(is_cut)
 
         pieces = string_array(data, cuts).dictionary_encode()
-        encoded = self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        encoded = self._encode_pieces(pieces.dictionary)
         id_bytes, piece_bounds = flat_bytes(encoded.take(pieces.indices))
         bounds = piece_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
         ids = np.insert(id_bytes.view(np.uint32), bounds[1:], self.end_id)
         return ids.astype(ID_TYPE, copy=False), bounds + np.arange(len(bounds))
 
-    def _encode_pieces(self, pieces: list[str]) -> pa.Array:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, memo = self._state.value
-        encoded = list(map(memo.get, pieces))
-        unknown = [index for index, ids in enumerate(encoded) if ids is None]
-        fresh = tokenizer.encode_batch_fast([pieces[i] for i in unknown], add_special_tokens=False)
-        for index, encoding in zip(unknown, fresh):
-            encoded[index] = array("I", encoding.ids).tobytes()
-            if len(pieces[index]) <= _MEMO_PIECE_LENGTH:
-                memo[pieces[index]] = encoded[index]
-        if len(memo) > _MEMO_PIECES:
-            # Frequent pieces turn up early, so the newest ones make room.
-            for _ in range(len(memo) // 4):
-                memo.popitem()
-        return pa.array(encoded, pa.large_binary())
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of different pieces as bytes, from the memo where it has them."""
+        state = self._state.value
+        places = pc.index_in(state["memo"]["piece"], pieces)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(pieces)), known)
+        fresh = _encoded(state["tokenizer"], pieces.take(unknown))
+        ids = [*state["memo"]["ids"].filter(places.is_valid()).chunks, *fresh["ids"].chunks]
+        state["memo"] = _trimmed(pa.concat_tables([state["memo"], fresh]))
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([known, unknown])))
+
+
+def _trimmed(memo: pa.Table) -> pa.Table:
+    """Frequent pieces turn up early, so the newest ones make room."""
+    while memo.nbytes > _MEMO_BYTES:
+        memo = memo[: len(memo) * 3 // 4]
+    return memo.combine_chunks() if memo["ids"].num_chunks > _MEMO_CHUNKS else memo
+
+
+def _encoded(tokenizer: Tokenizer, pieces: pa.Array) -> pa.Table:
+    # Spark gives a task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    ids = []
+    for call in chunks(pieces, _CALL_BYTES):
+        texts = pieces[call].to_numpy(zero_copy_only=False).tolist()
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids += [array("I", encoding.ids).tobytes() for encoding in encodings]
+    return pa.table([pieces, pa.array(ids, pa.binary())], schema=_MEMO_SCHEMA)
 
 
 def _cutting_marks(definition: dict) -> bytes | None:
