@@ -139,7 +139,7 @@ def write_token_files(
     """Encode documents into a new folder, in ascending ``doc_id`` order within and across files.
 
     A null or empty text is just its end id. Every row is written: null ids come first, and rows
-    with the same id in the order of their texts. Each partition of the one sort becomes a file.
+    with the same id in a repeatable order. Each partition of the one sort becomes a file.
     """
     if plane_bits not in (1, 8) or chunk_ids < 1:
         raise ValueError("planes have 1 or 8 bits, and chunks at least one id")
@@ -161,7 +161,9 @@ def write_token_files(
                 yield pa.record_batch(places)
             writer.finish()
 
-    ordered = documents.select(F.col("doc_id").cast("long"), "text").orderBy("doc_id", "text")
+    # Spark collects a sample of the sort keys, so ties are broken by a hash and not by the text.
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    ordered = texts.orderBy("doc_id", F.xxhash64("text"))
     ordered.mapInArrow(write, _PLACES).write.parquet(f"{path}/documents")
 
 
