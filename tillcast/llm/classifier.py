@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.frames import local_frame
+from tillcast.frames import collect_bounded, local_frame
 from tillcast.llm.arrays import chunks, distinct_per_row, flat_lists, list_array, owners
 from tillcast.llm.factorization import FactorizationMachine, Features, Training
 from tillcast.llm.words import Terms
+from tillcast.session import materialize
 
 FOLDS = 5
 # What a row weighs in the sample beyond its text, so that empty texts are bounded too.
@@ -73,7 +74,7 @@ def fit_classifier(
     of the sample's whole texts, and only those are collected.
     """
     tagged = documents.select("doc_id", "text", _tags(metadata).alias("tags"))
-    drawn = tagged.join(F.broadcast(_draw(documents, labels, label, sample)), "doc_id")
+    drawn = _draw(tagged, labels.select("doc_id", F.col(label).alias("label")), sample)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,33 +91,42 @@ def fit_classifier(
 
     schema = "order long, label double, terms array<int>, statistics array<double>"
     ordered = drawn.withColumn("order", F.xxhash64("doc_id", "text", "tags"))
-    table = ordered.mapInArrow(describe, schema).toArrow().sort_by("order")
-    machine = _fit(table, training) if len(table) else None
+    examples = _collect_examples(ordered.mapInArrow(describe, schema))
+    machine = FactorizationMachine(*examples, training) if examples else None
     return Classifier(machine, text_features, metadata)
 
 
-def _draw(documents: DataFrame, labels: DataFrame, label: str, sample: Sample) -> DataFrame:
-    """The ids and labels of the sample."""
-    known = labels.select("doc_id", F.col(label).cast("double").alias("label"))
-    known = known.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label"))
-    size = F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)
-    labelled = known.join(documents.groupBy("doc_id").agg(size), "doc_id")
-    drawn, room = [], sample.max_bytes
-    in_turn = labelled.orderBy(F.xxhash64("doc_id"), "doc_id")
-    for doc_id, value, n_bytes in in_turn.take(sample.max_documents):
-        if n_bytes <= room:
-            drawn.append((doc_id, value))
-            room -= n_bytes
-    return local_frame(documents.sparkSession, drawn, "doc_id long, label double")
-
+def _draw(documents: DataFrame, labels: DataFrame, sample: Sample) -> DataFrame:
+    """The documents of the sample with their labels. Both broadcasts are within its bounds."""
+    spark = documents.sparkSession
+    known = labels.where(F.col("label").cast("double").isin(0, 1))
+    means = known.groupBy("doc_id").agg(F.avg(F.col("label").cast("double")))
+    labelled = means.join(documents.select("doc_id").distinct(), "doc_id")
+    first = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").take(sample.max_documents)
+    chosen = F.broadcast(local_frame(spark, first, "doc_id long, label double"))
+    drawn = materialize(documents.join(chosen, "doc_id"))
 
-def _fit(table: pa.Table, training: Training) -> FactorizationMachine:
+    size = F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)
+    sizes = dict(collect_bounded(drawn.groupBy("doc_id").agg(size), len(first), "sampled ids"))
+    fitting, room = [], sample.max_bytes
+    for doc_id, _ in first:
+        if sizes[doc_id] <= room:
+            fitting.append((doc_id,))
+            room -= sizes[doc_id]
+    return drawn.join(F.broadcast(local_frame(spark, fitting, "doc_id long")), "doc_id")
+
+
+def _collect_examples(described: DataFrame) -> tuple[Features, np.ndarray] | None:
+    """The features and labels of the sample, in an order that no partitioning can change."""
+    table = described.toArrow().sort_by("order")
+    if not len(table):
+        return None
     hashed, bounds = flat_lists(table["terms"].combine_chunks())
     coded = hashed.dictionary_encode()
     hashes, positions = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
     terms = Terms(hashes, positions.astype(np.int32)[coded.indices.to_numpy()], bounds)
     statistics = table["statistics"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-    return FactorizationMachine(Features(terms, statistics), table["label"].to_numpy(), training)
+    return Features(terms, statistics), table["label"].to_numpy()
 
 
 def _tags(metadata: Sequence[Column]) -> Column:

@@ -155,8 +155,10 @@ def _term_values(terms: Terms, labels: np.ndarray) -> np.ndarray:
     A term counts as far as it leans to one class by more than two standard errors. A term in many
     rows also counts a little without leaning, because it may matter in pairs.
     """
-    in_all = np.bincount(terms.codes, minlength=len(terms.hashes))
-    in_positive = np.bincount(terms.codes, labels.repeat(np.diff(terms.bounds)), len(terms.hashes))
+    in_all, in_positive = np.zeros((2, len(terms.hashes)))
+    for label, codes in zip(labels, np.split(terms.codes, terms.bounds[1:-1])):
+        in_all[codes] += 1
+        in_positive[codes] += label
     share = (in_positive.sum() + 1) / (in_all.sum() + 2)
     excess = in_positive - share * in_all
     beyond_chance = np.maximum(np.abs(excess) - 2 * np.sqrt(in_all * share * (1 - share)), 0)
