@@ -5,6 +5,7 @@ import re
 import struct
 from collections import Counter
 from math import log
+from statistics import mean
 
 import pytest
 from xxhash import xxh3_64_intdigest
@@ -31,9 +32,9 @@ def lexicon(spark):
     return build_lexicon(documents(spark, enumerate(TEXTS)), BAND)
 
 
-def likenesses(spark, lexicon, pairs):
+def likenesses(spark, lexicon, pairs, **settings):
     table = local_frame(spark, pairs, "a string, b string")
-    alike = likeness(signatures("a", lexicon), signatures("b", lexicon))
+    alike = likeness(signatures("a", lexicon), signatures("b", lexicon), **settings)
     return [value for (value,) in table.select(alike).collect()]
 
 
@@ -65,6 +66,16 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     assert means == sorted(means, reverse=True) and means[-1] < 0.01 < means[-2]
 
 
+@pytest.mark.parametrize("kept", [0.99, 0.5, 0])
+def test_the_sparsest_subsets_estimate_the_share_of_common_terms(spark, lexicon, kept):
+    listed = {term for block in lexicon.blocks() for term in block["term"].to_pylist()}
+    cuts = ((a, b, int(kept * len(a))) for a, b in zip(TEXTS, TEXTS[1:]))
+    pairs = [(a, a[:n] + b[: len(a) - n]) for a, b, n in cuts]
+    sets = [(terms_of(a) & listed, terms_of(b) & listed) for a, b in pairs]
+    exact = mean(len(a & b) / len(a | b) for a, b in sets)
+    assert mean(likenesses(spark, lexicon, pairs, n_sparsest=12)) == pytest.approx(exact, abs=0.15)
+
+
 def test_odd_rows_have_equal_fingerprints_just_where_their_words_are_equal(spark):
     prints = fingerprint_documents(documents(spark, odd_rows()))
     groups = {}

@@ -91,17 +91,18 @@ def fingerprint_documents(
     return documents.select("doc_id", signed.alias("signatures"))
 
 
-def likeness(left: Column | str, right: Column | str, n_compared: int = 12) -> Column:
-    """From 0 to 1, roughly the share of their lexicon terms that two texts have in common.
+def likeness(left: Column | str, right: Column | str, n_sparsest: int | None = None) -> Column:
+    """The share of equal signatures, from 0 to 1, among the lexicons that either text meets.
 
-    It is the share of equal signatures among the ``n_compared`` sparsest subsets that either text
-    meets. Those hold only a term or two of the texts, so each agrees about as often as a term does.
+    With ``n_sparsest``, only so many of the sparsest count. Those hold a term or two of the texts,
+    so the result is roughly the share of their lexicon terms that the texts have in common.
     """
-    verdicts = F.zip_with(
-        left, right, lambda a, b: F.when(F.coalesce(a, b).isNotNull(), a.eqNullSafe(b))
+    agreements = F.array_compact(
+        F.zip_with(left, right, lambda a, b: F.when(F.coalesce(a, b).isNotNull(), a.eqNullSafe(b)))
     )
-    sparsest = F.slice(F.reverse(F.array_compact(verdicts)), 1, n_compared)
-    return F.size(F.filter(sparsest, lambda equal: equal)) / F.size(sparsest)
+    if n_sparsest:
+        agreements = F.slice(F.reverse(agreements), 1, n_sparsest)
+    return F.size(F.filter(agreements, lambda equal: equal)) / F.size(agreements)
 
 
 def as_text(signed: Column | str) -> Column:
