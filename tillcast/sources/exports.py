@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, StringType
 
 from tillcast.functions.literals import constant
-from tillcast.functions.predicates import any_of, complete
+from tillcast.functions.predicates import complete
 from tillcast.operators.changes import latest_per_key
 from tillcast.operators.joins import lookup_join
 from tillcast.schema import EXPORT_TYPES, HOUSEHOLD, LINE, MISSING_TOKENS, struct_of
@@ -195,7 +195,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     """Per file: its ``header``, the number of ``copies`` of it, and the layout that it gives."""
     # Lines that name no needed column count as one, so that next to nothing is shuffled.
     text, hints = F.col("line_text"), (name.removesuffix("_no") for name in NEEDED_COLUMNS)
-    header = F.when(any_of(F.lower(text).contains(hint) for hint in hints), text).otherwise("")
+    header = F.when(text.rlike(f"(?i){'|'.join(hints)}"), text).otherwise("")
     earliness = F.max(F.when(F.col(f"{LINE}.split") == 0, -F.col(f"{LINE}.position")))
     texts = lines.groupBy("source_file", header.alias("header")).agg(
         earliness.alias("earliness"), F.count("*").alias("copies")
