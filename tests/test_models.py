@@ -14,7 +14,7 @@ from tests.support import rows_of
 from tillcast.frames import local_frame
 from tillcast.models import cells, newton
 from tillcast.models.design import design_matrix, feature_names
-from tillcast.models.formula import FINAL, Formula, FormulaError
+from tillcast.models.formula import FINAL, INITIAL, Formula, FormulaError
 from tillcast.models.kernel import kernel_estimates
 from tillcast.models.per_commodity import CommodityModels
 from tillcast.models.stepwise import select_terms
@@ -35,6 +35,17 @@ def estimates(fit):
     return {coefficient.term: coefficient.estimate for coefficient in fit.coefficients}
 
 
+def test_counted_rows_give_each_formula_the_fit_of_the_panel(data):
+    panel = data.table("household_weeks")
+    formulas = [FINAL, INITIAL, Formula.from_text("egg_week0 ~ egg_week1 + factor(age_desc)")]
+    counted = cells.counted_rows(panel, formulas)
+    assert counted.count() < panel.count()
+    for formula in formulas:
+        shared, own = fit_logistic(counted, formula, cells.COPIES), fit_logistic(panel, formula)
+        assert (shared.n_rows, shared.n_params) == (own.n_rows, own.n_params)
+        assert shared.deviance == pytest.approx(own.deviance)
+
+
 def test_a_formula_ignores_white_space_and_repeats_and_reads_its_own_text():
     formula = Formula.from_text(" egg_week0~ line_count +\r\n\tfactor( age_desc )+line_count\n")
     assert str(formula) == "egg_week0 ~ line_count + factor(age_desc)"

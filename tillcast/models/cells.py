@@ -10,10 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.frames import require_columns
 from tillcast.models.design import INTERCEPT, Design, Feature, complete_rows
 from tillcast.models.formula import Formula
 from tillcast.models.newton import Block
-from tillcast.session import checkpoint
+from tillcast.session import checkpoint, materialize
+
+COPIES = "_copies"
 
 # Partial sums are added up in a tree, so that no task and no collect receives more than this many,
 # and fewer where they would exceed this size.
@@ -28,6 +31,18 @@ _PACKED_SCHEMA = "block binary, levels array<array<string>>"
 _SUMS_SCHEMA = "sums binary"
 
 
+def counted_rows(rows: DataFrame, formulas: Iterable[Formula], *keys: str) -> DataFrame:
+    """Store what the formulas and ``keys`` need of ``rows``, with equal rows as one of ``COPIES``.
+
+    Fits with that weight give the same models, so one scan of a panel serves them all. Nulls stay,
+    because each formula leaves out its own incomplete rows.
+    """
+    needed = (name for formula in formulas for name in (formula.label, *formula.terms))
+    columns = list(dict.fromkeys([*keys, *needed]))
+    require_columns(rows, columns)
+    return materialize(rows.groupBy(*columns).agg(F.count("*").alias(COPIES)))
+
+
 class Cells:
     """The rows that are complete in a formula, counted per combination of predictors.
 

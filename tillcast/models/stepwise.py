@@ -38,13 +38,16 @@ class Selection:
         return local_frame(spark, rows, schema)
 
 
-def select_terms(rows: DataFrame, scope: Formula, keep: Collection[str] = LAGS[:1]) -> Selection:
+def select_terms(
+    rows: DataFrame, scope: Formula, keep: Collection[str] = LAGS[:1], weight: str | None = None
+) -> Selection:
     """Start from ``keep`` and make the best single addition or removal until none lowers the AIC.
 
     All fits use the rows that are complete in ``scope``, so that their AICs are comparable. A
-    factor moves as a whole, and equal moves are decided by the name of the term.
+    factor moves as a whole, and equal moves are decided by the name of the term. ``weight`` is as
+    for ``Cells``.
     """
-    training = TrainingSet(rows, scope)
+    training = TrainingSet(rows, scope, weight=weight)
     chosen = frozenset(keep)
     movable = sorted(set(scope.terms) - chosen)
     estimate = cache(training.estimate_aic)

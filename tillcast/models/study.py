@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.frames import local_frame
 from tillcast.functions.numeric import classify, significant_digits
 from tillcast.functions.predicates import DEMOGRAPHIC, PLAIN, cohort
+from tillcast.models.cells import COPIES, counted_rows
 from tillcast.models.formula import APPENDED, FINAL, INITIAL, WITH_DEMOGRAPHICS
 from tillcast.models.kernel import kernel_estimates, lag_and_count_bandwidths, search_bandwidths
 from tillcast.models.logistic import LogisticFit
@@ -17,61 +18,73 @@ from tillcast.models.trees import BoostedTrees, Boosting, fit_boosted_trees
 from tillcast.operators.evaluation import CELLS, evaluate, evaluate_models, for_each_name, tallies
 from tillcast.operators.scoring import PROBABILITY, score_by_cohort
 from tillcast.operators.split import DEFAULT_FRACTION, DEFAULT_SEED, Split
-from tillcast.schema import LABEL
+from tillcast.schema import HOUSEHOLD, LABEL
 from tillcast.session import checkpoint, concurrently
 
 
 class ModelStudy:
-    """The fits and comparisons of one panel. Each fit is made on first use and then shared."""
+    """The fits and comparisons of one panel. Each fit is made on first use and then shared.
+
+    For ``many_fits``, equal rows are counted first, and the split and all logistic fits read those
+    counts instead of the panel.
+    """
 
     def __init__(
-        self, panel: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED
+        self,
+        panel: DataFrame,
+        fraction: float = DEFAULT_FRACTION,
+        seed: int = DEFAULT_SEED,
+        many_fits: bool = False,
     ):
         self.panel = panel
         self._spark = panel.sparkSession
         self._fraction = fraction
         self._seed = seed
+        self._rows = counted_rows(panel, [WITH_DEMOGRAPHICS], HOUSEHOLD) if many_fits else panel
+        self._weight = COPIES if many_fits else None
 
     @cached_property
     def initial(self) -> LogisticFit:
         """Two lags, activity and the basket averages, fitted on the whole panel."""
-        return fit_logistic(self.panel, INITIAL)
+        return fit_logistic(self._rows, INITIAL, self._weight)
 
     @cached_property
     def appended(self) -> LogisticFit:
         """The initial terms and the third lag, fitted on the whole panel."""
-        return fit_logistic(self.panel, APPENDED)
+        return fit_logistic(self._rows, APPENDED, self._weight)
 
     @cached_property
     def with_demographics(self) -> LogisticFit:
         """All numeric terms and the seven factors, fitted on the rows that have them."""
-        return fit_logistic(self.panel, WITH_DEMOGRAPHICS)
+        return fit_logistic(self._rows, WITH_DEMOGRAPHICS, self._weight)
 
     @cached_property
     def split(self) -> Split:
         """The training and test households."""
-        return Split.draw(self.panel, self._fraction, self._seed)
+        return Split.draw(self._rows, self._fraction, self._seed)
 
     @cached_property
     def plain_selection(self) -> Selection:
         """Stepwise selection among the numeric terms, on training rows without demographics."""
-        return select_terms(self.split.train(self.panel.where(cohort() == PLAIN)), APPENDED)
+        rows = self._rows.where(cohort() == PLAIN)
+        return select_terms(self.split.train(rows), APPENDED, weight=self._weight)
 
     @cached_property
     def demographic_selection(self) -> Selection:
         """Stepwise selection among all terms, on training rows with demographics."""
-        rows = self.panel.where(cohort() == DEMOGRAPHIC)
-        return select_terms(self.split.train(rows), WITH_DEMOGRAPHICS)
+        rows = self._rows.where(cohort() == DEMOGRAPHIC)
+        return select_terms(self.split.train(rows), WITH_DEMOGRAPHICS, weight=self._weight)
 
     @cached_property
     def pooled(self) -> LogisticFit:
         """The terms selected without demographics, refitted on all training rows."""
-        return fit_logistic(self.split.train(self.panel), self.plain_selection.fit.formula)
+        formula = self.plain_selection.fit.formula
+        return fit_logistic(self.split.train(self._rows), formula, self._weight)
 
     @cached_property
     def final(self) -> LogisticFit:
         """Three lags and activity, fitted on the training rows."""
-        return fit_logistic(self.split.train(self.panel), FINAL)
+        return fit_logistic(self.split.train(self._rows), FINAL, self._weight)
 
     @cached_property
     def trees(self) -> BoostedTrees:

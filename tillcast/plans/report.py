@@ -30,7 +30,7 @@ def write_model_report(
     Returns all tables in one: ``section`` names the table, ``item`` its row, and ``measure`` and
     ``value`` one of its figures.
     """
-    study = ModelStudy(read_for_many_passes(spark, panel_path), fraction, seed)
+    study = ModelStudy(read_for_many_passes(spark, panel_path), fraction, seed, many_fits=True)
     panel, split = study.panel, study.split
     selection, pooled, initial, appended, wider, final, _ = concurrently(
         spark,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcast.frames import collect_bounded, local_frame
 from tillcast.functions.predicates import PLAIN
+from tillcast.models.cells import COPIES, counted_rows
 from tillcast.models.formula import FINAL, Formula, FormulaError
 from tillcast.models.logistic import LogisticFit
 from tillcast.models.study import ModelStudy
@@ -28,13 +29,7 @@ from tillcast.sources.model_store import (
     save_formula,
     save_models,
 )
-from tillcast.sources.tables import (
-    holding_numbers,
-    is_csv,
-    read_for_many_passes,
-    read_table,
-    write_parquet,
-)
+from tillcast.sources.tables import holding_numbers, is_csv, read_table, write_parquet
 
 _log = logging.getLogger(__name__)
 
@@ -115,8 +110,8 @@ def train_all(
             _log.info("formula %r is invalid: %s", name, error)
             rows.append((name, "invalid", None, None, None, None))
 
-    panel = read_for_many_passes(spark, panel_path)
-    jobs = [partial(fit_logistic, panel, formula) for formula in formulas.values()]
+    counted = counted_rows(read_table(spark, panel_path), formulas.values())
+    jobs = [partial(fit_logistic, counted, formula, COPIES) for formula in formulas.values()]
     fits = dict(zip(formulas, concurrently(spark, *jobs)))
     save_models(spark, {name: fit.model for name, fit in fits.items()}, model_path)
     rows += [(name, "fitted", f.n_rows, f.n_params, f.deviance, f.aic) for name, f in fits.items()]
