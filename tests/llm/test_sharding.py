@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tests.llm.corpus import documents, given_folder, given_rows, odd_rows
+from tests.llm.corpus import documents, failing_once, given_folder, given_rows, odd_rows
 from tests.support import as_if_large, rows_of
 from tillcast.llm.queries import document_shards
 from tillcast.llm.sharding import assign_shards, jump_hash, moving_rows, write_shards
@@ -60,6 +60,21 @@ def test_a_dominant_key_is_numbered_by_many_tasks(spark):
     assert max(Counter(row.task for row in placed).values()) < 1200
 
 
+@pytest.mark.parametrize("frequent", [None, 5])
+def test_the_copies_of_a_dominant_id_are_numbered_by_many_tasks(spark, frequent):
+    def placed_by(n_tasks):
+        session = as_if_large(spark)
+        session.conf.set("spark.sql.shuffle.partitions", n_tasks)
+        doc_id = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(frequent).alias("doc_id")
+        placed = assign_shards(failing_once(session.range(0, 24_000, 1, 3).select(doc_id)), 2)
+        return placed.withColumn("task", F.spark_partition_id()).collect()
+
+    spread, unspread = placed_by(20), placed_by(1)
+    assert_gapless(spread)
+    assert max(Counter(row.task for row in spread).values()) < 1500
+    assert Counter(row[:3] for row in spread) == Counter(row[:3] for row in unspread)
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "none"])
 def test_every_row_is_written_with_all_its_columns(spark, tmp_path, rows):
     given = documents(spark, rows)

@@ -4,8 +4,8 @@ A row's shard follows from its key and the number of shards alone, without a rin
 Going from n to n + 1 shards moves about one row in n + 1, and only into the new shard.
 """
 
+from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
 from math import ceil
 
 import numpy as np
@@ -13,13 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.frames import collect_bounded
+from tillcast.frames import collect_bounded, local_frame
 from tillcast.functions.literals import constant
-from tillcast.session import shuffle_partitions
+from tillcast.session import materialize, shuffle_partitions
 
 # The multiplier of the published algorithm's linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
 _ORDER_BITS = 31
+_CELL = ["start", "salt"]
+_MIN_CELL_ROWS = 1000
 
 
 def jump_hash(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -56,30 +58,28 @@ def assign_shards(
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0, replacing such columns.
 
     Slots follow a hash of ``identity``, which mixes a shard's rows repeatably. Rows that are equal
-    in it, nulls included, take consecutive slots. Each shard is cut into ranges of that hash, which
+    in it, nulls included, take consecutive slots. Each shard is cut into cells of that order, which
     are counted first and numbered apart, so no shard and no frequent key goes through one task.
     """
-    keyed = rows.select(
-        shard_of(key, n_shards).alias("shard"),
-        F.shiftrightunsigned(F.xxhash64(F.lit("slot"), *identity), 64 - _ORDER_BITS).alias("order"),
-        F.struct("*").alias("row"),
-    )
-    per_shard = ceil(shuffle_partitions(rows.sparkSession) / n_shards)
-    n_ranges = n_shards * per_shard
-    within_shard = F.shiftright(F.col("order") * per_shard, _ORDER_BITS)
-    ranged = keyed.withColumn("range", (F.col("shard") * per_shard + within_shard).cast("int"))
-
-    sizes = dict(collect_bounded(ranged.groupBy("range").count(), n_ranges, "ranges"))
-    first_slots = []
-    for first in range(0, n_ranges, per_shard):
-        earlier = (sizes.get(number, 0) for number in range(first, first + per_shard - 1))
-        first_slots += accumulate(earlier, initial=0)
-
-    in_range = Window.partitionBy("range").orderBy("order", *(F.col("row")[n] for n in identity))
-    first_slot = constant(first_slots, "array<bigint>")[F.col("range")]
-    slot = first_slot + F.row_number().over(in_range) - 1
+    order = F.shiftrightunsigned(F.xxhash64(F.lit("slot"), *identity), 64 - _ORDER_BITS)
+    position = F.shiftleft(shard_of(key, n_shards).cast("long"), _ORDER_BITS) + order
+    keyed = rows.select(position.alias("position"), F.struct("*").alias("row"))
+    in_cells, max_cells = _into_cells(keyed, n_shards)
+
+    sizes = sorted(collect_bounded(in_cells.groupBy(*_CELL).count(), max_cells, "cells"))
+    cells, filled = [], Counter()
+    for number, (start, salt, size) in enumerate(sizes):
+        shard = start >> _ORDER_BITS
+        cells.append((start, salt, number, shard, filled[shard]))
+        filled[shard] += size
+    schema = "start long, salt int, cell int, shard int, first_slot long"
+    numbering = F.broadcast(local_frame(rows.sparkSession, cells, schema))
+    placed = in_cells.join(numbering, _CELL, "left")
+
+    in_cell = Window.partitionBy("cell").orderBy("position", *(F.col("row")[n] for n in identity))
+    slot = (F.col("first_slot") + F.row_number().over(in_cell) - 1).alias("slot")
     kept = [F.col("row")[name].alias(name) for name in rows.drop("shard", "slot").columns]
-    return ranged.repartitionById(n_ranges, "range").select(*kept, "shard", slot.alias("slot"))
+    return placed.repartitionById(max(len(cells), 1), "cell").select(*kept, "shard", slot)
 
 
 def write_shards(rows: DataFrame, path: str, n_shards: int, **placement) -> DataFrame:
@@ -92,3 +92,32 @@ def write_shards(rows: DataFrame, path: str, n_shards: int, **placement) -> Data
 def moving_rows(rows: DataFrame, n_shards: int, n_grown: int, key: str = "doc_id") -> DataFrame:
     """The rows that move when shards are appended, with their new ``shard``. All others stay."""
     return rows.withColumn("shard", shard_of(key, n_grown)).where(F.col("shard") >= n_shards)
+
+
+def _into_cells(rows: DataFrame, n_shards: int) -> tuple[DataFrame, int]:
+    """Add each row's cell, and say how many cells there can be.
+
+    A cell is a stretch of one shard's positions from ``start`` on. A position with more than one
+    task's share of the rows is a stretch of its own, and is divided further by ``salt``.
+    """
+    position, n_tasks = F.col("position"), shuffle_partitions(rows.sparkSession)
+    per_shard = ceil(n_tasks / n_shards)
+    start = position - position % 2**_ORDER_BITS % ceil(2**_ORDER_BITS / per_shard)
+    unsalted = rows.withColumns({"start": start, "salt": F.lit(0)})
+
+    capacity = max(_MIN_CELL_ROWS, rows.count() / n_tasks)
+    crowded = rows.groupBy(position).count().where(F.col("count") > capacity)
+    frequent = collect_bounded(crowded, n_tasks, "frequent positions")
+    if not frequent:
+        return unsalted, n_shards * per_shard
+
+    n_salts = [(at, ceil(size / capacity)) for at, size in frequent]
+    salts = F.broadcast(local_frame(rows.sparkSession, n_salts, "position long, n_salts int"))
+    salt = F.pmod(F.hash(F.monotonically_increasing_id()), "n_salts")
+    # Nothing tells equal rows apart, so their salts are stored for all passes and retries to share.
+    copies = materialize(unsalted.join(salts, "position").withColumn("salt", salt).drop("n_salts"))
+    salted = unsalted.join(salts, "position", "left_anti").unionByName(copies)
+    cuts = constant([at + step for at, _ in frequent for step in (0, 1)], "array<bigint>")
+    last_cut = F.array_max(F.filter(cuts, lambda cut: cut <= position))
+    max_cells = n_shards * per_shard + sum(count + 1 for _, count in n_salts)
+    return salted.withColumn("start", F.greatest("start", last_cut)), max_cells
