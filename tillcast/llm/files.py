@@ -85,10 +85,11 @@ def new_folder(spark: SparkSession, path: str) -> Folder:
 
 
 def side_table(rows: DataFrame, purpose: str, block_rows: int) -> SideTable:
-    """Store rows in the shared folder, in files of about one block."""
+    """Store rows in the shared folder, in sorted files of about one block."""
     spark, stored = rows.sparkSession, materialize(rows)
     n_rows, path = stored.count(), scratch_folder(spark, purpose)
-    stored.repartition(1 + n_rows // block_rows).write.parquet(path)
+    in_files = stored.repartition(1 + n_rows // block_rows)
+    in_files.sortWithinPartitions(*rows.columns).write.parquet(path)
     return SideTable(folder_at(spark, path), n_rows, block_rows)
 
 

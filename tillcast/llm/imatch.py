@@ -114,7 +114,8 @@ def as_text(signed: Column | str) -> Column:
 def _in_lexicon(terms: Terms, lexicon: SideTable, min_terms: int) -> Terms:
     is_listed = np.zeros(len(terms.hashes), bool)
     for block in lexicon.blocks():
-        is_listed |= np.isin(terms.hashes, np.sort(block["term"].to_numpy()), assume_unique=True)
+        listed = block["term"].to_numpy()
+        is_listed |= listed.take(np.searchsorted(listed, terms.hashes), mode="clip") == terms.hashes
     is_kept = is_listed[terms.codes]
     has_too_few = np.diff(_only(terms, is_kept).bounds) < min_terms
     return _only(terms, is_kept | np.repeat(has_too_few, np.diff(terms.bounds)))
