@@ -17,6 +17,7 @@ from tillcast.llm.factorization import FactorizationMachine, Training
 from tillcast.llm.quality import fit_quality, keep_good, quality_features
 from tillcast.llm.queries import quality_scores, toxicity_scores
 from tillcast.llm.toxicity import fit_toxicity, toxicity_features
+from tillcast.llm.words import Words
 from tillcast.sources.tables import load
 
 
@@ -78,6 +79,32 @@ def test_factors_learn_pairs_that_weights_alone_miss(rng, is_toxic, linear_can):
     assert linear_can or accuracy(replace(toxicity.TRAINING, factor_rate=0)) < 0.8
 
 
+def test_a_repeated_word_or_stem_is_one_more_term():
+    texts = ["ox", "ox Ox", "ox ox ox", None, "snarfy", "snarfy snarl", "snarfy snarfy", ""]
+    terms = Words(pa.array(texts)).terms(stem_lengths=[4], mark_repeats=True)
+    assert np.diff(terms.bounds).tolist() == [1, 2, 2, 0, 2, 4, 4, 0]
+    assert (terms.hashes[1:] > terms.hashes[:-1]).all()
+
+
+def test_dropout_keeps_every_statistic_and_the_expected_log_odds(machine_and_rows):
+    machine, rows = machine_and_rows
+    copies = rows.take(np.repeat(np.arange(4), 5000))
+    thinned = machine.design.thinned(copies, 0.5, np.random.default_rng(0))
+    n_statistics = np.diff(rows.bounds)[0]
+    n_terms = [len(part.columns) - 20_000 * n_statistics for part in (copies, thinned)]
+    assert n_terms[1] == pytest.approx(n_terms[0] / 2, rel=0.02)
+    means = machine.log_odds(thinned)[0].reshape(4, -1).mean(axis=1)
+    assert means == pytest.approx(machine.log_odds(rows)[0], abs=3e-4)
+
+
+def test_repeats_tell_abuse_from_a_single_mention(rng):
+    repeats = np.arange(1200) % 4
+    texts = [prose(rng, 40) + " snarfy" * count for count in repeats]
+    train, test = (toxicity_features(pa.array(part)) for part in (texts[:1000], texts[1000:]))
+    machine = FactorizationMachine(train, 1.0 * (repeats[:1000] > 1), toxicity.TRAINING)
+    assert ((machine.probabilities(test) >= 0.5) == (repeats[1000:] > 1)).mean() > 0.95
+
+
 def test_metadata_enters_the_quality_score(spark, rng):
     rows = documents(spark, [(number, prose(rng, 30)) for number in range(600)])
     is_trusted = F.when(F.col("doc_id") % 2 == 1, "library")

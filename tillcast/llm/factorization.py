@@ -33,12 +33,15 @@ class Training:
     """The size of a machine and the settings of its fit by mini-batch AdaGrad.
 
     The two scales multiply the values of terms and of statistics, and so say which to trust more.
+    Each step hides a ``term_dropout`` share of a row's terms, so that no term relies on others that
+    usually come with it.
     """
 
     rank: int = 8
     max_terms: int = 8192
     term_scale: float = 1.0
     statistic_scale: float = 1.0
+    term_dropout: float = 0.0
     steps: int = 400
     batch_rows: int = 256
     weight_rate: float = 1.0
@@ -98,6 +101,15 @@ class Design:
             bounds + n_statistics * np.arange(n_rows + 1),
         )
 
+    def thinned(self, rows: Rows, dropout: float, random: np.random.Generator) -> Rows:
+        """Hide a random share of the terms. The others grow, so that expected log odds stay."""
+        if not dropout:
+            return rows
+        is_term = rows.columns < len(self._hashes)
+        kept = np.flatnonzero(~is_term | (random.random(len(is_term)) >= dropout))
+        values = np.where(is_term[kept], 1 / (1 - dropout), 1) * rows.values[kept]
+        return Rows(rows.columns[kept], values, np.searchsorted(kept, rows.bounds))
+
 
 class FactorizationMachine:
     """A machine fitted to rows with labels from 0 to 1, by penalised logistic loss."""
@@ -118,7 +130,8 @@ class FactorizationMachine:
         histories = [np.full_like(parameters, _INITIAL_HISTORY) for parameters, _, _ in groups]
         for _ in range(training.steps):
             batch = random.choice(len(labels), min(training.batch_rows, len(labels)), replace=False)
-            slopes = self.loss_slopes(rows.take(batch), labels[batch])
+            seen = self.design.thinned(rows.take(batch), training.term_dropout, random)
+            slopes = self.loss_slopes(seen, labels[batch])
             for (parameters, rate, penalty), history, loss_slope in zip(groups, histories, slopes):
                 slope = loss_slope + penalty / len(labels) * parameters
                 history += slope**2

@@ -1,7 +1,8 @@
 """Scoring toxicity with a factorisation machine over hashed terms.
 
 The factors learn which terms are harmful together, such as an insult and the mention of a group,
-while each is harmless alone. Terms count by presence, so a long text does not dilute an insult.
+while each is harmless alone. A term counts for being there and once more for being repeated, never
+by its share of the text, so a long text does not dilute an insult.
 """
 
 import numpy as np
@@ -13,7 +14,7 @@ from tillcast.llm.factorization import Features, Training
 from tillcast.llm.words import Words
 
 THRESHOLD = 0.5
-TRAINING = Training(term_scale=3.0, statistic_scale=0.1)
+TRAINING = Training(term_scale=3.0, statistic_scale=0.1, term_dropout=0.5)
 
 _STEM_LENGTHS = (4, 5, 6)
 
@@ -29,6 +30,6 @@ def fit_toxicity(
 
 
 def toxicity_features(texts: pa.Array) -> Features:
-    """Each text's hashed words and word stems, and the logarithm of their number."""
-    terms = Words(texts).terms(_STEM_LENGTHS)
+    """Each text's hashed words, stems and repeats of either, and the logarithm of their number."""
+    terms = Words(texts).terms(_STEM_LENGTHS, mark_repeats=True)
     return Features(terms, np.log1p(np.diff(terms.bounds))[:, np.newaxis])

@@ -74,18 +74,24 @@ class Words:
         coded = self.strings().dictionary_encode()
         return coded.indices.to_numpy(), coded.dictionary
 
-    def terms(self, stem_lengths: Sequence[int] = ()) -> Terms:
+    def terms(self, stem_lengths: Sequence[int] = (), mark_repeats: bool = False) -> Terms:
         """Each text's different words, in any case and without typographic marks around them.
 
-        For each of ``stem_lengths``, a word's first so many characters are a term as well.
+        For each of ``stem_lengths``, a word's first so many characters are a term as well. With
+        ``mark_repeats``, a word or stem that occurs again in its text gives a second term.
         """
         codes, vocabulary = self.coded
         plain = pc.utf8_lower(pc.utf8_trim(vocabulary, _TYPOGRAPHIC_MARKS))
         stems = [pc.utf8_slice_codeunits(plain, 0, n).dictionary_encode() for n in stem_lengths]
         forms = [_hashed(plain), *(_hashed(s.dictionary)[s.indices.to_numpy()] for s in stems)]
         hashes, positions = np.unique(np.concatenate(forms), return_inverse=True)
-        per_word = positions.reshape(len(forms), -1)[:, codes]
-        return Terms(hashes, *distinct_per_row(owners(self.bounds), per_word, len(self.counts)))
+        texts, per_form = owners(self.bounds), positions.reshape(len(forms), -1)[:, codes]
+        if mark_repeats:
+            # Each form is sorted on its own, so that a short word does not repeat its own stems.
+            ordered = np.sort(texts << 32 | per_form)
+            per_form = 2 * (ordered & 0xFFFFFFFF) + (np.diff(ordered, prepend=-1) == 0)
+            hashes = np.column_stack([hashes & ~1, hashes | 1]).ravel()
+        return Terms(hashes, *distinct_per_row(texts, per_form, len(self.counts)))
 
 
 def _hashed(strings: pa.Array) -> np.ndarray:
