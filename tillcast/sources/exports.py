@@ -74,7 +74,7 @@ def ingest_lines(lines: DataFrame, skip_refused: bool = False) -> DataFrame:
     layouts = files.where(~complete("reason")).select("source_file", "header", "width", "places")
     text, status = F.col("line_text"), F.col("status")
     data = lookup_join(lines, layouts, ["source_file"]).where(~text.isin("", F.col("header")))
-    parsed = parse_lines(data, F.col("width"), F.col("places")).select(
+    parsed = parse_lines(data, by_header=True).select(
         "source_file",
         LINE,
         *EXPORT_TYPES,
@@ -94,13 +94,11 @@ def ingest_lines(lines: DataFrame, skip_refused: bool = False) -> DataFrame:
     return parsed.unionByName(headers, allowMissingColumns=True)
 
 
-def parse_lines(
-    lines: DataFrame, width: Column | int = len(EXPORT_TYPES), places: Column | None = None
-) -> DataFrame:
+def parse_lines(lines: DataFrame, by_header: bool = False) -> DataFrame:
     """Add the typed export columns to rows with a ``line_text``, and each line's ``status``.
 
-    A line must have ``width`` fields. ``places`` lists which of them each column is, or -1 for
-    none; by default they stand in the standard order.
+    A line must have the standard columns in their order. With ``by_header``, its row gives the
+    ``width`` in fields instead, and in ``places`` which of them each column is, or -1 for none.
     """
     values, flaws = [], []
     for name, kind in EXPORT_TYPES.items():
@@ -117,7 +115,7 @@ def parse_lines(
         .when(F.col("line_text") != "", BAD_SHAPE)
         .otherwise(BLANK)
     )
-    as_text = _with_columns(lines, width, places)
+    as_text = _with_columns(lines, by_header)
     return as_text.select(*lines.columns, *values, status.alias("status"))
 
 
@@ -177,7 +175,7 @@ def infer_types(archive: DataFrame) -> DataFrame:
         .otherwise(bigint)
     )
     return (
-        _with_columns(archive.where(F.col("line_no") != 1), len(EXPORT_TYPES), None)
+        _with_columns(archive.where(F.col("line_no") != 1))
         .where("well_shaped")
         .select("file_id", F.posexplode(F.array(*EXPORT_TYPES)).alias("position", "value"))
         .groupBy("file_id", "position")
@@ -202,9 +200,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
     folded = F.translate("header", string.ascii_uppercase, string.ascii_lowercase)
-    names = F.transform(
-        _fields(folded), lambda field: F.regexp_replace(_unquoted(field), r"\Aday\z", "day_no")
-    )
+    names = F.transform(_fields(folded), lambda name: F.regexp_replace(name, r"\Aday\z", "day_no"))
     missing = F.array_join(F.array_except(F.lit(list(NEEDED_COLUMNS)), "names"), ", ")
     reason = F.when(~complete("names"), "malformed header").when(
         missing != "", F.concat(F.lit("missing columns: "), missing)
@@ -220,16 +216,25 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_columns(lines: DataFrame, width: Column | int, places: Column | None) -> DataFrame:
-    """Add whether a line is ``well_shaped`` and, if so, the export's columns as text or null."""
-    fields = _once(lines, _fields(F.col("line_text")), "fields")
-    picked = "fields" if places is None else F.transform(places, lambda at: F.get("fields", at))
-    values = F.transform(
-        F.transform(picked, _unquoted), lambda value: F.when(~value.isin(*MISSING_TOKENS), value)
+def _with_columns(lines: DataFrame, by_header: bool = False) -> DataFrame:
+    """Add whether a line is ``well_shaped`` and, if so, the export's columns as text or null.
+
+    Each column is an expression of its own. Unlike a function over the array of fields, that is
+    compiled, and is left out where the column is not read.
+    """
+    width, place = ("width", "places[{}]") if by_header else (len(EXPORT_TYPES), "{}")
+    kept = [*lines.columns, "well_shaped"]
+    picked = (
+        f"if(well_shaped, get(fields, {place.format(number)}), NULL) AS {name}"
+        for number, name in enumerate(EXPORT_TYPES)
+    )
+    present = (f"if({name} IN {MISSING_TOKENS}, NULL, {name}) AS {name}" for name in EXPORT_TYPES)
+    return (
+        _once(lines, _fields(F.col("line_text")), "fields")
+        .withColumn("well_shaped", F.expr(f"size(fields) <=> {width}"))
+        .selectExpr(*kept, *picked)
+        .selectExpr(*kept, *present)
     )
-    shaped = _once(fields, F.when(F.size("fields") == width, values), "texts")
-    columns = (f"texts[{number}] AS {name}" for number, name in enumerate(EXPORT_TYPES))
-    return shaped.selectExpr(*lines.columns, "texts IS NOT NULL AS well_shaped", *columns)
 
 
 def _once(rows: DataFrame, value: Column, name: str) -> DataFrame:
@@ -238,10 +243,11 @@ def _once(rows: DataFrame, value: Column, name: str) -> DataFrame:
 
 
 def _fields(text: Column) -> Column:
-    """A line's fields with their quotes; null if a quote is unclosed or out of place."""
+    """A line's fields without their quotes; null if a quote is unclosed or out of place."""
     quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_ANY_FIELD}),"))
     is_sound = text.rlike(rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z")
-    return F.when(~text.contains('"'), F.split(text, ",")).when(is_sound, quoted)
+    plain = F.when(~text.contains('"'), F.split(text, ","))
+    return plain.when(is_sound, F.transform(quoted, _unquoted))
 
 
 def _unquoted(field: Column) -> Column:
