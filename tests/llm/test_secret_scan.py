@@ -102,6 +102,24 @@ def test_published_formats_are_found_through_a_stored_index(spark):
     assert [spans for _, spans in rows_of(found)] == expected
 
 
+def test_private_keys_go_whole_however_they_are_wrapped(spark):
+    # These keys are made up for the test.
+    begin, end = (f"-----{edge} RSA PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+    line = "QUJD" * 16
+    keys = [
+        rf"{begin}\n{line}\nQQ==\n{end}",
+        f'{begin}\\n" +\n  "{line}\\n" +\n  "{end}',
+        f"{begin}\r\nProc-Type: 4,ENCRYPTED\r\nDEK-Info: AES-128-CBC,0A1B\r\n\r\n{line}\r\n{end}",
+        f"{begin}\n\n{line}\n{end}".replace("RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"),
+        f"{begin}{'a-' * 100_000}\n{end}",
+        begin + f"\n{line}\\n{line}" * 10_000,
+        begin,
+    ]
+    rows = documents(spark, [(n, f"Use {key} or {key} here.") for n, key in enumerate(keys)])
+    expected = [("Use [REDACTED] or [REDACTED] here.",)] * len(keys)
+    assert rows_of(redact_secrets(rows), "text") == expected
+
+
 def test_redaction_merges_overlaps_and_spares_all_else(spark):
     before_and_after = {
         f"😀 token={HEX_KEY}.x{HEX_KEY}x é {ACCESS_KEY}\ufeff": "😀 * é *\ufeff",

@@ -47,10 +47,12 @@ BASE_RULES = (
 )
 # Credentials that their published formats give away.
 FORMAT_RULES = (
+    # A private key reaches to its end line or, if cut off, over its long lines of Base64.
     Rule(
         "pem",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-        r"(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"|(?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]{40,}+)*+)",
     ),
     Rule("github", r"\bgh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
