@@ -31,6 +31,16 @@ def test_cuts_and_a_full_memo_change_no_id(spark, rng, monkeypatch, name):
         assert encoded(encoder, texts) == [token_ids(text, name, 2) for text in texts]
 
 
+def test_with_specials_as_text_only_true_ends_get_the_end_id(spark, rng):
+    path, end_id = vocabulary_path("byte_bpe_50k.json"), 50256
+    texts = ["".join(rng.choices(PIECES, k=rng.randrange(14))) for _ in range(2000)]
+    ids, _ = TextEncoder(spark, path, end_id, specials_as_text=True).encode(pa.array(texts))
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    assert ids.tolist() == [token for text in texts for token in (*whole.encode(text).ids, end_id)]
+    assert (ids == end_id).sum() == len(texts)
+
+
 def test_a_tokenizer_of_another_kind_gets_whole_texts(spark, tmp_path):
     other = Tokenizer.from_str(tokenizer("byte_bpe_50k.json").to_str())
     other.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)

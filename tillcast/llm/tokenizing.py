@@ -47,15 +47,18 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes documents inside tasks: a text's ids without added tokens, then ``end_id``.
 
+    A special token that a text spells out, such as ``<|endoftext|>``, becomes that token's id. With
+    ``specials_as_text`` it is ordinary text, so that no document can forge the end of a document.
     The vocabulary is read once and broadcast, so executors need no copy of the file.
     """
 
-    def __init__(self, spark: SparkSession, path: str, end_id: int):
+    def __init__(self, spark: SparkSession, path: str, end_id: int, specials_as_text: bool = False):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.end_id = end_id
         self.max_id = max(end_id, *tokenizer.get_vocab().values())
+        self._specials_as_text = specials_as_text
         self._marks = _cutting_marks(json.loads(tokenizer.to_str()))
         # A worker keeps its copy of a broadcast from task to task, and with it the memo it filled.
         memo = _MEMO_SCHEMA.empty_table()
@@ -88,6 +91,8 @@ class TextEncoder:
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """The ids of different pieces as bytes, from the memo where it has them."""
         state = self._state.value
+        # A tokenizer forgets this setting when it is sent to a worker.
+        state["tokenizer"].encode_special_tokens = self._specials_as_text
         places = pc.index_in(state["memo"]["piece"], pieces)
         known = places.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(pieces)), known)
