@@ -87,6 +87,16 @@ def as_if_large(spark: SparkSession) -> SparkSession:
 
 def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many input records the jobs of ``action`` read, by the session's own task metrics."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
+def records_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many records the jobs of ``action`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The metrics of each stage that ``action`` runs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -97,7 +107,7 @@ def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [metrics.lastStageAttempt(stage) for stage in stages]
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

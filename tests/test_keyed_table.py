@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import as_if_large, rows_of
+from tests.support import as_if_large, records_shuffled, rows_of, stages_of
 from tillcast.frames import local_frame
+from tillcast.operators.joins import BROADCAST_SETTING
 from tillcast.sources.keyed_table import KeyedTable, new_version
 
 ROW = "id int, name string"
@@ -72,6 +73,27 @@ def test_untouched_ranges_are_neither_shuffled_nor_searched(ranged, capsys):
     assert len(folders_of(ranged.lookup(local_frame(ranged.spark, [(5,), (395,)], "id int")))) == 2
 
 
+def test_tasks_that_write_several_ranges_sort_nothing(ranged):
+    rows = ranged.spark.range(400).selectExpr("id * 7 % 400 AS id", "'new' AS name")
+    settings = ranged.spark.conf.getAll
+    stages = stages_of(ranged.spark, lambda: ranged.replace(rows))
+    assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords()] == [0]
+    assert rows_of(ranged.read()) == [(key, "new") for key in range(400)]
+    assert ranged.spark.conf.getAll == settings
+
+
+def test_more_changes_than_fit_a_broadcast_do_not_shuffle_the_table(table):
+    session = as_if_large(table.spark)
+    table = replace(table, spark=session, rows_per_range=5_000)
+    session.conf.set(BROADCAST_SETTING, 2_000)
+    table.replace(session.range(20_000).selectExpr("id", "'old' AS name"))
+    apply(table, *((key, "new", "updated") for key in range(0, 20_000, 100)))
+    apply(table, *((key, None, "deleted") for key in range(0, 20_000, 200)))
+    rows = []
+    assert 0 < records_shuffled(session, lambda: rows.extend(rows_of(table.read()))) < 20_000 / 5
+    assert rows == [(key, "old" if key % 100 else "new") for key in range(20_000) if key % 200]
+
+
 def test_a_range_that_grows_is_split_and_one_that_empties_stays_empty(ranged):
     ranged = replace(ranged, max_pending=1)
     apply(ranged, *((key, "new", "inserted") for key in range(400, 700)))
