@@ -82,6 +82,23 @@ def test_tasks_that_write_several_ranges_sort_nothing(ranged):
     assert ranged.spark.conf.getAll == settings
 
 
+def test_rows_and_changes_reach_their_ranges_without_a_shuffle(ranged):
+    rows = ranged.spark.range(400).selectExpr("id * 7 % 400 AS id", "'new' AS name")
+    assert records_shuffled(ranged.spark, lambda: ranged.replace(rows.coalesce(2))) < 10
+    assert records_shuffled(ranged.spark, lambda: ranged.upsert(rows)) == 0
+    assert rows_of(ranged.lookup(rows.where("id IN (0, 399)"))) == [(0, "new"), (399, "new")]
+
+
+@pytest.mark.parametrize("step", [1, 41], ids=["in key order", "scattered"])
+def test_many_ranges_are_shuffled_only_to_avoid_a_file_per_task_and_range(ranged, step):
+    ids = ranged.spark.range(4_000, numPartitions=4)
+    rows = ids.selectExpr(f"id * {step} % 4000 AS id", "'new' AS name")
+    shuffled = records_shuffled(ranged.spark, lambda: ranged.replace(rows))
+    assert (shuffled >= 4_000) == (step > 1)
+    assert 40 <= len(ranged.read().inputFiles()) < 44
+    assert rows_of(ranged.read(), "id") == [(key,) for key in range(4_000)]
+
+
 def test_more_changes_than_fit_a_broadcast_do_not_shuffle_the_table(table):
     session = as_if_large(table.spark)
     table = replace(table, spark=session, rows_per_range=5_000)
