@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import as_if_large, assert_same_rows, rows_of
+from tests.support import as_if_large, assert_same_rows, records_shuffled, rows_of
 from tillcast.operators import features, panel
 from tillcast.operators.calendar import FIXED_WEEKS, SLIDING_WEEKS
 from tillcast.operators.changes import latest_per_key
@@ -91,6 +91,15 @@ def test_many_new_keys_do_not_force_a_shuffle_of_the_stored_rows(session, plan_o
     assert rows_of(found) == [(98,), (99,)]
 
 
+@pytest.mark.parametrize("kind", ["bigint", "int"])
+def test_scattered_keys_beyond_a_broadcast_shuffle_few_of_the_stored_rows(session, kind):
+    session.conf.set(BROADCAST_SETTING, 2_000)
+    wanted = session.range(400).selectExpr(f"CAST(nullif(id DIV 2, 7) * 100 AS {kind}) AS id")
+    found, rows = with_keys_in(session.range(20_000), wanted, ["id"], mostly_new=True), []
+    assert 0 < records_shuffled(session, lambda: rows.extend(rows_of(found))) < 20_000 / 5
+    assert rows == [(key,) for key in range(0, 20_000, 100) if key != 700]
+
+
 @pytest.mark.parametrize("data", ["large"], indirect=True)
 @pytest.mark.parametrize(
     "name",
